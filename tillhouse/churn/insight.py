@@ -1,0 +1,80 @@
+"""What lies behind churn risk: for all customers together, and for each one."""
+
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.churn.dataset import MODEL_INPUTS
+from tillhouse.churn.model import ChurnModel, require_both_classes
+from tillhouse.functions.numbers import round_even
+from tillhouse.operators.frames import named
+from tillhouse.operators.statistics import standard_scores
+from tillhouse.runtime.jobs import small_frame
+from tillhouse.schemas import CUSTOMER_IDENTITY, DOUBLE, TEXT, layout
+
+
+def odds_ratios(labelled: DataFrame, penalty: float = 0.005) -> DataFrame:
+    """How one standard deviation more of each input multiplies the odds of churn.
+
+    A logistic model is fitted that minimises the mean log loss plus `penalty` times the sum of the
+    squared weights. Its intercept is not penalised. `labelled` is read more than once.
+    """
+    require_both_classes(labelled)
+    inputs = {name: F.col(name) for name in MODEL_INPUTS}
+    scaled = labelled.select(*standard_scores(labelled, inputs, sample=True), "churned")
+    examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(scaled)
+    regression = LogisticRegression(
+        labelCol="churned", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=500
+    )
+    fitted = regression.fit(examples)
+    weights = dict(zip(inputs, fitted.coefficients.toArray()), intercept=fitted.intercept)
+    return small_frame(
+        labelled.sparkSession,
+        [(term, math.exp(weight)) for term, weight in weights.items()],
+        layout(term=TEXT, odds_ratio=DOUBLE),
+    )
+
+
+def warning_signs(model: ChurnModel, labelled: DataFrame, count: int = 3) -> DataFrame:
+    """For each customer, the `count` inputs that add most to their score, one row each.
+
+    `points_added` is how far the score would fall if that one input had its `typical_value`, the
+    median among active customers. An input with no such effect is listed only to make up the
+    count, with `raises_score` false. All of this is worked out row by row, without a shuffle.
+    """
+    inputs = model.inputs
+    medians = (F.percentile_approx(F.col(name).cast("double"), 0.5) for name in inputs)
+    typical = dict(zip(inputs, labelled.where(F.col("churned") == 0).agg(*medians).first()))
+
+    own_values = F.struct(*(F.col(name).cast("double").alias(name) for name in inputs))
+    rows = labelled.select(*CUSTOMER_IDENTITY, *inputs, own_values.alias("own"))
+    rows = model.predict(rows, "probability_as_is")
+    for name in inputs:
+        rows = model.predict(rows.withColumn(name, F.lit(typical[name])), f"without_{name}")
+        rows = rows.withColumn(name, F.col("own")[name])
+
+    effects = [
+        named(
+            change=(F.col(f"without_{name}") - F.col("probability_as_is")) * 100,
+            feature=F.lit(name),
+            customer_value=F.col("own")[name],
+            typical_value=F.lit(typical[name]),
+        )
+        for name in inputs
+    ]
+    strongest = F.slice(F.sort_array(F.array(*map(F.struct, effects))), 1, count)
+    score = round_even(F.col("probability_as_is") * 100, 1).alias("churn_risk_score")
+    signs = rows.select(*CUSTOMER_IDENTITY, score, F.posexplode(strongest).alias("place", "sign"))
+    return signs.select(
+        *CUSTOMER_IDENTITY,
+        "churn_risk_score",
+        (F.col("place") + 1).alias("rank_no"),
+        "sign.feature",
+        "sign.customer_value",
+        "sign.typical_value",
+        (0 - F.col("sign.change")).alias("points_added"),
+        (F.col("sign.change") < 0).alias("raises_score"),
+    )

@@ -1,0 +1,8 @@
+-- Every row of the six sheets as JSON, with its table and natural key.
+SELECT 'raw_customers' AS table_name, customer_id AS natural_key, to_json(t) AS fields
+FROM raw_customers t
+UNION ALL SELECT 'raw_products', product_id, to_json(t) FROM raw_products t
+UNION ALL SELECT 'raw_orders', order_id, to_json(t) FROM raw_orders t
+UNION ALL SELECT 'marketing_campaigns', campaign_id, to_json(t) FROM marketing_campaigns t
+UNION ALL SELECT 'website_activity', session_id, to_json(t) FROM website_activity t
+UNION ALL SELECT 'support_tickets', ticket_id, to_json(t) FROM support_tickets t
