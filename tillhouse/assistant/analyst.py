@@ -119,6 +119,7 @@ def answer_conversations(
     store: ConversationStore,
     results: SharedPath,
     namespace: str = WAREHOUSE_NAMESPACE,
+    seconds_each: float | None = None,
 ) -> DataFrame:
     """Obtain SQL for the questions, save the conversations, and only then run that SQL.
 
@@ -129,7 +130,7 @@ def answer_conversations(
     store.save(conversations)
     sql_text = strip_blanks(F.col("answer")).alias("sql_text")
     asked = questions(conversations).select("session_id", "message_no", sql_text)
-    outcomes = run_texts(asked, results, namespace)
+    outcomes = run_texts(asked, results, namespace, seconds_each)
     return lookup(asked, outcomes, "sql_text").fillna({"status": UNANSWERED})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.assistant import analyst, briefings, conversations
 from tillhouse.assistant.conversations import ConversationStore
-from tillhouse.assistant.replies import read_replies
+from tillhouse.assistant.replies import latest_explanations, read_replies
 from tillhouse.assistant.safe_sql import run_sql
 from tillhouse.churn.scores import scored_by_recency
 from tillhouse.defaults import AS_OF, WAREHOUSE_NAMESPACE
@@ -74,6 +74,11 @@ def parse_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.select("reply_id", "outcome", "content", "error_message").distinct()
 
 
+def latest_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's latest logged explanation, and how often asking for one has failed."""
+    return latest_explanations(read_inputs(spark, data_dir).replies)
+
+
 def upsert_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversation store after all saves were applied to it, batch by batch."""
     store = ConversationStore(scratch_folder(spark, "conversations"))

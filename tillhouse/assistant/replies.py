@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.assistant.service import TextService
 from tillhouse.functions.documents import json_object, json_string
+from tillhouse.operators.frames import named
 
 OK = "ok"
 
@@ -34,6 +35,25 @@ def read_replies(replies: DataFrame) -> DataFrame:
     ).drop("reply_body", "_body", "_text")
 
 
+def latest_explanations(reply_log: DataFrame) -> DataFrame:
+    """Per customer in the log: the requests, how many failed, and the last text that came back."""
+    replies = (
+        read_replies(reply_log.dropna(subset="customer_id"))
+        .select("customer_id", "received_at", "reply_id", "content")
+        .distinct()
+    )
+    answered = F.col("content").isNotNull()
+    per_customer = replies.groupBy("customer_id").agg(
+        *named(
+            requests=F.count("*"),
+            failed_requests=F.count_if(~answered),
+            latest=F.max(F.when(answered, F.struct("received_at", "reply_id", "content"))),
+        )
+    )
+    latest = {"explained_at": F.col("latest.received_at"), "explanation": F.col("latest.content")}
+    return per_customer.withColumns(latest).drop("latest")
+
+
 def generate_texts(requests: DataFrame, service: TextService) -> DataFrame:
     """Replace each `request` with the generated `content`, or the `error` that kept it away."""
     status = F.concat(F.lit("status "), F.col("status_code").cast("string"))

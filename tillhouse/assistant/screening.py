@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tillhouse.assistant.safe_sql import ReadOnlyQuery, UnsafeSql, check_query, run_sql
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
 from tillhouse.operators.frames import named, stack
-from tillhouse.runtime.jobs import SPARK_ERRORS, error_text, side_by_side, small_frame
+from tillhouse.runtime.jobs import SPARK_ERRORS, error_text, side_by_side, small_frame, time_limit
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.schemas import LONG, TEXT, layout
@@ -48,21 +48,26 @@ def screen_texts(texts: DataFrame, namespace: str = WAREHOUSE_NAMESPACE) -> Data
 
 
 def run_texts(
-    texts: DataFrame, results: SharedPath, namespace: str = WAREHOUSE_NAMESPACE
+    texts: DataFrame,
+    results: SharedPath,
+    namespace: str = WAREHOUSE_NAMESPACE,
+    seconds_each: float | None = None,
 ) -> DataFrame:
     """Run each distinct `sql_text` that is a read-only query, and keep its rows under `results`.
 
     Gives each text's `status` (`rejected`, `failed` or `ok`) and its `error`, or else its
-    `row_count` with the `result_folder` and `column_names` that `read_result` takes.
+    `row_count` with the `result_folder` and `column_names` that `read_result` takes. A query that
+    runs for longer than `seconds_each` is cancelled and has failed.
     """
     spark = texts.sparkSession
 
     def run(query: ReadOnlyQuery) -> dict:
         folder = str(results / hashlib.sha256(query.text.encode()).hexdigest())
         try:
-            rows = run_sql(spark, query, namespace=namespace)
-            storable = _storable(rows)
-            storable.write.parquet(folder, mode="overwrite")
+            with time_limit(spark, seconds_each):
+                rows = run_sql(spark, query, namespace=namespace)
+                storable = _storable(rows)
+                storable.write.parquet(folder, mode="overwrite")
         except (*SPARK_ERRORS, PermissionError) as error:
             return {"status": FAILED, "error": error_text(error)}
         return {

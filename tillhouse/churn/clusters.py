@@ -1,11 +1,15 @@
 """Grouping customers by how they behave."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import SEED
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import rank_summary
 from tillhouse.operators.statistics import standard_scores
 from tillhouse.runtime.jobs import side_by_side
 from tillhouse.runtime.scratch import materialize
@@ -25,23 +29,32 @@ def behaviour_clusters(
     rows = materialize(features.select(*CUSTOMER_IDENTITY, *BEHAVIOUR))
     logarithms = {f"_{name}": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in BEHAVIOUR}
     located = rows.select("*", *standard_scores(rows, logarithms, sample=False))
-    distinct = located.groupBy(*logarithms).agg(F.count("*").alias("customers"))
-    assembler = VectorAssembler(inputCols=list(logarithms), outputCol="features")
-    points = assembler.transform(materialize(distinct.sortWithinPartitions(*logarithms)))
-    if points.isEmpty():
-        return rows.withColumn("cluster_no", F.lit(1))
+    coordinates = list(logarithms)
+    points = located.groupBy(*coordinates).agg(F.count("*").alias("customers"))
+    points = materialize(points.sortWithinPartitions(*coordinates))
+
+    if points.count() <= clusters:
+        each_alone = rank_summary(points, [F.desc("customers"), *coordinates])
+        assigned, number = lookup(located, each_alone, coordinates), F.col("rank_no")
+    else:
+        assembler = VectorAssembler(inputCols=coordinates, outputCol="features")
+        vectors = assembler.transform(points)
+        model = _best_fit(vectors, clusters, range(seed, seed + starts))
+        sizes = dict(model.transform(vectors).groupBy("prediction").sum("customers").collect())
+        by_size = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))
+        assigned = model.transform(assembler.transform(located))
+        number = F.array_position(F.lit(by_size), F.col("prediction")).cast("int")
+    return assigned.select(*rows.columns, number.alias("cluster_no"))
+
 
-    def fit(start: int) -> KMeansModel:
+def _best_fit(vectors: DataFrame, clusters: int, seeds: Iterable[int]) -> KMeansModel:
+    """Of one fit per seed, the tightest among those that leave the fewest clusters empty."""
+
+    def fit(seed: int) -> KMeansModel:
         search = KMeans(k=clusters, weightCol="customers", initSteps=5, maxIter=200, tol=1e-3)
-        return search.setSeed(seed + start).fit(points)
+        return search.setSeed(seed).fit(vectors)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return clusters - used, model.summary.trainingCost
-
-    best = min(side_by_side(rows.sparkSession, fit, range(starts)), key=shortfall)
-    sizes = dict(best.transform(points).groupBy("prediction").sum("customers").collect())
-    by_size = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))
-    number = F.array_position(F.lit(by_size), F.col("prediction")).cast("int")
-    assigned = best.transform(assembler.transform(located))
-    return assigned.select(*rows.columns, number.alias("cluster_no"))
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+    return min(side_by_side(vectors.sparkSession, fit, seeds), key=shortfall)

@@ -32,6 +32,7 @@ MODEL_INPUTS = (
 SEGMENT_CODES = {"Standard": 0, "Premium": 1, "Basic": 2}
 
 TRAIN, TEST = "train", "test"
+TEST_SHARE = Fraction(1, 5)
 
 
 def encode_segment(features: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def encode_segment(features: DataFrame) -> DataFrame:
     return features.withColumn("segment_code", F.coalesce(*codes, F.lit(0)))
 
 
-def training_set(features: DataFrame, seed: int, test_share: Fraction = Fraction(1, 5)) -> DataFrame:
+def training_set(features: DataFrame, seed: int, test_share: Fraction = TEST_SHARE) -> DataFrame:
     """Each customer's inputs, `churned` and `split`, with exactly `test_share` of them held out.
 
     The number of test rows is rounded up. `draw_no` is the customer's place in the random order

@@ -55,6 +55,21 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     return predictions.select(as_rows(rows))
 
 
+def calibration(predictions: DataFrame) -> DataFrame:
+    """The expected and the observed churn rate per ten points of score.
+
+    The risk bands treat a score as a percentage, which is only fair where the two rates agree.
+    """
+    tenth = F.least(F.floor(F.col("churn_probability") * 10), F.lit(9))
+    return predictions.groupBy((tenth * 10).cast("int").alias("score_from")).agg(
+        *named(
+            customers=F.count("*"),
+            expected_rate=F.avg("churn_probability"),
+            observed_rate=F.avg("churned"),
+        )
+    )
+
+
 def area_under_roc(predictions: DataFrame, score: str = "churn_probability") -> float:
     """How well the score ranks the `churned` above the rest; 0.5 is chance."""
     measure = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol=score)

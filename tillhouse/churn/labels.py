@@ -38,7 +38,7 @@ def churn_history(
 ) -> DataFrame:
     """Buyers and churned customers on the first of each month, from what was known by then.
 
-    Instead of judging every customer at every date, each customer's orders are turned into the
+    Instead of checking every customer at every date, each customer's orders are turned into the
     few dates on which something changes: becoming a buyer, churning and being won back. Running
     sums of those changes give the levels.
     """

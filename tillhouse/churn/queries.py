@@ -26,12 +26,28 @@ def build_customer_features(spark: SparkSession, data_dir: str, as_of: date = AS
     return features.publish_features(_features(spark, data_dir, as_of), str(folder))
 
 
-def churn_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Churned and active customers and the churn rate, overall and per segment."""
+def order_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every customer's orders, spending and recency."""
     inputs = read_inputs(spark, data_dir)
     ordered = [features.order_contributions(inputs.orders)]
-    labelled = labels.label_churn(features.features_from(inputs.customers, ordered, as_of))
-    return labels.churn_by_segment(labelled)
+    return features.features_from(inputs.customers, ordered, as_of)
+
+
+def ticket_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The support figures of every customer id that has a ticket, known or not."""
+    tickets = read_inputs(spark, data_dir).tickets
+    return features.finish(features.add_up([features.ticket_contributions(tickets)]))
+
+
+def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web figures of every customer id that has a session, known or not."""
+    activity = read_inputs(spark, data_dir).activity
+    return features.finish(features.add_up([features.session_contributions(activity)]))
+
+
+def churn_rate(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Churned and active customers and the churn rate, overall and per segment."""
+    return labels.churn_by_segment(labels.label_churn(order_features(spark, data_dir, as_of)))
 
 
 def monthly_churn_history(
@@ -78,6 +94,12 @@ def churn_holdout_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return evaluation.classification_report(evaluation.classify(model, part(rows, TEST)))
 
 
+def churn_score_calibration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per ten points of score, how many held-out customers were expected to churn and did."""
+    rows = _training_set(spark, data_dir, as_of)
+    return evaluation.calibration(ChurnModel.fit(part(rows, TRAIN)).predict(part(rows, TEST)))
+
+
 def churn_feature_importance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten inputs, ranked by how much the forest relies on them."""
     return ChurnModel.fit(part(_training_set(spark, data_dir, as_of), TRAIN)).importance(spark)

@@ -3,25 +3,6 @@ WITH ordered AS (
            max(order_date) AS last_order_date
     FROM raw_orders
     GROUP BY customer_id
-),
-supported AS (
-    SELECT customer_id,
-           count(ticket_id) AS tickets,
-           coalesce(avg(satisfaction_score), 3) AS satisfaction,
-           avg(resolution_hours) AS hours,
-           count(*) FILTER (resolution_status = 'Resolved') AS resolved,
-           count(*) FILTER (resolution_status = 'Escalated') AS escalated
-    FROM {{tickets_without_nan}}
-    GROUP BY customer_id
-),
-visited AS (
-    SELECT customer_id,
-           count(session_id) AS sessions,
-           count(*) FILTER (purchase <> 0) AS bought,
-           count(*) FILTER (add_to_cart <> 0) AS carted,
-           count(*) FILTER (checkout <> 0) AS checked_out
-    FROM website_activity
-    GROUP BY customer_id
 )
 SELECT customer_id, name, city, segment,
        coalesce(orders, 0) AS total_orders,
@@ -29,16 +10,16 @@ SELECT customer_id, name, city, segment,
        coalesce(mean_price, 0)::DOUBLE AS avg_order_value,
        last_order_date,
        coalesce(DATE '2019-01-01' - last_order_date, 0)::INTEGER AS days_since_last_order,
-       coalesce(tickets, 0) AS ticket_count,
-       coalesce(satisfaction, 0) AS avg_satisfaction,
-       coalesce(hours, 0) AS avg_resolution_hours,
-       coalesce(resolved, 0) AS resolved_tickets,
-       coalesce(escalated, 0) AS escalated_tickets,
-       coalesce(sessions, 0) AS total_sessions,
-       coalesce(bought, 0) AS online_purchases,
-       coalesce(carted, 0) AS cart_additions,
-       coalesce(checked_out, 0) AS checkouts
+       coalesce(t.ticket_count, 0) AS ticket_count,
+       coalesce(t.avg_satisfaction, 0) AS avg_satisfaction,
+       coalesce(t.avg_resolution_hours, 0) AS avg_resolution_hours,
+       coalesce(t.resolved_tickets, 0) AS resolved_tickets,
+       coalesce(t.escalated_tickets, 0) AS escalated_tickets,
+       coalesce(a.total_sessions, 0) AS total_sessions,
+       coalesce(a.online_purchases, 0) AS online_purchases,
+       coalesce(a.cart_additions, 0) AS cart_additions,
+       coalesce(a.checkouts, 0) AS checkouts
 FROM (SELECT DISTINCT customer_id, name, city, segment FROM raw_customers)
 LEFT JOIN ordered USING (customer_id)
-LEFT JOIN supported USING (customer_id)
-LEFT JOIN visited USING (customer_id)
+LEFT JOIN {{ticket_features}} t USING (customer_id)
+LEFT JOIN {{activity_features}} a USING (customer_id)

@@ -17,7 +17,7 @@ from tillhouse.runtime.jobs import log, report, small_frame
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.schemas import INT, LONG, TEXT, WAREHOUSE_TABLES, layout
 from tillhouse.sources.catalog import CatalogStore
-from tillhouse.sources.inputs import Inputs, read_inputs
+from tillhouse.sources.inputs import Inputs, input_path, read_inputs
 from tillhouse.warehouse.conform import conform_facts
 from tillhouse.warehouse.load import load_tables, row_counts
 
@@ -25,6 +25,7 @@ from tillhouse.warehouse.load import load_tables, row_counts
 @dataclass(frozen=True)
 class _Run:
     inputs: Inputs
+    archive: DataFrame | None
     store: CatalogStore
     output: SharedPath
     as_of: date
@@ -40,7 +41,7 @@ def _load(run: _Run) -> int:
 
 
 def _conform(run: _Run) -> int:
-    lines = report("final facts", conform_facts(run.store, run.inputs.archive))
+    lines = report("final facts", conform_facts(run.store, run.archive))
     return sum(line.rows_after for line in lines)
 
 
@@ -97,7 +98,8 @@ def run_stages(
 
     A stage is recorded under `output_dir` once its results are stored. Starting again with the
     same folder skips the recorded stages and redoes one that was half done. Each row has the
-    `stage`, the `start_no` of the start that did it, and its `row_count`.
+    `stage`, the `start_no` of the start that did it, and its `row_count`. Customers are backfilled
+    if the input folder has an archive.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"there is no stage {stop_after!r}; the stages are {list(STAGES)}")
@@ -106,7 +108,9 @@ def run_stages(
     settings = {"input": str(SharedPath(spark, input_dir)), "as_of": str(as_of), "seed": seed}
     start_no = _record_start(progress, settings)
     store = open_warehouse(spark, output_dir, namespace)
-    run = _Run(read_inputs(spark, input_dir), store, output, as_of, seed)
+    inputs = read_inputs(spark, input_dir)
+    has_archive = SharedPath(spark, input_path(input_dir, "archived_customers")).exists()
+    run = _Run(inputs, inputs.archive if has_archive else None, store, output, as_of, seed)
 
     finished = []
     for stage, work in STAGES.items():

@@ -1,6 +1,9 @@
 """Applying rules to a table: verdicts, the rules each row breaks, and samples of bad rows."""
 
+from __future__ import annotations
+
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from tillhouse.functions.numbers import percent
 from tillhouse.operators.frames import as_rows, clear_nan, named, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_group
-from tillhouse.quality.rules import KeyRule, RowRule, Rule, Unique
+from tillhouse.quality.rules import KeyRule, RowRule, Rule
 from tillhouse.runtime.jobs import side_by_side
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.store import TableStore
@@ -17,27 +20,88 @@ from tillhouse.sources.store import TableStore
 SAMPLES_PER_RULE = 5
 
 
-def evaluate_rules(df: DataFrame, rules: Iterable[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Each rule's verdict, counts and pass rate, for the whole table or within each `by` group.
+@dataclass(frozen=True)
+class Inspection:
+    """A table's rows, the rules that apply to them, and the values that break each key rule.
 
-    All row rules share one pass. A key rule works on counts per distinct value, so the table's
-    rows are never joined or shuffled as they are. NaN counts as null.
+    All row rules share one pass over the table. A key rule works on counts per distinct value, so
+    verdicts never need the rows themselves to be joined or shuffled. NaN counts as null.
     """
-    rules = [rule for rule in rules if rule.applies()]
-    df = clear_nan(df)
 
-    def row_tally(rule: Rule) -> list[Column]:
-        failed = F.count_if(rule.is_broken()) if isinstance(rule, RowRule) else F.lit(0)
-        return tally(rule, failed, F.count("*"))
+    rows: DataFrame
+    rules: Sequence[Rule]
+    offenders: Mapping[KeyRule, DataFrame]
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, rules: Iterable[Rule], by: Sequence[str] = ()) -> Inspection:
+        """Inspect the whole table, or each of its `by` groups as if it were a table of its own."""
+        rows, rules = clear_nan(df), [rule for rule in rules if rule.applies()]
+        offenders = {
+            rule: rule.offenders(rows.groupBy(*_keys(rule, by)).agg(F.count("*").alias("_rows")))
+            for rule in rules
+            if isinstance(rule, KeyRule)
+        }
+        return cls(rows, rules, offenders, by)
+
+    def stored(self) -> Inspection:
+        """Find the offending values once, for several uses. Few of them make for cheap joins."""
+        found = side_by_side(self.rows.sparkSession, materialize, self.offenders.values())
+        return replace(self, offenders=dict(zip(self.offenders, found)))
+
+    def verdicts(self) -> DataFrame:
+        """Each rule's verdict, counts and pass rate."""
+        if not self.rules:
+            return replace(self, rules=[Rule("", "")]).verdicts().limit(0)
+
+        def row_tally(rule: Rule) -> list[Column]:
+            failed = F.count_if(rule.is_broken()) if isinstance(rule, RowRule) else F.lit(0)
+            return tally(rule, failed, F.count("*"))
+
+        tallies = [self.rows.groupBy(*self.by).agg(as_rows(map(row_tally, self.rules)))]
+        for rule, values in self.offenders.items():
+            tallies.append(values.select(*self.by, *tally(rule, F.col("_rows"), F.lit(0))))
+        return add_tallies(stack(tallies), self.by)
+
+    def marked(self) -> DataFrame:
+        """Every row with `failed_rules`: the ids of the rules it breaks, joined by commas."""
+        marked, broken = self.rows, []
+        for place, rule in enumerate(self.rules):
+            if isinstance(rule, RowRule):
+                broken.append(F.when(rule.is_broken(), rule.rule_id))
+            else:
+                keys, flag = _keys(rule, self.by), f"_broken_{place}"
+                values = self.offenders[rule].select(*keys, F.lit(rule.rule_id).alias(flag))
+                marked = lookup(marked, values, keys, null_safe=True, keys_from=self.rows)
+                broken.append(F.col(flag))
+        return marked.select(*self.rows.columns, F.concat_ws(",", *broken).alias("failed_rules"))
+
+    def samples(self, natural_key: str, count: int = SAMPLES_PER_RULE) -> DataFrame:
+        """Per rule, the first `count` rows that break it by natural key, each whole as JSON."""
+        leading = {rule: self._first_offenders(rule, natural_key, count) for rule in self.offenders}
+        failures = replace(self, offenders=leading).marked().where(F.col("failed_rules") != "")
+        failures = failures.withColumn("_rule", F.explode(F.split("failed_rules", ",")))
+        columns = self.rows.columns
+        return first_per_group(failures, ["_rule"], [natural_key, *columns], count, "_no").select(
+            *named(
+                rule_id=F.col("_rule"),
+                sample_no=F.col("_no"),
+                natural_key=F.col(natural_key),
+                row_json=F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}),
+            )
+        )
 
-    tallies = [df.groupBy(*by).agg(as_rows(map(row_tally, rules)))]
-    for rule, offenders in _offenders(df, rules, by).items():
-        tallies.append(offenders.select(*by, *tally(rule, F.col("_rows"), F.lit(0))))
-    return verdicts(stack(tallies), by)
+    def _first_offenders(self, rule: KeyRule, natural_key: str, count: int) -> DataFrame:
+        """The values on a rule's first failing rows; so few that whole rows are never shuffled."""
+        keys, values = _keys(rule, self.by), self.offenders[rule]
+        if natural_key not in keys:
+            narrow = self.rows.select(natural_key, *keys)
+            values = lookup(narrow, values, keys, how="left_semi", null_safe=True)
+        return values.orderBy(natural_key, *keys).limit(count).select(*keys).distinct()
 
 
 def tally(rule: Rule, failed: Column, total: Column) -> list[Column]:
-    """The columns of one contribution to a rule's counts, for `verdicts` to add up."""
+    """The columns of one contribution to a rule's counts, for `add_tallies`."""
     return named(
         rule_id=F.lit(rule.rule_id),
         rule_name=F.lit(rule.name),
@@ -47,8 +111,8 @@ def tally(rule: Rule, failed: Column, total: Column) -> list[Column]:
     )
 
 
-def verdicts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up tallies per rule. `passed` follows the exact rate, not the rounded `pass_rate`."""
+def add_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One verdict per rule. `passed` follows the exact rate, not the rounded `pass_rate`."""
     counts = tallies.groupBy(*by, "rule_id", "rule_name", "threshold_pct").agg(
         *named(failed_count=F.sum("failed_count"), total_count=F.sum("total_count"))
     )
@@ -67,44 +131,11 @@ def verdicts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def mark_failures(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Every row with the ids of the rules it breaks, in the rules' order, as `failed_rules`."""
-    rules = [rule for rule in rules if rule.applies()]
-    df = clear_nan(df)
-    return _mark(df, rules, _offenders(df, rules))
-
-
-def failure_samples(
-    df: DataFrame, rules: Iterable[Rule], natural_key: str, count: int = SAMPLES_PER_RULE
-) -> DataFrame:
-    """Per rule, the first `count` rows that break it by natural key, each whole as JSON."""
-    rules = [rule for rule in rules if rule.applies()]
-    df = clear_nan(df)
-    offenders = _offenders(df, rules)
-    for rule in offenders:
-        # The first failing rows lie among the first repeated values, so only those are joined.
-        if isinstance(rule, Unique) and natural_key in rule.columns:
-            offenders[rule] = offenders[rule].orderBy(natural_key, *rule.columns).limit(count)
-
-    failures = _mark(df, rules, offenders).withColumn("_rule", F.explode("failed_rules"))
-    samples = first_per_group(failures, ["_rule"], [natural_key, *df.columns], count, "_place")
-    return samples.select(
-        *named(
-            rule_id=F.col("_rule"),
-            sample_no=F.col("_place"),
-            natural_key=F.col(natural_key),
-            row_json=F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}),
-        )
-    )
-
-
 def quarantine(
     store: TableStore, df: DataFrame, rules: Iterable[Rule], clean_table: str, bad_table: str
 ) -> None:
-    """Split the rows into two tables. Bad rows name the rules they break, joined by commas."""
-    marked = materialize(
-        mark_failures(df, rules).withColumn("failed_rules", F.array_join("failed_rules", ","))
-    )
+    """Split the rows into two tables. Bad rows name the rules they break in `failed_rules`."""
+    marked = materialize(Inspection.of(df, rules).stored().marked())
     is_clean = F.col("failed_rules") == ""
     parts = {
         clean_table: marked.where(is_clean).drop("failed_rules"),
@@ -113,26 +144,5 @@ def quarantine(
     side_by_side(store.spark, lambda table: store.reload(table, parts[table]), parts)
 
 
-def _offenders(
-    df: DataFrame, rules: Iterable[Rule], by: Sequence[str] = ()
-) -> dict[KeyRule, DataFrame]:
-    return {
-        rule: rule.offenders(
-            df.groupBy(*dict.fromkeys([*by, *rule.columns])).agg(F.count("*").alias("_rows"))
-        )
-        for rule in rules
-        if isinstance(rule, KeyRule)
-    }
-
-
-def _mark(df: DataFrame, rules: Sequence[Rule], offenders: Mapping[Rule, DataFrame]) -> DataFrame:
-    marked, broken = df, []
-    for place, rule in enumerate(rules):
-        if isinstance(rule, RowRule):
-            broken.append(F.when(rule.is_broken(), rule.rule_id))
-        else:
-            flag = f"_broken_{place}"
-            values = offenders[rule].select(*rule.columns, F.lit(rule.rule_id).alias(flag))
-            marked = lookup(marked, values, rule.columns, null_safe=True, keys_from=df)
-            broken.append(F.col(flag))
-    return marked.select(*df.columns, F.array_compact(F.array(*broken)).alias("failed_rules"))
+def _keys(rule: KeyRule, by: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*by, *rule.columns]))

@@ -1,6 +1,7 @@
 """The quality checks, ready to run on a folder of inputs."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import stack_labelled
 from tillhouse.quality import scorecard
-from tillhouse.quality.evaluate import evaluate_rules, quarantine
+from tillhouse.quality.evaluate import Inspection, quarantine
 from tillhouse.quality.profile import missing_values, repeated_keys
 from tillhouse.quality.rules import ForeignKey, RowRule, Rule
 from tillhouse.quality.suites import order_rules
@@ -25,42 +26,47 @@ def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the customer dimension's six rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "dim_customer")
+    return _verdicts(spark, data_dir, "dim_customer")
 
 
 def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the product dimension's eight rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "dim_product")
+    return _verdicts(spark, data_dir, "dim_product")
 
 
 def validate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the campaign dimension's five rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "dim_campaign")
+    return _verdicts(spark, data_dir, "dim_campaign")
 
 
 def validate_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the campaign performance fact's eight rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "fact_marketing_perf")
+    return _verdicts(spark, data_dir, "fact_marketing_perf")
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the order fact's nine rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "fact_orders")
+    return _verdicts(spark, data_dir, "fact_orders")
 
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the web-session fact's ten rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "fact_customer_activity")
+    return _verdicts(spark, data_dir, "fact_customer_activity")
 
 
 def validate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts on the support-ticket fact's twelve rules."""
-    return scorecard.table_results(_tables(spark, data_dir), "fact_support_tickets")
+    return _verdicts(spark, data_dir, "fact_support_tickets")
+
+
+def rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts on all 58 rules in one table."""
+    return scorecard.all_verdicts(scorecard.inspect_warehouse(spark, _tables(spark, data_dir)))
 
 
 def rule_failure_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five whole failing rows for each of the 58 rules."""
-    return scorecard.warehouse_samples(spark, _tables(spark, data_dir))
+    return scorecard.all_samples(scorecard.inspect_warehouse(spark, _tables(spark, data_dir)))
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +79,10 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tolerant_order_rules(inputs: Inputs) -> list[Rule]:
-    customers, products = inputs.customers, inputs.products
+    known = partial(ForeignKey, strict=True)
     return [
-        ForeignKey("G1", "known_customer", ("customer_id",), customers, True, threshold_pct=92),
-        ForeignKey("G2", "known_product", ("product_id",), products, True, threshold_pct=99),
+        known("G1", "known_customer", ("customer_id",), inputs.customers, threshold_pct=92),
+        known("G2", "known_product", ("product_id",), inputs.products, threshold_pct=99),
         RowRule("G3", "positive_price", F.col("price") > 0, threshold_pct=99),
         RowRule("G4", "positive_quantity", F.col("quantity") > 0, threshold_pct=99),
     ]
@@ -87,10 +93,11 @@ def monthly_quality_gate(
     data_dir: str,
     rules: Callable[[Inputs], list[Rule]] = _tolerant_order_rules,
 ) -> DataFrame:
-    """Judge each month of orders by the caller's rules, which may tolerate some bad rows."""
+    """Check each month of orders against the caller's rules, which may tolerate some bad rows."""
     inputs = read_inputs(spark, data_dir)
     orders = inputs.orders.withColumn("order_month", month_start(F.col("order_date")))
-    return evaluate_rules(orders, rules(inputs), by=["order_month"]).select(
+    verdicts = Inspection.of(orders, rules(inputs), by=["order_month"]).verdicts()
+    return verdicts.select(
         "order_month",
         "rule_name",
         "threshold_pct",
@@ -116,3 +123,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tables(spark: SparkSession, data_dir: str) -> TableReader:
     return unstored_tables(read_inputs(spark, data_dir))
+
+
+def _verdicts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return scorecard.inspect_table(_tables(spark, data_dir), table).verdicts().drop("threshold_pct")

@@ -19,7 +19,7 @@ class Rule:
     threshold_pct: float = field(default=100.0, kw_only=True)
 
     def applies(self) -> bool:
-        """Whether the rule can be judged at all; if not, it is left out of the results."""
+        """Whether the rule can be checked at all; if not, it is left out of the results."""
         return True
 
 

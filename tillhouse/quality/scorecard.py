@@ -1,12 +1,12 @@
 """Validating the whole warehouse. Failed rules are reported; they never stop the job."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import named, stack_labelled
-from tillhouse.quality.evaluate import evaluate_rules, failure_samples
+from tillhouse.quality.evaluate import Inspection
 from tillhouse.quality.suites import SUITES
 from tillhouse.runtime.jobs import side_by_side
 from tillhouse.sources.store import TableStore
@@ -19,25 +19,31 @@ SAMPLES_TABLE = "quality_failure_samples"
 _MOST_FAILURES_FOR_WARNING = 2
 
 
-def table_results(read: TableReader, table: str) -> DataFrame:
-    """The verdict on each rule of one warehouse table."""
-    return evaluate_rules(read(table), SUITES[table].rules(read)).drop("threshold_pct")
+def inspect_table(read: TableReader, table: str) -> Inspection:
+    """One warehouse table under its own suite of rules."""
+    return Inspection.of(read(table), SUITES[table].rules(read))
 
 
-def table_samples(read: TableReader, table: str) -> DataFrame:
-    """The first failing rows for each rule of one warehouse table."""
-    return failure_samples(read(table), SUITES[table].rules(read), SUITES[table].natural_key)
+def inspect_warehouse(spark: SparkSession, read: TableReader) -> dict[str, Inspection]:
+    """All seven tables that have rules, with their offending values already found."""
+    inspections = side_by_side(spark, lambda table: inspect_table(read, table).stored(), SUITES)
+    return dict(zip(SUITES, inspections))
 
 
-def warehouse_results(spark: SparkSession, read: TableReader) -> DataFrame:
-    """The verdict on each rule of all seven tables."""
-    return _for_all_tables(spark, lambda table: table_results(read, table))
+def all_verdicts(inspections: Mapping[str, Inspection]) -> DataFrame:
+    """The verdict on each rule of each table."""
+    verdicts = {table: inspection.verdicts() for table, inspection in inspections.items()}
+    return stack_labelled(verdicts, "table_name").drop("threshold_pct")
 
 
-def warehouse_samples(spark: SparkSession, read: TableReader) -> DataFrame:
-    """The first failing rows for each rule of all seven tables."""
-    samples = _for_all_tables(spark, lambda table: table_samples(read, table))
-    return samples.select("rule_id", "sample_no", "table_name", "natural_key", "row_json")
+def all_samples(inspections: Mapping[str, Inspection]) -> DataFrame:
+    """The first failing rows for each rule of each table."""
+    samples = {
+        table: inspection.samples(SUITES[table].natural_key)
+        for table, inspection in inspections.items()
+    }
+    columns = ["rule_id", "sample_no", "table_name", "natural_key", "row_json"]
+    return stack_labelled(samples, "table_name").select(*columns)
 
 
 def scorecard(results: DataFrame) -> DataFrame:
@@ -67,11 +73,9 @@ def scorecard(results: DataFrame) -> DataFrame:
 
 def validate_tables(read: TableReader, findings: TableStore) -> DataFrame:
     """Store every rule's verdict and failing samples in `findings`, and return the scorecard."""
-    spark = findings.spark
-    outputs = {RESULTS_TABLE: warehouse_results, SAMPLES_TABLE: warehouse_samples}
-    side_by_side(spark, lambda table: findings.replace(table, outputs[table](spark, read)), outputs)
+    inspections = inspect_warehouse(findings.spark, read)
+    outputs = {RESULTS_TABLE: all_verdicts, SAMPLES_TABLE: all_samples}
+    side_by_side(
+        findings.spark, lambda table: findings.replace(table, outputs[table](inspections)), outputs
+    )
     return scorecard(findings.read(RESULTS_TABLE))
-
-
-def _for_all_tables(spark: SparkSession, build: Callable[[str], DataFrame]) -> DataFrame:
-    return stack_labelled(dict(zip(SUITES, side_by_side(spark, build, SUITES))), "table_name")

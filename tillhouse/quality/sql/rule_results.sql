@@ -36,7 +36,9 @@ suites (table_name, prefix, names) AS (
         'agent_id exists in dim_support_agent', 'channel is known', 'resolution_status is known'])
 ),
 rules AS (
-    SELECT table_name, prefix || generate_subscripts(names, 1) AS rule_id, unnest(names) AS rule_name
+    SELECT table_name,
+           prefix || generate_subscripts(names, 1) AS rule_id,
+           unnest(names) AS rule_name
     FROM suites
 ),
 counts AS (

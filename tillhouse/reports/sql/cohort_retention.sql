@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT customer_id, date_trunc('month', min(try_cast(signup_date AS DATE)))::DATE AS cohort_month
+    SELECT customer_id,
+           date_trunc('month', min(try_cast(signup_date AS DATE)))::DATE AS cohort_month
     FROM raw_customers
     WHERE customer_id IS NOT NULL
       AND regexp_full_match(signup_date, '\d{4}-\d{2}-\d{2}') AND signup_date >= '0001'

@@ -1,9 +1,12 @@
 """Helpers for jobs that run several Spark actions and report on them."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event, Thread
 from typing import TypeVar
+from uuid import uuid4
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -40,6 +43,27 @@ def side_by_side(
         return [future.result() for future in running]
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs that the block starts once it has run for `seconds`, if given."""
+    context, tag, finished = spark.sparkContext, f"time-limit-{uuid4().hex}", Event()
+
+    def cancel_when_late() -> None:
+        # A query is a series of jobs, and may be between two of them when its time runs out.
+        wait = seconds
+        while not finished.wait(wait):
+            context.cancelJobsWithTag(tag)
+            wait = 1
+
+    context.addJobTag(tag)
+    Thread(target=cancel_when_late, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held in the plan itself, which Spark reads without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

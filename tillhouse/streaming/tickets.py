@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import as_rows, clear_nan, named, stack
-from tillhouse.quality.evaluate import tally, verdicts
+from tillhouse.quality.evaluate import add_tallies, tally
 from tillhouse.quality.rules import KeyRule, RowRule, Rule
 from tillhouse.quality.suites import ticket_rules
 from tillhouse.runtime.paths import SharedPath
@@ -83,4 +83,4 @@ def _results(offences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     tallies = (tally(rule, rows_of(rule.rule_id), rows_of(_ALL_ROWS)) for rule in rules)
     applies = (F.col("rule_id") != _KNOWN_AGENT) | (F.col("total_count") > 0)
-    return verdicts(offences.select(as_rows(tallies))).where(applies).select(*_RESULTS.names)
+    return add_tallies(offences.select(as_rows(tallies))).where(applies).select(*_RESULTS.names)

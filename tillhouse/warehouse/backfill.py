@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import match_form
 from tillhouse.operators.frames import as_rows, named, stack_labelled
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.jobs import log
@@ -75,6 +76,25 @@ def orphan_ids(usage: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def mistyped_ids(orphans: DataFrame, customers: DataFrame) -> DataFrame:
+    """The `orphan_ids` that no archive can restore, but that equal a known id in `match_form`.
+
+    Each has its `likely_id`, the number of known ids it could stand for, and the `fact_rows` that
+    correcting it at the source would win back.
+    """
+    form = match_form(F.col("customer_id")).alias("form")
+    known = customers.groupBy(form).agg(
+        *named(likely_id=F.min("customer_id"), candidates=F.count_distinct("customer_id"))
+    )
+    fact_rows = F.col("order_rows") + F.col("session_rows") + F.col("ticket_rows")
+    return (
+        orphans.where(~F.col("in_archive"))
+        .select("customer_id", form, fact_rows.alias("fact_rows"))
+        .join(known, "form")
+        .select("customer_id", "likely_id", "candidates", "fact_rows")
+    )
+
+
 def restore_customers(store: TableStore, usage: DataFrame, archive: DataFrame) -> Backfill:
     """Append the archived rows of all orphan ids to the stored customer dimension.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.numbers import is_set, nan_to_null, round_even
-from tillhouse.operators.frames import stack
 from tillhouse.runtime.jobs import log, report, side_by_side, small_frame
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import FLAG, FUNNEL_FLAGS, LONG, TEXT, layout
@@ -132,22 +131,12 @@ def stored_key_maps(store: TableStore, fact: FinalFact) -> KeyMaps:
 
 
 def key_rows(
-    raw: DataFrame,
-    fact: FinalFact,
-    keys: KeyMaps,
-    carried: Iterable[str] = (),
-    only: Column | None = None,
+    raw: DataFrame, fact: FinalFact, keys: KeyMaps, carried: Iterable[str] = ()
 ) -> DataFrame:
-    """The raw rows in the final layout, after the `carried` columns. An unknown key is null.
-
-    `only` picks rows by their other two keys before the costly lookup of the customer.
-    """
-    keyed = lookup_key(raw, keys[fact.dimension], fact.dimension)
-    keyed = keyed.withColumn(fact.date_key, date_key(F.col(fact.dated_by)))
-    if only is not None:
-        keyed = keyed.where(only)
-    keyed = lookup_key(keyed, keys[CUSTOMER], CUSTOMER, keys_from=raw)
-    return keyed.select(*carried, CUSTOMER.key, fact.dimension.key, fact.date_key, *fact.measures())
+    """Every raw row in the final layout, after the `carried` columns. An unknown key is null."""
+    placed = _with_required_keys(raw, fact, keys, carried)
+    keyed = lookup_key(placed, keys[CUSTOMER], CUSTOMER, keys_from=raw)
+    return keyed.select(*carried, CUSTOMER.key, *placed.drop("customer_id", *carried).columns)
 
 
 def reload_final_fact(
@@ -159,14 +148,19 @@ def reload_final_fact(
     `tillhouse.warehouse.repair.rekey_customers`.
     """
     keys = stored_key_maps(store, fact)
-    kept = key_rows(raw, fact, keys, carried=["customer_id"], only=fact.is_complete())
+    placed = _with_required_keys(raw, fact, keys)
+    rows_before, *filled = placed.agg(F.count("*"), *map(F.count, placed.columns)).first()
+    nulls = {name: rows_before - n for name, n in zip(placed.columns, filled) if n < rows_before}
+
+    kept = key_rows(raw, fact, keys, carried=["customer_id"]).where(fact.is_complete())
     if repairable:
-        unknown = F.col(CUSTOMER.key).isNull()
-        kept = kept.withColumn(UNMATCHED_ID, F.when(unknown, F.col("customer_id")))
+        unmatched = F.when(F.col(CUSTOMER.key).isNull(), F.col("customer_id"))
+        kept = kept.withColumn(UNMATCHED_ID, unmatched)
     store.reload(fact.table, kept.drop("customer_id").fillna({CUSTOMER.key: UNKNOWN_CUSTOMER}))
 
-    dropped = key_rows(raw, fact, keys, only=~fact.is_complete())
-    audit = _audit(fact.table, raw, store.read(fact.table), dropped)
+    unknown = F.count_if(F.col(CUSTOMER.key) == UNKNOWN_CUSTOMER)
+    rows_after, unknown_rows = store.read(fact.table).agg(F.count("*"), unknown).first()
+    audit = LoadAudit(fact.table, rows_before, rows_after, unknown_rows, nulls)
     log.info("%s, %d rows dropped", audit, audit.rows_dropped)
     return audit
 
@@ -211,13 +205,11 @@ def conform_facts(
     return small_frame(store.spark, lines, _RECONCILIATION)
 
 
-def _audit(table: str, raw: DataFrame, stored: DataFrame, dropped: DataFrame) -> LoadAudit:
-    looked_up = F.nullif(F.col(CUSTOMER.key), F.lit(UNKNOWN_CUSTOMER))
-    rows = stack([stored.withColumns({CUSTOMER.key: looked_up, "_stored": F.lit(True)}), dropped])
-    rows_after, unknown_customer_rows, *null_counts = rows.agg(
-        F.count("_stored"),
-        F.count_if(F.col("_stored") & F.col(CUSTOMER.key).isNull()),
-        *(F.count_if(F.col(name).isNull()) for name in dropped.columns),
-    ).first()
-    nulls = {name: count for name, count in zip(dropped.columns, null_counts) if count}
-    return LoadAudit(table, raw.count(), rows_after, unknown_customer_rows, nulls)
+def _with_required_keys(
+    raw: DataFrame, fact: FinalFact, keys: KeyMaps, carried: Iterable[str] = ()
+) -> DataFrame:
+    """The final layout, but with the customer's id still in place of the customer's key."""
+    day = date_key(F.col(fact.dated_by)).alias(fact.date_key)
+    return lookup_key(raw, keys[fact.dimension], fact.dimension).select(
+        *dict.fromkeys(["customer_id", *carried]), fact.dimension.key, day, *fact.measures()
+    )

@@ -20,12 +20,14 @@ def version_diff(current: DataFrame, archived: DataFrame) -> DataFrame:
     An attribute has changed when some value of it occurs in only one version. Values are counted
     one by one, so the rows of a much-repeated id are never gathered into a set.
     """
-    versions = stack_labelled({"current": current, "archived": archived}, "version")
+    versions = {"current": current, "archived": archived}
+    values = F.posexplode(F.array(*ATTRIBUTES)).alias("place", "value")
     per_value = (
-        versions.dropna(subset="customer_id")
-        .select("customer_id", "version", F.posexplode(F.array(*ATTRIBUTES)).alias("place", "value"))
+        stack_labelled(versions, "version")
+        .dropna(subset="customer_id")
+        .select("customer_id", "version", values)
         .groupBy("customer_id", "place", "value")
-        .agg(*(F.count_if(F.col("version") == name).alias(name) for name in ("current", "archived")))
+        .agg(*(F.count_if(F.col("version") == name).alias(name) for name in versions))
     )
     one_sided = (F.col("current") == 0) | (F.col("archived") == 0)
     changed = (

@@ -35,7 +35,7 @@ _FROM_SHEETS: dict[str, Callable[[Inputs], DataFrame]] = {
 
 
 def unstored_tables(inputs: Inputs) -> TableReader:
-    """The warehouse tables as a load would store them, less their keys, straight from the sheets."""
+    """The tables as a load would store them, less their keys, straight from the sheets."""
     return lambda table: _FROM_SHEETS[table](inputs)
 
 

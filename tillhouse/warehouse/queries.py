@@ -23,7 +23,7 @@ from tillhouse.sources.inputs import Inputs, read_inputs
 from tillhouse.sources.workbooks import Sheet, read_sheet
 from tillhouse.warehouse import backfill, calendar, conform, customers, keys, repair, transfer
 from tillhouse.warehouse.load import load_tables, row_counts, unstored_tables
-from tillhouse.warehouse.staging import SHEETS, stage_workbooks
+from tillhouse.warehouse.staging import SHEETS, stage_workbooks, staged_inputs
 
 DATABASE_URL_SETTING = "spark.tillhouse.database.url"
 
@@ -51,6 +51,16 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return row_counts(store.read, WAREHOUSE_TABLES)
 
 
+def append_workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, append all sheets of the late workbooks, and count each table's rows."""
+    inputs = read_inputs(spark, data_dir)
+    with scratch_store(spark) as staging, scratch_store(spark) as store:
+        load_tables(store, inputs)
+        stage_workbooks(staging, inputs.workbooks)
+        load_tables(store, staged_inputs(staging), mode="append")
+        return row_counts(store.read, WAREHOUSE_TABLES)
+
+
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calendar of the orders, widen it, and mark the days that were `added`."""
     of_orders = calendar.order_calendar(read_inputs(spark, data_dir).orders)
@@ -97,6 +107,12 @@ def orphan_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.orphan_ids(_id_usage(inputs), inputs.archive)
 
 
+def mistyped_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown ids that differ from a known one only in case or outer spaces."""
+    known = read_inputs(spark, data_dir).customers
+    return backfill.mistyped_ids(orphan_customer_ids(spark, data_dir), known)
+
+
 def backfill_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the archive has supplied the customers that facts mention."""
     inputs = read_inputs(spark, data_dir)

@@ -39,7 +39,8 @@ def merge_orders(store: TableStore, workbook_rows: DataFrame, table: str = "fact
         candidates = candidates.unionByName(stored.where(F.col("source_file").isNotNull()))
     latest_first = [F.desc(column) for column in _PROVENANCE.values()]
     winners = first_per_group(candidates, ["order_id"], latest_first, 1, "_place").drop("_place")
-    untouched = lookup(stored, candidates.select("order_id").distinct(), "order_id", how="left_anti")
+    updated_ids = candidates.select("order_id").distinct()
+    untouched = lookup(stored, updated_ids, "order_id", how="left_anti")
 
     write = store.reload if merged_before else store.replace
     write(table, stack([untouched, winners]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import schemas
 from tillhouse.runtime.jobs import side_by_side
-from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.scratch import materialize, scratch_folder
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.workbooks import (
@@ -36,9 +36,10 @@ def stage_workbooks(store: TableStore, files: DataFrame) -> DataFrame:
     spark = store.spark
     records = decode_workbooks(files, list(SHEETS.values()))
 
-    # Each workbook is opened once, and each staging table then reads only its own sheet.
+    # Each workbook is opened once, and each staging table then reads only its own sheet. Many small
+    # workbooks make many small tasks, so their rows are gathered into files of a useful size.
     by_sheet = str(scratch_folder(spark, "workbooks") / "records")
-    records.write.parquet(by_sheet, partitionBy="sheet")
+    records.hint("rebalance", "sheet").write.parquet(by_sheet, partitionBy="sheet")
     decoded = spark.read.schema(records.schema).parquet(by_sheet)
 
     tables = {table: sheet_rows(decoded, sheet) for table, sheet in SHEETS.items()}
@@ -50,3 +51,15 @@ def stage_workbooks(store: TableStore, files: DataFrame) -> DataFrame:
 def staged_inputs(store: TableStore) -> Inputs:
     """The staging tables as inputs for a warehouse load."""
     return Inputs(lambda table: store.read(table).drop(*ORIGIN))
+
+
+def archived_customers(files: DataFrame) -> DataFrame:
+    """The customers of older workbooks, as the archive for a backfill.
+
+    An unreadable file is an error here, because a backfill would miss its customers unnoticed.
+    """
+    sheet = SHEETS["raw_customers"]
+    decoded = materialize(decode_workbooks(files, [sheet]))
+    if damaged := unreadable_files(decoded).first():
+        raise ValueError(f"the archive file {damaged.file_path} is unreadable: {damaged.reason}")
+    return sheet_rows(decoded, sheet).drop(*ORIGIN)
