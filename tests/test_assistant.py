@@ -109,8 +109,10 @@ def test_a_bound_value_is_only_data_and_a_failing_query_raises(spark, small_samp
 
 
 def test_files_and_other_namespaces_cannot_be_read(spark, small_sample):
-    with pytest.raises(PermissionError):
-        run_sql(spark, f"SELECT * FROM parquet.`{small_sample}/raw_orders.parquet`")
+    for relation in (f"parquet.`{small_sample}/raw_orders.parquet`", "payroll.wages", "wages"):
+        with pytest.raises(PermissionError):
+            run_sql(spark, f"SELECT * FROM {relation}")
+    assert run_sql(spark, "WITH Wages AS (SELECT 1) SELECT * FROM wages").count() == 1
 
 
 def test_each_text_runs_on_its_own_and_delivers_its_rows(spark, store, folder):
@@ -238,10 +240,25 @@ def test_reading_explanations_again_sends_no_request(spark, store, awkward, tmp_
     assert all(call.startswith('60.0 {"model":"house-text-1"') for call in calls)
 
 
+def test_a_later_run_asks_only_about_changed_and_failed_customers(spark, store):
+    def explain(reply, **texts):
+        schema = ", ".join(f"{name} string" for name in (*CUSTOMER_IDENTITY, "briefing"))
+        rows = frame(spark, schema, *({"name": name, "briefing": b} for name, b in texts.items()))
+        found = briefings.explain_risk(store, rows, service(reply))
+        return sorted(found.select("name", "explanation").collect())
+
+    def old(messages):
+        return 429 if "unlucky" in messages[0]["content"] else "old"
+
+    first = explain(old, a="same", b="before", c="unlucky", d="gone")
+    assert first == [("a", "old"), ("b", "old"), ("c", None), ("d", "old")]
+    second = explain(lambda messages: "new", a="same", b="after", c="unlucky")
+    assert second == [("a", "old"), ("b", "new"), ("c", "new")]
+
+
 def test_a_profile_is_found_by_any_name(spark, awkward):
-    assert {row.name for row in queries.find_customer_profile(spark, awkward, "aNN").collect()} == {
-        "Ann"
-    }
+    found = queries.find_customer_profile(spark, awkward, "aNN")
+    assert {row.name for row in found.collect()} == {"Ann"}
     assert queries.find_customer_profile(spark, awkward, "nobody").isEmpty()
 
 

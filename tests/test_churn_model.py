@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql, bag, run_in_duckdb
 from tests.support.inputs import awkward_tables, write_inputs
 from tests.support.spark import frame, plan_of
-from tillhouse.churn import evaluation, insight, queries
+from tillhouse.churn import attribution, baseline, evaluation, queries
 from tillhouse.churn.clusters import BEHAVIOUR, behaviour_clusters
 from tillhouse.churn.dataset import MODEL_INPUTS
 from tillhouse.churn.model import ChurnModel, ForestSettings
@@ -75,7 +75,7 @@ def test_a_model_still_scores_in_a_session_that_uses_observations(spark, planted
 
 @pytest.mark.parametrize("only", [0, 1])
 def test_one_class_is_refused_with_a_clear_message(planted, only):
-    for fit in (ChurnModel.fit, insight.odds_ratios):
+    for fit in (ChurnModel.fit, baseline.odds_ratios):
         with pytest.raises(ValueError, match="needs both classes"):
             fit(planted.where(F.col("churned") == only))
 
@@ -193,21 +193,23 @@ def test_odds_ratios_equal_those_of_newtons_method(spark, sample):
     assert found == pytest.approx(expected, rel=1e-6)
 
 
+def test_contributions_add_up_to_the_models_probability(spark, planted, model):
+    average = model.nodes(spark).where("node = 0").agg(F.avg("probability")).first()[0]
+    for row in attribution.with_contributions(model, model.predict(planted)).collect():
+        assert average + sum(row.contributions) == pytest.approx(row.churn_probability)
+        assert row.contributions[MODEL_INPUTS.index("checkouts")] == 0
+
+
 def test_the_planted_signal_is_each_churners_first_warning_sign(planted, model):
-    signs = insight.warning_signs(model, planted)
+    signs = attribution.warning_signs(model, planted.where("churned = 1"))
     assert "Exchange" not in plan_of(signs)
     by_customer = defaultdict(list)
-    for sign in signs.collect():
+    for sign in signs.orderBy("rank_no").collect():
         by_customer[sign.customer_id].append(sign)
-
-    calm = model.predict(planted.withColumn("escalated_tickets", F.lit(0)), "calm")
-    for row in calm.join(model.predict(planted).select("id", "churn_probability"), "id").collect():
-        first, second, third = sorted(by_customer[row.customer_id], key=lambda s: s.rank_no)
+    for first, second, third in by_customer.values():
+        assert (first.feature, first.raises_score) == ("escalated_tickets", True)
+        assert first.customer_value >= 2
         assert first.points_added >= second.points_added >= third.points_added
-        if row.churned:
-            assert (first.feature, first.raises_score) == ("escalated_tickets", True)
-            fall = (row.churn_probability - row.calm) * 100
-            assert first.points_added == pytest.approx(fall, abs=5)
 
 
 def test_every_customer_gets_three_different_warning_signs(spark, awkward):

@@ -11,6 +11,7 @@ from tillhouse.cli import main
 from tillhouse.runtime.session import ship_with_tasks
 from tillhouse.schemas import CONVERSATIONS
 from tillhouse.sources.catalog import scratch_namespace
+from tillhouse.sources.database import embedded_database_url
 
 ship_with_tasks(__name__)
 
@@ -64,7 +65,7 @@ def test_from_a_workbook_to_scores_reports_and_exports(spark, tillhouse, tmp_pat
         assert tillhouse("explain", *home, service, "--name", "restored").count("SELECT 7") == 1
         assert "|ok" in tillhouse("ask", *home, service, "--chats", tmp_path / "chats")
         assert "fact_orders_final" in tillhouse("export", *home, "--to", tmp_path / "export")
-        url = f"jdbc:derby:memory:{namespace};create=true"
+        url = embedded_database_url(spark)
         assert tillhouse("migrate", *home, "--url", url).count("|true") == 11
 
 

@@ -1,7 +1,6 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from uuid import uuid4
 
 import pytest
 from hypothesis import example, given, settings
@@ -14,7 +13,7 @@ from tillhouse.runtime.jobs import SPARK_ERRORS
 from tillhouse.schemas import LONG, TEXT, layout
 from tillhouse.sources.catalog import CatalogStore, offered_as_views, scratch_namespace
 from tillhouse.sources.csv_files import read_csv, write_csv
-from tillhouse.sources.database import DatabaseStore
+from tillhouse.sources.database import DatabaseStore, embedded_database_url
 from tillhouse.sources.incremental import BatchTable, KeyedTable, newest_row, summed
 
 COUNTS = layout(key=TEXT, amount=LONG)
@@ -22,7 +21,7 @@ COUNTS = layout(key=TEXT, amount=LONG)
 
 @pytest.fixture
 def database(spark):
-    return DatabaseStore(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", "sales")
+    return DatabaseStore(spark, embedded_database_url(spark), "sales")
 
 
 @pytest.fixture(params=["store", "database"])
@@ -188,3 +187,11 @@ def test_csv_with_other_columns_is_an_error(spark, tmp_path):
     write_csv(frame(spark, "amount long, key string", (1, "2")), str(tmp_path))
     with pytest.raises(SPARK_ERRORS):
         read_csv(spark, str(tmp_path), COUNTS).collect()
+
+
+def test_a_folder_with_foreign_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -1,7 +1,6 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tillhouse.runtime.jobs import SPARK_ERRORS
 from tillhouse.schemas import CUSTOMERS, INT, TEXT, TIME, WAREHOUSE_TABLES, layout
 from tillhouse.sources.catalog import scratch_store
 from tillhouse.sources.csv_files import read_csv
-from tillhouse.sources.database import DatabaseStore
+from tillhouse.sources.database import DatabaseStore, embedded_database_url
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.warehouse import backfill, calendar, conform, queries, repair, transfer
 from tillhouse.warehouse.keys import KEYED_DIMENSIONS
@@ -179,7 +178,7 @@ def test_a_migration_goes_on_past_a_failure_and_can_be_repeated(loaded, store):
 
 
 def test_every_table_arrives_unchanged_in_a_database(spark, loaded):
-    database = DatabaseStore(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", "warehouse")
+    database = DatabaseStore(spark, embedded_database_url(spark), "warehouse")
     lines = transfer.copy_tables(loaded, database, WAREHOUSE_TABLES).collect()
     assert [line.error for line in lines if not line.copied] == []
     assert contents(database, WAREHOUSE_TABLES) == contents(loaded, WAREHOUSE_TABLES)

@@ -11,6 +11,7 @@ from tillhouse.functions.text import fill_template, format_amount, join_lines
 from tillhouse.operators.frames import clear_nan
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_group
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import CUSTOMER_IDENTITY
 from tillhouse.sources.store import TableStore
 
@@ -84,23 +85,34 @@ def write_briefings(scores: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def explain_risk(store: TableStore, briefings: DataFrame, service: TextService) -> DataFrame:
-    """Ask the service about each briefing and store its `explanation` or the `error`.
+    """Each customer's `explanation` from the service, or the `error` that kept it away.
 
-    Returns the stored table, so reading the answers again sends no request.
+    Answers are stored under a digest of the customer and the request, and the result is read from
+    there. A later run asks only about customers whose briefing is new or whose request failed.
     """
     prompt = fill_template(EXPLANATION_PROMPT, briefing=F.col("briefing"))
     request = request_json(service.model, F.array(message(USER, prompt))).alias("request")
-    answers = generate_texts(briefings.select(*CUSTOMER_IDENTITY, request), service)
-    store.replace(
-        EXPLANATIONS_TABLE,
-        answers.select(
+    digest = F.sha2(F.to_json(F.struct(*CUSTOMER_IDENTITY, "request")), 256)
+    wanted = briefings.select(*CUSTOMER_IDENTITY, request).withColumn("digest", digest)
+
+    def ask(requests: DataFrame) -> DataFrame:
+        return generate_texts(requests, service).select(
             *CUSTOMER_IDENTITY,
             F.col("error").isNull().alias("explained"),
             F.col("content").alias("explanation"),
             "error",
-        ),
-    )
-    return store.read(EXPLANATIONS_TABLE)
+            "digest",
+        )
+
+    if not store.exists(EXPLANATIONS_TABLE):
+        store.replace(EXPLANATIONS_TABLE, ask(wanted))
+        return store.read(EXPLANATIONS_TABLE).drop("digest")
+
+    wanted = materialize(wanted)
+    answered = store.read(EXPLANATIONS_TABLE).where("explained")
+    fresh = ask(wanted.join(answered, "digest", "left_anti"))
+    store.reload(EXPLANATIONS_TABLE, answered.unionByName(fresh))
+    return store.read(EXPLANATIONS_TABLE).join(wanted, "digest", "left_semi").drop("digest")
 
 
 def _first_tickets(tickets: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def check_query(spark: SparkSession, text: str) -> ReadOnlyQuery:
     except (*SPARK_ERRORS, RecursionError) as error:
         raise UnsafeSql(error_text(error)) from None
 
-    relations = set()
+    relations, defined = set(), set()
     for kind, node in nodes:
         if kind in _UNCHECKABLE_NODES:
             raise UnsafeSql("the query runs a script or computes a name")
@@ -67,7 +67,9 @@ def check_query(spark: SparkSession, text: str) -> ReadOnlyQuery:
             raise UnsafeSql("the query calls Java code")
         if kind == "UnresolvedRelation":
             relations.add(_parts(node["multipartIdentifier"]))
-    return ReadOnlyQuery(text, frozenset(relations))
+        if kind == "UnresolvedWith":
+            defined |= {(definition["_1"].lower(),) for definition in node["cteRelations"]}
+    return ReadOnlyQuery(text, frozenset(relations - defined))
 
 
 def run_sql(
@@ -83,8 +85,8 @@ def run_sql(
     if isinstance(query, str):
         query = check_query(spark, query)
     for name in sorted(query.relations):
-        if name[:-1] not in ((), (namespace.lower(),), ("spark_catalog", namespace.lower())):
-            raise PermissionError(f"{'.'.join(name)} is not a table of {namespace}")
+        if name[:-1] not in ((namespace.lower(),), ("spark_catalog", namespace.lower())):
+            raise PermissionError(f"{'.'.join(name)} is not written {namespace}.<table>")
     bound = dict(values) if isinstance(values, Mapping) else list(values or ())
     return spark.sql(query.text, bound)
 

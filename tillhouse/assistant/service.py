@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from threading import Thread
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillhouse.defaults import TEXT_MODEL
-from tillhouse.runtime.session import ship_with_tasks
+from tillhouse.runtime.session import ship_with_tasks, shuffle_partitions
 from tillhouse.schemas import INT, TEXT, layout
 
 ship_with_tasks(__name__)
 
+Post = Callable[[str, float], tuple[int, str]]
+
 _REPLY = layout(status_code=INT, reply_body=TEXT, failure=TEXT)
 
 
@@ -26,11 +29,11 @@ class TextService:
     Attributes:
         post: takes a JSON request and the seconds allowed, and returns the HTTP status and the
             body. It runs on executors and in several threads, so it must be safe to pickle.
-        tasks: how many tasks send requests; by default as many as the cluster has cores.
+        tasks: how many tasks send requests; by default one per shuffle partition.
         calls_per_task: how many requests each task keeps open at once.
     """
 
-    post: Callable[[str, float], tuple[int, str]]
+    post: Post
     model: str = TEXT_MODEL
     timeout_seconds: float = 60.0
     tasks: int | None = None
@@ -42,31 +45,34 @@ class TextService:
         A call that raises or runs out of time has a `failure` instead, and affects no other row.
         Every action on the result sends the requests again, so write it down before using it.
         """
+        call = partial(_call, self.post, self.timeout_seconds)
+        open_calls = self.calls_per_task
 
+        @F.arrow_udf(_REPLY)
         def call_all(batch: pa.Array) -> pa.Array:
-            with ThreadPoolExecutor(self.calls_per_task) as pool:
-                return pa.array(pool.map(self._call, batch.to_pylist()), to_arrow_type(_REPLY))
+            with ThreadPoolExecutor(open_calls) as pool:
+                return pa.array(pool.map(call, batch.to_pylist()), to_arrow_type(_REPLY))
 
-        call = F.arrow_udf(call_all, _REPLY).asNondeterministic()
-        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
-        replied = requests.repartition(tasks).withColumn("_reply", call("request"))
+        spread = requests.repartition(self.tasks or shuffle_partitions(requests.sparkSession))
+        replied = spread.withColumn("_reply", call_all.asNondeterministic()("request"))
         return replied.select("*", "_reply.*").drop("request", "_reply")
 
-    def _call(self, request: str) -> dict:
-        outcomes = []
-
-        def attempt() -> None:
-            try:
-                status, body = self.post(request, self.timeout_seconds)
-                outcomes.append({"status_code": int(status), "reply_body": _storable(body)})
-            except Exception as error:
-                outcomes.append({"failure": _storable(f"{type(error).__name__}: {error}")})
-
-        # The wait is cut short here too, in case `post` ignores the time it was allowed.
-        caller = Thread(target=attempt, daemon=True)
-        caller.start()
-        caller.join(self.timeout_seconds)
-        return outcomes[0] if outcomes else {"failure": f"no reply in {self.timeout_seconds:g} s"}
+
+def _call(post: Post, seconds: float, request: str) -> dict:
+    outcomes = []
+
+    def attempt() -> None:
+        try:
+            status, body = post(request, seconds)
+            outcomes.append({"status_code": int(status), "reply_body": _storable(body)})
+        except Exception as error:
+            outcomes.append({"failure": _storable(f"{type(error).__name__}: {error}")})
+
+    # The wait is cut short here too, in case `post` ignores the time it was allowed.
+    caller = Thread(target=attempt, daemon=True)
+    caller.start()
+    caller.join(seconds)
+    return outcomes[0] if outcomes else {"failure": f"no reply in {seconds:g} s"}
 
 
 def _storable(text: str | None) -> str | None:

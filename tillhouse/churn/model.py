@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from tillhouse.churn.dataset import MODEL_INPUTS
 from tillhouse.churn.labels import churn_counts
 from tillhouse.defaults import SEED
+from tillhouse.functions.numbers import safe_ratio
+from tillhouse.operators.frames import named
 from tillhouse.runtime.jobs import small_frame
+from tillhouse.runtime.paths import SharedPath
+from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.schemas import CUSTOMER_IDENTITY, DOUBLE, INT, TEXT, layout
 
 _TRAINING_ROWS_PER_TASK = 250_000
@@ -67,15 +71,20 @@ class ChurnModel:
         return cls(PipelineModel.load(folder))
 
     def save(self, folder: str) -> None:
-        self.fitted.write().overwrite().save(folder)
+        writer = self.fitted.write().overwrite()
+        writer.save(SharedPath(SparkSession.active(), folder).replaceable("metadata", "stages"))
 
     @property
     def inputs(self) -> list[str]:
         return self.fitted.stages[0].getInputCols()
 
+    def input_columns(self) -> list[Column]:
+        """The inputs exactly as the trees see them."""
+        return _steady(self.inputs)
+
     def predict(self, rows: DataFrame, name: str = "churn_probability") -> DataFrame:
         """Add the probability of churn, from 0 to 1. Each task scores its own rows."""
-        prepared = rows.select(F.struct("*").alias("_row"), *_steady(self.inputs))
+        prepared = rows.select(F.struct("*").alias("_row"), *self.input_columns())
         probability = vector_to_array(F.col("probability"))[1]
         return self.fitted.transform(prepared).select("_row.*", probability.alias(name))
 
@@ -90,6 +99,28 @@ class ChurnModel:
             layout(feature=TEXT, input_no=INT, importance=DOUBLE, rank_no=INT),
         )
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Each `tree` and `node` with its `probability` of churn and its split.
+
+        A row goes to node `left` if the input at place `tested` is at most `threshold`, and else
+        to `right`. A leaf leads to itself. MLlib shows its trees only in their saved form.
+        """
+        folder = scratch_folder(spark, "forest") / "saved"
+        self.fitted.stages[1].save(str(folder))
+        saved = spark.read.parquet(str(folder / "data")).select("treeID", "nodeData.*")
+        active, churned = (F.col("impurityStats")[label] for label in (0, 1))
+        return saved.select(
+            *named(
+                tree=F.col("treeID"),
+                node=F.col("id"),
+                probability=F.zeroifnull(safe_ratio(churned, active + churned)),
+                tested=F.greatest("split.featureIndex", F.lit(0)),
+                threshold=F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)),
+                left=F.greatest("leftChild", "id"),
+                right=F.greatest("rightChild", "id"),
+            )
+        )
+
 
 def require_both_classes(rows: DataFrame) -> int:
     """The number of rows; an error unless some have churned and some have not."""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.churn import dataset, evaluation, features, insight, labels
+from tillhouse.churn import attribution, baseline, dataset, evaluation, features, labels
 from tillhouse.churn.clusters import behaviour_clusters
 from tillhouse.churn.dataset import TEST, TRAIN, part
 from tillhouse.churn.model import ChurnModel
@@ -134,13 +134,13 @@ def churn_backtest(
 def churn_logistic_baseline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The odds ratio of each input in a logistic model of churn over all customers."""
     labelled = labels.label_churn(dataset.encode_segment(_features(spark, data_dir, as_of)))
-    return insight.odds_ratios(materialize(labelled.select(*dataset.MODEL_INPUTS, "churned")))
+    return baseline.odds_ratios(materialize(labelled.select(*dataset.MODEL_INPUTS, "churned")))
 
 
 def customer_risk_drivers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each customer, the three inputs that raise their model score most."""
     rows = _training_set(spark, data_dir, as_of)
-    return insight.warning_signs(ChurnModel.fit(part(rows, TRAIN)), rows)
+    return attribution.warning_signs(ChurnModel.fit(part(rows, TRAIN)), rows)
 
 
 def cluster_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.jobs import small_frame
+from tillhouse.runtime.session import shuffle_partitions
 
 # A hot key is cut into pieces of about an eighth of an average shuffle partition.
 _PIECES_PER_PARTITION = 8
@@ -63,7 +64,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample only steers the balance of a join, never its result. None when no key is hot.
     """
     spark = rows.sparkSession
-    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     total = rows.count()
     if total <= pieces:
         return None

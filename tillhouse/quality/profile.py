@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import as_rows, clear_nan, named
+from tillhouse.operators.joins import lookup
+from tillhouse.runtime.scratch import materialize
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -17,11 +19,17 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Each non-null key on several rows, and whether those are copies or `conflicting`."""
-    versions = df.dropna(subset=key).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    """Each non-null key on several rows, and whether those are copies or `conflicting`.
+
+    The keys are counted on their own first, so whole rows are compared only where one repeats.
+    """
+    counted = df.dropna(subset=key).groupBy(key).count()
+    repeated = materialize(counted.where(F.col("count") > 1).select(key))
     return (
-        versions.groupBy(F.col(key).alias("natural_key"))
+        lookup(df.dropna(subset=key), repeated, key, how="left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.col(key).alias("natural_key"))
         .agg(*named(row_count=F.sum("_copies"), distinct_rows=F.count("*")))
-        .where(F.col("row_count") > 1)
         .withColumn("conflicting", F.col("distinct_rows") > 1)
     )

@@ -13,6 +13,7 @@ from tillhouse.quality.evaluate import Inspection, quarantine
 from tillhouse.quality.profile import missing_values, repeated_keys
 from tillhouse.quality.rules import ForeignKey, RowRule, Rule
 from tillhouse.quality.suites import order_rules
+from tillhouse.runtime.jobs import side_by_side
 from tillhouse.sources.catalog import scratch_store
 from tillhouse.sources.inputs import Inputs, read_inputs
 from tillhouse.warehouse.load import TableReader, unstored_tables
@@ -117,8 +118,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated natural key of the six sheets, telling copies from conflicting rows."""
     sheets = read_inputs(spark, data_dir).sheets()
-    repeats = {name: repeated_keys(df, df.columns[0]) for name, df in sheets.items()}
-    return stack_labelled(repeats, "table_name")
+    repeats = side_by_side(spark, lambda df: repeated_keys(df, df.columns[0]), sheets.values())
+    return stack_labelled(dict(zip(sheets, repeats)), "table_name")
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TableReader:

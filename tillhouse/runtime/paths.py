@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from fnmatch import fnmatchcase
 from typing import Any
 from uuid import uuid4
 
@@ -50,6 +51,19 @@ class SharedPath:
         found = self._files.globStatus((self / pattern)._path) or []
         return [SharedPath(self.spark, status.getPath().toString()) for status in found]
 
+    def replaceable(self, *own_names: str) -> str:
+        """The path, once it is certain that the folder holds at most an earlier output.
+
+        Spark's overwrite mode empties whatever folder it is given. This refuses one with entries
+        other than Spark's part and marker files or `own_names`, so a mistyped path loses nothing.
+        """
+        patterns = ("part-*", "_SUCCESS", "_temporary", *own_names)
+        for status in self._files.listStatus(self._path) if self.exists() else ():
+            name = status.getPath().getName()
+            if not any(fnmatchcase(name, pattern) for pattern in patterns):
+                raise FileExistsError(f"{self} holds {name}, which is not an earlier output")
+        return str(self)
+
     def move_to(self, target: SharedPath) -> None:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")

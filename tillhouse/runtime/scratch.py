@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new folder that every executor can reach and that lasts as long as the application."""
-    return SharedPath(spark, _shared_root(spark)).make_temporary_folder(f"tillhouse-{purpose}")
+    return SharedPath(spark, shared_root(spark)).make_temporary_folder(f"tillhouse-{purpose}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local Spark may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:

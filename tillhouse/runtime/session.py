@@ -31,6 +31,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with each task, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.frames import quoted
+from tillhouse.runtime.paths import SharedPath
 from tillhouse.schemas import TEXT, layout
 
 _DIALECT = {
@@ -38,7 +39,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     null = _LONE_NULL if len(df.columns) == 1 else ""
     flat = df.select(*(_flatten(field).alias(field.name) for field in df.schema))
     writer = flat.write.options(**_DIALECT, nullValue=null, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(SharedPath(df.sparkSession, folder).replaceable(), mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import coerce_flags
 from tillhouse.reports.audience import FUNNEL_COUNTS, funnel_counts
 from tillhouse.runtime.paths import SharedPath
+from tillhouse.runtime.scratch import cached
 from tillhouse.schemas import DATE, FACT_ACTIVITY, FUNNEL_FLAGS, INT, LONG, TEXT, layout
 from tillhouse.sources.incremental import BatchTable, KeyedTable, newest_row, summed
 from tillhouse.sources.workbooks import decode_workbooks, sheet_rows, unreadable_files
@@ -28,9 +29,10 @@ class WorkbookSessions:
         sheet = SHEETS["website_activity"]
 
         def apply(decoded: DataFrame, batch: int) -> None:
-            sessions = coerce_flags(sheet_rows(decoded, sheet), FUNNEL_FLAGS)
-            self._sessions.append(sessions.drop("modified_at"), batch)
-            self.unreadable.merge(unreadable_files(decoded))
+            with cached(decoded):
+                sessions = coerce_flags(sheet_rows(decoded, sheet), FUNNEL_FLAGS)
+                self._sessions.append(sessions.drop("modified_at").hint("rebalance"), batch)
+                self.unreadable.merge(unreadable_files(decoded))
 
         return StreamJob(decode_workbooks(files, [sheet]), apply)
 
@@ -61,7 +63,8 @@ class DailyFunnel:
             counts = new_sessions.groupBy(day, "device_type").agg(*funnel_counts())
             self._counts.merge(counts, "activity", batch)
 
-        return StreamJob(first_sightings(activity.dropna(subset="activity_timestamp")), apply)
+        timed = activity.dropna(subset="activity_timestamp")
+        return StreamJob(first_sightings(timed), apply, stateful=True)
 
     def read(self) -> DataFrame:
         return self._counts.read()

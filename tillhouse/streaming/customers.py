@@ -48,7 +48,7 @@ class CustomerFigures:
                 session_contributions(activity),
             ]
         )
-        return StreamJob(finish(totals), lambda changed, batch: self._figures.merge(changed))
+        return StreamJob(finish(totals), lambda rows, _: self._figures.merge(rows), stateful=True)
 
     def read(self) -> DataFrame:
         return self._figures.read()
@@ -76,7 +76,7 @@ class LiveScores:
         without_events = everyone.withColumns(dict.fromkeys(model.inputs, F.lit(0)))
         self._scores.merge(scored(without_events), source="starting scores")
         totals = add_up([ticket_contributions(tickets), session_contributions(activity)])
-        return StreamJob(finish(totals), apply)
+        return StreamJob(finish(totals), apply, stateful=True)
 
     def read(self) -> DataFrame:
         return self._scores.read()

@@ -33,15 +33,18 @@ class StreamJob:
     """A stream of new or changed rows, and what to `apply` to each numbered batch of them.
 
     After a stop the last batch may come again under its old number, so `apply` must be safe to
-    repeat. The tables of `tillhouse.sources.incremental` are.
+    repeat. The tables of `tillhouse.sources.incremental` are. A job is `stateful` when its
+    `changes` come from a streaming aggregation.
     """
 
     changes: DataFrame
     apply: Callable[[DataFrame, int], None]
+    stateful: bool = False
 
     def start(self, checkpoint: SharedPath, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed on to Spark, as in `processingTime=...`."""
-        writer = self.changes.writeStream.outputMode("update").foreachBatch(self._run_batch)
+        run_batch = self._commit_state_and_apply if self.stateful else self.apply
+        writer = self.changes.writeStream.outputMode("update").foreachBatch(run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         with default_settings(self.changes.sparkSession, _STATE_ON_DISK):
@@ -51,7 +54,7 @@ class StreamJob:
         """Work through everything that has arrived, then stop."""
         self.start(checkpoint, availableNow=True).awaitTermination()
 
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+    def _commit_state_and_apply(self, rows: DataFrame, batch: int) -> None:
         # State is committed only when a batch is read to its end, even one that `apply` skips.
         with cached(rows):
             rows.count()

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import stack
 from tillhouse.reports.revenue import category_totals
 from tillhouse.runtime.paths import SharedPath
-from tillhouse.runtime.scratch import cached
+from tillhouse.runtime.scratch import cached, materialize
 from tillhouse.schemas import DATE, INT, LONG, MONEY, MONEY_TOTAL, TEXT, layout
 from tillhouse.sources.incremental import BatchTable, KeyedTable, summed
 from tillhouse.streaming.job import StreamJob
@@ -34,6 +34,7 @@ class ConformedOrders:
 
     def job(self, orders: DataFrame, keys: KeyMaps) -> StreamJob:
         """Each batch is keyed like a batch load, so its hot keys are spread in the same way."""
+        keys = {dimension: materialize(key_map) for dimension, key_map in keys.items()}
         reason = F.when(F.col("product_key").isNull(), "unknown_product").otherwise("no_date")
 
         def apply(arrived: DataFrame, batch: int) -> None:

@@ -48,7 +48,7 @@ class TicketQuality:
             self._offences.merge(_offending(changed, rules))
             self._results.merge(_results(self._offences.read(), rules))
 
-        return StreamJob(_counts(clear_nan(tickets), rules), apply)
+        return StreamJob(_counts(clear_nan(tickets), rules), apply, stateful=True)
 
     def read(self) -> DataFrame:
         return self._results.read()

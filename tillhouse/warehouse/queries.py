@@ -14,10 +14,10 @@ from tillhouse import schemas
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
 from tillhouse.operators.frames import named, stack, stack_labelled
 from tillhouse.runtime.jobs import side_by_side, small_frame
-from tillhouse.runtime.scratch import scratch_folder
+from tillhouse.runtime.scratch import scratch_folder, shared_root
 from tillhouse.schemas import INT, LONG, MONEY_TOTAL, TEXT, WAREHOUSE_TABLES, layout
 from tillhouse.sources.catalog import scratch_store
-from tillhouse.sources.database import DatabaseStore
+from tillhouse.sources.database import DatabaseStore, embedded_database_url
 from tillhouse.sources.folders import original_path, read_files, write_files
 from tillhouse.sources.inputs import Inputs, read_inputs
 from tillhouse.sources.workbooks import Sheet, read_sheet
@@ -188,11 +188,17 @@ def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return transfer.copy_tables(source, target)
 
 
-def export_warehouse(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
-    """Export every table of a freshly loaded warehouse and give the manifest."""
+def export_warehouse(
+    spark: SparkSession, data_dir: str, folder: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Export every table of a freshly loaded warehouse and give the manifest.
+
+    The export is kept. Without a `folder` it goes to a new one in the cluster's shared folder.
+    """
+    folder = folder or f"{shared_root(spark)}/tillhouse-export-{uuid4().hex}"
     with scratch_store(spark) as store:
         load_tables(store, read_inputs(spark, data_dir))
-        return transfer.export_tables(store, str(scratch_folder(spark, "export")), file_format)
+        return transfer.export_tables(store, folder, file_format)
 
 
 def database_round_trip(
@@ -204,11 +210,11 @@ def database_round_trip(
     """Try a database with the orders: create, append, reload and replace, reading back each time.
 
     The database is the one at `url`, or else at the setting `spark.tillhouse.database.url`. With
-    neither, it is an in-memory Derby database, which only a local Spark can use. The trial table
+    neither, it is an embedded database, which only a local Spark can use. The trial table
     has a new name each time and is left in place.
     """
     trial = f"orders_trial_{uuid4().hex}"
-    url = url or spark.conf.get(DATABASE_URL_SETTING, f"jdbc:derby:memory:{trial};create=true")
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
     database = DatabaseStore(spark, url, WAREHOUSE_NAMESPACE, credentials)
     orders = read_inputs(spark, data_dir).orders
     steps = {

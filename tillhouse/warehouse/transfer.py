@@ -1,7 +1,6 @@
 """Copying the warehouse to another store, and exporting it as files."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import named, quoted
 from tillhouse.runtime.jobs import SPARK_ERRORS, error_text, log, side_by_side, small_frame
+from tillhouse.runtime.paths import SharedPath
 from tillhouse.schemas import FLAG, LONG, SCORES_TABLE, TEXT, WAREHOUSE_TABLES, layout
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.store import TableStore
@@ -17,19 +17,15 @@ from tillhouse.sources.store import TableStore
 MIGRATED_TABLES = (*WAREHOUSE_TABLES, SCORES_TABLE)
 
 
-@dataclass(frozen=True)
-class _FileFormat:
-    write: Callable[[DataFrame, str], None]
-    read: Callable[[SparkSession, str, StructType], DataFrame]
+def _write_parquet(df: DataFrame, folder: str) -> None:
+    df.write.parquet(SharedPath(df.sparkSession, folder).replaceable(), mode="overwrite")
 
 
-EXPORT_FORMATS = {
-    "csv": _FileFormat(write_csv, read_csv),
-    "parquet": _FileFormat(
-        lambda df, folder: df.write.parquet(folder, mode="overwrite"),
-        lambda spark, folder, schema: spark.read.schema(schema).parquet(folder),
-    ),
-}
+def _read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder)
+
+
+EXPORT_FORMATS = {"csv": (write_csv, read_csv), "parquet": (_write_parquet, _read_parquet)}
 
 
 def copy_tables(
@@ -65,13 +61,13 @@ def export_tables(store: TableStore, folder: str, file_format: str = "csv") -> D
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"the format must be one of {sorted(EXPORT_FORMATS)}, not {file_format!r}")
-    files = EXPORT_FORMATS[file_format]
+    write, read_back = EXPORT_FORMATS[file_format]
 
     def export(table: str) -> tuple:
         rows = store.read(table)
         target = f"{folder}/{quote(table, safe='').replace('.', '%2E')}"
-        files.write(rows, target)
-        found = files.read(store.spark, target, rows.schema).agg(*_fingerprint(rows)).first()
+        write(rows, target)
+        found = read_back(store.spark, target, rows.schema).agg(*_fingerprint(rows)).first()
         if found != rows.agg(*_fingerprint(rows)).first():
             raise RuntimeError(f"the export of {table} does not read back equal to the table")
         return table, found.row_count, found.null_cells, target
