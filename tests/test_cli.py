@@ -37,6 +37,7 @@ def test_from_a_workbook_to_scores_reports_and_exports(spark, tillhouse, tmp_pat
     book = workbook(
         {
             "Customers": [["customer_id", "name"], *([buyer, buyer] for buyer in buyers[1:])],
+            "Website_Activity": [["customer_id", "purchase"], ["C1", True], ["C2", 0]],
             "Orders": [
                 ["customer_id", "order_date", "price"],
                 *([buyer, 43400 - 500 * (place % 2), 10] for place, buyer in enumerate(buyers)),

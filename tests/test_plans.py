@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import count
 
 import pytest
 
@@ -42,10 +43,17 @@ def test_stages_that_stop_before_being_recorded_are_redone(spark, awkward, tmp_p
     assert backup.columns[18:] == ["segment_code", "churn_risk_score", "risk_level"]
 
 
-def test_a_run_cannot_be_resumed_with_other_settings(spark, empty, tmp_path):
-    assert start(spark, empty, tmp_path, stop_after="load").collect() == [("load", 1, 0)]
-    with pytest.raises(ValueError, match="began with"):
-        start(spark, empty, tmp_path, as_of=date(2020, 1, 1))
+def test_a_run_is_resumed_only_with_its_own_settings(spark, empty, tmp_path, monkeypatch):
+    loads = count(1)
+    monkeypatch.setitem(stages.STAGES, "load", lambda run: next(loads))
+
+    def load_no(**options):
+        return start(spark, empty, tmp_path, stop_after="load", **options).first().row_count
+
+    assert [load_no(), load_no(), load_no(afresh=True)] == [1, 1, 2]
+    with pytest.raises(FileNotFoundError):
+        start(spark, f"{empty}-mistyped", tmp_path)
+    assert [load_no(), load_no(as_of=date(2020, 1, 1)), load_no()] == [2, 3, 4]
 
 
 def test_a_second_refresh_leaves_the_same_rows_and_a_failing_report_raises(spark, store, awkward):

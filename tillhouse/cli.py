@@ -76,6 +76,7 @@ def _run(spark: SparkSession, options: Options) -> DataFrame:
         options.seed,
         options.namespace,
         options.stop_after,
+        options.afresh,
     )
 
 
@@ -191,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     run.add_argument("--seed", type=int, default=SEED)
     run.add_argument("--stop-after", choices=STAGES)
+    run.add_argument("--afresh", action="store_true", help="begin a new run instead of resuming")
 
     command(_dashboard, home)
 

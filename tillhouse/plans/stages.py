@@ -93,20 +93,27 @@ def run_stages(
     seed: int = SEED,
     namespace: str = WAREHOUSE_NAMESPACE,
     stop_after: str | None = None,
+    afresh: bool = False,
 ) -> DataFrame:
     """Run the `STAGES` that have not finished yet, and list all finished ones.
 
     A stage is recorded under `output_dir` once its results are stored. Starting again with the
-    same folder skips the recorded stages and redoes one that was half done. Each row has the
-    `stage`, the `start_no` of the start that did it, and its `row_count`. Customers are backfilled
-    if the input folder has an archive.
+    same settings skips the recorded stages and redoes one that was half done. Other settings, or
+    `afresh`, begin a new run that replaces the last one's results. Customers are backfilled if the
+    input folder has an archive.
+
+    Each row has the `stage`, the `start_no` of the start that did it, and its `row_count`.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"there is no stage {stop_after!r}; the stages are {list(STAGES)}")
-    output = SharedPath(spark, output_dir)
-    progress = output / "progress"
-    settings = {"input": str(SharedPath(spark, input_dir)), "as_of": str(as_of), "seed": seed}
-    start_no = _record_start(progress, settings)
+    source, output = SharedPath(spark, input_dir), SharedPath(spark, output_dir)
+    if not source.exists():
+        raise FileNotFoundError(f"there is no input folder {source}")
+    settings = {"input": str(source), "as_of": str(as_of), "seed": seed}
+    progress = _progress_folder(output / "progress", settings, afresh)
+    start_no = len(progress.glob("start-*.json")) + 1
+    (progress / f"start-{start_no}.json").write_json(settings)
+
     store = open_warehouse(spark, output_dir, namespace)
     inputs = read_inputs(spark, input_dir)
     has_archive = SharedPath(spark, input_path(input_dir, "archived_customers")).exists()
@@ -125,11 +132,9 @@ def run_stages(
     return small_frame(spark, finished, layout(stage=TEXT, start_no=INT, row_count=LONG))
 
 
-def _record_start(progress: SharedPath, settings: dict) -> int:
-    """This start's number. Finished stages are only worth keeping under the same settings."""
-    earlier = progress.glob("start-*.json")
-    if earlier and (begun_with := earlier[0].read_json()) != settings:
-        raise ValueError(f"this run began with {begun_with}; use a new folder for {settings}")
-    start_no = len(earlier) + 1
-    (progress / f"start-{start_no}.json").write_json(settings)
-    return start_no
+def _progress_folder(runs: SharedPath, settings: dict, afresh: bool) -> SharedPath:
+    """Where this start keeps its records: with the last run if it resumes that, else on its own."""
+    last = len(runs.glob("run-*"))
+    first_start = runs / f"run-{last}" / "start-1.json"
+    resumes = not afresh and first_start.exists() and first_start.read_json() == settings
+    return runs / f"run-{last if resumes else last + 1}"

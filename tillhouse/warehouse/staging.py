@@ -1,6 +1,7 @@
 """Staging a folder of workbooks as the six tables that the warehouse is loaded from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.runtime.jobs import side_by_side
@@ -49,8 +50,13 @@ def stage_workbooks(store: TableStore, files: DataFrame) -> DataFrame:
 
 
 def staged_inputs(store: TableStore) -> Inputs:
-    """The staging tables as inputs for a warehouse load."""
-    return Inputs(lambda table: store.read(table).drop(*ORIGIN))
+    """The staging tables as inputs for a warehouse load, under the inputs' declared schemas."""
+
+    def read(table: str) -> DataFrame:
+        declared = schemas.SHEET_TABLES[table]
+        return store.read(table).select(*(F.col(f.name).cast(f.dataType) for f in declared))
+
+    return Inputs(read)
 
 
 def archived_customers(files: DataFrame) -> DataFrame:
