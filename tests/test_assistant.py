@@ -118,7 +118,7 @@ def test_files_and_other_namespaces_cannot_be_read(spark, small_sample):
 def test_each_text_runs_on_its_own_and_delivers_its_rows(spark, store, folder):
     store.replace("t", spark.range(3))
     table = f"{store.namespace}.t"
-    good = f"SELECT id AS `a b`, -id AS `a b`, NULL AS n, make_interval(1) AS i FROM {table};"
+    good = f"SELECT id `a b`, -id `a b`, NULL n, make_interval(1) i FROM {table} ORDER BY 2;"
     outcomes = {
         good: "ok",
         f"SELECT 1 / id FROM {table}": "failed",
@@ -132,7 +132,7 @@ def test_each_text_runs_on_its_own_and_delivers_its_rows(spark, store, folder):
 
     rows = read_result(spark, lines[good].result_folder, lines[good].column_names)
     assert rows.columns == ["a b", "a b", "n", "i"]
-    assert sorted(row[:2] for row in rows.collect()) == [(0, 0), (1, -1), (2, -2)]
+    assert [row[:2] for row in rows.collect()] == [(2, -2), (1, -1), (0, 0)]
     assert store.read("t").count() == lines[good].row_count == 3
 
 

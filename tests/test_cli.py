@@ -1,7 +1,10 @@
-"""A whole working day on the command line. The workbook, chat and service are made up."""
+"""A working day on the command line. The workbooks, chats and service are made up."""
 
+import io
 import json
-from datetime import datetime
+from contextlib import redirect_stderr, redirect_stdout
+from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -9,65 +12,124 @@ from tests.support.spark import frame
 from tests.support.workbooks import workbook
 from tillhouse.cli import main
 from tillhouse.runtime.session import ship_with_tasks
-from tillhouse.schemas import CONVERSATIONS
+from tillhouse.schemas import CONVERSATIONS, INPUT_TABLES
 from tillhouse.sources.catalog import scratch_namespace
 from tillhouse.sources.database import embedded_database_url
 
 ship_with_tasks(__name__)
 
+SERVICE = f"--service={__name__}:count_messages"
+NOON = datetime(2019, 1, 1, 12)
 
-def answer_with_seven(request, timeout):
-    return 200, json.dumps({"choices": [{"message": {"content": "SELECT 7"}}]})
 
+def count_messages(request, timeout):
+    sql = f"SELECT 'saw {len(json.loads(request)['messages'])}'"
+    return 200, json.dumps({"choices": [{"message": {"content": sql}}]})
 
-@pytest.fixture
-def tillhouse(spark, capsys, monkeypatch):
+
+def folder_with_workbook(folder, **sheets):
+    folder.mkdir(parents=True)
+    (folder / "book.xlsx").write_bytes(workbook(sheets))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def tillhouse(spark):
     """Runs a command in the tests' session and returns what it printed."""
-    monkeypatch.setattr("tillhouse.cli.build_session", lambda master: spark)
 
     def run(*arguments, status=0):
-        assert main(list(map(str, arguments))) == status
-        return "".join(capsys.readouterr())
-
-    return run
-
-
-def test_from_a_workbook_to_scores_reports_and_exports(spark, tillhouse, tmp_path):
-    buyers = [f"C{number}" for number in range(20)]
-    book = workbook(
-        {
-            "Customers": [["customer_id", "name"], *([buyer, buyer] for buyer in buyers[1:])],
-            "Website_Activity": [["customer_id", "purchase"], ["C1", True], ["C2", 0]],
-            "Orders": [
-                ["customer_id", "order_date", "price"],
-                *([buyer, 43400 - 500 * (place % 2), 10] for place, buyer in enumerate(buyers)),
-            ],
-        }
+        printed = io.StringIO()
+        with redirect_stdout(printed), redirect_stderr(printed):
+            assert main(list(map(str, arguments))) == status, printed.getvalue()
+        return printed.getvalue()
+
+    with patch("tillhouse.cli.build_session", lambda master: spark):
+        yield run
+
+
+@pytest.fixture(scope="module")
+def namespace(spark):
+    with scratch_namespace(spark) as name:
+        yield name
+
+
+@pytest.fixture(scope="module")
+def home(tillhouse, namespace, tmp_path_factory):
+    """The options that name a home which was built from two workbooks."""
+    root, buyers = tmp_path_factory.mktemp("shop"), [f"C{number}" for number in range(20)]
+    orders = [[buyer, buyer, "P", 43400 - 500 * (n % 2), 10] for n, buyer in enumerate(buyers)]
+    new = folder_with_workbook(
+        root / "new",
+        Customers=[["customer_id", "name"], *zip(buyers[1:], buyers[1:])],
+        Products=[["product_id", "category"], ["P", "Books"]],
+        Orders=[["order_id", "customer_id", "product_id", "order_date", "price"], *orders],
+        Website_Activity=[["customer_id", "purchase"], ["C1", True], ["C2", 0]],
     )
-    older = workbook({"Customers": [["customer_id", "name"], ["C0", "Restored"]]})
-    for name, content in {"new": book, "old": older}.items():
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "book.xlsx").write_bytes(content)
-    chat = ("session", datetime(2019, 1, 1), [("user", "How many?")])
-    frame(spark, CONVERSATIONS, chat).write.parquet(str(tmp_path / "chats"))
-
-    inputs, service = tmp_path / "inputs", f"--service={__name__}:answer_with_seven"
-    sources = f"--workbooks={tmp_path}/new", f"--older-workbooks={tmp_path}/old"
-    assert "loaded" in tillhouse("stage", *sources, "--to", inputs)
-    with scratch_namespace(spark) as namespace:
-        home = f"--home={tmp_path}/home", f"--namespace={namespace}"
-        assert "score" in tillhouse("run", *home, "--input", inputs, "--as-of", "2019-01-01")
-        assert "200.00" in tillhouse("dashboard", *home)
-
-        lookup = f"SELECT name FROM {namespace}.customer_risk_scores WHERE customer_id = :id"
-        assert "Restored" in tillhouse("sql", *home, lookup, "--value", "id", "C0")
-        assert "read-only" in tillhouse("sql", *home, f"DROP TABLE {namespace}.dim_date", status=1)
-
-        assert tillhouse("explain", *home, service, "--name", "restored").count("SELECT 7") == 1
-        assert "|ok" in tillhouse("ask", *home, service, "--chats", tmp_path / "chats")
-        assert "fact_orders_final" in tillhouse("export", *home, "--to", tmp_path / "export")
-        url = embedded_database_url(spark)
-        assert tillhouse("migrate", *home, "--url", url).count("|true") == 11
+    old = folder_with_workbook(root / "old", Customers=[["customer_id", "name"], ["C0", "Found"]])
+    tillhouse("stage", "--workbooks", new, "--older-workbooks", old, "--to", root / "inputs")
+    options = f"--home={root}/home", f"--namespace={namespace}"
+    tillhouse("run", *options, "--input", root / "inputs", "--as-of", "2019-01-01")
+    return options
+
+
+@pytest.fixture(scope="module")
+def landing(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("landing")
+    arrivals = {
+        "raw_orders": {"order_id": "late", "product_id": "P", "order_date": date(2019, 2, 3)},
+        "website_activity": {"customer_id": "C7", "activity_timestamp": NOON},
+        "support_tickets": {"ticket_id": "T", "customer_id": "C7"},
+        "chat_saves": {"session_id": "late chat", "started_at": NOON, "messages": []},
+    }
+    for table, row in arrivals.items():
+        frame(spark, INPUT_TABLES[table], row).write.parquet(str(root / table))
+    folder_with_workbook(root / "workbooks", Website_Activity=[["session_id"], ["late visit"]])
+    return root
+
+
+def test_reports_and_sql_see_the_backfilled_and_scored_customers(tillhouse, home, namespace):
+    assert "200.00" in tillhouse("dashboard", *home)
+    lookup = f"SELECT name FROM {namespace}.customer_risk_scores WHERE customer_id = :id"
+    assert "Found" in tillhouse("sql", *home, lookup, "--value", "id", "C0")
+    assert "read-only" in tillhouse("sql", *home, f"DROP TABLE {namespace}.dim_date", status=1)
+
+
+def test_explaining_asking_and_answering(spark, tillhouse, home, tmp_path):
+    assert tillhouse("explain", *home, SERVICE, "--name", "found").count("saw 1") == 1
+    assert "|saw 2" in tillhouse("ask", *home, SERVICE, "How many?")
+    assert "|saw 4" in tillhouse("ask", *home, SERVICE, "--follow-up", "And now?")
+
+    chats = str(tmp_path / "chats")
+    frame(spark, CONVERSATIONS, ("session", NOON, [("user", "How many?")])).write.parquet(chats)
+    assert "|ok" in tillhouse("answer", *home, SERVICE, "--chats", chats)
+
+
+def test_exporting_and_migrating(spark, tillhouse, home, tmp_path):
+    assert "fact_orders_final" in tillhouse("export", *home, "--to", tmp_path)
+    assert tillhouse("migrate", *home, "--url", embedded_database_url(spark)).count("|true") == 11
+
+
+def test_merged_orders_reach_the_final_fact(tillhouse, home, namespace, tmp_path):
+    orders = [["order_id", "product_id", "order_date", "quantity"], ["new", "P", 43400, 77]]
+    tillhouse("merge", *home, "--workbooks", folder_with_workbook(tmp_path / "in", Orders=orders))
+    assert "|77" in tillhouse("sql", *home, f"SELECT quantity FROM {namespace}.fact_orders_final")
+
+
+@pytest.mark.parametrize(
+    "job, expected",
+    [
+        ("workbook_sessions", "late visit"),
+        ("final_orders", "20190203"),
+        ("category_revenue", "Books"),
+        ("customer_figures", "C7"),
+        ("daily_funnel", "2019-01-01"),
+        ("ticket_quality", "T12"),
+        ("conversations", "late chat"),
+        ("risk_scores", "Risk"),
+    ],
+)
+def test_each_streaming_job_follows_its_landing_folder(tillhouse, home, landing, job, expected):
+    assert expected in tillhouse("follow", job, *home, "--landing", landing)
 
 
 def test_queries_can_be_listed_run_and_saved(spark, tillhouse, small_sample, tmp_path):

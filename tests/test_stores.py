@@ -55,11 +55,13 @@ def test_append_reload_and_replace(any_store, sales):
     assert any_store.tables() == ["sales"]
 
 
-def test_rows_must_have_the_columns_of_their_table(any_store, sales):
+def test_unknown_columns_are_refused_and_absent_ones_become_null(any_store, sales):
     any_store.replace("sales", sales.drop("day"))
     for write in (any_store.append, any_store.reload):
         with pytest.raises(ValueError, match="columns"):
             write("sales", sales)
+    any_store.reload("sales", sales.select("price"))
+    assert bag(any_store.read("sales")) == bag(sales.selectExpr("NULL", "price"))
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(any_store, sales):

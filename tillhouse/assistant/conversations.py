@@ -3,6 +3,8 @@
 A conversation is saved whole each time, and despite its name `started_at` is the time of the save.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,16 @@ from tillhouse.assistant.replies import OK, read_replies
 from tillhouse.functions.messages import (
     ASSISTANT,
     USER,
+    append_message,
     last_user_messages,
     message,
     questions_asked,
     session_id,
 )
 from tillhouse.operators.frames import named, stack
+from tillhouse.runtime.jobs import small_frame
 from tillhouse.runtime.paths import SharedPath
-from tillhouse.schemas import CONVERSATIONS, LONG, MESSAGES, layout
+from tillhouse.schemas import CONVERSATIONS, LONG, MESSAGES, TIME, layout
 from tillhouse.sources.incremental import KeyedTable
 
 
@@ -85,6 +89,20 @@ def answered_turns(reply_log: DataFrame) -> DataFrame:
     )
 
 
+def with_question(
+    conversations: DataFrame, question: str, asked_at: datetime, resume: bool = False
+) -> DataFrame:
+    """One save that ends in a new question: in a new session, or else in the most recent one."""
+    schema = layout(started_at=TIME, messages=MESSAGES)
+    save = small_frame(conversations.sparkSession, [(asked_at, [])], schema)
+    save = save.withColumn("session_id", session_id(F.col("started_at")))
+    if resume and not conversations.isEmpty():
+        later = F.greatest("started_at", F.lit(asked_at.isoformat()).cast(TIME))
+        save = most_recent(conversations).withColumn("started_at", later)
+    messages = append_message(F.col("messages"), USER, F.lit(question))
+    return save.select("session_id", "started_at", messages.alias("messages"))
+
+
 def most_recent(saves: DataFrame) -> DataFrame:
     """The conversation that was saved last, from a store or straight from the saves.
 

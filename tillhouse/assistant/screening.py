@@ -81,15 +81,16 @@ def run_texts(
 
 
 def read_result(spark: SparkSession, result_folder: str, column_names: list[str]) -> DataFrame:
-    """The rows that a query returned, under the column names it gave them."""
-    return spark.read.parquet(result_folder).toDF(*column_names)
+    """The rows that a query returned, in its order and under the column names it gave them."""
+    return spark.read.parquet(result_folder).orderBy("place").drop("place").toDF(*column_names)
 
 
 def _storable(rows: DataFrame) -> DataFrame:
     """The rows as Parquet can hold them: names may repeat, and some intervals have no format."""
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
     awkward = [name for name, kind in numbered.dtypes if kind in ("interval", "void")]
-    return numbered.withColumns({name: F.col(name).cast("string") for name in awkward})
+    as_text = {name: F.col(name).cast("string") for name in awkward}
+    return numbered.withColumns(as_text | {"place": F.monotonically_increasing_id()})
 
 
 def _check_each(texts: DataFrame, handle: Callable[[ReadOnlyQuery], dict]) -> DataFrame:

@@ -95,7 +95,7 @@ def compare_depths(
         return area_under_roc(model.predict(train.where(dealt_to == fold)))
 
     trials = list(product(depths, range(folds)))
-    measured = dict(zip(trials, side_by_side(train.sparkSession, measure, trials)))
+    measured = dict(zip(trials, side_by_side(train.sparkSession, measure, trials, at_once=folds)))
     areas = {depth: [measured[depth, fold] for fold in range(folds)] for depth in sorted(depths)}
     best = max(areas, key=lambda depth: mean(areas[depth]))
     rows_used = train.count()

@@ -6,9 +6,10 @@ Totals can be added up again, which is how deliveries and streams share these de
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_since
@@ -139,13 +140,23 @@ def customer_features(
     return features_from(customers, contributions, as_of)
 
 
-def publish_features(features: DataFrame, folder: str) -> DataFrame:
-    """Hand the features on as CSV, log their shape and first rows, and return them as read back."""
+@dataclass(frozen=True)
+class PublishedFeatures:
+    """The features as read back from their CSV, with their number and the first three by key."""
+
+    rows: DataFrame
+    row_count: int
+    preview: list[Row]
+
+
+def publish_features(features: DataFrame, folder: str) -> PublishedFeatures:
+    """Hand the features on as CSV, replacing earlier output, and report their shape."""
     write_csv(features, folder)
-    published = read_features(features.sparkSession, folder)
-    log.info("features: %d rows, columns %s", published.count(), published.columns)
-    report("first features", published.orderBy(*CUSTOMER_IDENTITY).limit(3))
-    return published
+    rows = read_features(features.sparkSession, folder)
+    row_count = rows.count()
+    log.info("features: %d rows of %d columns %s", row_count, len(rows.columns), rows.columns)
+    preview = report("first features", rows.orderBy(*CUSTOMER_IDENTITY).limit(3))
+    return PublishedFeatures(rows, row_count, preview)
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tillhouse.schemas import CUSTOMER_IDENTITY, DOUBLE, INT, TEXT, layout
 
 _TRAINING_ROWS_PER_TASK = 250_000
 _FEWEST_TRAINING_TASKS = 8
+_LARGEST_FLOAT = 3.4e38
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,7 @@ class ChurnModel:
             maxDepth=settings.max_depth,
             featureSubsetStrategy="3",
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         # Bootstrap samples follow the position of each row. Placing the rows by their values gives
         # the same forest for any input layout, and the same rows to a task that is run again.
@@ -135,4 +137,5 @@ def require_both_classes(rows: DataFrame) -> int:
 
 def _steady(inputs: Sequence[str]) -> list[Column]:
     """The inputs in single precision, which hides the order in which a mean was summed."""
-    return [F.col(name).cast("float") for name in inputs]
+    limit = F.lit(_LARGEST_FLOAT)
+    return [F.least(F.greatest(name, -limit), limit).cast("float").alias(name) for name in inputs]

@@ -23,7 +23,7 @@ from tillhouse.sources.inputs import read_inputs
 def build_customer_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The 18 features of every customer, as read back from the CSV they are handed on in."""
     folder = scratch_folder(spark, "features") / "features"
-    return features.publish_features(_features(spark, data_dir, as_of), str(folder))
+    return features.publish_features(_features(spark, data_dir, as_of), str(folder)).rows
 
 
 def order_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,18 +7,20 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.assistant import analyst, briefings
-from tillhouse.assistant.conversations import ConversationStore
+from tillhouse.assistant.conversations import ConversationStore, with_question
 from tillhouse.assistant.safe_sql import run_sql
+from tillhouse.assistant.screening import OK, read_result
 from tillhouse.assistant.service import TextService
 from tillhouse.defaults import SEED, TEXT_MODEL, WAREHOUSE_NAMESPACE
 from tillhouse.plans.dashboard import refresh_reports
+from tillhouse.plans.follow import STREAM_JOBS, follow
 from tillhouse.plans.stages import STAGES, open_warehouse, run_stages
 from tillhouse.queries import ready_made_queries
 from tillhouse.runtime.jobs import error_text, log
@@ -29,8 +31,11 @@ from tillhouse.sources.catalog import CatalogStore, scratch_store
 from tillhouse.sources.database import DatabaseStore
 from tillhouse.sources.folders import read_files
 from tillhouse.sources.inputs import input_path
+from tillhouse.sources.workbooks import read_sheet
 from tillhouse.warehouse import transfer
-from tillhouse.warehouse.staging import archived_customers, stage_workbooks, staged_inputs
+from tillhouse.warehouse.conform import conform_facts
+from tillhouse.warehouse.repair import merge_orders
+from tillhouse.warehouse.staging import SHEETS, archived_customers, stage_workbooks, staged_inputs
 
 Options = argparse.Namespace
 
@@ -102,22 +107,33 @@ def _explain(spark: SparkSession, options: Options) -> DataFrame:
     return briefings.explain_risk(store, texts, TextService(options.service, options.model))
 
 
-def _ask(spark: SparkSession, options: Options) -> DataFrame:
+def _answer(spark: SparkSession, options: Options) -> DataFrame:
     """Have a text service write SQL for the open questions of saved chats, and run it."""
-    store, home = _warehouse(spark, options), SharedPath(spark, options.home)
-    schemas = {table: store.read(table).schema for table in store.tables()}
-    answers = analyst.service_answers(
-        TextService(options.service, options.model),
-        analyst.schema_briefing(schemas, store.namespace),
-    )
-    return analyst.answer_conversations(
-        spark.read.schema(CONVERSATIONS).parquet(options.chats),
-        answers,
-        ConversationStore(home / "conversations"),
-        home / "answers",
-        store.namespace,
-        options.seconds_each,
-    )
+    return _answered(spark.read.schema(CONVERSATIONS).parquet(options.chats), options)
+
+
+def _ask(spark: SparkSession, options: Options) -> DataFrame:
+    """Ask one question in plain language and get the rows that answer it."""
+    earlier = _conversations(spark, options).read()
+    save = with_question(earlier, options.question, datetime.now(), options.follow_up)
+    answer = _answered(save, options).orderBy("message_no", ascending=False).first()
+    log.info("%s: %s", answer.session_id, answer.sql_text)
+    if answer.status != OK:
+        raise ValueError(f"{answer.status}: {answer.error or 'the text service gave no SQL'}")
+    return read_result(spark, answer.result_folder, answer.column_names)
+
+
+def _merge(spark: SparkSession, options: Options) -> DataFrame:
+    """Merge new and corrected orders from late workbooks, and rebuild the final facts."""
+    store, files = _warehouse(spark, options), read_files(SharedPath(spark, options.workbooks))
+    merge_orders(store, read_sheet(files, SHEETS["raw_orders"]))
+    return conform_facts(store)
+
+
+def _follow(spark: SparkSession, options: Options) -> DataFrame:
+    """Keep one table current from the files that land in a folder."""
+    home, landing = SharedPath(spark, options.home), SharedPath(spark, options.landing)
+    return follow(options.name, _warehouse(spark, options), home, landing, options.every)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
@@ -151,6 +167,28 @@ def _warehouse(spark: SparkSession, options: Options) -> CatalogStore:
     return open_warehouse(spark, options.home, options.namespace)
 
 
+def _conversations(spark: SparkSession, options: Options) -> ConversationStore:
+    return ConversationStore(SharedPath(spark, options.home) / "conversations")
+
+
+def _answered(saves: DataFrame, options: Options) -> DataFrame:
+    spark = saves.sparkSession
+    store = _warehouse(spark, options)
+    schemas = {table: store.read(table).schema for table in store.tables()}
+    answers = analyst.service_answers(
+        TextService(options.service, options.model),
+        analyst.schema_briefing(schemas, store.namespace),
+    )
+    return analyst.answer_conversations(
+        saves,
+        answers,
+        _conversations(spark, options),
+        SharedPath(spark, options.home) / "answers",
+        store.namespace,
+        options.seconds_each,
+    )
+
+
 def _imported(name: str) -> object:
     try:
         return pkgutil.resolve_name(name)
@@ -202,9 +240,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_explain, home, service).add_argument("--name", help="only the customers of this name")
 
-    ask = command(_ask, home, service)
-    ask.add_argument("--chats", required=True, help="Parquet files of saved conversations")
-    ask.add_argument("--seconds-each", type=float, help="cancel a query that runs for longer")
+    ask, answer = command(_ask, home, service), command(_answer, home, service)
+    ask.add_argument("question")
+    ask.add_argument("--follow-up", action="store_true", help="continue the most recent chat")
+    answer.add_argument("--chats", required=True, help="Parquet files of saved conversations")
+    for either in (ask, answer):
+        either.add_argument("--seconds-each", type=float, help="cancel a query that runs longer")
+
+    command(_merge, home).add_argument("--workbooks", required=True, help="a folder of .xlsx files")
+
+    stream = command(_follow, home)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--landing", required=True, help="a folder with one subfolder per input")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
 
     export = command(_export, home)
     export.add_argument("--to", required=True)

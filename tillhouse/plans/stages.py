@@ -53,7 +53,7 @@ def _validate(run: _Run) -> int:
 def _features(run: _Run) -> int:
     sources = ("dim_customer", "fact_orders", "fact_support_tickets", "fact_customer_activity")
     features = customer_features(*map(run.store.read, sources), run.as_of)
-    return publish_features(features, run.folder("features")).count()
+    return publish_features(features, run.folder("features")).row_count
 
 
 def _train(run: _Run) -> int:

@@ -61,5 +61,6 @@ def _quotient_in_cents(amount: Column, divisor: Column) -> Column:
 
     Decimal division would round once already, so the quotient is cut off after three decimals.
     """
-    thousandths = F.call_function("div", amount * 1000, F.nullif(divisor, F.lit(0)))
-    return F.round(thousandths.cast("decimal(20,0)") / 1000, 2).cast(MONEY_TOTAL)
+    scaled = amount * 1000
+    thousandths = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
+    return F.round(thousandths / 1000, 2).cast(MONEY_TOTAL)

@@ -3,6 +3,7 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -31,7 +32,8 @@ class TableStore(Protocol):
 
 
 def as_defined(rows: DataFrame, definition: StructType) -> DataFrame:
-    """`rows` in a table's column order and types. Missing or extra columns are an error."""
-    if sorted(rows.columns) != sorted(definition.names):
-        raise ValueError(f"the table has columns {definition.names}, the rows have {rows.columns}")
-    return rows.to(definition)
+    """`rows` in a table's column order and types. As in SQL, a column left out becomes null."""
+    if unknown := [name for name in rows.columns if name not in definition.names]:
+        raise ValueError(f"the table has no columns {unknown}; it has {definition.names}")
+    left_out = [field for field in definition if field.name not in rows.columns]
+    return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in left_out}).to(definition)
