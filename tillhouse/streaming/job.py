@@ -58,4 +58,5 @@ class StreamJob:
         # State is committed only when a batch is read to its end, even one that `apply` skips.
         with cached(rows):
             rows.count()
-            self.apply(rows, batch)
+            # State partitions are sized for all history. A batch needs fewer tasks and files.
+            self.apply(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), batch)
