@@ -4,9 +4,11 @@ import json
 import time
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, run_in_duckdb
 from tests.support.spark import frame
@@ -53,7 +55,10 @@ REFUSED = (
     "SELECT * FROM VALUES (1, 'a'), (2, java_method('java.lang.System', 'getenv', 'HOME'))",
     "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'exit', 1)",
     "SELECT TRANSFORM(a) USING 'sh' AS b FROM t",
-    "SELECT '${env:HOME}'",
+    "SELECT 1 WHERE 'a' = '${env:HOME}'",
+    "SELECT 'a = '; DROP TABLE t; SELECT ' '",
+    "SELECT 1 /* = '*/; DROP TABLE t /*' */",
+    "SELECT 1 WHERE a = 300Y",
 )
 
 
@@ -100,6 +105,14 @@ def test_screening_a_table_agrees_with_checking_each_text(spark, monkeypatch):
     assert all(row.accepted == (row.sql_text in READ_ONLY) != bool(row.error) for row in verdicts)
 
 
+def test_texts_that_differ_only_in_compared_values_are_parsed_once(spark):
+    text = "SELECT '= ', 1 FROM warehouse.t WHERE a = 'x; %1$d' AND b >= 1%1$d AND c < DATE '2018'"
+    texts = spark.range(5_000).select(F.format_string(text, "id").alias("sql_text"))
+    with patch("tillhouse.assistant.screening.check_query", wraps=check_query) as parse:
+        assert screen_texts(texts).where("accepted AND tables_read = array('t')").count() == 5_000
+    assert parse.call_count == 1
+
+
 def test_a_bound_value_is_only_data_and_a_failing_query_raises(spark, small_sample):
     for hostile in ("x' OR '1'='1", "\\' OR true --", "${spark.app.name}"):
         assert run_sql(spark, "SELECT :v", {"v": hostile}).first()[0] == hostile

@@ -167,6 +167,7 @@ def test_an_archive_has_signup_dates_as_text_and_must_be_readable(spark):
 
 def test_any_path_stays_inside_the_folder_and_reads_back(spark, folder, tmp_path):
     paths = ["a/b", "../out", "/root", "a//b", ".hidden/_x", "q*[1]?:#=%2F+ é", "end/", "empty"]
+    paths.append("注文" * 40 + ".xlsx")
     contents = {path: b"" if path == "empty" else path.encode() for path in paths}
     inbox = folder / "in box"
     write_files(files(spark, **contents), inbox)

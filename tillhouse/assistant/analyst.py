@@ -86,7 +86,7 @@ def generate_sql(
         F.when(F.col("accepted"), F.col("sql_text")).alias("sql_text"),
         F.coalesce("trouble", "error").alias("error"),
     )
-    to_answer = asked.select("session_id", "message_no", "question", "digest")
+    to_answer = materialize(asked.select("session_id", "message_no", "question", "digest"))
     return lookup(to_answer, materialize(screened), "digest").drop("digest")
 
 

@@ -62,12 +62,18 @@ def profiles(scores: DataFrame, tickets: DataFrame) -> DataFrame:
     return matched.fillna({"ticket_no": 0}).select(*columns)
 
 
-def write_briefings(scores: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Each scored customer's `briefing`, a text with their profile, orders and support history."""
+def write_briefings(
+    scores: DataFrame, tickets: DataFrame, customers: DataFrame | None = None
+) -> DataFrame:
+    """Each scored customer's `briefing`, a text with their profile, orders and support history.
+
+    If `scores` is not a stored table, pass the `customers` it is made from: hot ids are then
+    looked for there, without working the scores out an extra time.
+    """
     details = {name: F.col(name) for name in TICKET_DETAILS}
     details["resolution_hours"] = format_amount(F.zeroifnull("resolution_hours"), 0)
     numbered_line = F.struct("ticket_no", fill_template(TICKET_LINE, **details).alias("line"))
-    ticket_lines = (
+    lines = (
         _first_tickets(tickets)
         .where(F.col("issue_type") != "")
         .groupBy("customer_id")
@@ -80,7 +86,7 @@ def write_briefings(scores: DataFrame, tickets: DataFrame) -> DataFrame:
         "avg_satisfaction": format_amount(F.col("avg_satisfaction"), 1),
         "ticket_lines": join_lines(F.col("lines"), NO_TICKETS_LINE),
     }
-    matched = lookup(scores.select(*SCORE_COLUMNS), ticket_lines, "customer_id")
+    matched = lookup(scores.select(*SCORE_COLUMNS), lines, "customer_id", keys_from=customers)
     return matched.select(*CUSTOMER_IDENTITY, fill_template(BRIEFING, **values).alias("briefing"))
 
 

@@ -65,7 +65,7 @@ def customer_briefings(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """A text briefing with profile, order history and support history for every customer."""
     inputs = read_inputs(spark, data_dir)
     scores = scored_by_recency(inputs.customers, inputs.orders, as_of, inputs.tickets)
-    return briefings.write_briefings(scores, inputs.tickets)
+    return briefings.write_briefings(scores, inputs.tickets, inputs.customers)
 
 
 def parse_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:

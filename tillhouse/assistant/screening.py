@@ -9,13 +9,14 @@ import hashlib
 from collections.abc import Callable
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.assistant.safe_sql import ReadOnlyQuery, UnsafeSql, check_query, run_sql
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
 from tillhouse.operators.frames import named, stack
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime.jobs import SPARK_ERRORS, error_text, side_by_side, small_frame, time_limit
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize, scratch_folder
@@ -39,12 +40,31 @@ _OUTCOMES = layout(
 
 
 def screen_texts(texts: DataFrame, namespace: str = WAREHOUSE_NAMESPACE) -> DataFrame:
-    """Per distinct `sql_text`: whether it is `accepted`, and its `tables_read` or the `error`."""
-    outcomes = _check_each(
-        texts, lambda query: {"status": ACCEPTED, "tables_read": query.tables_in(namespace)}
-    )
+    """Per distinct `sql_text`: whether it is `accepted`, and its `tables_read` or the `error`.
+
+    Texts that differ only in the values they compare with are parsed once between them.
+    """
+    shaped = texts.select("sql_text", query_shape(F.col("sql_text")).alias("shape")).dropna()
+    verdicts = _check_each(
+        shaped.select(F.col("shape").alias("sql_text")),
+        lambda query: {"status": ACCEPTED, "tables_read": query.tables_in(namespace)},
+    ).withColumnRenamed("sql_text", "shape")
     accepted = (F.col("status") == ACCEPTED).alias("accepted")
-    return outcomes.select("sql_text", accepted, "tables_read", "error")
+    screened = lookup(shaped.distinct(), verdicts, "shape")
+    return screened.select("sql_text", accepted, "tables_read", "error")
+
+
+def query_shape(text: Column) -> Column:
+    """The text with the strings it compares with emptied, and the numbers cut to one digit.
+
+    A text in which it takes more than counting quotes to tell where a string ends stays whole.
+    """
+    compared_string = r"([=<>]\s*')[^']*(')"
+    compared_number = r"([=<>]\s*\d)\d{0,17}(?![\w.])"
+    other_string = r"('[^']*')"
+    values = f"{compared_string}|{compared_number}|{other_string}"
+    shape = F.regexp_replace(text, values, "$1$2$3$4")
+    return F.when(text.rlike(r"""--|/\*|["`\\$]"""), text).otherwise(shape)
 
 
 def run_texts(

@@ -1,7 +1,5 @@
 """Grouping customers by how they behave."""
 
-from collections.abc import Iterable
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,20 +9,19 @@ from tillhouse.defaults import SEED
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import rank_summary
 from tillhouse.operators.statistics import standard_scores
-from tillhouse.runtime.jobs import side_by_side
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import CUSTOMER_IDENTITY
 
 BEHAVIOUR = ("total_orders", "days_since_last_order", "total_sessions", "ticket_count")
 
+_ATTEMPTS = 10
+
 
-def behaviour_clusters(
-    features: DataFrame, clusters: int = 5, seed: int = SEED, starts: int = 3
-) -> DataFrame:
+def behaviour_clusters(features: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
     """Each customer's `BEHAVIOUR` and `cluster_no`, where cluster 1 is the largest.
 
     The figures are long-tailed, so k-means works on their standardised logarithms. It sees each
-    distinct point once, weighted by its customers, and the best of several `starts` is kept.
+    distinct point once, weighted by its customers.
     """
     rows = materialize(features.select(*CUSTOMER_IDENTITY, *BEHAVIOUR))
     logarithms = {f"_{name}": F.log1p(F.greatest(F.col(name), F.lit(0))) for name in BEHAVIOUR}
@@ -39,7 +36,7 @@ def behaviour_clusters(
     else:
         assembler = VectorAssembler(inputCols=coordinates, outputCol="features")
         vectors = assembler.transform(points)
-        model = _best_fit(vectors, clusters, range(seed, seed + starts))
+        model = _fit(vectors, clusters, seed)
         sizes = dict(model.transform(vectors).groupBy("prediction").sum("customers").collect())
         by_size = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))
         assigned = model.transform(assembler.transform(located))
@@ -47,14 +44,11 @@ def behaviour_clusters(
     return assigned.select(*rows.columns, number.alias("cluster_no"))
 
 
-def _best_fit(vectors: DataFrame, clusters: int, seeds: Iterable[int]) -> KMeansModel:
-    """Of one fit per seed, the tightest among those that leave the fewest clusters empty."""
-
-    def fit(seed: int) -> KMeansModel:
-        search = KMeans(k=clusters, weightCol="customers", initSteps=5, maxIter=200, tol=1e-3)
-        return search.setSeed(seed).fit(vectors)
-
-    def shortfall(model: KMeansModel) -> tuple[int, float]:
-        return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
-    return min(side_by_side(vectors.sparkSession, fit, seeds), key=shortfall)
+def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means can leave a cluster empty, and is then started again from other points."""
+    search = KMeans(k=clusters, weightCol="customers", initSteps=5, maxIter=200, tol=1e-3)
+    for attempt in range(_ATTEMPTS):
+        model = search.setSeed(seed + attempt).fit(vectors)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -47,7 +47,8 @@ def session_funnel(activity: DataFrame, customers: DataFrame) -> DataFrame:
 def cohort_activity(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per signup month and each later month: the share of the cohort that ordered."""
     members = (
-        customers.select("customer_id", parse_date(F.col("signup_date")).alias("signed_up"))
+        customers.where(F.col("customer_id").isNotNull())
+        .select("customer_id", parse_date(F.col("signup_date")).alias("signed_up"))
         .groupBy("customer_id")
         .agg(month_start(F.min("signed_up")).alias("cohort_month"))
         .dropna()

@@ -24,6 +24,18 @@ ship_with_tasks(__name__)
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
+# What follows percent-encoding. Slashes between names are restored. A wildcard, or a dot or
+# underscore that would hide a file, is encoded. A name too long for a file system is continued in
+# a subfolder.
+_CONTINUED = "~/~"
+_ENCODING_STEPS = (
+    (r"(?<=.)(?<!%2F)%2F(?!\z)", "/"),
+    (r"\*", "%2A"),
+    (r"(?<![^/])\.", "%2E"),
+    (r"(?<![^/])_|_(?![^/])", "%5F"),
+    (r"[^/]{200}(?=[^/])", "$0" + _CONTINUED),
+)
+
 
 def read_files(folder: SharedPath) -> DataFrame:
     """Every file under the folder, those of no length included."""
@@ -56,18 +68,21 @@ def write_files(files: DataFrame, folder: SharedPath) -> None:
     Paths come from data, so they are percent-encoded: none can leave the folder or look hidden
     to Spark. `original_path` undoes that after reading.
     """
-    encoded = F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A"))
-    encoded = F.regexp_replace(encoded, r"(?<=.)(?<!%2F)%2F(?!\z)", "/")
-    encoded = F.regexp_replace(encoded, r"(?<![^/])\.", "%2E")
-    encoded = F.regexp_replace(encoded, r"(?<![^/])_|_\z", "%5F")
-    named_files = files.select(encoded.alias("name"), "file_bytes")
+    named_files = files.select(_encoded(F.col("file_path")).alias("name"), "file_bytes")
     written = named_files.mapInArrow(partial(_write_batches, uri=folder.uri), "name string")
     written.write.format("noop").mode("append").save()
 
 
 def original_path(file_path: Column) -> Column:
     """The path that a file had before `write_files` encoded it."""
-    return F.url_decode(file_path)
+    return F.url_decode(F.replace(file_path, F.lit(_CONTINUED)))
+
+
+def _encoded(file_path: Column) -> Column:
+    encoded = F.url_encode(file_path)
+    for pattern, replacement in _ENCODING_STEPS:
+        encoded = F.regexp_replace(encoded, pattern, replacement)
+    return encoded
 
 
 def _write_batches(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,7 @@ class KeyedTable:
         self._generations = Generations(folder, kept=2 * compact_every)
 
     def read(self) -> DataFrame:
+        """The rows as they are now. The frame stays valid for `compact_every` further merges."""
         return self._fold(self._since_last_full_copy())
 
     def applied(self) -> dict[str, int]:

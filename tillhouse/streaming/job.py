@@ -42,7 +42,10 @@ class StreamJob:
     stateful: bool = False
 
     def start(self, checkpoint: SharedPath, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. `trigger` is passed on to Spark, as in `processingTime=...`."""
+        """Start or resume the job. `trigger` is passed on to Spark, as in `processingTime=...`.
+
+        Keep the checkpoint for as long as the tables: a new one numbers its batches from 0 again.
+        """
         run_batch = self._commit_state_and_apply if self.stateful else self.apply
         writer = self.changes.writeStream.outputMode("update").foreachBatch(run_batch)
         if trigger:
