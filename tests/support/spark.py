@@ -17,8 +17,6 @@ def local_session() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Many short queries spend more time in the optimising compiler than they win back.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
