@@ -39,18 +39,26 @@ def unpack_row(df: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     return df.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
-def keep_one_each(documents: DataFrame, key: Column, chosen: DataFrame, text: str) -> DataFrame:
-    """One row of `documents` for each value of `key` that the one-column frame `chosen` lists.
+def row_key(id_column: str, text_column: str) -> Column:
+    """A struct named `key` that tells documents apart even where ids repeat or are null."""
+    own_id, text = column(id_column).cast("long"), F.xxhash64(utf8(text_column))
+    return F.struct(own_id.alias("id"), text.alias("text")).alias("key")
 
-    Rows with equal keys are reduced before the only shuffle. A hash of their columns other than
-    `text` decides between them, so the choice does not depend on the order of the input.
+
+def keep_one_each(
+    documents: DataFrame, chosen: DataFrame, id_column: str, text_column: str
+) -> DataFrame:
+    """One whole row of `documents` for each `row_key` in `chosen`.
+
+    Rows with equal keys are reduced before the only shuffle. A hash of their other columns decides
+    between them, so the choice does not depend on the order of the input.
     """
-    others = [column(name).cast("string") for name in documents.columns if name != text]
+    others = [column(name).cast("string") for name in documents.columns if name != text_column]
     rows = documents.select(
-        key.alias("key"), whole_row(documents), F.xxhash64(F.lit(0), *others).alias("draw")
+        row_key(id_column, text_column), whole_row(documents), F.xxhash64(*others).alias("draw")
     )
     single = rows.groupBy("key").agg(F.min_by("row", "draw").alias("row"))
-    return unpack_row(single.join(chosen.toDF("key"), "key", "left_semi"))
+    return unpack_row(single.join(chosen, "key"))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -64,9 +72,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def group_count(df: DataFrame, amount: int, most_per_group: int) -> int:
-    """Into how many groups to cut `amount` of work: within the limit, and using idle cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, -(-amount // most_per_group), min(cores, 16 * amount // most_per_group))
+    """Into how many groups to cut `amount` of work: within the limit, and in all partitions."""
+    worth_having = min(shuffle_partitions(df.sparkSession), 32 * amount // most_per_group)
+    return max(1, -(-amount // most_per_group), worth_having)
 
 
 def deal(df: DataFrame, group: str, groups: int) -> DataFrame:

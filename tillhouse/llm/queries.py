@@ -1,16 +1,55 @@
 """Each corpus operator applied to a whole table, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import mixing
+from tillhouse.llm.bpe import encode_documents
+from tillhouse.llm.byte_pairs import Vocabulary
+from tillhouse.llm.exact_dedup import exact_duplicates
+from tillhouse.llm.frames import row_key, spread, utf8, word_count
+from tillhouse.llm.labels import Fold
+from tillhouse.llm.neighbours import VectorIndex
+from tillhouse.llm.quality import fit_quality, quality_score, with_statistics
+from tillhouse.llm.sentence_svm import SentenceSvm
+from tillhouse.llm.sharding import DOCUMENT_LOADS, assign_shards, measure_documents
+from tillhouse.llm.simhash import near_duplicates
 from tillhouse.llm.substring_dedup import remove_repeated_words
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
+from tillhouse.llm.toxicity import fit_toxicity, toxicity_score
+from tillhouse.runtime.scratch import materialize
+
+# The labels that the classifiers never learn from, so that they can be measured on them.
+TOXICITY_HOLDOUT = Fold(folds=5, remainder=0)
+QUALITY_HOLDOUT = Fold(folds=3, remainder=1)
+
+SHINGLE_WORDS = 4
+MAX_BIT_DISTANCE = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> SentenceSvm:
+    labels = read_table(spark, data_dir, "labels").where(~TOXICITY_HOLDOUT.holds())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def standard_rates(documents: DataFrame, size: Column) -> DataFrame:
+    """Sources weigh 3, 1 and 2 in turn and share 150% of the corpus; none is used over twice."""
+    weighted = mixing.weigh_in_turn(mixing.source_sizes(documents, size), (3, 1, 2))
+    return mixing.repetition_rates(weighted, scale=1.5, max_rate=2)
+
+
+def standard_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The byte-level vocabulary of 50,257 tokens in `folder`, by default TOKENIZER_DIR."""
+    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes stay only where they first appear."""
     cut = remove_repeated_bytes(read_table(spark, data_dir, "documents"), 50)
@@ -23,7 +62,88 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_bin_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 24 shards of near equal bytes, with equal texts together.
+
+    `law` names what the layout promises. It does not promise to stay put when a shard is added, so
+    there is no `grown_shard`.
+    """
+    measured = measure_documents(spread(read_table(spark, data_dir, "documents")))
+    checksum = F.crc32(utf8("text")).alias("text_crc32")
+    narrow = materialize(measured.select("doc_id", "digest", checksum, *DOCUMENT_LOADS))
+    return assign_shards(narrow, 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "n_tokens",
+    )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the largest id stays."""
+    judged = exact_duplicates(read_table(spark, data_dir, "documents"))
+    return judged.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its class of near duplicates."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    score = toxicity_score(standard_toxicity_model(spark, data_dir))
+    return _verdicts(spread(read_table(spark, data_dir, "documents")), score, TOXICITY_HOLDOUT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    documents = read_table(spark, data_dir, "documents")
+    measured = materialize(with_statistics(documents).select("doc_id", "statistics"))
+    labels = read_table(spark, data_dir, "labels").where(~QUALITY_HOLDOUT.holds())
+    return _verdicts(measured, quality_score(fit_quality(measured, labels)), QUALITY_HOLDOUT)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes of each document."""
+    documents = spread(read_table(spark, data_dir, "documents"))
+    size = word_count("text").alias("size")
+    sized = materialize(documents.select("doc_id", "source", size, row_key("doc_id", "text")))
+    drawn = mixing.count_copies(sized, standard_rates(sized, F.col("size")), F.col("key"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, standard_vocabulary(), packed=True, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of each one whose id 20 divides."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, asking = VectorIndex.build(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
+    return index.search(asking, 20, index.probes_for(asking, 20))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when runs of 13 words stay only where they first appear."""
     cut = remove_repeated_words(read_table(spark, data_dir, "documents"), 13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _verdicts(rows: DataFrame, score: Column, holdout: Fold) -> DataFrame:
+    scored = rows.select("doc_id", holdout.holds().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
