@@ -4,8 +4,8 @@ The kernel of two sentences is the sum of the subsequence kernel over their pair
 landmark words (Williams and Seeger, 2001) a sentence becomes a short vector, and its margin a sum
 over its words, so each distinct word is compared with the landmarks only once.
 
-A labelled text may have many sentences. All of a clean text's are clean. A toxic text's count as
-toxic if they stand out from nearly all clean ones, which is decided anew after each fit, as in
+A labelled text may have many sentences. All of a clean text's are clean. Which of a toxic text's
+are toxic is first guessed from word counts and then decided anew after each fit, as in
 multiple-instance learning (Andrews et al., 2003).
 """
 
@@ -19,13 +19,10 @@ from tillhouse.llm.arrays import offsets_of, ranges, run_starts, sigmoid, slices
 from tillhouse.llm.string_kernel import SubsequenceKernel
 
 _LONGEST_SENTENCE = 24
-_USUAL_SENTENCES = 20
 _LEAST_SPACED_LETTERS = 3
 _STEM_LETTERS = range(4, 8)
-_VOTES = 2
 _SURE_LOG_ODDS = 3.0
 _DISGUISES = 12
-_CLEAN_QUANTILE = 0.998
 _NEVER = np.array([-np.inf, 0, 0])
 _FITS = 3
 _NEWTON_STEPS = 30
@@ -89,13 +86,14 @@ class SentenceSvm:
     kernel: SubsequenceKernel
     coefficients: np.ndarray
     bias: float
+    usual_sentences: float
     calibration: np.ndarray
 
     def probability(self, texts: pa.Array) -> np.ndarray:
         """For a text without words it is 0."""
         found = Sentences.of(texts)
         margins = found.sums(self.kernel.combined(found.words, self.coefficients)) + self.bias
-        evidence = _evidence(margins, found.text_of_sentence, len(texts))
+        evidence = _evidence(margins, found.text_of_sentence, len(texts), self.usual_sentences)
         spoken = np.bincount(found.text_of_sentence, minlength=len(texts)) > 0
         return sigmoid((evidence * self.calibration).sum(axis=1)) * spoken
 
@@ -111,64 +109,72 @@ def train(
 ) -> SentenceSvm:
     """Fit on texts that are `toxic` or not. `weights` say how many labelled texts each stands for."""
     whole = Sentences.of(texts)
-    if not toxic[whole.text_of_sentence].any():
-        return SentenceSvm(SubsequenceKernel([], decay, degree), np.zeros(0), -1.0, _NEVER)
-    suspicion, sure, chosen = _landmarks(whole, toxic, landmarks, decay, degree)
-    kernel = SubsequenceKernel(chosen, decay, degree)
-    strengths, directions = np.linalg.eigh(kernel.matrix(pa.array(chosen, pa.string())))
+    text = whole.text_of_sentence
+    suspects = _Suspects.among(whole, toxic)
+    if not suspects.votes.any():
+        return SentenceSvm(SubsequenceKernel([], decay, degree), np.zeros(0), -1.0, 1.0, _NEVER)
+    kernel = SubsequenceKernel(suspects.landmarks(landmarks, decay, degree), decay, degree)
+    strengths, directions = np.linalg.eigh(kernel.matrix(pa.array(kernel.landmarks)))
     whitening = directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])
 
     # The surest insults are also shown in disguise, as toxic sentences of one word.
-    disguised = _disguised(sure)
-    text = whole.text_of_sentence
+    disguised = _disguised(sorted(suspects.sure.intersection(kernel.landmarks)))
     features = np.ones((len(text) + len(disguised), whitening.shape[1] + 1), np.float32)
     features[len(text) :, :-1] = kernel.matrix(disguised) @ whitening
     for some in slices_within(pc.binary_length(texts).to_numpy(), _TRAINING_TEXT_AT_ONCE):
-        part, rows = Sentences.of(texts[some]), slice(*np.searchsorted(text, (some.start, some.stop)))
+        part = Sentences.of(texts[some])
+        rows = slice(*np.searchsorted(text, (some.start, some.stop)))
         features[rows, :-1] = part.sums(kernel.matrix(part.words)) @ whitening
 
-    margins = whole.sums(np.exp(2 * suspicion))
+    margins = whole.sums(suspects.votes)
     plane, signs = np.zeros(features.shape[1], np.float32), np.ones(len(features), np.float32)
     for _ in range(_FITS):
-        clean = margins[~toxic[text]]
-        bar = np.quantile(clean, _CLEAN_QUANTILE) if len(clean) else -np.inf
-        signs[: len(text)] = np.where(toxic[text], margins > bar, -1)
+        signs[: len(text)] = np.where(toxic[text], margins > 0, -1)
         plane = _maximum_margin(features, signs, cost, plane)
         margins = features[: len(text)] @ plane
-    calibration = _logistic(_evidence(margins, text, len(texts)), toxic, weights)
-    return SentenceSvm(kernel, whitening @ plane[:-1], float(plane[-1]), calibration)
-
-
-def _landmarks(
-    found: Sentences, toxic: np.ndarray, count: int, decay: float, degree: int
-) -> tuple[np.ndarray, list[str], list[str]]:
-    """How suspect each word is, the words that are surely insults, and the landmarks.
-
-    Each toxic text votes for its most suspect words. The remaining places go to the words of clean
-    texts that are most easily taken for the winners.
-    """
-    words = len(found.words)
-    text, word = _distinct_pairs(found.text_of_sentence[found.sentence_of_token], found.word_of_token)
-    suspicion = by_itself = _log_odds(word, toxic[text], words)
-    # A rare form of a word is judged by its stem as well.
-    for letters in _STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(found.words, 0, letters).dictionary_encode()
-        stem = stems.indices.to_numpy()
-        own_text, own_stem = _distinct_pairs(text, stem[word])
-        suspicion = np.maximum(suspicion, _log_odds(own_stem, toxic[own_text], words)[stem])
-
-    order = np.lexsort((-suspicion[word], text))
-    place = ranges(np.zeros(len(toxic), int), np.bincount(text, minlength=len(toxic)))
-    voted = word[order][toxic[text] & (place < _VOTES)]
-    votes = np.sqrt(np.bincount(voted, minlength=words)) * np.exp(suspicion)
-    telling = np.argsort(-votes, kind="stable")[: min(count // 2, np.count_nonzero(votes))]
-    chosen = found.words.take(telling).to_pylist()
-    sure = found.words.take(telling[by_itself[telling] >= _SURE_LOG_ODDS]).to_pylist()
-
-    likeness = SubsequenceKernel(chosen, decay, 3 * degree).combined(found.words, suspicion[telling] ** 2)
-    confusing = likeness * np.bincount(word[~toxic[text]], minlength=words)
-    chosen += found.words.take(np.argsort(-confusing, kind="stable")[: count - len(chosen)]).to_pylist()
-    return suspicion, sure, sorted(set(chosen) - {""})
+    usual = len(text) / len(np.unique(text))
+    calibration = _logistic(_evidence(margins, text, len(texts), usual), toxic, weights)
+    return SentenceSvm(kernel, whitening @ plane[:-1], float(plane[-1]), usual, calibration)
+
+
+@dataclass(frozen=True)
+class _Suspects:
+    """A first guess at the insults. Each toxic text votes for the words that best explain it."""
+
+    words: pa.Array
+    suspicion: np.ndarray
+    votes: np.ndarray
+    clean_texts: np.ndarray
+    sure: set[str]
+
+    @classmethod
+    def among(cls, found: Sentences, toxic: np.ndarray) -> "_Suspects":
+        count, text = len(found.words), found.text_of_sentence[found.sentence_of_token]
+        text, word = _distinct_pairs(text, found.word_of_token)
+        suspicion = _log_odds(word, toxic[text], count)
+        sure = set(found.words.filter(suspicion >= _SURE_LOG_ODDS).to_pylist())
+        # A rare form of a word is judged by its stem as well.
+        for letters in _STEM_LETTERS:
+            stems = pc.utf8_slice_codeunits(found.words, 0, letters).dictionary_encode()
+            stem = stems.indices.to_numpy()
+            own_text, own_stem = _distinct_pairs(text, stem[word])
+            suspicion = np.maximum(suspicion, _log_odds(own_stem, toxic[own_text], count)[stem])
+
+        highest = np.full(len(toxic), -np.inf)
+        np.maximum.at(highest, text, suspicion[word])
+        voted = toxic[text] & (suspicion[word] >= np.minimum(highest[text], _SURE_LOG_ODDS))
+        votes, clean = (np.bincount(word[some], minlength=count) for some in (voted, ~toxic[text]))
+        return cls(found.words, suspicion, votes, clean, sure)
+
+    def landmarks(self, count: int, decay: float, degree: int) -> list[str]:
+        """The winners of the vote, and the words of clean texts most easily taken for them."""
+        standing = np.sqrt(self.votes) * np.exp(self.suspicion)
+        winners = np.argsort(-standing, kind="stable")[: min(-(-count // 2), (standing > 0).sum())]
+        chosen = self.words.take(winners).to_pylist()
+        sharper = SubsequenceKernel(chosen, decay, 3 * degree)
+        confusing = self.clean_texts * sharper.combined(self.words, self.suspicion[winners] ** 2)
+        others = self.words.take(np.argsort(-confusing, kind="stable")[: count - len(chosen)])
+        return sorted({*chosen, *others.to_pylist()} - {""})
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -215,12 +221,12 @@ def _maximum_margin(features: np.ndarray, signs: np.ndarray, cost: float, plane:
     return plane
 
 
-def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+def _evidence(margins: np.ndarray, text: np.ndarray, texts: int, usual: float) -> np.ndarray:
     """Per text: a constant, the amount of toxic sentences, and how much its length dilutes them."""
     heat = np.clip((margins + 1) / 2, 0, None)
     amount = np.bincount(text, np.clip(2 * heat - 0.5, 0, np.maximum(heat, 1)), texts)
     length = np.maximum(np.bincount(text, minlength=texts), 1)
-    dilution = np.log1p(amount) - np.log1p(amount * np.minimum(_USUAL_SENTENCES / length, 1))
+    dilution = np.log1p(amount) - np.log1p(amount * usual / length)
     return np.column_stack((np.ones(texts), np.log1p(amount), dilution))
 
 
