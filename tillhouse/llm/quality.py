@@ -27,7 +27,7 @@ _CHARACTERS = {
     "symbols": "".join(mark for mark in string.punctuation if mark not in ".,;:!?"),
     "line_breaks": "\n",
 }
-_KINDS = np.array([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTERS.values()], int)
+_KINDS = np.array([[chr(byte) in own for byte in range(256)] for own in _CHARACTERS.values()], int)
 
 STATISTICS = (
     *_CHARACTERS,
@@ -40,6 +40,9 @@ STATISTICS = (
     "log_bytes_per_word",
 )
 
+# Every text is measured as if this much plain text came with it. That steadies very short ones.
+_PADDING_WORDS, _PADDING_BYTES = 16, 100
+
 _LEAST_VARIANCE = 1e-6
 
 
@@ -89,7 +92,7 @@ def fit_quality(
     label_column: str = "quality",
     *,
     id_column: str = "doc_id",
-    pooling: float = 0.3,
+    pooling: float = 0.5,
     shrinkage: float = 0.1,
 ) -> QualityModel:
     """Fit on all rows of `with_statistics` that have a label; 1 is good.
@@ -103,7 +106,8 @@ def fit_quality(
     """
     width = len(STATISTICS) + 1
     rows = measured.select(column(id_column).alias("id"), "statistics")
-    partial = labelled(rows, labels, id_column, label_column).mapInArrow(_moments, "cell int, sum double")
+    examples = labelled(rows, labels, id_column, label_column)
+    partial = examples.mapInArrow(_moments, "cell int, sum double")
     moments = np.zeros((2, width, width))
     for cell, total in partial.groupBy("cell").sum("sum").collect():
         moments.flat[cell] = total
@@ -136,7 +140,7 @@ def quality_score(model: QualityModel) -> Column:
 def _statistics(text: bytes) -> np.ndarray:
     words, lines = text.split(), text.splitlines()
     lengths = np.fromiter(map(len, words), int, len(words))
-    size, count = max(len(text), 1), max(len(words), 1)
+    size, count = len(text) + _PADDING_BYTES, len(words) + _PADDING_WORDS
     shares = [
         *_KINDS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size,
         np.count_nonzero((lengths > 1) & (lengths <= 3)) / count,
