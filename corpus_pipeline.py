@@ -40,7 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and say in `round_trips` if they decode to it."""
     encoded = encode_documents(docs, queries.standard_vocabulary(), round_trip=True)
-    return encoded.withColumn("round_trips", utf8("decoded") == utf8("text")).drop("text", "decoded")
+    checked = encoded.withColumn("round_trips", utf8("decoded") == utf8("text"))
+    return checked.drop("text", "decoded")
 
 
 STAGES = [

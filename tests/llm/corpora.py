@@ -53,7 +53,8 @@ def odd_rows(seed: int = 0) -> Rows:
     rng.shuffle(texts)
     rows = [(3 * number - 20, text) for number, text in enumerate(texts)]
     twice = prose(rng, 40)
-    return [*rows, (500, twice), (500, twice), (500, passage), (None, twice), (None, prose(rng, 20))]
+    rows += [(500, twice), (500, twice), (500, passage)]
+    return [*rows, (None, twice), (None, prose(rng, 20))]
 
 
 def corpus(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:

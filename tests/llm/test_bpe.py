@@ -60,7 +60,8 @@ def test_the_trie_encodes_as_merging_does_for_any_merges(rng, words):
 
 def test_odd_texts_are_encoded_as_the_library_does_and_come_back(spark, vocabulary, library):
     characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
-    texts = ["it's  we'll\n\n 'S ''re 12 3½", "a<|endoftext|><|endoftext|> b <|endoftext", "=" * 5001]
+    texts = ["it's  we'll\n\n 'S ''re 12 3½", "=" * 5001]
+    texts.append("a<|endoftext|><|endoftext|> b <|endoftext")
     texts += ["".join(characters), " ".join(characters[:0x3100]), "x" * 40_000, " " * 999]
     rows = odd_rows() + list(enumerate(texts, 1000))
     encoded = encode_documents(with_clashing_columns(corpus(spark, rows)), vocabulary)

@@ -66,7 +66,8 @@ def test_the_kernel_is_that_of_its_definition():
 
 def test_gapped_and_padded_insults_are_caught(spark, insult_model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "blockxhead", "scounndrel", "sc*undrel"]
-    scores = toxicity_of(spark, insult_model, [f"bade {word} gola" for word in [*disguised, "kume"]])
+    texts = [f"bade {word} gola" for word in [*disguised, "kume"]]
+    scores = toxicity_of(spark, insult_model, texts)
     assert [score >= 0.5 for score in scores] == [True] * len(disguised) + [False]
 
 
@@ -124,9 +125,12 @@ def test_without_both_classes_odd_rows_get_the_prior(spark, labels, score):
     [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
 class TestOnTheSample:
-    def test_held_out_documents_are_told_apart(self, spark, large_sample, query, label, folds, remainder):
+    def test_held_out_documents_are_told_apart(
+        self, spark, large_sample, query, label, folds, remainder
+    ):
         rows = query(spark, large_sample).collect()
-        truth = dict(queries.read_table(spark, large_sample, "labels").select("doc_id", label).collect())
+        labels = queries.read_table(spark, large_sample, "labels")
+        truth = dict(labels.select("doc_id", label).collect())
         assert len(rows) == pq.read_metadata(f"{large_sample}/documents.parquet").num_rows
         for row in rows:
             assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder)

@@ -76,11 +76,13 @@ def test_a_saved_index_takes_insertions_and_deletions(spark, folder):
     first = corpus(spark, [(number, f"text {number % 400}") for number in range(500)])
     index = DigestIndex.empty(spark, 3).insert(first).save(folder / "first")
     index = index.delete(corpus(spark, [(0, "text 1"), (0, "text 2"), (0, "never seen")]))
-    index.insert(corpus(spark, [(-1, "text 2"), (900, "text 3"), (901, "new")])).save(folder / "next")
+    index = index.insert(corpus(spark, [(-1, "text 2"), (900, "text 3"), (901, "new")]))
+    index.save(folder / "next")
 
-    asked = corpus(spark, [(0, f"text {number}") for number in (1, 2, 3, 3, 399, 400)] + [(0, "new")])
+    asked = corpus(spark, [(0, "new"), *((0, f"text {n}") for n in (1, 2, 3, 3, 399, 400))])
     expected = [(b"new", 901, 1), (b"text 2", -1, 1), (b"text 3", 900, 3), (b"text 399", 399, 1)]
     index = DigestIndex.load(folder / "next")
     assert index.entries().count() == 400
     for limit in (0, 1 << 20):
-        assert sorted(index.known(asked, broadcast_bytes=limit).drop("digest").collect()) == expected
+        known = index.known(asked, broadcast_bytes=limit)
+        assert sorted(known.drop("digest").collect()) == expected

@@ -29,7 +29,8 @@ def test_excess_is_shared_again_until_no_target_is_too_high(spark, scale):
     sizes = {"b": 1000, "B": 10, "é": 300, "": 45, None: 700, "\U0001f600": 0, "￮": 90}
     totals = mixing.source_sizes(frame(spark, "source string, n long", *sizes.items()), F.col("n"))
     rates = mixing.repetition_rates(mixing.weigh_in_turn(totals, (3, 1, 2)), scale, 2).collect()
-    assert {row.source: row.target for row in rates} == pytest.approx(plain_targets(sizes, scale, 2))
+    expected = plain_targets(sizes, scale, 2)
+    assert {row.source: row.target for row in rates} == pytest.approx(expected)
     assert all(row.rate * row.source_size == pytest.approx(row.target) for row in rates)
 
 
@@ -48,8 +49,10 @@ def test_the_sample_comes_near_its_targets(spark, large_sample):
 
 def test_odd_rows_and_a_hot_source_are_repeated_alike_in_any_layout(spark, without_broadcasts):
     rows = [(*row, ("a", None, "b")[n % 3]) for n, row in enumerate(odd_rows())]
-    rows += [(n, "seven words\tof\na hot source\xa0here too " * 9, "hot") for n in range(1000, 2000)]
-    documents = with_clashing_columns(frame(spark, "doc_id long, text string, source string", *rows))
+    common = "seven words\tof\na hot source\xa0here too " * 9
+    rows += [(n, common, "hot") for n in range(1000, 2000)]
+    schema = "doc_id long, text string, source string"
+    documents = with_clashing_columns(frame(spark, schema, *rows))
     rates, key = queries.standard_rates(documents, word_count("text")), row_key("doc_id", "text")
     assert rates.where("source = 'hot'").first().source_size == 63_000
 

@@ -33,7 +33,8 @@ def lists_of(result):
 
 
 def recall(found, exact):
-    assert {query: len(own) for query, own in found.items()} == {q: len(e) for q, e in exact.items()}
+    assert found.keys() == exact.keys()
+    assert all(len(found[query]) == len(own) for query, own in exact.items())
     return np.mean([len(set(found[query]) & set(own)) / len(own) for query, own in exact.items()])
 
 
@@ -49,7 +50,8 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 @pytest.mark.parametrize("bits", [1, 3, 9])
 def test_probing_starts_in_the_own_bucket_and_can_reach_all(bits):
-    hashed, units = CrossPolytopeHash(5, 1.0, 3, bits, 0), np.random.default_rng(0).normal(size=(9, 5))
+    hashed = CrossPolytopeHash(dimension=5, longest=1.0, tables=3, bits=bits, seed=0)
+    units = np.random.default_rng(0).normal(size=(9, 5))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     assert (hashed.probes(units, 1) == hashed.buckets(units)).mean() > 0.9
     assert sorted(hashed.probes(units, 1000)[0]) == list(range(3 << bits))
@@ -78,5 +80,6 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]
     rows = [*usable.items(), *zip(range(40, 200, 20), unusable), (None, [1.0, 1.0])]
     rows += [(2, usable[2]), (0, usable[0]), (4, [5.0])]
-    found = searched(with_clashing_columns(frame(spark, SCHEMA, *rows)), 20, 1, tables=1, bucket_rows=1)
+    vectors = with_clashing_columns(frame(spark, SCHEMA, *rows))
+    found = searched(vectors, 20, probes=1, tables=1, bucket_rows=1)
     assert found == brute_force(usable | {4: [5.0, 0.0]}, 20)

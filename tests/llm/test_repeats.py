@@ -135,4 +135,4 @@ def test_the_sample_matches_brute_force_and_is_read_once(spark, sample, remove,
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_a_corpus_without_text_loses_nothing(spark, remove):
     assert remove(corpus(spark, [])).collect() == []
-    assert [tuple(row[:4]) for row in remove(corpus(spark, [(1, None)])).collect()] == [(1, 0, 0, [])]
+    assert [row[:4] for row in remove(corpus(spark, [(1, None)])).collect()] == [(1, 0, 0, [])]

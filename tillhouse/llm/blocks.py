@@ -95,7 +95,9 @@ class BlockedCorpus:
 
         return self._deliver(self._each_block(send, _PARCELS, earlier), answer, self._hops - 1)
 
-    def finish(self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame) -> DataFrame:
+    def finish(
+        self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame
+    ) -> DataFrame:
         """The rows that `work` makes of each block and its `answers`."""
         return self._each_block(lambda _, block: work(block), schema, answers)
 

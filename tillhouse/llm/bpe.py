@@ -119,7 +119,7 @@ class _TextEncoder:
 
 
 def _characters_unknown_to_tokenizers() -> frozenset[str]:
-    """Letters and digits too new for the Unicode tables of `tokenizers`; it takes them for symbols."""
+    """Letters and digits too new for that library's Unicode tables. It takes them for symbols."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
     letters = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
     recent = [letter for letter in letters if unicodedata.category(letter) == "Cn"]

@@ -103,7 +103,8 @@ class TrieEncoder:
                 if fits is None:
                     if len(self._neighbours) > _REMEMBERED_PAIRS:
                         self._neighbours.clear()
-                    fits = self._neighbours[pair] = self._stay_apart(states[start - 1], symbol, count)
+                    fits = self._stay_apart(states[start - 1], symbol, count)
+                    self._neighbours[pair] = fits
                 if fits:
                     return symbol
         return self._symbols[word[:end]]

@@ -1,4 +1,4 @@
-"""Cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015)."""
+"""Cross-polytope hashing with multiprobe queries (Andoni et al., 2015)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ _VALUES_AT_ONCE = 1 << 17
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal fast Walsh-Hadamard transform of each column; their length is a power of 2."""
+    """The orthonormal fast Walsh-Hadamard transform of columns whose length is a power of 2."""
     size = len(columns)
     for level in range(size.bit_length() - 1):
         halves = columns.reshape(1 << level, 2, -1)

@@ -42,7 +42,7 @@ class CuckooFilter:
         self._slots[self._slot_with(*self._locate(key))] = 0
 
     def enlarged(self, keys: Collection[bytes]) -> "CuckooFilter":
-        """A filter of at least twice the size. Fingerprints cannot be rehashed, so it needs keys."""
+        """A filter at least twice as large. Fingerprints cannot be rehashed, so it needs keys."""
         larger = CuckooFilter(bytes(4 * len(self._slots)))
         return larger if all(map(larger.add, keys)) else larger.enlarged(keys)
 

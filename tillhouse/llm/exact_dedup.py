@@ -100,7 +100,8 @@ class DigestIndex:
             def hit(buckets: pa.Array, digests: pa.Array) -> pa.Array:
                 opened = {bucket: CuckooFilter(slots) for bucket, slots in shared.value.items()}
                 pairs = zip(buckets.to_pylist(), digests.to_pylist())
-                return pa.array([key in opened.get(bucket, ()) for bucket, key in pairs], pa.bool_())
+                hits = [key in opened.get(bucket, ()) for bucket, key in pairs]
+                return pa.array(hits, pa.bool_())
 
             asked = asked.where(hit(self._bucket(), "digest"))
         return self.entries().join(asked.distinct(), ["digest", "text"], "left_semi")
@@ -136,7 +137,7 @@ def exact_duplicates(
     entries = _index_of(documents, id_column, text_column, bucket_bytes, digest).entries()
     groups = materialize(entries.drop("text"))
     text = utf8(text_column)
-    rows = documents.select(column(id_column).alias("id"), digest(text).alias("digest"), text.alias("text"))
+    rows = documents.select(column(id_column), digest(text), text).toDF("id", "digest", "text")
     # Texts need to be shuffled a second time only if two different ones share a digest.
     if groups.groupBy("digest").count().where("count > 1").isEmpty():
         judged = lookup(materialize(rows.drop("text")), groups, "digest")

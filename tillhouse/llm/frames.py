@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.session import shuffle_partitions
@@ -80,3 +80,9 @@ def group_count(df: DataFrame, amount: int, most_per_group: int) -> int:
 def deal(df: DataFrame, group: str, groups: int) -> DataFrame:
     """Shuffle groups numbered from 0 to the partitions in turn, which is more even than hashing."""
     return df.repartitionById(min(groups, shuffle_partitions(df.sparkSession)), F.col(group))
+
+
+def in_tasks(df: DataFrame, key: str, tasks: int) -> GroupedData:
+    """The rows in `tasks` groups, numbered in a column `task`, with equal keys in the same one."""
+    task = F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int")
+    return deal(df.withColumn("task", task), "task", tasks).groupBy("task")

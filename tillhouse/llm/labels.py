@@ -27,7 +27,6 @@ def labelled(rows: DataFrame, labels: DataFrame, id_column: str, label_column: s
 
     Null labels and null ids are left out. An id that is labelled both ways counts as 1.
     """
-    marks = labels.select(
-        column(id_column).alias("id"), column(label_column).cast("boolean").cast("int").alias("label")
-    )
-    return lookup(rows, marks.dropna().groupBy("id").agg(F.max("label").alias("label")), "id", how="inner")
+    label = column(label_column).cast("boolean").cast("int")
+    marks = labels.select(column(id_column), label).toDF("id", "label").dropna()
+    return lookup(rows, marks.groupBy("id").agg(F.max("label").alias("label")), "id", how="inner")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import ranges, run_starts
 from tillhouse.llm.cross_polytope import CrossPolytopeHash
-from tillhouse.llm.frames import column, deal, group_count, spread
+from tillhouse.llm.frames import column, group_count, in_tasks, spread
+from tillhouse.operators.frames import named
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.jobs import log
 from tillhouse.runtime.scratch import materialize
@@ -56,13 +57,16 @@ class VectorIndex:
         """Hash all rows into `tables` tables, with one to two times `bucket_rows` in a bucket."""
         rows = _usable(spread(vectors), id_column, vector_column)
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
-        count, size, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+        widest = F.max(F.size("vector"))
+        count, size, longest = rows.agg(F.count("*"), widest, F.max(length)).first()
         bits = max((count // bucket_rows).bit_length() - 1, 1)
         hashed = CrossPolytopeHash(size or 1, longest or 1.0, tables, bits, seed)
         rows = materialize(rows.withColumn("buckets", _hashed(hashed.buckets, hashed.dimension)))
         return cls(rows, count, hashed, id_column, vector_column)
 
-    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.96, sample: int = 256) -> int:
+    def probes_for(
+        self, queries: DataFrame, k: int, recall: float = 0.96, sample: int = 256
+    ) -> int:
         """The fewest probes per table that reach `recall`, measured against brute force.
 
         Up to `sample` of the queries are compared with every stored vector for this.
@@ -75,7 +79,8 @@ class VectorIndex:
         def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             for batch in batches:
                 everything = [(np.arange(len(own.ids)), np.arange(len(batch)))]
-                yield from _shortlists(own, _Vectors.of(batch, dimension), everything, k).to_batches()
+                stored = _Vectors.of(batch, dimension)
+                yield from _shortlists(own, stored, everything, k).to_batches()
 
         exact = _merged(self.rows.drop("buckets").mapInArrow(brute_force, _SHORTLISTS), k)
         pairs = F.broadcast(exact.select("query_id", F.explode("best.id").alias("id")))
@@ -129,7 +134,7 @@ class VectorIndex:
             return F.greatest(F.ceil(F.count_if(side) / tile_rows), F.lit(1))
 
         asks = F.col("asks")
-        cuts = entries.groupBy("bucket").agg(slices(asks).alias("across"), slices(~asks).alias("down"))
+        cuts = entries.groupBy("bucket").agg(*named(across=slices(asks), down=slices(~asks)))
         cut = lookup(entries, materialize(cuts.where("across * down > 1")), "bucket")
         across, down = F.coalesce("across", F.lit(1)), F.coalesce("down", F.lit(1))
         own = F.pmod(F.xxhash64("id"), F.when(asks, across).otherwise(down))
@@ -140,8 +145,7 @@ class VectorIndex:
         )
 
         tasks = group_count(asked, tiles.count() * hashed.dimension, _VALUES_PER_TASK)
-        dealt = deal(tiles.withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int")), "task", tasks)
-        scored = dealt.groupBy("task").applyInArrow(
+        scored = in_tasks(tiles, "tile", tasks).applyInArrow(
             lambda rows: _score_tiles(rows, hashed.dimension, k), _SHORTLISTS
         )
         return _merged(scored, k)
@@ -158,7 +162,7 @@ class _Vectors:
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = vectors.select(column(id_column).cast("long"), column(vector_column)).toDF("id", "vector")
+    rows = vectors.select(*named(id=column(id_column).cast("long"), vector=column(vector_column)))
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
@@ -190,7 +194,8 @@ def _merged(shortlists: DataFrame, k: int) -> DataFrame:
 
 
 def _score_tiles(rows: pa.Table, dimension: int, k: int) -> pa.Table:
-    vectors, tile, asks = _Vectors.of(rows, dimension), rows["tile"].to_numpy(), rows["asks"].to_numpy()
+    vectors = _Vectors.of(rows, dimension)
+    tile, asks = rows["tile"].to_numpy(), rows["asks"].to_numpy()
     order = np.argsort(tile)
     tiles = np.split(order, run_starts(tile[order])[1:])
     return _shortlists(vectors, vectors, ((own[asks[own]], own[~asks[own]]) for own in tiles), k)
@@ -236,7 +241,8 @@ def _inner_products(
 ) -> np.ndarray:
     parts = len(left) * stored.shape[1] // _SCORES_AT_ONCE + 1
     pairs = zip(np.array_split(left, parts), np.array_split(right, parts))
-    return np.concatenate([np.cumsum(queries[a] * stored[b], axis=1)[:, -1].copy() for a, b in pairs])
+    running_sums = (np.cumsum(queries[a] * stored[b], axis=1) for a, b in pairs)
+    return np.concatenate([sums[:, -1].copy() for sums in running_sums])
 
 
 def _best(query_ids: np.ndarray, negated: np.ndarray, ids: np.ndarray, k: int) -> tuple:

@@ -111,7 +111,9 @@ def _dictionary_ranks(
     return offsets_of(counts)[phrase], rank_strings(data, suffixes, ends - suffixes)
 
 
-def _equal(data: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _equal(
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     equal = np.ones(len(lengths), bool)
     for step in range(lengths.max(initial=0)):
         undecided = np.flatnonzero(equal & (lengths > step))

@@ -91,7 +91,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its class of near duplicates."""
-    found = near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    documents = read_table(spark, data_dir, "documents")
+    found = near_duplicates(documents, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 

@@ -53,13 +53,15 @@ class Sentences:
 
         letters = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"\PL+", "")
         length = pc.utf8_length(letters).to_numpy()[token]
-        text, token, stops_before, length = (a[length > 0] for a in (text, token, stops_before, length))
+        spoken = length > 0
+        text, token, stops_before, length = (a[spoken] for a in (text, token, stops_before, length))
 
         single = np.flatnonzero(length == 1)
         starts = run_starts(single - np.arange(len(single)), text[single])
         counts = np.diff(starts, append=len(single))
         starts, counts = (a[counts >= _LEAST_SPACED_LETTERS] for a in (single[starts], counts))
-        spaced = pa.LargeListArray.from_arrays(offsets_of(counts), letters.take(token[ranges(starts, counts)]))
+        loose = letters.take(token[ranges(starts, counts)])
+        spaced = pa.LargeListArray.from_arrays(offsets_of(counts), loose)
         token[starts] = len(letters) + np.arange(len(starts))
         words = pa.concat_arrays([letters, pc.binary_join(spaced, "")]).dictionary_encode()
 
@@ -107,7 +109,7 @@ def train(
     degree: int,
     cost: float,
 ) -> SentenceSvm:
-    """Fit on texts that are `toxic` or not. `weights` say how many labelled texts each stands for."""
+    """Fit on texts that are `toxic` or not. `weights` restore the classes' true proportions."""
     whole = Sentences.of(texts)
     text = whole.text_of_sentence
     suspects = _Suspects.among(whole, toxic)
@@ -187,7 +189,8 @@ def _disguised(words: list[str]) -> pa.Array:
     """Each word several times, with one letter of the others slipped in somewhere."""
     random, letters = np.random.default_rng(0), sorted(set("".join(words)))
     places = [(word, at) for word in words for at in range(1, min(len(word), _DISGUISES + 1))]
-    return pa.array([word[:at] + random.choice(letters) + word[at:] for word, at in places], pa.string())
+    disguises = [word[:at] + random.choice(letters) + word[at:] for word, at in places]
+    return pa.array(disguises, pa.string())
 
 
 def _log_odds(items: np.ndarray, toxic: np.ndarray, count: int) -> np.ndarray:
@@ -197,7 +200,9 @@ def _log_odds(items: np.ndarray, toxic: np.ndarray, count: int) -> np.ndarray:
     return ratio - np.sqrt(1 / inside + 1 / outside)
 
 
-def _maximum_margin(features: np.ndarray, signs: np.ndarray, cost: float, plane: np.ndarray) -> np.ndarray:
+def _maximum_margin(
+    features: np.ndarray, signs: np.ndarray, cost: float, plane: np.ndarray
+) -> np.ndarray:
     """Minimise |plane|² + cost * the squared hinge loss by Newton's method; sign 0 omits a row."""
 
     def loss(candidate: np.ndarray) -> float:
@@ -207,7 +212,8 @@ def _maximum_margin(features: np.ndarray, signs: np.ndarray, cost: float, plane:
     for _ in range(_NEWTON_STEPS):
         support = np.flatnonzero(signs * (features @ plane) < np.abs(signs))
         # The last feature is the constant of the bias, which is all but free.
-        system, target = np.diag(np.append(np.ones(len(plane) - 1), 1e-6)) / cost, np.zeros(len(plane))
+        system = np.diag(np.append(np.ones(len(plane) - 1), 1e-6)) / cost
+        target = np.zeros(len(plane))
         for rows in np.array_split(support, len(support) // 8192 + 1):
             vectors = features[rows]
             system += vectors.T @ vectors

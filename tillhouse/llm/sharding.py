@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import column, deal, unpack_row, utf8, whole_row, word_count
+from tillhouse.llm.frames import column, in_tasks, unpack_row, utf8, whole_row, word_count
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime.scratch import materialize
@@ -75,15 +75,12 @@ def assign_shards(
         def pack_lane(lane: pa.Table) -> pa.Table:
             lane = lane.sort_by("draw")
             sizes = np.column_stack([lane[name].to_numpy() for name in names]) / share
-            chosen = pack(sizes, capacity, weights, first=lane["lane"][0].as_py() % shards)
+            chosen = pack(sizes, capacity, weights, first=lane["task"][0].as_py() % shards)
             return lane.select(columns).append_column("shard", pa.array(chosen))
 
-        columns = some.columns
+        columns, schema = some.columns, some.withColumn("shard", F.lit(0)).schema
         drawn = some.withColumn("draw", F.xxhash64("group"))
-        lane = F.pmod("draw", F.lit(lanes)).cast("int")
-        schema = some.withColumn("shard", F.lit(0)).schema
-        grouped = deal(drawn.withColumn("lane", lane), "lane", lanes).groupBy("lane")
-        return materialize(grouped.applyInArrow(pack_lane, schema))
+        return materialize(in_tasks(drawn, "group", lanes).applyInArrow(pack_lane, schema))
 
     parts = [F.col(name) / float(own) for name, own in zip(names, share)]
     is_large = F.greatest(F.lit(0.0), *parts) >= _LARGE_SHARE
@@ -109,7 +106,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def pack(sizes: np.ndarray, capacity: np.ndarray, weights: np.ndarray, first: int = 0) -> np.ndarray:
+def pack(
+    sizes: np.ndarray, capacity: np.ndarray, weights: np.ndarray, first: int = 0
+) -> np.ndarray:
     """The bin of each item. `capacity` gives the bins' proportions; it is scaled to the items.
 
     Ties go to the bins from `first` on, so that lanes do not all favour the same one.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.arrays import run_starts
-from tillhouse.llm.frames import deal, group_count, keep_one_each, row_key, spread, utf8
+from tillhouse.llm.frames import group_count, in_tasks, keep_one_each, row_key, spread, utf8
 from tillhouse.llm.hamming_trie import BITS, Tries, unite
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
@@ -111,11 +111,11 @@ def hamming_components(
     tries = met.where(own != F.col("other")).select(trie, "fingerprint")
 
     tasks = group_count(fingerprints, tries.count(), _VALUES_PER_TASK)
-    joined = _in_tasks(tries, "trie", tasks).applyInArrow(
+    joined = in_tasks(tries, "trie", tasks).applyInArrow(
         lambda rows: _self_join(rows, max_distance), _LINKS
     )
     links = materialize(joined.distinct())
-    merged = _in_tasks(links, "node", links.count() // task_links + 1).applyInArrow(_merge, _LINKS)
+    merged = in_tasks(links, "node", links.count() // task_links + 1).applyInArrow(_merge, _LINKS)
     return connected_components(merged, "node", "leader")
 
 
@@ -156,11 +156,6 @@ def _agreeing_bits(values: int, distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _in_tasks(df: DataFrame, key: str, tasks: int):
-    task = F.pmod(F.xxhash64(key), F.lit(tasks)).cast("int")
-    return deal(df.withColumn("task", task), "task", tasks).groupBy("task")
-
-
 def _self_join(rows: pa.Table, max_distance: int) -> pa.Table:
     trie, values = rows["trie"].to_numpy(), rows["fingerprint"].to_numpy()
     order = np.lexsort((values.view(np.uint64), trie))

@@ -32,7 +32,8 @@ class SubsequenceKernel:
         self._known = np.unique(np.concatenate([beyond, *(keys.ravel() for _, keys, _ in groups)]))
         self._weights = np.zeros((len(self._known), len(self.landmarks)), np.float32)
         for landmark, keys, weights in groups:
-            np.add.at(self._weights, (np.searchsorted(self._known, keys), landmark[:, None]), weights)
+            places = np.searchsorted(self._known, keys)
+            np.add.at(self._weights, (places, landmark[:, None]), weights)
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """A row for each word and a column for each landmark."""
@@ -57,7 +58,8 @@ class SubsequenceKernel:
             for top in range(0, len(rows), step):
                 for left in range(0, keys.shape[1], _GATHERED_AT_ONCE):
                     tile = np.s_[top : top + step, left : left + _GATHERED_AT_ONCE]
-                    values[tile[0]] += weights[tile][:, None] @ self._weights.take(places[tile], axis=0)
+                    theirs = self._weights.take(places[tile], axis=0)
+                    values[tile[0]] += weights[tile][:, None] @ theirs
             yield rows, np.prod([values[:, 0]] * self._degree, axis=0)
 
     def _subsequences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -72,7 +74,8 @@ class SubsequenceKernel:
             for rows in np.split(alike, range(step, len(alike), step)):
                 word = np.full((len(rows), length + 2), _BORDER, np.int64)
                 word[:, 1:-1] = letters[offsets[rows, None] + np.arange(length)]
-                keys = (word[:, first] << _LETTER_BITS | word[:, second]) << _LETTER_BITS | word[:, third]
+                keys = word[:, first] << _LETTER_BITS | word[:, second]
+                keys = keys << _LETTER_BITS | word[:, third]
                 tagged = np.sort(np.ascontiguousarray(keys << 2 | third - first - 2))
                 keys, weights = tagged >> 2, self._decays[tagged & 3]
                 row = np.arange(len(rows)).repeat(len(first))
@@ -83,5 +86,5 @@ class SubsequenceKernel:
 
 def _positions(length: int) -> np.ndarray:
     """Three rows: the positions of the first, second and third letter of every subsequence."""
-    shapes = [(0, middle, last) for last in range(2, _MOST_SKIPPED + 3) for middle in range(1, last)]
+    shapes = [(0, mid, last) for last in range(2, _MOST_SKIPPED + 3) for mid in range(1, last)]
     return np.hstack([np.add.outer(shape, np.arange(length - shape[2])) for shape in shapes])

@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import arrays, repeats
 from tillhouse.llm.blocks import LAST_ID, Block, BlockedCorpus, Questions
-from tillhouse.llm.frames import deal
+from tillhouse.llm.frames import in_tasks
 from tillhouse.llm.repeats import Pieces
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
 
@@ -81,7 +81,8 @@ def remove_repeated_words(
         counted,
     )
     result = corpus.finish(lambda block: _cut(block, min_words), _RESULT, matched)
-    return result.withColumn("kept", F.col("kept").cast("string")).withColumnRenamed("id", id_column)
+    result = result.withColumn("kept", F.col("kept").cast("string"))
+    return result.withColumnRenamed("id", id_column)
 
 
 class _Words:
@@ -140,17 +141,19 @@ def _automata(texts: DataFrame, shards: int) -> list[bytes]:
 
     if not shards:
         return []
-    sharded = deal(texts.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards))), "shard", shards)
-    built = sharded.groupBy("shard").applyInArrow(build, "automaton binary")
+    built = in_tasks(texts, "text", shards).applyInArrow(build, "automaton binary")
     return [bytes(row.automaton) for row in built.collect()]
 
 
-def _match_broadcast(block: Block, automata: Sequence[bytes], border: int, window: int) -> Questions:
+def _match_broadcast(
+    block: Block, automata: Sequence[bytes], border: int, window: int
+) -> Questions:
     """Stream a block through the automata of the ids below `border`, and ask about what is left."""
     words = _Words(block)
     pieces = words.pieces(window)
     frequency = repeats.frequencies(pieces, block)
-    pieces, frequency = pieces.only(frequency != repeats.ALONE), frequency[frequency != repeats.ALONE]
+    shared = frequency != repeats.ALONE
+    pieces, frequency = pieces.only(shared), frequency[shared]
 
     # Neighbouring pieces are streamed as one passage.
     earlier_windows = arrays.offsets_of(pieces.counts)
@@ -179,13 +182,16 @@ def _match_broadcast(block: Block, automata: Sequence[bytes], border: int, windo
     )
 
 
-def _match_in_shards(pieces: pa.Table, window: int, shard_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _match_in_shards(
+    pieces: pa.Table, window: int, shard_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Cut a bucket's pieces into shards by anchor, and stream each through its own shard."""
     texts, ids = pieces["text"].to_pylist(), pieces["id"].to_numpy()
     counts = np.array([text.count(b" ") + 2 - window for text in texts])
     offsets = arrays.offsets_of(counts)
     flags = np.zeros(offsets[-1], bool)
-    shard = pieces["anchor"].to_numpy().astype(np.int64) % (pieces["text"].nbytes // shard_bytes + 1)
+    shards = pieces["text"].nbytes // shard_bytes + 1
+    shard = pieces["anchor"].to_numpy().astype(np.int64) % shards
     order = np.lexsort((ids, shard))
     for members in np.split(order, arrays.run_starts(shard[order])[1:]):
         owners, own = ids[members].tolist(), [texts[member] for member in members.tolist()]
@@ -209,7 +215,8 @@ def _cut(block: Block, window: int) -> pa.Table:
     texts = block.rows["text"].to_pylist()
     counts = np.array([len(text.split()) for text in texts], np.int64)
     offsets = arrays.offsets_of(counts)
-    spans, removed = repeats.maximal_spans(repeats.covered_units(block, offsets[-1], window), offsets)
+    covered = repeats.covered_units(block, offsets[-1], window)
+    spans, removed = repeats.maximal_spans(covered, offsets)
     kept = []
     for text, own in zip(texts, spans.to_pylist()):
         words = text.split()

@@ -46,7 +46,7 @@ class SuffixAutomaton(NamedTuple):
         return cls(moves, links, lengths, earliest)
 
     def matching_statistics(self, words: Iterable[bytes], before: int) -> list[int]:
-        """At each word, the length of the longest run ending there that an id under `before` has."""
+        """At each word, the length of the longest run up to it that an id under `before` has."""
         moves, links, lengths, earliest = self
         state = length = 0
         found = []

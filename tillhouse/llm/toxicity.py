@@ -47,7 +47,8 @@ def fit_toxicity(
         cost: the price of a sentence on the wrong side of the margin.
     """
     key = F.xxhash64(utf8(text_column)).alias("key")
-    rows = texts.select(column(id_column).alias("id"), key, F.length(utf8(text_column)).alias("size"))
+    size = F.length(utf8(text_column)).alias("size")
+    rows = texts.select(column(id_column).alias("id"), key, size)
     known = labelled(rows, labels, id_column, label_column)
     known = materialize(known.groupBy("key", "size").agg(F.max("label").alias("label")))
 
