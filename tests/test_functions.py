@@ -96,6 +96,7 @@ def test_json_is_read_only_from_one_complete_object(spark):
     # These bodies are damaged on purpose.
     bad = [whole[:-1], whole + "x", whole + "]", f"{whole},{whole}", f"[{whole}]", "{'a': 'b'}"]
     bad += ['{"a": 1}', '{"a": null}', '{"a": {"b": "c"}}', '"a"', "", None]
+    bad += ['{"a": ["b"]}', '{"a": "b", "c": NaN}', '{"a": "b",}', '{"a": "line\nbreak"}']
 
     def read(body):
         return documents.json_string(documents.json_object(body), "$.a")

@@ -1,23 +1,27 @@
-"""Strict reading of JSON text that comes from outside."""
+"""Strict reading of JSON text from outside. Of a repeated key, the first value counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object; otherwise null.
+    """The text if it is exactly one complete JSON object; otherwise null.
 
     Spark's parser stops after the first value and overlooks whatever trails it. So the text is
     parsed as the first item of an array whose second item is the text's own hash: that hash is
     reached only when nothing else follows the object.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    complete = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(complete & text.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    complete = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    return F.when(complete & text.rlike(r"\A\s*\{"), text)
 
 
 def json_string(document: Column, path: str) -> Column:
-    """The string at `path` of a variant; null if it is absent or a value of another kind."""
-    is_string = F.schema_of_variant(F.try_variant_get(document, path, "variant")) == "STRING"
-    return F.when(is_string, F.try_variant_get(document, path, "string"))
+    """The string at `path` of a `json_object`; null if it is absent or a value of another kind."""
+    # A single match loses its quotes, which would let a number pass. Two come as a JSON array.
+    twice = F.concat(F.lit("["), document, F.lit(","), document, F.lit("]"))
+    matches = F.get_json_object(twice, "$[*]" + path.removeprefix("$"))
+    return F.when(matches.startswith('["'), F.get_json_object(matches, "$[0]"))

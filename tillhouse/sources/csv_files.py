@@ -28,8 +28,10 @@ _DIALECT = {
 # A file whose fields may hold line breaks cannot be split, so its length bounds a reader's task.
 _ROWS_PER_FILE = 1_000_000
 
-# In a table of one column an empty field would be a blank line, which CSV readers skip.
+# In a table of one column an empty field would be a blank line, which CSV readers skip. Text that
+# looks like this marker, after any number of backslashes, is written with one backslash more.
 _LONE_NULL = r"\N"
+_MARKER_FOLLOWS = r"(?=\\+N\z)"
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
 
@@ -38,6 +40,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """Write `df` to a folder of CSV files, replacing earlier output."""
     null = _LONE_NULL if len(df.columns) == 1 else ""
     flat = df.select(*(_flatten(field).alias(field.name) for field in df.schema))
+    flat = _in_lone_text(flat, rf"\A{_MARKER_FOLLOWS}", r"\\")
     writer = flat.write.options(**_DIALECT, nullValue=null, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.csv(SharedPath(df.sparkSession, folder).replaceable(), mode="overwrite")
 
@@ -50,9 +53,16 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     flat = spark.read.options(
         **_DIALECT, nullValue=null, multiLine=True, enforceSchema=False, mode="FAILFAST"
     ).csv(folder, layout(schema, **dict.fromkeys(as_text, TEXT)))
+    flat = _in_lone_text(flat, rf"\A\\{_MARKER_FOLLOWS}", "")
     return flat.select(*(_restore(field).alias(field.name) for field in schema))
 
 
+def _in_lone_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    if [kind for _, kind in df.dtypes] != ["string"]:
+        return df
+    return df.select(F.regexp_replace(df[0], pattern, replacement).alias(*df.columns))
+
+
 def _flatten(field: T.StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, _NESTED):
