@@ -8,19 +8,19 @@ from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, run_in_duckdb
 from tests.support.spark import frame
 from tillhouse.assistant import analyst, briefings, queries
 from tillhouse.assistant.conversations import ConversationStore, answered_turns
 from tillhouse.assistant.replies import generate_texts
-from tillhouse.assistant.safe_sql import UnsafeSql, check_query, run_sql
+from tillhouse.assistant.safe_sql import ReadOnlyQuery, UnsafeSql, check_query, run_sql
 from tillhouse.assistant.screening import read_result, run_texts, screen_texts
 from tillhouse.assistant.service import TextService
 from tillhouse.crosscheck import plain_sql
 from tillhouse.runtime.jobs import SPARK_ERRORS
-from tillhouse.schemas import CONVERSATIONS, CUSTOMER_IDENTITY, WAREHOUSE_TABLES
+from tillhouse.schemas import CONVERSATIONS, CUSTOMER_IDENTITY, INPUT_TABLES, WAREHOUSE_TABLES
+from tillhouse.sources.catalog import CatalogStore
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.streaming.replay import in_batches
 
@@ -33,6 +33,9 @@ READ_ONLY = {
     "(SELECT 'FROM warehouse.z') UNION (SELECT warehouse.y FROM t warehouse)": [],
     "SELECT 1 WHERE EXISTS (SELECT 1 FROM warehouse.a) AND 1 IN (FROM warehouse.b)": ["a", "b"],
     "SELECT 'reflect(' AS reflect": [],
+    "SELECT '${env:HOME}' FROM warehouse.a -- costs in ${currency}": ["a"],
+    "SELECT IDENTIFIER('x') FROM IDENTIFIER('warehouse.a'), other.warehouse.b": ["a"],
+    "SELECT rank() OVER w FROM t WINDOW w AS (ORDER BY (SELECT 1 FROM warehouse.a))": ["a"],
 }
 REFUSED = (
     "",
@@ -55,7 +58,8 @@ REFUSED = (
     "SELECT * FROM VALUES (1, 'a'), (2, java_method('java.lang.System', 'getenv', 'HOME'))",
     "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'exit', 1)",
     "SELECT TRANSFORM(a) USING 'sh' AS b FROM t",
-    "SELECT 1 WHERE 'a' = '${env:HOME}'",
+    "SELECT IDENTIFIER('reflect')('java.lang.System', 'exit', 1)",
+    "SELECT rank() OVER w FROM t WINDOW w AS (ORDER BY reflect('java.lang.System', 'exit', 1))",
     "SELECT 'a = '; DROP TABLE t; SELECT ' '",
     "SELECT 1 /* = '*/; DROP TABLE t /*' */",
     "SELECT 1 WHERE a = 300Y",
@@ -105,12 +109,12 @@ def test_screening_a_table_agrees_with_checking_each_text(spark, monkeypatch):
     assert all(row.accepted == (row.sql_text in READ_ONLY) != bool(row.error) for row in verdicts)
 
 
-def test_texts_that_differ_only_in_compared_values_are_parsed_once(spark):
-    text = "SELECT '= ', 1 FROM warehouse.t WHERE a = 'x; %1$d' AND b >= 1%1$d AND c < DATE '2018'"
-    texts = spark.range(5_000).select(F.format_string(text, "id").alias("sql_text"))
+def test_each_distinct_text_is_parsed_once_and_whole(spark):
+    written = ["Sorry.", *(f"SELECT 1 WHERE a = {value}" for value in ("'x'", "'y'", 123))]
+    texts = frame(spark, "sql_text string", *zip(written * 3))
     with patch("tillhouse.assistant.screening.check_query", wraps=check_query) as parse:
-        assert screen_texts(texts).where("accepted AND tables_read = array('t')").count() == 5_000
-    assert parse.call_count == 1
+        assert screen_texts(texts).where("accepted").count() == 3
+    assert sorted(call.args[1] for call in parse.call_args_list) == sorted(written)
 
 
 def test_a_bound_value_is_only_data_and_a_failing_query_raises(spark, small_sample):
@@ -128,12 +132,68 @@ def test_files_and_other_namespaces_cannot_be_read(spark, small_sample):
     assert run_sql(spark, "WITH Wages AS (SELECT 1) SELECT * FROM wages").count() == 1
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT wages.* FROM wages, (WITH wages AS (SELECT 1) SELECT * FROM wages) x",
+        "WITH wages AS (SELECT * FROM wages) SELECT * FROM wages",
+        "WITH early AS (TABLE wages), wages AS (SELECT 1) SELECT * FROM early",
+        "SELECT rank() OVER w FROM range(1) WINDOW w AS (ORDER BY (SELECT 1 FROM wages))",
+        "SELECT * FROM IDENTIFIER('wages')",
+    ],
+)
+def test_an_outside_name_cannot_hide(spark, text):
+    with pytest.raises(PermissionError, match="wages"):
+        run_sql(spark, text)
+
+
+def test_the_analysed_plan_is_checked_too(spark, store):
+    def run_unscreened(text):
+        return run_sql(spark, ReadOnlyQuery(text, frozenset(), frozenset()))
+
+    store.replace("wages", spark.range(1))
+    with pytest.raises(PermissionError, match="wages"):
+        run_unscreened(f"SELECT (SELECT max(id) FROM {store.namespace}.wages)")
+    with pytest.raises(UnsafeSql):
+        run_unscreened("SELECT try_reflect('java.lang.System', 'setProperty', 'probe', 'ran')")
+    assert spark._jvm.System.getProperty("probe") is None
+
+
+def test_a_variable_stays_plain_text(spark):
+    assert run_sql(spark, "SELECT '${env:HOME}' -- ${x}").first()[0] == "${env:HOME}"
+    assert spark.conf.get("spark.sql.variable.substitute") == "true"
+
+
+def test_names_can_be_bound_to_another_namespace(spark, store):
+    store.replace("t", spark.range(3))
+    text = """
+        WITH RECURSIVE t(n) AS (
+            SELECT max(id) FROM`Warehouse`.T UNION ALL SELECT 9 FROM t WHERE n < 9)
+        SELECT '🙂 warehouse.t', warehouse.t.id, warehouse.t.*, (SELECT sum(n) FROM t)
+        FROM warehouse . t WHERE id = :id AND id IN (FROM IDENTIFIER('warehouse.t'))"""
+    rows = run_sql(spark, text, {"id": 1}, stored_in=store.namespace)
+    assert rows.collect() == [("🙂 warehouse.t", 1, 1, 11)]
+
+
+def test_the_sql_queries_work_beside_a_real_warehouse(spark, small_sample, folder):
+    real = CatalogStore(spark, "warehouse", folder)
+    try:
+        real.replace("fact_orders", spark.range(2))
+        revenue = queries.adhoc_segment_revenue(spark, small_sample)
+        assert_matches_sql(revenue, plain_sql("adhoc_segment_revenue"), small_sample)
+        assert_answers_match_duckdb(spark, small_sample)
+        assert (real.tables(), real.count("fact_orders")) == (["fact_orders"], 2)
+    finally:
+        spark.sql("DROP DATABASE warehouse CASCADE")
+
+
 def test_each_text_runs_on_its_own_and_delivers_its_rows(spark, store, folder):
     store.replace("t", spark.range(3))
     table = f"{store.namespace}.t"
     good = f"SELECT id `a b`, -id `a b`, NULL n, make_interval(1) i FROM {table} ORDER BY 2;"
     outcomes = {
         good: "ok",
+        "SELECT array(make_interval(1)), struct(), map(1, struct(NULL)), struct(1 a, 2 A)": "ok",
         f"SELECT 1 / id FROM {table}": "failed",
         f"SELECT margin FROM {table}": "failed",
         f"DROP TABLE {table}": "rejected",
@@ -154,7 +214,7 @@ def test_a_runaway_query_is_cancelled(spark, folder):
     assert run_texts(endless, folder, seconds_each=1).first().status == "failed"
 
 
-def test_saved_answers_return_as_many_rows_as_in_duckdb(spark, small_sample):
+def assert_answers_match_duckdb(spark, small_sample):
     answers = queries.answer_questions(spark, small_sample)
     asked = f"SELECT session_id, message_no FROM ({plain_sql('question_histories')})"
     assert_matches_sql(answers.select("session_id", "message_no"), asked, small_sample)
@@ -189,10 +249,30 @@ def test_open_questions_are_answered_saved_and_run(spark, folder):
         ("follow_up", 3, "SELECT 4", "ok"),
         ("stuck", 1, None, "unanswered"),
     }
+    troubled = result.dropna(subset="service_error")
+    assert troubled.select("session_id", "service_error").collect() == [
+        ("stuck", "http_error: status 500: busy")
+    ]
     lengths = {row.session_id: len(row.messages) for row in store.read().collect()}
     assert lengths == {"new": 2, "follow_up": 4, "stuck": 1, "no": 0}
 
 
+def test_earlier_answers_need_not_run_again(spark, folder):
+    saves = chats(spark, a=["?", "SELECT 1", "and?", "SELECT 2"])
+    store, source = ConversationStore(folder / "chats"), analyst.saved_answers
+    result = analyst.answer_conversations(saves, source, store, folder / "rows", last_only=True)
+    assert result.select("message_no", "sql_text").collect() == [(3, "SELECT 2")]
+    assert len(folder.glob("rows/*")) == 1
+
+
+def test_a_reply_with_a_repeated_key_gives_its_turn(spark):
+    body = '{"id": "a", "id": "b", "choices": [{"message": {"content": "hi"}}, 5]}'
+    reply = dict(question="?", status_code=200, reply_body=body)
+    reply["chat_opened_at"] = datetime(2018, 1, 1)
+    turns = answered_turns(frame(spark, INPUT_TABLES["service_replies"], reply))
+    assert turns.first().new_messages == [("user", "?"), ("assistant", "hi")]
+
+
 def test_equal_conversations_share_one_request_and_only_queries_come_back(spark, tmp_path):
     replies = {"count": "Here:\n```\nSELECT 1;\n```", "wipe": "DROP TABLE t", "busy": 429}
     model = service(lambda messages: replies[messages[-1]["content"]], tmp_path)
@@ -219,6 +299,8 @@ def test_a_request_holds_the_schema_briefing_and_the_exact_history(spark, awkwar
         assert json.loads(row.request) == {"model": "house-text-1", "messages": [system, *history]}
     for table, schema in WAREHOUSE_TABLES.items():
         assert f"warehouse.{table}({schema.names[0]} " in system["content"]
+    for wanted in ("warehouse.customer_risk_scores(", "'Premium'", "'Google Ads'", "'High Risk'"):
+        assert wanted in system["content"]
 
 
 def test_a_call_that_fails_or_hangs_affects_no_other(spark):

@@ -5,16 +5,19 @@ from decimal import Decimal
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support.compare import bag
 from tests.support.inputs import ODD_TEXTS
 from tests.support.spark import failing, frame
+from tillhouse.operators.frames import clear_nan
 from tillhouse.runtime.jobs import SPARK_ERRORS
 from tillhouse.schemas import LONG, TEXT, layout
-from tillhouse.sources.catalog import CatalogStore, offered_as_views, scratch_namespace
+from tillhouse.sources.catalog import CatalogStore, scratch_namespace
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.database import DatabaseStore, embedded_database_url
 from tillhouse.sources.incremental import BatchTable, KeyedTable, newest_row, summed
+from tillhouse.sources.inputs import read_inputs
 
 COUNTS = layout(key=TEXT, amount=LONG)
 
@@ -87,6 +90,23 @@ def test_a_database_table_is_read_by_several_tasks(database, sales):
     assert database.read("sales").rdd.getNumPartitions() > 1
 
 
+@pytest.mark.parametrize(
+    "table, split_by",
+    [
+        ("support_tickets", None),
+        ("website_activity", None),
+        ("support_tickets", "resolution_hours"),
+    ],
+)
+def test_skewed_facts_are_read_in_even_parts(spark, database, small_sample, table, split_by):
+    rows = clear_nan(read_inputs(spark, small_sample).read(table))
+    database.replace("facts", rows)
+    found = database.read("facts", split_by)
+    parts = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 4 and max(part[1] for part in parts) < database.count("facts") / 4
+    assert bag(found) == bag(rows)
+
+
 def test_a_table_can_be_rebuilt_from_itself_in_bounded_space(spark, store):
     store.replace("numbers", spark.range(1))
     for _ in range(3):
@@ -111,13 +131,28 @@ def test_a_table_name_cannot_point_outside_the_store(store, sales):
         store.replace("../elsewhere", sales)
 
 
-def test_views_never_hide_a_real_table(spark, store, sales):
-    store.replace("sales", sales)
-    relations = {"extra": "range(1)", "sales": "range(1)"}
-    with pytest.raises(SPARK_ERRORS), offered_as_views(spark, store.namespace, relations):
-        pass
-    assert store.tables() == ["sales"]
-    assert bag(store.read("sales")) == bag(sales)
+def test_a_stop_while_the_catalog_is_switched_leaves_the_table_readable(store, sales, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    store.replace("sales", sales.drop("day"))
+    monkeypatch.setattr(store, "_point_at", stop)
+    with pytest.raises(InterruptedError):
+        store.replace("sales", sales.limit(1))
+    assert bag(store.read("sales").drop("day")) == bag(sales.drop("day"))
+    reopened = CatalogStore(store.spark, store.namespace, store.location)
+    assert bag(reopened.read("sales")) == bag(sales.limit(1))
+
+
+def test_a_stop_while_a_database_table_is_replaced_leaves_it_whole(database, sales, monkeypatch):
+    database.replace("sales", sales)
+    transact = database._transact
+    monkeypatch.setattr(
+        database, "_transact", lambda *sql: transact(*(s.replace("INSERT", "STOP") for s in sql))
+    )
+    with pytest.raises(SPARK_ERRORS):
+        database.replace("sales", sales.select("price"))
+    assert bag(database.read("sales")) == bag(sales)
 
 
 def test_upserts_hold_across_compactions_and_reopening(spark, folder):
@@ -181,7 +216,7 @@ def test_all_types_survive_csv(spark, tmp_path):
 
 def test_a_lone_column_keeps_its_nulls_and_earlier_output_is_replaced(spark, tmp_path):
     write_csv(spark.range(9), str(tmp_path))
-    rows = frame(spark, "only string", [None], [""], [" "], ["x"])
+    rows = frame(spark, "only string", *zip([None, "", " ", "x", "N", r"\N", r"\\N", r"\Nx"]))
     assert bag(through_csv(rows, tmp_path)) == bag(rows)
 
 

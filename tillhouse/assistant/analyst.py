@@ -10,6 +10,7 @@ from tillhouse.assistant.conversations import ConversationStore, latest_saves, q
 from tillhouse.assistant.replies import generate_texts
 from tillhouse.assistant.screening import run_texts, screen_texts
 from tillhouse.assistant.service import TextService
+from tillhouse.churn.scores import RISK_LEVELS, SCORES
 from tillhouse.defaults import TEXT_MODEL, WAREHOUSE_NAMESPACE
 from tillhouse.functions.messages import (
     ASSISTANT,
@@ -20,22 +21,41 @@ from tillhouse.functions.messages import (
     request_json,
 )
 from tillhouse.functions.text import strip_blanks
-from tillhouse.operators.frames import named
+from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
+from tillhouse.quality import suites
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize
-from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.schemas import SCORES_TABLE, TEXT, WAREHOUSE_TABLES
 
-# Takes conversations and gives them back with whatever answers it can add.
+# Takes conversations and gives them back with whatever answers it can add. It may say in a column
+# `service_error` why a conversation's last question got none.
 AnswerSource = Callable[[DataFrame], DataFrame]
 
 UNANSWERED = "unanswered"
 
+_BRIEFED_TABLES = WAREHOUSE_TABLES | {SCORES_TABLE: SCORES}
+_COLUMN_VALUES = {
+    "segment": suites.SEGMENTS,
+    "category": suites.CATEGORIES,
+    "source": suites.SOURCES,
+    "goal": suites.GOALS,
+    "device_type": suites.DEVICES,
+    "issue_type": suites.ISSUE_TYPES,
+    "channel": suites.CHANNELS,
+    "resolution_status": suites.STATUSES,
+    "risk_level": RISK_LEVELS,
+}
+
 _INSTRUCTIONS = """\
 You turn a retailer's business questions into Spark SQL. These tables exist:
 
 {tables}
 
+Text is compared exactly, so spell the values of these columns as they stand here:
+
+{values}
+
 Facts join to dimensions on their like-named id columns, and to dim_date on full_date. An order's \
 price is its whole revenue, so do not multiply it by the quantity. A question may build on the \
 ones before it. Add a row limit only when the question names a number of rows.
@@ -46,7 +66,7 @@ _CODE_FENCE = r"(?s)```(?:[A-Za-z]*[ \t]*\r?\n)?(.*?)```"
 
 
 def schema_briefing(
-    tables: Mapping[str, StructType] = WAREHOUSE_TABLES, namespace: str = WAREHOUSE_NAMESPACE
+    tables: Mapping[str, StructType] = _BRIEFED_TABLES, namespace: str = WAREHOUSE_NAMESPACE
 ) -> str:
     """The system message. It is made from the declared schemas, so it cannot drift from them."""
 
@@ -55,7 +75,12 @@ def schema_briefing(
         return f"{namespace}.{name}({columns})"
 
     listing = "\n".join(describe(name, schema) for name, schema in tables.items())
-    return _INSTRUCTIONS.format(tables=listing, namespace=namespace)
+    values = "\n".join(
+        f"{column}: {', '.join(map(repr, known))}"
+        for column, known in _COLUMN_VALUES.items()
+        if any(column in schema.names for schema in tables.values())
+    )
+    return _INSTRUCTIONS.format(tables=listing, values=values, namespace=namespace)
 
 
 def sql_request(history: Column, model: str = TEXT_MODEL, briefing: str | None = None) -> Column:
@@ -108,7 +133,8 @@ def service_answers(service: TextService, briefing: str | None = None) -> Answer
         updated = generate_texts(requests, service).withColumn(
             "messages", F.when(F.col("error").isNull(), answered).otherwise(messages)
         )
-        return conversations.where(~is_open).unionByName(updated.select(*conversations.columns))
+        updated = updated.select(*conversations.columns, F.col("error").alias("service_error"))
+        return stack([conversations.where(~is_open), updated])
 
     return answer
 
@@ -120,17 +146,28 @@ def answer_conversations(
     results: SharedPath,
     namespace: str = WAREHOUSE_NAMESPACE,
     seconds_each: float | None = None,
+    stored_in: str | None = None,
+    last_only: bool = False,
 ) -> DataFrame:
     """Obtain SQL for the questions, save the conversations, and only then run that SQL.
 
-    Gives one row per question with the columns of `run_texts`; one without an answer has the
-    status `unanswered`. Equal texts run once, and no text stops the others or changes a table.
+    Gives one row per question, or with `last_only` per conversation, with the columns of
+    `run_texts`. One without an answer has the status `unanswered`, and a `service_error` if the
+    service was asked in vain. Equal texts run once, and none stops the others or changes a table.
     """
-    conversations = materialize(answers(latest_saves(saves)))
+    conversations = answers(latest_saves(saves))
+    if "service_error" not in conversations.columns:
+        conversations = conversations.withColumn("service_error", F.lit(None).cast(TEXT))
+    conversations = materialize(conversations)
     store.save(conversations)
-    sql_text = strip_blanks(F.col("answer")).alias("sql_text")
-    asked = questions(conversations).select("session_id", "message_no", sql_text)
-    outcomes = run_texts(asked, results, namespace, seconds_each)
+    asked = questions(conversations, "service_error")
+    asked = (asked.where("is_last") if last_only else asked).select(
+        "session_id",
+        "message_no",
+        strip_blanks(F.col("answer")).alias("sql_text"),
+        F.when(F.col("is_last"), F.col("service_error")).alias("service_error"),
+    )
+    outcomes = run_texts(asked, results, namespace, seconds_each, stored_in)
     return lookup(asked, outcomes, "sql_text").fillna({"status": UNANSWERED})
 
 

@@ -123,24 +123,30 @@ def recaps(conversations: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def questions(conversations: DataFrame) -> DataFrame:
+def questions(conversations: DataFrame, *carried: str) -> DataFrame:
     """One row per user message, with its `message_no` among all messages and its `question`.
 
-    `history` is the conversation up to and including it, and `answer` is the content of the next
-    message if that is the assistant's. Select only what is needed: the rest is never computed.
+    `history` is the conversation up to and including it, `answer` is the content of the next
+    message if that is the assistant's, and `is_last` says that no question follows. Select only
+    what is needed: the rest is never computed.
     """
     messages, number = F.col("messages"), F.col("place") + 1
     following = F.get(messages, number)
+    from_the_end = F.array_position(F.reverse(messages["role"]), USER)
+    last_place = (F.size(messages) - from_the_end).alias("last")
     return (
-        conversations.select("session_id", messages, F.posexplode(messages).alias("place", "item"))
+        conversations.select("session_id", *carried, messages, last_place)
+        .select("*", F.posexplode(messages).alias("place", "item"))
         .where(F.col("item.role") == USER)
         .select(
             "session_id",
+            *carried,
             *named(
                 message_no=number,
                 question=F.col("item.content"),
                 history=F.slice(messages, 1, number),
                 answer=F.when(following["role"] == ASSISTANT, following["content"]),
+                is_last=F.col("place") == F.col("last"),
             ),
         )
     )

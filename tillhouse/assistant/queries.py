@@ -10,13 +10,12 @@ from tillhouse.assistant.conversations import ConversationStore
 from tillhouse.assistant.replies import latest_explanations, read_replies
 from tillhouse.assistant.safe_sql import run_sql
 from tillhouse.churn.scores import scored_by_recency
-from tillhouse.defaults import AS_OF, WAREHOUSE_NAMESPACE
+from tillhouse.defaults import AS_OF
 from tillhouse.operators.frames import quoted
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize, scratch_folder
-from tillhouse.schemas import WAREHOUSE_TABLES
-from tillhouse.sources.catalog import offered_as_views, scratch_store
+from tillhouse.sources.catalog import scratch_store, scratch_views
 from tillhouse.sources.inputs import input_path, read_inputs
 from tillhouse.streaming.replay import in_batches
 from tillhouse.warehouse.load import load_tables
@@ -128,11 +127,13 @@ def answer_questions(
     folder = scratch_folder(spark, "answers")
     with scratch_store(spark) as warehouse:
         load_tables(warehouse, inputs)
-        tables = {table: warehouse.sql_name(table) for table in WAREHOUSE_TABLES}
-        with offered_as_views(spark, WAREHOUSE_NAMESPACE, tables):
-            answered = analyst.answer_conversations(
-                inputs.chat_saves, answers, ConversationStore(folder / "chats"), folder / "results"
-            )
+        answered = analyst.answer_conversations(
+            inputs.chat_saves,
+            answers,
+            ConversationStore(folder / "chats"),
+            folder / "results",
+            stored_in=warehouse.namespace,
+        )
     return answered.select("session_id", "message_no", "sql_text", "status", "row_count", "error")
 
 
@@ -149,8 +150,8 @@ def adhoc_segment_revenue(
         table: f"parquet.{quoted(str(SharedPath(spark, input_path(data_dir, sheet))))}"
         for table, sheet in sheets.items()
     }
-    with offered_as_views(spark, WAREHOUSE_NAMESPACE, tables):
-        return run_sql(spark, SEGMENT_REVENUE, {"segment": segment})
+    with scratch_views(spark, tables) as private:
+        return run_sql(spark, SEGMENT_REVENUE, {"segment": segment}, stored_in=private)
 
 
 def _conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,72 +4,99 @@ Spark's own parser decides what a text is, so comments, quoting and keyword case
 here. This guards against writes and stray reads; it is no substitute for access control.
 """
 
-import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
+from tillhouse.operators.frames import quoted
 from tillhouse.runtime.jobs import SPARK_ERRORS, error_text
 
-# Parts of a query that can run code of the author's choosing, or hide which names it uses.
+# Parts of a query that can run code of the author's choosing.
 _JAVA_CALLS = {"reflect", "try_reflect", "java_method"}
-_UNCHECKABLE_NODES = (
-    "ScriptTransformation",
-    "PlanWithUnresolvedIdentifier",
-    "ExpressionWithUnresolvedIdentifier",
-)
+_CODE_RUNNERS = {"CallMethodViaReflection", "ScriptTransformation"}
 
-# Spark replaces these with settings and environment variables, even inside quotes.
-_SUBSTITUTION = re.compile(r"\$\{\S+?\}")
+_COMPUTED_NAMES = {
+    "PlanWithUnresolvedIdentifier": "UnresolvedRelation",
+    "ExpressionWithUnresolvedIdentifier": "UnresolvedFunction",
+}
+_CATALOG_ENTRIES = {
+    "LogicalRelation": lambda node: next(_items(node.catalogTable()), None),
+    "HiveTableRelation": lambda node: node.tableMeta(),
+    "View": lambda node: node.desc(),
+    "DataSourceV2Relation": lambda node: None,
+}
+_LEAVES = {"Literal", "UnresolvedAttribute", "AttributeReference", "ExprId", *_CATALOG_ENTRIES}
 
 
 class UnsafeSql(ValueError):
     """The text is not one query that only reads."""
 
 
+class Name(NamedTuple):
+    """The parts of a dotted name, and where it stands in the text."""
+
+    start: int
+    end: int
+    parts: tuple[str, ...]
+
+    def inside(self, namespace: str) -> tuple[str, ...]:
+        """The parts that follow the namespace; none if the name does not begin with it."""
+        for prefix in ((namespace.lower(),), ("spark_catalog", namespace.lower())):
+            if tuple(part.lower() for part in self.parts[: len(prefix)]) == prefix:
+                return self.parts[len(prefix) :]
+        return ()
+
+
 @dataclass(frozen=True)
 class ReadOnlyQuery:
-    """A text that passed `check_query`, and the lower-cased parts of each name it reads from."""
+    """A text that passed `check_query`, with the names of the relations and columns it reads."""
 
     text: str
-    relations: frozenset[tuple[str, ...]]
+    relations: frozenset[Name]
+    columns: frozenset[Name]
 
     def tables_in(self, namespace: str) -> list[str]:
-        return sorted({name[-1] for name in self.relations if name[-2:-1] == (namespace.lower(),)})
+        names = (relation.inside(namespace) for relation in self.relations)
+        return sorted({name[0].lower() for name in names if len(name) == 1})
+
+    def moved(self, namespace: str, to: str) -> str:
+        """The text with the namespace's tables, and columns named through them, in another one."""
+        text, tables = self.text, self.tables_in(namespace)
+        for name in sorted(self.relations | self.columns, reverse=True):
+            rest = name.inside(namespace)
+            if rest and rest[0].lower() in tables and (len(rest) > 1 or name in self.relations):
+                written = ".".join(part if part == "*" else quoted(part) for part in (to, *rest))
+                text = f"{text[: name.start]} {written} {text[name.end :]}"
+        return text
 
 
 def check_query(spark: SparkSession, text: str) -> ReadOnlyQuery:
     """Raise `UnsafeSql` unless the text is exactly one well-formed query that only reads.
 
-    Comments and a closing semicolon are allowed. Nothing is run, and no name is looked up.
+    Comments and a closing semicolon are allowed. Nothing is run, no name is looked up, and
+    `${...}` is not replaced with a setting.
     """
-    if _SUBSTITUTION.search(text):
-        raise UnsafeSql("the text asks for a setting or an environment variable")
-    parser = spark._jsparkSession.sessionState().sqlParser()
+    parser = spark._jvm.org.apache.spark.sql.catalyst.parser.CatalystSqlParser()
+    relations, columns = set(), set()
     try:
-        statement = parser.parsePlan(text)
-        if not _is_query(parser, text):
-            raise UnsafeSql("the statement is not a read-only query")
-        nodes = list(_nodes(json.loads(statement.toJSON())))
+        for kind, node, defined in _nodes(spark, _parse_query(parser, text)):
+            name, kind = _name(parser, kind, node), _COMPUTED_NAMES.get(kind, kind)
+            if kind == "UnresolvedFunction":
+                if name.parts[-1].lower() in _JAVA_CALLS:
+                    raise UnsafeSql("the query calls Java code")
+            elif kind == "UnresolvedRelation":
+                if len(name.parts) > 1 or name.parts[0].lower() not in defined:
+                    relations.add(name)
+            elif name:
+                columns.add(name)
     except (*SPARK_ERRORS, RecursionError) as error:
         raise UnsafeSql(error_text(error)) from None
-
-    relations, defined = set(), set()
-    for kind, node in nodes:
-        if kind in _UNCHECKABLE_NODES:
-            raise UnsafeSql("the query runs a script or computes a name")
-        if kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in _JAVA_CALLS:
-            raise UnsafeSql("the query calls Java code")
-        if kind == "UnresolvedRelation":
-            relations.add(_parts(node["multipartIdentifier"]))
-        if kind == "UnresolvedWith":
-            defined |= {(definition["_1"].lower(),) for definition in node["cteRelations"]}
-    return ReadOnlyQuery(text, frozenset(relations - defined))
+    return ReadOnlyQuery(text, frozenset(relations), frozenset(columns))
 
 
 def run_sql(
@@ -77,43 +104,104 @@ def run_sql(
     query: str | ReadOnlyQuery,
     values: Mapping[str, Any] | Sequence[Any] | None = None,
     namespace: str = WAREHOUSE_NAMESPACE,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Run one read-only query. `values` are bound to its `:name` or `?` markers, only ever as data.
 
-    Reading files or other namespaces is refused, and a query that cannot run raises its error.
+    Reading files or other namespaces is refused, and a query that cannot run raises its error. With
+    `stored_in`, the tables written `<namespace>.<table>` are taken from that namespace instead.
     """
     if isinstance(query, str):
         query = check_query(spark, query)
-    for name in sorted(query.relations):
-        if name[:-1] not in ((namespace.lower(),), ("spark_catalog", namespace.lower())):
-            raise PermissionError(f"{'.'.join(name)} is not written {namespace}.<table>")
-    bound = dict(values) if isinstance(values, Mapping) else list(values or ())
-    return spark.sql(query.text, bound)
-
-
-def _is_query(parser: JavaObject, statement: str) -> bool:
-    """Whether a single statement is a query. The grammar of queries has no closing semicolon."""
+    for relation in sorted(query.relations):
+        _require_table(relation, namespace)
+    text = query.moved(namespace, stored_in) if stored_in else query.text
+    if "${" in text:
+        spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        spark.conf.set("spark.sql.variable.substitute", "false")
+    rows = spark.sql(text, dict(values) if isinstance(values, Mapping) else list(values or ()))
+
+    # What the names turned out to mean is checked as well, before any row is read.
+    for kind, node, _ in _nodes(spark, rows._jdf.queryExecution().analyzed()):
+        if kind in _CATALOG_ENTRIES:
+            entry = _CATALOG_ENTRIES[kind](node)
+            parts = ("a file",) if entry is None else tuple(_items(entry.identifier().nameParts()))
+            _require_table(Name(0, 0, parts), stored_in or namespace)
+    return rows
+
+
+def _require_table(name: Name, namespace: str) -> None:
+    if len(name.inside(namespace)) != 1:
+        raise PermissionError(f"{'.'.join(name.parts)} is not written {namespace}.<table>")
+
+
+def _parse_query(parser: JavaObject, statement: str) -> JavaObject:
+    """The plan of a single statement that is a query. Their grammar has no closing semicolon."""
+    plan = parser.parsePlan(statement)
     semicolons = [found.start() for found in re.finditer(";", statement)]
-    for end in [*reversed(semicolons), len(statement)]:
+    for end in [len(statement), *reversed(semicolons)]:
         try:
             parser.parseQuery(statement[:end])
             parser.parsePlan("SELECT 1" + statement[end:])
         except SPARK_ERRORS:
             continue
-        return True
-    return False
+        return plan
+    raise UnsafeSql("the statement is not a read-only query")
 
 
-def _nodes(tree: Any) -> Iterator[tuple[str, dict]]:
-    """Every node of a parsed plan in its JSON form, those of subqueries included."""
-    if isinstance(tree, dict):
-        if isinstance(tree.get("class"), str):
-            yield tree["class"].rpartition(".")[2], tree
-        tree = list(tree.values())
-    if isinstance(tree, list):
-        for branch in tree:
-            yield from _nodes(branch)
+def _nodes(spark: SparkSession, plan: JavaObject) -> Iterator[tuple[str, JavaObject, frozenset]]:
+    """Every object in a plan, with its kind and the names that WITH has defined at that point.
 
+    All fields are followed, since a node's children leave out subqueries and named windows.
+    """
+    gateway, is_collection, is_record = spark.sparkContext._gateway, {}, {}
+    pending = [(plan, frozenset())]
+    while pending:
+        node, defined = pending.pop()
+        java_class = node.getClass().getName()
+        kind = java_class.rpartition(".")[2]
+        if kind in _CODE_RUNNERS:
+            raise UnsafeSql("the query runs a script or calls Java code")
+        yield kind, node, defined
+        if java_class not in is_record:
+            is_collection[java_class] = is_instance_of(gateway, node, "scala.collection.Iterable")
+            is_record[java_class] = is_instance_of(gateway, node, "scala.Product")
 
-def _parts(printed_name: str) -> tuple[str, ...]:
-    return tuple(printed_name[1:-1].lower().split(", "))
+        if kind == "UnresolvedWith":
+            for definition in _items(node.cteRelations()):
+                including = defined | {definition._1().lower()}
+                pending.append((definition._2(), including if node.allowRecursion() else defined))
+                defined = including
+            fields = [node.child()]
+        elif is_collection[java_class]:
+            fields = _items(node)
+        elif is_record[java_class] and kind not in _LEAVES:
+            fields = map(node.productElement, range(node.productArity()))
+        else:
+            fields = []
+        pending += [(field, defined) for field in fields if isinstance(field, JavaObject)]
+
+
+def _name(parser: JavaObject, kind: str, node: JavaObject) -> Name | None:
+    if kind in _COMPUTED_NAMES:
+        written = node.identifierExpr()
+        if written.nodeName() != "Literal":
+            raise UnsafeSql("the query computes a name")
+        parts = _items(parser.parseMultipartIdentifier(written.toString()))
+    elif kind == "UnresolvedRelation":
+        parts = _items(node.multipartIdentifier())
+    elif kind in ("UnresolvedFunction", "UnresolvedAttribute"):
+        parts = _items(node.nameParts())
+    elif kind == "UnresolvedStar" and node.target().isDefined():
+        parts = [*_items(node.target().get()), "*"]
+    else:
+        return None
+    origin = node.origin()
+    first, last = (next(_items(index), 0) for index in (origin.startIndex(), origin.stopIndex()))
+    return Name(first, last + 1, tuple(parts))
+
+
+def _items(collection: JavaObject) -> Iterator:
+    items = collection.iterator()
+    while items.hasNext():
+        yield items.next()

@@ -1,22 +1,20 @@
 """Checking and running the SQL texts in a table.
 
 Only the Spark session can parse a query or start one, so this is the one place where texts are
-fetched from the executors. To keep that small, Spark first reduces them to the distinct ones and
-turns away those that cannot begin a query. The rest are fetched and answered a page at a time.
+fetched from the executors. Spark first reduces them to the distinct ones, which are then fetched
+and answered a page at a time.
 """
 
 import hashlib
 from collections.abc import Callable
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.assistant.safe_sql import ReadOnlyQuery, UnsafeSql, check_query, run_sql
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
-from tillhouse.operators.frames import named, stack
-from tillhouse.operators.joins import lookup
 from tillhouse.runtime.jobs import SPARK_ERRORS, error_text, side_by_side, small_frame, time_limit
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize, scratch_folder
@@ -25,7 +23,6 @@ from tillhouse.sources.incremental import BatchTable
 
 REJECTED, ACCEPTED, FAILED, OK = "rejected", "accepted", "failed", "ok"
 
-_QUERY_OPENING = r"(?iU)\A\s*(--|/\*|\(|(select|with|from|values|table)\b)"
 _TEXTS_PER_PAGE = 2_000
 
 _OUTCOMES = layout(
@@ -40,44 +37,26 @@ _OUTCOMES = layout(
 
 
 def screen_texts(texts: DataFrame, namespace: str = WAREHOUSE_NAMESPACE) -> DataFrame:
-    """Per distinct `sql_text`: whether it is `accepted`, and its `tables_read` or the `error`.
-
-    Texts that differ only in the values they compare with are parsed once between them.
-    """
-    shaped = texts.select("sql_text", query_shape(F.col("sql_text")).alias("shape")).dropna()
-    verdicts = _check_each(
-        shaped.select(F.col("shape").alias("sql_text")),
-        lambda query: {"status": ACCEPTED, "tables_read": query.tables_in(namespace)},
-    ).withColumnRenamed("sql_text", "shape")
+    """Per distinct `sql_text`: whether it is `accepted`, and its `tables_read` or the `error`."""
+    screened = _check_each(
+        texts, lambda query: {"status": ACCEPTED, "tables_read": query.tables_in(namespace)}
+    )
     accepted = (F.col("status") == ACCEPTED).alias("accepted")
-    screened = lookup(shaped.distinct(), verdicts, "shape")
     return screened.select("sql_text", accepted, "tables_read", "error")
 
 
-def query_shape(text: Column) -> Column:
-    """The text with the strings it compares with emptied, and the numbers cut to one digit.
-
-    A text in which it takes more than counting quotes to tell where a string ends stays whole.
-    """
-    compared_string = r"([=<>]\s*')[^']*(')"
-    compared_number = r"([=<>]\s*\d)\d{0,17}(?![\w.])"
-    other_string = r"('[^']*')"
-    values = f"{compared_string}|{compared_number}|{other_string}"
-    shape = F.regexp_replace(text, values, "$1$2$3$4")
-    return F.when(text.rlike(r"""--|/\*|["`\\$]"""), text).otherwise(shape)
-
-
 def run_texts(
     texts: DataFrame,
     results: SharedPath,
     namespace: str = WAREHOUSE_NAMESPACE,
     seconds_each: float | None = None,
+    stored_in: str | None = None,
 ) -> DataFrame:
     """Run each distinct `sql_text` that is a read-only query, and keep its rows under `results`.
 
     Gives each text's `status` (`rejected`, `failed` or `ok`) and its `error`, or else its
     `row_count` with the `result_folder` and `column_names` that `read_result` takes. A query that
-    runs for longer than `seconds_each` is cancelled and has failed.
+    runs for longer than `seconds_each` is cancelled and has failed. See `run_sql` for `stored_in`.
     """
     spark = texts.sparkSession
 
@@ -85,7 +64,7 @@ def run_texts(
         folder = str(results / hashlib.sha256(query.text.encode()).hexdigest())
         try:
             with time_limit(spark, seconds_each):
-                rows = run_sql(spark, query, namespace=namespace)
+                rows = run_sql(spark, query, namespace=namespace, stored_in=stored_in)
                 storable = _storable(rows)
                 storable.write.parquet(folder, mode="overwrite")
         except (*SPARK_ERRORS, PermissionError) as error:
@@ -106,11 +85,24 @@ def read_result(spark: SparkSession, result_folder: str, column_names: list[str]
 
 
 def _storable(rows: DataFrame) -> DataFrame:
-    """The rows as Parquet can hold them: names may repeat, and some intervals have no format."""
+    """The rows as Parquet can hold them: names may repeat, and some types have no format."""
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    awkward = [name for name, kind in numbered.dtypes if kind in ("interval", "void")]
-    as_text = {name: F.col(name).cast("string") for name in awkward}
-    return numbered.withColumns(as_text | {"place": F.monotonically_increasing_id()})
+    kept = {f.name: F.col(f.name).cast(_storable_type(f.dataType)) for f in numbered.schema}
+    return numbered.withColumns(kept | {"place": F.monotonically_increasing_id()})
+
+
+def _storable_type(kind: T.DataType) -> T.DataType:
+    """The type with text in place of whatever part of it Parquet cannot hold."""
+    match kind:
+        case T.ArrayType():
+            return T.ArrayType(_storable_type(kind.elementType))
+        case T.MapType():
+            return T.MapType(_storable_type(kind.keyType), _storable_type(kind.valueType))
+        case T.StructType() if 0 < len({name.lower() for name in kind.names}) == len(kind):
+            return T.StructType([T.StructField(f.name, _storable_type(f.dataType)) for f in kind])
+        case T.StructType() | T.CalendarIntervalType() | T.NullType():
+            return TEXT
+    return kind
 
 
 def _check_each(texts: DataFrame, handle: Callable[[ReadOnlyQuery], dict]) -> DataFrame:
@@ -124,13 +116,8 @@ def _check_each(texts: DataFrame, handle: Callable[[ReadOnlyQuery], dict]) -> Da
         return [text, *map(outcome.get, _OUTCOMES.names[1:])]
 
     distinct = materialize(texts.select("sql_text").dropna().distinct())
-    plausible = F.col("sql_text").rlike(_QUERY_OPENING)
-    turned_away = distinct.where(~plausible).select(
-        "sql_text", *named(status=F.lit(REJECTED), error=F.lit("the text is not a query"))
-    )
-
     checked = BatchTable(scratch_folder(spark, "sql"), _OUTCOMES)
-    waiting = (row.sql_text for row in distinct.where(plausible).toLocalIterator())
+    waiting = (row.sql_text for row in distinct.toLocalIterator())
     for number, page in enumerate(iter(lambda: list(islice(waiting, _TEXTS_PER_PAGE)), [])):
         checked.append(small_frame(spark, side_by_side(spark, check, page), _OUTCOMES), number)
-    return stack([checked.read(), turned_away])
+    return checked.read()

@@ -9,7 +9,7 @@ from tillhouse.churn.dataset import encode_segment
 from tillhouse.churn.features import features_from, order_contributions, ticket_contributions
 from tillhouse.churn.model import ChurnModel
 from tillhouse.functions.numbers import round_even
-from tillhouse.schemas import CUSTOMER_IDENTITY
+from tillhouse.schemas import CUSTOMER_FEATURES, CUSTOMER_IDENTITY, DOUBLE, TEXT, layout
 
 HIGH_RISK, MEDIUM_RISK, LOW_RISK = RISK_LEVELS = ("High Risk", "Medium Risk", "Low Risk")
 
@@ -29,6 +29,9 @@ RISK_FIGURES = (
 )
 SCORE_COLUMNS = (*CUSTOMER_IDENTITY, *RISK_FIGURES)
 
+_SCORED_FEATURES = layout(CUSTOMER_FEATURES, churn_risk_score=DOUBLE, risk_level=TEXT)
+SCORES = layout(**{name: _SCORED_FEATURES[name].dataType for name in SCORE_COLUMNS})
+
 _IDLE_DAYS_PER_POINT = 10
 
 

@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from threading import Lock
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from tillhouse.runtime.scratch import scratch_folder
 from tillhouse.sources.generations import Generations
 from tillhouse.sources.store import as_defined
 
-_borrowed_names = Lock()
-
 
 class CatalogStore:
     """A `TableStore` whose tables lie under `location` and answer to `<namespace>.<table>` in SQL.
@@ -48,6 +45,9 @@ class CatalogStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(name))
 
+    def count(self, name: str) -> int:
+        return self.read(name).count()
+
     def append(self, name: str, rows: DataFrame) -> None:
         if self.exists(name):
             as_defined(rows, self.read(name).schema).write.insertInto(self.sql_name(name))
@@ -57,7 +57,7 @@ class CatalogStore:
     def reload(self, name: str, rows: DataFrame) -> None:
         if self.exists(name):
             folder = self._generations(name).write(as_defined(rows, self.read(name).schema))
-            self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET LOCATION ?", [str(folder)])
+            self._point_at(name, folder)
         else:
             self.replace(name, rows)
 
@@ -67,16 +67,27 @@ class CatalogStore:
     def _generations(self, name: str) -> Generations:
         return Generations(self.location / _plain(name), kept=2)
 
-    def _register(self, name: str, folder: SharedPath, schema: StructType | None) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(name)}")
-        self.spark.catalog.createTable(self.sql_name(name), str(folder), "parquet", schema)
+    def _register(self, name: str, folder: SharedPath, schema: StructType) -> None:
+        """Create the catalog's entry, or alter it in place so that it is never absent."""
+        if not self.exists(name):
+            self.spark.catalog.createTable(self.sql_name(name), str(folder), "parquet", schema)
+            return
+        # SQL can only add columns to a Parquet table.
+        session = self.spark._jsparkSession
+        columns = session.parseDataType(schema.toNullable().json())
+        metastore = session.sharedState().externalCatalog()
+        metastore.alterTableSchema(self.namespace, _plain(name), columns)
+        self._point_at(name, folder)
+
+    def _point_at(self, name: str, folder: SharedPath) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} SET LOCATION ?", [str(folder)])
 
     def _attach(self, name: str) -> None:
         generations = Generations(self.location / name, kept=2)
         if written := generations.count():
             current = generations.folder(written - 1)
             if not self.exists(name) or self._registered_folder(name) != str(current):
-                self._register(name, current, None)
+                self._register(name, current, self.spark.read.parquet(str(current)).schema)
 
     def _registered_folder(self, name: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}").collect()
@@ -102,22 +113,13 @@ def scratch_store(spark: SparkSession) -> Iterator[CatalogStore]:
 
 
 @contextmanager
-def offered_as_views(
-    spark: SparkSession, namespace: str, relations: Mapping[str, str]
-) -> Iterator[None]:
-    """Let SQL inside the block read each relation as `<namespace>.<name>`.
-
-    A name that is already taken is an error: a real table is never hidden or replaced.
-    """
-    with _borrowed_names, ExitStack() as undo:
-        if not spark.catalog.databaseExists(_plain(namespace)):
-            _create_namespace(namespace, scratch_folder(spark, "views"))
-            undo.callback(spark.sql, f"DROP DATABASE {quoted(namespace)}")
+def scratch_views(spark: SparkSession, relations: Mapping[str, str]) -> Iterator[str]:
+    """A namespace of the block's own, in which each relation can be read under its name."""
+    with scratch_namespace(spark) as namespace:
+        _create_namespace(namespace, scratch_folder(spark, "views"))
         for name, relation in relations.items():
-            view = f"{quoted(namespace)}.{quoted(name)}"
-            spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {relation}")
-            undo.callback(spark.sql, f"DROP VIEW {view}")
-        yield
+            spark.sql(f"CREATE VIEW {namespace}.{quoted(name)} AS SELECT * FROM {relation}")
+        yield namespace
 
 
 def _create_namespace(namespace: str, location: SharedPath) -> None:

@@ -21,6 +21,9 @@ class TableStore(Protocol):
     def read(self, name: str) -> DataFrame:
         """All rows of the table."""
 
+    def count(self, name: str) -> int:
+        """The number of rows, counted where the table is kept."""
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, matching their columns to the table's by name."""
 

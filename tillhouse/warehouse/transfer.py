@@ -39,7 +39,7 @@ def copy_tables(
     def copy(table: str) -> tuple:
         try:
             target.replace(table, source.read(table))
-            return table, True, target.read(table).count(), None
+            return table, True, target.count(table), None
         except (*SPARK_ERRORS, OSError, RuntimeError, ValueError) as error:
             log.warning("%s was not copied: %s", table, error_text(error))
             return table, False, None, error_text(error)
