@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from xml.sax.saxutils import escape, quoteattr
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -69,5 +69,16 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], from_1904: bool = False)
     return packed.getvalue()
 
 
+def repacked(
+    book: bytes, compression: int = zipfile.ZIP_DEFLATED, edit: Callable[[bytes], bytes] = bytes
+) -> bytes:
+    """The workbook with every part edited and compressed anew."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(packed, "w", compression) as new:
+        for name in old.namelist():
+            new.writestr(name, edit(old.read(name)))
+    return packed.getvalue()
+
+
 def _letters(place: int) -> str:
     return (_letters(place // 26 - 1) if place >= 26 else "") + chr(ord("A") + place % 26)

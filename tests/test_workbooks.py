@@ -1,20 +1,25 @@
 """The workbooks here are made up for the tests, and some are damaged on purpose."""
 
+import zipfile
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
 from tests.support.inputs import write_inputs
 from tests.support.spark import frame
-from tests.support.workbooks import ERROR_CELL, RawCell, inline, workbook
+from tests.support.workbooks import ERROR_CELL, RawCell, inline, repacked, workbook
 from tillhouse import schemas
 from tillhouse.schemas import ORDERS, WORKBOOK_FILES, layout
+from tillhouse.sources import folders
 from tillhouse.sources.folders import original_path, read_files, write_files
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.sources.workbooks import Sheet, read_sheet
+from tillhouse.streaming.queries import stream_workbook_activity
 from tillhouse.warehouse import queries
 from tillhouse.warehouse.staging import (
     SHEETS,
@@ -175,3 +180,37 @@ def test_any_path_stays_inside_the_folder_and_reads_back(spark, folder, tmp_path
     assert [entry.name for entry in tmp_path.iterdir()] == ["in box"]
     found = read_files(inbox).select(original_path(F.col("file_path")), "file_bytes")
     assert sorted(found.collect()) == sorted(contents.items())
+
+
+def test_a_row_beyond_the_usual_last_one_is_read(spark):
+    book = workbook({"Orders": [["order_id"], ["A"], ["B"]]})
+    book = repacked(book, edit=lambda part: part.replace(b'<row r="3">', b'<row r="1048577">'))
+    rows = read_sheet(files(spark, book=book), SHEETS["raw_orders"])
+    assert sorted(rows.select("sheet_row", "order_id").collect()) == [(2, "A"), (1_048_577, "B")]
+
+
+def test_damage_of_any_kind_stops_neither_batch_nor_stream(spark, tmp_path):
+    good = repacked(workbook({"Website_Activity": [["session_id"], ["S"]]}), zipfile.ZIP_LZMA)
+    contents = {"good": good, "damaged": good[:70] + b"\xff" * 40 + good[110:], "empty": b""}
+    data_dir = write_inputs(tmp_path, workbook_files=[(p, SENT, c) for p, c in contents.items()])
+    with patch.object(type(spark.range(0)), "inputFiles", side_effect=AssertionError):
+        unreadable = queries.load_workbooks(spark, data_dir).where("status = 'unreadable'")
+        assert {row.file_path for row in unreadable.collect()} == {"damaged", "empty"}
+        sessions = stream_workbook_activity(spark, data_dir).collect()
+        assert [row.file_path for row in sessions] == ["good"]
+
+
+def test_a_hadoop_scheme_is_translated_for_arrow():
+    with patch.object(folders, "FileSystem") as file_system:
+        folders.arrow_file_system("s3a://made-up-bucket/in%20box")
+    file_system.from_uri.assert_called_once_with("s3://made-up-bucket/in%20box")
+
+
+def test_the_caller_may_supply_the_file_system(spark, folder, tmp_path):
+    def opener(uri):
+        return LocalFileSystem(), str(tmp_path / "mounted")
+
+    contents = {"a/b/empty": b"", "a/full": b"x", "top": b""}
+    write_files(files(spark, **contents), folder / "far", opener)
+    (tmp_path / "mounted" / "a" / "_SUCCESS").touch()
+    assert bag(folders.empty_files(folder / "far", opener)) == {("a/b/empty",): 1, ("top",): 1}

@@ -4,24 +4,34 @@ Paths are relative to the folder, and subfolders are included.
 """
 
 import posixpath
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.runtime.jobs import small_frame
 from tillhouse.runtime.paths import SharedPath
-from tillhouse.runtime.session import ship_with_tasks
-from tillhouse.schemas import TEXT, TIME, layout
+from tillhouse.runtime.session import ship_with_tasks, shuffle_partitions
+from tillhouse.schemas import FLAG, TEXT, TIME, layout
 
 ship_with_tasks(__name__)
 
+# Gives a task the PyArrow file system, and the path in it, for a folder's Hadoop URI.
+Opener = Callable[[str], tuple[FileSystem, str]]
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# The names that Spark leaves out of a listing.
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 # What follows percent-encoding. Slashes between names are restored. A wildcard, or a dot or
@@ -37,11 +47,27 @@ _ENCODING_STEPS = (
 )
 
 
-def read_files(folder: SharedPath) -> DataFrame:
+def arrow_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The default `Opener`. Credentials come from the executors' environment, not from Hadoop."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def read_files(folder: SharedPath, opener: Opener = arrow_file_system) -> DataFrame:
     """Every file under the folder, those of no length included."""
+    empty = empty_files(folder, opener).withColumn("file_bytes", F.lit(b""))
+    return filled_files(folder).unionByName(empty, allowMissingColumns=True)
+
+
+def filled_files(folder: SharedPath) -> DataFrame:
+    """The files that Spark gives a row for: all but those of length 0."""
     scan = folder.spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    empty = _passed_over(scan, folder).withColumn("file_bytes", F.lit(b""))
-    return _as_files(scan, folder).unionByName(empty, allowMissingColumns=True)
+    return _as_files(scan, folder)
+
+
+def without_content(files: DataFrame) -> DataFrame:
+    """The rows that `filled_files` and `stream_files` pass over once they are written."""
+    return files.where(F.length("file_bytes") == 0)
 
 
 def landing_reader(folder: SharedPath, files_per_batch: int | None = None) -> DataStreamReader:
@@ -56,20 +82,23 @@ def stream_files(folder: SharedPath, files_per_batch: int | None = None) -> Data
     return _as_files(scan, folder)
 
 
-def empty_files(folder: SharedPath) -> DataFrame:
-    """The `file_path` of every file of length 0 under the folder."""
-    scan = folder.spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    return _passed_over(scan, folder)
+def empty_files(folder: SharedPath, opener: Opener = arrow_file_system) -> DataFrame:
+    """The `file_path` of every file of length 0 under the folder. Tasks list its subfolders."""
+    entries, listing = layout(file_path=TEXT, is_folder=FLAG), partial(_list, opener, folder.uri)
+    root = small_frame(folder.spark, [("", True)], entries)
+    top = root.mapInArrow(partial(listing, False), entries)
+    spread = top.repartition(shuffle_partitions(folder.spark), "file_path")
+    return spread.mapInArrow(partial(listing, True), entries).select("file_path")
 
 
-def write_files(files: DataFrame, folder: SharedPath) -> None:
+def write_files(files: DataFrame, folder: SharedPath, opener: Opener = arrow_file_system) -> None:
     """Write each row as a file under the folder, in parallel.
 
     Paths come from data, so they are percent-encoded: none can leave the folder or look hidden
     to Spark. `original_path` undoes that after reading.
     """
     named_files = files.select(_encoded(F.col("file_path")).alias("name"), "file_bytes")
-    written = named_files.mapInArrow(partial(_write_batches, uri=folder.uri), "name string")
+    written = named_files.mapInArrow(partial(_write, opener, folder.uri), "name string")
     written.write.format("noop").mode("append").save()
 
 
@@ -85,8 +114,8 @@ def _encoded(file_path: Column) -> Column:
     return encoded
 
 
-def _write_batches(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(uri)
+def _write(opener: Opener, uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = opener(uri)
     for batch in batches:
         for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
             parent = posixpath.dirname(f"{root}/{name}")
@@ -107,11 +136,22 @@ def _as_files(scan: DataFrame, folder: SharedPath) -> DataFrame:
     )
 
 
-def _passed_over(scan: DataFrame, folder: SharedPath) -> DataFrame:
-    """The files that Spark lists for a scan but gives no row for. No content is read."""
-    listed = small_frame(folder.spark, zip(scan.inputFiles()), layout(uri=TEXT))
-    paths = listed.select(_relative(F.col("uri"), folder).alias("file_path"))
-    return paths.join(_as_files(scan, folder), "file_path", "left_anti")
+def _list(
+    opener: Opener, uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder with its empty files, and unless `recursive` with its subfolders."""
+    file_system, root = opener(uri)
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch.filter(batch["is_folder"])["file_path"].to_pylist():
+            found = file_system.get_file_info(FileSelector(f"{root}/{folder}", recursive=recursive))
+            entries = [
+                {"file_path": posixpath.relpath(entry.path, root), "is_folder": not entry.is_file}
+                for entry in found
+                if (entry.size == 0 if entry.is_file else not recursive)
+            ]
+            shown = [entry for entry in entries if not _HIDDEN.search(entry["file_path"])]
+            yield pa.RecordBatch.from_pylist(shown, batch.schema)
 
 
 def _relative(uri: Column, folder: SharedPath) -> Column:

@@ -8,8 +8,8 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -22,18 +22,8 @@ TEXT, NUMBER, BOOLEAN, ISO_TIME, BLANK = "t", "n", "b", "d", "-"
 
 Cell = tuple[str, str | None]
 
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_LAST_ROW = 1_048_576
+_LARGEST_INT = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 
 
@@ -41,26 +31,35 @@ def decode_files(
     batches: Iterable[pa.RecordBatch], wanted: Mapping[str, Sequence[str]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Per file and wanted sheet, one record with its status and one for each data row."""
-    records = []
     for batch in batches:
+        held = []
         for file in batch.to_pylist():
-            content = file.pop("file_bytes")
-            records += [file | record for record in _decode(content, wanted)]
-            if len(records) >= _RECORDS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(records, schema)
-                records = []
-    if records:
-        yield pa.RecordBatch.from_pylist(records, schema)
+            held += _decode(file.pop("file_bytes"), file, wanted, schema)
+            if sum(map(len, held)) >= _RECORDS_PER_BATCH:
+                joined = pa.Table.from_batches(held).combine_chunks()
+                yield from joined.to_batches(_RECORDS_PER_BATCH)
+                held = []
+        if held:
+            yield pa.concat_batches(held)
+
+
+def _decode(
+    content: bytes, file: dict, wanted: Mapping[str, Sequence[str]], schema: pa.Schema
+) -> list[pa.RecordBatch]:
+    """A file's records. Damage found half way voids the rows that were read before it."""
 
+    def packed(records: Iterator[dict]) -> list[pa.RecordBatch]:
+        pages = iter(lambda: [file | record for record in islice(records, _RECORDS_PER_BATCH)], [])
+        return [pa.RecordBatch.from_pylist(page, schema) for page in pages]
 
-def _decode(content: bytes, wanted: Mapping[str, Sequence[str]]) -> list[dict]:
-    """A file's records. Damage found half way voids the rows that were read before it."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
-            return list(_records(book, wanted))
-    except _DAMAGE as error:
-        reason = f"{type(error).__name__}: {error}"
-        return [dict(sheet=name, status=UNREADABLE, row_count=0, reason=reason) for name in wanted]
+            return packed(_records(book, wanted))
+    except MemoryError:
+        raise
+    except Exception as error:
+        outcome = dict(status=UNREADABLE, row_count=0, reason=f"{type(error).__name__}: {error}")
+        return packed(dict(outcome, sheet=name) for name in wanted)
 
 
 def _records(book: zipfile.ZipFile, wanted: Mapping[str, Sequence[str]]) -> Iterator[dict]:
@@ -103,8 +102,8 @@ def _rows(
     number = 0
     for row in _elements(book, part, "row"):
         number = int(row.get("r", number + 1))
-        if not 1 <= number <= _LAST_ROW:
-            raise ValueError(f"row {number} lies outside a sheet")
+        if not 1 <= number <= _LARGEST_INT:
+            raise ValueError(f"{number} is not a row number")
         cells, place = {}, 0
         for cell in row:
             place = _column_number(cell.get("r", "")) or place + 1

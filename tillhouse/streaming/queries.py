@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.assistant.conversations import ConversationStore
 from tillhouse.churn.queries import train_churn_model
 from tillhouse.sources.catalog import scratch_store
-from tillhouse.sources.folders import empty_files, stream_files
+from tillhouse.sources.folders import stream_files, without_content
 from tillhouse.sources.inputs import read_inputs
 from tillhouse.streaming.activity import DailyFunnel, WorkbookSessions
 from tillhouse.streaming.chats import conversation_job
@@ -19,11 +19,11 @@ from tillhouse.warehouse.load import load_tables
 
 def stream_workbook_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load web sessions from workbooks as they land in a folder, each file exactly once."""
-    replay = Replay(spark)
-    inbox = replay.files(read_inputs(spark, data_dir).workbooks)
+    replay, workbooks = Replay(spark), read_inputs(spark, data_dir).workbooks
+    inbox = replay.files(workbooks)
     sessions = WorkbookSessions(replay.folder / "output")
     replay.run(sessions.job(replay.as_given(stream_files(inbox))))
-    sessions.record_empty(replay.as_given(empty_files(inbox)))
+    sessions.record_empty(without_content(workbooks).select("file_path"))
     return sessions.read()
 
 

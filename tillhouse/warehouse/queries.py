@@ -18,7 +18,7 @@ from tillhouse.runtime.scratch import scratch_folder, shared_root
 from tillhouse.schemas import INT, LONG, MONEY_TOTAL, TEXT, WAREHOUSE_TABLES, layout
 from tillhouse.sources.catalog import scratch_store
 from tillhouse.sources.database import DatabaseStore, embedded_database_url
-from tillhouse.sources.folders import original_path, read_files, write_files
+from tillhouse.sources.folders import filled_files, original_path, without_content, write_files
 from tillhouse.sources.inputs import Inputs, read_inputs
 from tillhouse.sources.workbooks import Sheet, read_sheet
 from tillhouse.warehouse import backfill, calendar, conform, customers, keys, repair, transfer
@@ -30,11 +30,11 @@ DATABASE_URL_SETTING = "spark.tillhouse.database.url"
 
 def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the archived workbooks into a folder, stage that, and report on each file's sheets."""
-    inbox = scratch_folder(spark, "inbox")
-    write_files(read_inputs(spark, data_dir).workbooks, inbox)
-    files = read_files(inbox).withColumn("file_path", original_path(F.col("file_path")))
+    inbox, archived = scratch_folder(spark, "inbox"), read_inputs(spark, data_dir).workbooks
+    write_files(archived, inbox)
+    files = filled_files(inbox).withColumn("file_path", original_path(F.col("file_path")))
     with scratch_store(spark) as store:
-        return stage_workbooks(store, files)
+        return stage_workbooks(store, files.unionByName(without_content(archived)))
 
 
 def read_workbook_orders(
@@ -211,9 +211,8 @@ def database_round_trip(
 
     The database is the one at `url`, or else at the setting `spark.tillhouse.database.url`. With
     neither, it is an embedded database, which only a local Spark can use. The trial table
-    has a new name each time and is left in place.
+    has a new name each time and is dropped afterwards.
     """
-    trial = f"orders_trial_{uuid4().hex}"
     url = url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
     database = DatabaseStore(spark, url, WAREHOUSE_NAMESPACE, credentials)
     orders = read_inputs(spark, data_dir).orders
@@ -224,13 +223,14 @@ def database_round_trip(
         "replace": (database.replace, orders.select("order_id", "price")),
     }
     lines = []
-    for number, (action, (write, rows)) in enumerate(steps.items(), start=1):
-        write(trial, rows)
-        stored = database.read(trial)
-        count, without_id, total = stored.agg(
-            F.count("*"), F.count_if(F.col("order_id").isNull()), F.zeroifnull(F.sum("price"))
-        ).first()
-        lines.append((number, action, count, len(stored.columns), without_id, total))
+    with database.scratch_table("orders_trial") as trial:
+        for number, (action, (write, rows)) in enumerate(steps.items(), start=1):
+            write(trial, rows)
+            stored = database.read(trial)
+            count, without_id, total = stored.agg(
+                F.count("*"), F.count_if(F.col("order_id").isNull()), F.zeroifnull(F.sum("price"))
+            ).first()
+            lines.append((number, action, count, len(stored.columns), without_id, total))
     columns = layout(
         step_no=INT,
         action=TEXT,
