@@ -1,7 +1,8 @@
 """A Spark session for tests, and ways to feed and disturb it."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,23 @@ def failing(df: DataFrame) -> DataFrame:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the physical plan of every action that it ran, before adaptive changes."""
+    plans, frame_type, writer_type = [], type(spark.range(0)), type(spark.range(0).write)
+
+    def recording(action: Callable) -> Callable:
+        def record(target, *arguments, **options):
+            plans.append(plan_of(target._df if isinstance(target, writer_type) else target))
+            return action(target, *arguments, **options)
+
+        return record
+
+    with ExitStack() as patches:
+        patches.enter_context(settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}))
+        actions = {"collect": frame_type, "count": frame_type, "parquet": writer_type}
+        for name, kind in actions.items():
+            patches.enter_context(patch.object(kind, name, recording(getattr(kind, name))))
+        yield plans

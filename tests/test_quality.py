@@ -1,4 +1,5 @@
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.inputs import write_inputs
-from tests.support.spark import frame
+from tests.support.spark import executed_plans, frame
 from tillhouse.crosscheck import plain_sql
 from tillhouse.quality import queries, scorecard
 from tillhouse.quality.evaluate import Inspection, quarantine
@@ -109,7 +110,7 @@ def test_samples_are_the_first_failing_rows_of_each_rule(spark, awkward):
 def test_a_sample_is_the_failing_row_among_rows_of_one_key(spark):
     rows = frame(spark, "id string, owner string", ("a", "known"), ("a", None), ("b", "lost"))
     rule = exists_in("K", "owner", "owners", frame(spark, "owner string", ["known"]))
-    (sample,) = Inspection.of(rows, [rule]).samples("id", count=1).collect()
+    (sample,) = Inspection.of(rows, [rule]).samples(count=1).collect()
     assert json.loads(sample.row_json) == {"id": "a", "owner": None}
 
 
@@ -120,3 +121,24 @@ def test_clean_and_quarantined_rows_are_exactly_the_input(spark, store, awkward)
     clean, bad = store.read("clean"), store.read("bad").drop("failed_rules")
     assert bag(clean) and bag(clean) + bag(bad) == bag(inputs.orders)
     assert set(failures(clean, *rules).values()) == {0}
+
+
+def test_the_quarantine_shuffles_all_orders_at_most_twice(
+    spark, sample, without_broadcasts, monkeypatch
+):
+    inputs = read_inputs(spark, sample)
+    sold, listed = (table.select("product_id") for table in (inputs.orders, inputs.products))
+    unknown_products = sold.subtract(listed)
+    monkeypatch.setattr("tillhouse.quality.evaluate._FEW", unknown_products.count())
+    with executed_plans(spark) as plans:
+        bad = queries.quarantine_orders(spark, sample)
+    (whole_orders,) = [plan for plan in plans if re.search("FileScan.*price.*raw_orders", plan)]
+    assert 1 <= whole_orders.count("SortMergeJoin") <= 2 and "Aggregate" not in whole_orders
+    assert_matches_sql(bad, plain_sql("quarantine_orders"), sample)
+
+
+def test_whole_rows_are_compared_only_where_the_id_repeats(spark, awkward):
+    rules = order_rules(None, None)
+    copies = Inspection.of(read_inputs(spark, awkward).orders, rules).offenders[rules[-1]]
+    plan = copies._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"(?s)Aggregate \[order_id\S+ customer_id.*Join LeftSemi", plan)

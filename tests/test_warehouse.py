@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, bag, run_in_duckdb
 from tests.support.inputs import write_inputs
-from tests.support.spark import failing, frame
+from tests.support.spark import executed_plans, failing, frame
 from tillhouse import schemas
 from tillhouse.crosscheck import plain_sql
 from tillhouse.runtime.jobs import SPARK_ERRORS
@@ -104,6 +104,15 @@ def test_conforming_again_changes_no_row_and_no_key(spark, store, awkward):
     assert conformed() == conformed()
 
 
+def test_conforming_reads_each_raw_fact_three_times(spark, store, small_sample, without_broadcasts):
+    inputs = read_inputs(spark, small_sample)
+    load_tables(store, inputs, tables=["dim_date", *KEYED_DIMENSIONS])
+    with executed_plans(spark) as plans:
+        conform.conform_facts(store, inputs.archive, unstored_tables(inputs))
+    for table in ("raw_orders", "website_activity", "support_tickets"):
+        assert "".join(plans).count(f"{table}.parquet") == 3
+
+
 def test_the_audit_counts_nulls_before_rows_are_dropped(spark, store):
     store.replace("dim_customer", frame(spark, "customer_key long, customer_id string", (4, "A")))
     store.replace("dim_product", frame(spark, "product_key long, product_id string", (9, "P")))
@@ -184,6 +193,12 @@ def test_every_table_arrives_unchanged_in_a_database(spark, loaded):
     assert contents(database, WAREHOUSE_TABLES) == contents(loaded, WAREHOUSE_TABLES)
 
 
+def test_the_database_trial_leaves_no_table_behind(spark, empty):
+    url = embedded_database_url(spark)
+    assert queries.database_round_trip(spark, empty, url).count() == 4
+    assert DatabaseStore(spark, url, "warehouse").tables() == []
+
+
 def test_migrating_before_scoring_copies_the_other_ten_tables(spark, small_sample):
     lines = queries.migrate_warehouse(spark, small_sample)
     assert [row.table_name for row in lines.where("NOT copied").collect()] == [schemas.SCORES_TABLE]

@@ -26,6 +26,8 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has few rows per key.
 
@@ -38,12 +40,16 @@ def lookup(
         null_safe: whether a null key matches a null key.
         keys_from: a cheaper frame with the same keys as `rows`, to sample for hot keys. In a chain
             of lookups, pass the frame that the chain started from.
+        counted_in: if `keys_from` has one row per key, the column with its number of rows.
+        small: the caller has bounded the size of `table`, so it is broadcast in any case.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if not _fits_broadcast(table):
-        hot = hot_keys(rows if keys_from is None else keys_from, keys)
+    if small:
+        table = F.broadcast(table)
+    elif not _fits_broadcast(table):
+        hot = hot_keys(rows if keys_from is None else keys_from, keys, counted_in)
         if hot is not None:
             rows, table = _salt(rows, table, keys, hot)
             keys.append("_salt")
@@ -56,24 +62,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop("_salt", *theirs.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
+) -> DataFrame | None:
     """The hashes of the keys that are too big for one piece, and how many pieces each needs.
 
-    They are found in a sample whose size follows the number of shuffle partitions, not the data.
+    Unless they are counted already, they are found in a sample whose size follows the number of
+    shuffle partitions, not the data.
+
     There cannot be more hot keys than pieces, which bounds what is collected and broadcast. The
     sample only steers the balance of a join, never its result. None when no key is hot.
     """
     spark = rows.sparkSession
     pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
-    total = rows.count()
+    total = rows.agg(F.sum(counted_in or F.lit(1))).first()[0] or 0
     if total <= pieces:
         return None
-    sampled = min(total, pieces * _SAMPLED_ROWS_PER_PIECE)
+    hashed = rows.select(F.xxhash64(*keys), counted_in or F.lit(1)).toDF("_key_hash", "_rows")
+    sampled = total if counted_in else min(total, pieces * _SAMPLED_ROWS_PER_PIECE)
     hot = (
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(sampled / total, seed=0)
+        hashed.sample(sampled / total, seed=0)
         .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") * (pieces / sampled)).alias("_pieces"))
+        .agg(F.ceil(F.sum("_rows") * (pieces / sampled)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"))
         .limit(pieces)

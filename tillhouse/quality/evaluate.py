@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,37 +12,58 @@ from tillhouse.functions.numbers import percent
 from tillhouse.operators.frames import as_rows, clear_nan, named, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_group
-from tillhouse.quality.rules import KeyRule, RowRule, Rule
+from tillhouse.quality.rules import KeyRule, RowRule, Rule, Unique
 from tillhouse.runtime.jobs import side_by_side
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.store import TableStore
 
 SAMPLES_PER_RULE = 5
 
+# Up to this many offending values are broadcast rather than shuffling the rows to them.
+_FEW = 10_000
+
 
 @dataclass(frozen=True)
 class Inspection:
     """A table's rows, the rules that apply to them, and the values that break each key rule.
 
-    All row rules share one pass over the table. A key rule works on counts per distinct value, so
-    verdicts never need the rows themselves to be joined or shuffled. NaN counts as null.
+    All row rules share one pass over the table. A key rule works on counts per distinct value, and
+    whole rows are compared only where their id repeats. NaN counts as null.
     """
 
     rows: DataFrame
     rules: Sequence[Rule]
     offenders: Mapping[KeyRule, DataFrame]
     by: Sequence[str]
+    natural_key: str
 
     @classmethod
-    def of(cls, df: DataFrame, rules: Iterable[Rule], by: Sequence[str] = ()) -> Inspection:
-        """Inspect the whole table, or each of its `by` groups as if it were a table of its own."""
+    def of(
+        cls,
+        df: DataFrame,
+        rules: Iterable[Rule],
+        by: Sequence[str] = (),
+        natural_key: str | None = None,
+    ) -> Inspection:
+        """Inspect the whole table, or each of its `by` groups as if it were a table of its own.
+
+        Samples are taken in order of the `natural_key`, by default the first column.
+        """
         rows, rules = clear_nan(df), [rule for rule in rules if rule.applies()]
-        offenders = {
-            rule: rule.offenders(rows.groupBy(*_keys(rule, by)).agg(F.count("*").alias("_rows")))
-            for rule in rules
-            if isinstance(rule, KeyRule)
-        }
-        return cls(rows, rules, offenders, by)
+        natural_key = natural_key or df.columns[0]
+
+        def offending(rule: KeyRule, among: DataFrame) -> DataFrame:
+            figures = named(_rows=F.count("*"))
+            if natural_key not in rule.columns:
+                figures += named(_first=F.min(F.struct(natural_key)))
+            return rule.offenders(among.groupBy(*_keys(rule, by)).agg(*figures))
+
+        offenders = {rule: offending(rule, rows) for rule in rules if isinstance(rule, KeyRule)}
+        for wide, narrow in _narrower_rules(rules).items():
+            repeated = offenders[narrow] = materialize(offenders[narrow])
+            suspects = lookup(rows, repeated, _keys(narrow, by), how="left_semi", null_safe=True)
+            offenders[wide] = offending(wide, suspects)
+        return cls(rows, rules, offenders, by, natural_key)
 
     def stored(self) -> Inspection:
         """Find the offending values once, for several uses. Few of them make for cheap joins."""
@@ -65,21 +86,13 @@ class Inspection:
 
     def marked(self) -> DataFrame:
         """Every row with `failed_rules`: the ids of the rules it breaks, joined by commas."""
-        marked, broken = self.rows, []
-        for place, rule in enumerate(self.rules):
-            if isinstance(rule, RowRule):
-                broken.append(F.when(rule.is_broken(), rule.rule_id))
-            else:
-                keys, flag = _keys(rule, self.by), f"_broken_{place}"
-                values = self.offenders[rule].select(*keys, F.lit(rule.rule_id).alias(flag))
-                marked = lookup(marked, values, keys, null_safe=True, keys_from=self.rows)
-                broken.append(F.col(flag))
-        return marked.select(*self.rows.columns, F.concat_ws(",", *broken).alias("failed_rules"))
+        return self._marked({rule for rule, own in self.offenders.items() if own.count() <= _FEW})
 
-    def samples(self, natural_key: str, count: int = SAMPLES_PER_RULE) -> DataFrame:
+    def samples(self, count: int = SAMPLES_PER_RULE) -> DataFrame:
         """Per rule, the first `count` rows that break it by natural key, each whole as JSON."""
-        leading = {rule: self._first_offenders(rule, natural_key, count) for rule in self.offenders}
-        failures = replace(self, offenders=leading).marked().where(F.col("failed_rules") != "")
+        natural_key = self.natural_key
+        leading = {rule: self._first_offenders(rule, count) for rule in self.offenders}
+        failures = replace(self, offenders=leading)._marked(leading).where("failed_rules != ''")
         failures = failures.withColumn("_rule", F.explode(F.split("failed_rules", ",")))
         columns = self.rows.columns
         return first_per_group(failures, ["_rule"], [natural_key, *columns], count, "_no").select(
@@ -91,13 +104,24 @@ class Inspection:
             )
         )
 
-    def _first_offenders(self, rule: KeyRule, natural_key: str, count: int) -> DataFrame:
+    def _marked(self, with_few_offenders: Container[KeyRule]) -> DataFrame:
+        marked, broken = self.rows, []
+        for place, rule in enumerate(self.rules):
+            if isinstance(rule, RowRule):
+                broken.append(F.when(rule.is_broken(), rule.rule_id))
+                continue
+            keys, flag = _keys(rule, self.by), f"_broken_{place}"
+            values = self.offenders[rule].select(*keys, F.lit(rule.rule_id).alias(flag))
+            small = rule in with_few_offenders
+            marked = lookup(marked, values, keys, null_safe=True, keys_from=self.rows, small=small)
+            broken.append(F.col(flag))
+        return marked.select(*self.rows.columns, F.concat_ws(",", *broken).alias("failed_rules"))
+
+    def _first_offenders(self, rule: KeyRule, count: int) -> DataFrame:
         """The values on a rule's first failing rows; so few that whole rows are never shuffled."""
-        keys, values = _keys(rule, self.by), self.offenders[rule]
-        if natural_key not in keys:
-            narrow = self.rows.select(natural_key, *keys)
-            values = lookup(narrow, values, keys, how="left_semi", null_safe=True)
-        return values.orderBy(natural_key, *keys).limit(count).select(*keys).distinct()
+        keys = _keys(rule, self.by)
+        first = self.natural_key if self.natural_key in rule.columns else "_first"
+        return self.offenders[rule].orderBy(first, *keys).limit(count).select(*keys)
 
 
 def tally(rule: Rule, failed: Column, total: Column) -> list[Column]:
@@ -135,14 +159,26 @@ def quarantine(
     store: TableStore, df: DataFrame, rules: Iterable[Rule], clean_table: str, bad_table: str
 ) -> None:
     """Split the rows into two tables. Bad rows name the rules they break in `failed_rules`."""
-    marked = materialize(Inspection.of(df, rules).stored().marked())
-    is_clean = F.col("failed_rules") == ""
-    parts = {
-        clean_table: marked.where(is_clean).drop("failed_rules"),
-        bad_table: marked.where(~is_clean),
-    }
+    rules = list(rules)
+    wide = _narrower_rules(rules)
+    marked = Inspection.of(df, [rule for rule in rules if rule not in wide]).stored().marked()
+    marked, is_clean = materialize(marked), F.col("failed_rules") == ""
+
+    # Whatever breaks a wide rule is bad already, so that rule is checked on the bad rows alone.
+    bad = Inspection.of(marked.where(~is_clean).withColumnRenamed("failed_rules", "_known"), wide)
+    failed = F.split(F.concat_ws(",", "_known", "failed_rules"), ",")
+    in_order = F.array_intersect(F.lit([rule.rule_id for rule in rules]), failed)
+    bad = bad.stored().marked().withColumn("failed_rules", F.array_join(in_order, ","))
+    clean = marked.where(is_clean).drop("failed_rules")
+    parts = {clean_table: clean, bad_table: bad.drop("_known")}
     side_by_side(store.spark, lambda table: store.reload(table, parts[table]), parts)
 
 
+def _narrower_rules(rules: Sequence[Rule]) -> dict[Unique, Unique]:
+    """For uniqueness over many columns, a rule over some of them that its offenders break too."""
+    unique = [rule for rule in rules if isinstance(rule, Unique)]
+    return {wide: own for wide in unique for own in unique if set(own.columns) < set(wide.columns)}
+
+
 def _keys(rule: KeyRule, by: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*by, *rule.columns]))

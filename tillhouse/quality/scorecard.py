@@ -21,7 +21,8 @@ _MOST_FAILURES_FOR_WARNING = 2
 
 def inspect_table(read: TableReader, table: str) -> Inspection:
     """One warehouse table under its own suite of rules."""
-    return Inspection.of(read(table), SUITES[table].rules(read))
+    suite = SUITES[table]
+    return Inspection.of(read(table), suite.rules(read), natural_key=suite.natural_key)
 
 
 def inspect_warehouse(spark: SparkSession, read: TableReader) -> dict[str, Inspection]:
@@ -38,10 +39,7 @@ def all_verdicts(inspections: Mapping[str, Inspection]) -> DataFrame:
 
 def all_samples(inspections: Mapping[str, Inspection]) -> DataFrame:
     """The first failing rows for each rule of each table."""
-    samples = {
-        table: inspection.samples(SUITES[table].natural_key)
-        for table, inspection in inspections.items()
-    }
+    samples = {table: inspection.samples() for table, inspection in inspections.items()}
     columns = ["rule_id", "sample_no", "table_name", "natural_key", "row_json"]
     return stack_labelled(samples, "table_name").select(*columns)
 

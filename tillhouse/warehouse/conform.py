@@ -12,7 +12,12 @@ from tillhouse.runtime.jobs import log, report, side_by_side, small_frame
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schemas import FLAG, FUNNEL_FLAGS, LONG, TEXT, layout
 from tillhouse.sources.store import TableStore
-from tillhouse.warehouse.backfill import customer_id_usage, key_coverage, restore_customers
+from tillhouse.warehouse.backfill import (
+    CUSTOMER_FACTS,
+    customer_id_usage,
+    key_coverage,
+    restore_customers,
+)
 from tillhouse.warehouse.calendar import add_days, fixed_calendar
 from tillhouse.warehouse.keys import (
     AGENT,
@@ -49,6 +54,10 @@ class FinalFact:
     date_key: str
     measures: Callable[[], list[Column]]
 
+    def own_columns(self) -> list[Column]:
+        """The columns that need no dimension."""
+        return [date_key(F.col(self.dated_by)).alias(self.date_key), *self.measures()]
+
     def is_complete(self) -> Column:
         return F.col(self.dimension.key).isNotNull() & F.col(self.date_key).isNotNull()
 
@@ -131,28 +140,53 @@ def stored_key_maps(store: TableStore, fact: FinalFact) -> KeyMaps:
 
 
 def key_rows(
-    raw: DataFrame, fact: FinalFact, keys: KeyMaps, carried: Iterable[str] = ()
+    raw: DataFrame,
+    fact: FinalFact,
+    keys: KeyMaps,
+    carried: Iterable[str] = (),
+    counts: Mapping[Dimension, DataFrame] | None = None,
 ) -> DataFrame:
-    """Every raw row in the final layout, after the `carried` columns. An unknown key is null."""
-    placed = _with_required_keys(raw, fact, keys, carried)
-    keyed = lookup_key(placed, keys[CUSTOMER], CUSTOMER, keys_from=raw)
-    return keyed.select(*carried, CUSTOMER.key, *placed.drop("customer_id", *carried).columns)
+    """Every raw row in the final layout, after the `carried` columns. An unknown key is null.
+
+    Where `counts` has the `rows` of each id, the raw rows need not be sampled for busy ids.
+    """
+    keyed = raw
+    for side in (fact.dimension, CUSTOMER):
+        skew = (counts[side], "rows") if counts and side in counts else (raw,)
+        keyed = lookup_key(keyed, keys[side], side, *skew)
+    return keyed.select(*carried, CUSTOMER.key, fact.dimension.key, *fact.own_columns())
 
 
 def reload_final_fact(
-    store: TableStore, fact: FinalFact, raw: DataFrame, repairable: bool = False
+    store: TableStore,
+    fact: FinalFact,
+    raw: DataFrame,
+    repairable: bool = False,
+    usage: DataFrame | None = None,
 ) -> LoadAudit:
     """Key the raw rows against the stored dimensions and reload the final table with them.
 
     A `repairable` fact has one more column, which keeps the id of each unknown customer for
-    `tillhouse.warehouse.repair.rekey_customers`.
+    `tillhouse.warehouse.repair.rekey_customers`. A stored `customer_id_usage` saves a pass.
     """
-    keys = stored_key_maps(store, fact)
-    placed = _with_required_keys(raw, fact, keys)
-    rows_before, *filled = placed.agg(F.count("*"), *map(F.count, placed.columns)).first()
-    nulls = {name: rows_before - n for name, n in zip(placed.columns, filled) if n < rows_before}
-
-    kept = key_rows(raw, fact, keys, carried=["customer_id"]).where(fact.is_complete())
+    keys, side = stored_key_maps(store, fact), fact.dimension
+
+    # Nulls are counted per id of the dimension, so only these counts are joined to it.
+    placed = raw.select(side.natural_key, "customer_id", *fact.own_columns())
+    columns = placed.columns[1:]
+    filled = (F.count(name).alias(name) for name in columns)
+    per_id = placed.groupBy(side.natural_key).agg(F.count("*").alias("rows"), *filled)
+    counts = {side: materialize(per_id)}
+    with_key = F.when(F.col(side.key).isNotNull(), F.col("rows"))
+    totals = (F.zeroifnull(F.sum(amount)) for amount in ("rows", with_key, *columns))
+    rows_before, *present = lookup_key(counts[side], keys[side], side).agg(*totals).first()
+    per_column = zip([side.key, *columns], present)
+    nulls = {name: rows_before - n for name, n in per_column if n < rows_before}
+
+    if usage is not None:
+        by_table = usage.withColumnsRenamed(CUSTOMER_FACTS)
+        counts[CUSTOMER] = by_table.select("customer_id", F.col(fact.raw_table).alias("rows"))
+    kept = key_rows(raw, fact, keys, ["customer_id"], counts).where(fact.is_complete())
     if repairable:
         unmatched = F.when(F.col(CUSTOMER.key).isNull(), F.col("customer_id"))
         kept = kept.withColumn(UNMATCHED_ID, unmatched)
@@ -166,9 +200,12 @@ def reload_final_fact(
 
 
 def conform_facts(
-    store: TableStore, archive: DataFrame | None = None, raw_facts: TableReader | None = None
+    store: TableStore,
+    archive: DataFrame | None = None,
+    raw_facts: TableReader | None = None,
+    facts: Iterable[FinalFact] = FINAL_FACTS,
 ) -> DataFrame:
-    """Widen the calendar, backfill customers, reload the three final facts and reconcile them.
+    """Widen the calendar, backfill customers, reload the final facts and reconcile them.
 
     Gives one row per final fact with its expected and stored rows. A mismatch is reported and
     does not fail the job. A second run changes no row and no key.
@@ -176,6 +213,7 @@ def conform_facts(
     Args:
         archive: an older customer sheet to restore missing customers from.
         raw_facts: where the raw facts are read; the store itself by default.
+        facts: the final facts to reload; the others are left untouched.
     """
     raw_facts = raw_facts or store.read
     add_days(store, fixed_calendar(store.spark))
@@ -186,8 +224,8 @@ def conform_facts(
 
     audits = side_by_side(
         store.spark,
-        lambda fact: reload_final_fact(store, fact, raw_facts(fact.raw_table)),
-        FINAL_FACTS,
+        lambda fact: reload_final_fact(store, fact, raw_facts(fact.raw_table), usage=usage),
+        facts,
     )
     all_complete = not any(audit.rows_dropped for audit in audits)
     lines = [
@@ -203,13 +241,3 @@ def conform_facts(
         for audit in audits
     ]
     return small_frame(store.spark, lines, _RECONCILIATION)
-
-
-def _with_required_keys(
-    raw: DataFrame, fact: FinalFact, keys: KeyMaps, carried: Iterable[str] = ()
-) -> DataFrame:
-    """The final layout, but with the customer's id still in place of the customer's key."""
-    day = date_key(F.col(fact.dated_by)).alias(fact.date_key)
-    return lookup_key(raw, keys[fact.dimension], fact.dimension).select(
-        *dict.fromkeys(["customer_id", *carried]), fact.dimension.key, day, *fact.measures()
-    )

@@ -59,12 +59,15 @@ def key_map(keyed_members: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def lookup_key(
-    rows: DataFrame, keys: DataFrame, dimension: Dimension, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    keys: DataFrame,
+    dimension: Dimension,
+    keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Add the surrogate key from a `key_map` to each row; null where the id is unknown."""
-    return lookup(
-        rows, keys, dimension.natural_key, null_safe=dimension.derived, keys_from=keys_from
-    )
+    skew = {"keys_from": keys_from, "counted_in": counted_in}
+    return lookup(rows, keys, dimension.natural_key, null_safe=dimension.derived, **skew)
 
 
 def key_listing(keyed_members: DataFrame, dimension: Dimension) -> DataFrame:
