@@ -59,6 +59,33 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(planted, model):
     assert bag(again.predict(planted)) == bag(model.predict(planted))
 
 
+def test_the_area_under_the_curve_is_exact_for_many_scores(spark):
+    random = np.random.default_rng(0)
+    scores = random.random(20_000)
+    churned = (random.random(20_000) < scores).astype(int)
+    lower_active = np.searchsorted(np.sort(scores[churned == 0]), scores[churned == 1])
+    rows = frame(spark, "churned int, score double", *zip(churned.tolist(), scores.tolist()))
+    for layout in (rows.coalesce(1), rows.repartition(5)):
+        area = evaluation.area_under_roc(layout, "score")
+        assert area == pytest.approx(lower_active.mean() / (churned == 0).sum(), abs=1e-12)
+
+
+def test_inputs_reach_the_trees_in_full(planted, model):
+    huge = {"ticket_count": F.lit(16_777_217), "avg_resolution_hours": F.lit(1e300)}
+    seen = planted.withColumns(huge).select(*model.input_columns()).first()
+    assert (seen.ticket_count, seen.avg_resolution_hours) == (16_777_217, 1e300)
+
+
+def test_a_saved_model_of_a_chosen_depth_and_sample_scores_everyone(spark, small_sample, folder):
+    settings = ForestSettings(trees=3, max_depth=2, sample_rows=100)
+    trained = queries.train_churn_model(spark, small_sample, folder=folder, settings=settings)
+    assert ChurnModel.load(str(folder / "model")).nodes(spark).count() <= 3 * 7
+    scored = queries.score_customers(spark, small_sample, model_folder=str(folder / "model"))
+    expected = {row[:4]: 100 * row.churn_probability for row in trained.collect()}
+    found = {row[:4]: row.churn_risk_score for row in scored.collect()}
+    assert found == pytest.approx(expected, abs=0.051)
+
+
 def test_a_reloaded_model_scores_the_same(planted, model, tmp_path):
     model.save(str(tmp_path))
     reloaded = ChurnModel.load(str(tmp_path))

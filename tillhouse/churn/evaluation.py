@@ -72,7 +72,7 @@ def calibration(predictions: DataFrame) -> DataFrame:
 
 def area_under_roc(predictions: DataFrame, score: str = "churn_probability") -> float:
     """How well the score ranks the `churned` above the rest; 0.5 is chance."""
-    measure = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol=score)
+    measure = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol=score, numBins=0)
     return measure.evaluate(predictions)
 
 

@@ -24,16 +24,20 @@ from tillhouse.schemas import CUSTOMER_IDENTITY, DOUBLE, INT, TEXT, layout
 
 _TRAINING_ROWS_PER_TASK = 250_000
 _FEWEST_TRAINING_TASKS = 8
-_LARGEST_FLOAT = 3.4e38
+_MEANS = ("avg_satisfaction", "avg_resolution_hours")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Gini trees on bootstrap samples, each split chosen among three of the inputs."""
+    """Gini trees on bootstrap samples, each split chosen among three of the inputs.
+
+    With `sample_rows`, the forest learns from about that many customers, drawn by a hash.
+    """
 
     trees: int = 100
     max_depth: int = 8
     seed: int = SEED
+    sample_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,10 @@ class ChurnModel:
     def fit(cls, rows: DataFrame, settings: ForestSettings = ForestSettings()) -> ChurnModel:
         """Learn `churned` from the `MODEL_INPUTS` of distinct customers, read more than once."""
         count = require_both_classes(rows)
+        if settings.sample_rows is not None and count > settings.sample_rows:
+            draw = F.pmod(F.xxhash64(F.lit(settings.seed), *CUSTOMER_IDENTITY), F.lit(count))
+            rows = rows.where(draw < settings.sample_rows)
+            count = require_both_classes(rows)
         forest = RandomForestClassifier(
             labelCol="churned",
             numTrees=settings.trees,
@@ -136,6 +144,7 @@ def require_both_classes(rows: DataFrame) -> int:
 
 
 def _steady(inputs: Sequence[str]) -> list[Column]:
-    """The inputs in single precision, which hides the order in which a mean was summed."""
-    limit = F.lit(_LARGEST_FLOAT)
-    return [F.least(F.greatest(name, -limit), limit).cast("float").alias(name) for name in inputs]
+    """The inputs as doubles. The means are rounded, to hide the order in which they were summed."""
+    values = {name: F.col(name).cast("double") for name in inputs}
+    values |= {name: F.round(values[name], 9) for name in _MEANS if name in values}
+    return named(**values)

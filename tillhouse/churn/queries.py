@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.churn import attribution, baseline, dataset, evaluation, features, labels
 from tillhouse.churn.clusters import behaviour_clusters
 from tillhouse.churn.dataset import TEST, TRAIN, part
-from tillhouse.churn.model import ChurnModel
+from tillhouse.churn.model import ChurnModel, ForestSettings
 from tillhouse.churn.scoring import score_and_publish
 from tillhouse.churn.training import train_and_save
 from tillhouse.defaults import AS_OF, SEED
@@ -64,7 +64,11 @@ def churn_training_set(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def train_churn_model(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, folder: SharedPath | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    folder: SharedPath | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train, test and save the forest, and give its prediction for every customer.
 
@@ -72,19 +76,24 @@ def train_churn_model(
     """
     folder = folder or scratch_folder(spark, "churn")
     write_csv(_features(spark, data_dir, as_of), str(folder / "features"))
-    training = train_and_save(spark, str(folder / "features"), str(folder / "model"))
+    training = train_and_save(spark, str(folder / "features"), str(folder / "model"), settings)
     outcome = ["churned", "split", "churn_probability", "predicted"]
     return training.predictions.select(*CUSTOMER_IDENTITY, *outcome)
 
 
-def score_customers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Train and save the model, then score every customer with it and publish the scores."""
+def score_customers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_folder: str | None = None
+) -> DataFrame:
+    """Score every customer with a saved model, or one trained for it, and publish the scores."""
     folder = scratch_folder(spark, "churn")
-    train_churn_model(spark, data_dir, as_of, folder)
+    saved_features = str(folder / "features")
+    write_csv(_features(spark, data_dir, as_of), saved_features)
+    if model_folder is None:
+        model_folder = str(folder / "model")
+        rows = dataset.training_set(features.read_features(spark, saved_features), SEED)
+        ChurnModel.fit(part(rows, TRAIN)).save(model_folder)
     with scratch_store(spark) as store:
-        return score_and_publish(
-            store, str(folder / "features"), str(folder / "model"), str(folder / "scores")
-        )
+        return score_and_publish(store, saved_features, model_folder, str(folder / "scores"))
 
 
 def churn_holdout_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
