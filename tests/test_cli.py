@@ -2,17 +2,29 @@
 
 import io
 import json
+import shutil
 from contextlib import redirect_stderr, redirect_stdout
 from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
 
+from tests.support.compare import bag
 from tests.support.spark import frame
 from tests.support.workbooks import workbook
+from tillhouse.churn.features import customer_features
+from tillhouse.churn.model import ChurnModel
+from tillhouse.churn.scores import model_scores
 from tillhouse.cli import main
+from tillhouse.defaults import AS_OF
+from tillhouse.functions.dates import month_start
+from tillhouse.operators.frames import coerce_flags, stack
+from tillhouse.plans.follow import follow
+from tillhouse.plans.stages import open_warehouse
+from tillhouse.reports.revenue import category_totals
+from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.session import ship_with_tasks
-from tillhouse.schemas import CONVERSATIONS, INPUT_TABLES
+from tillhouse.schemas import CONVERSATIONS, FUNNEL_FLAGS, INPUT_TABLES
 from tillhouse.sources.catalog import scratch_namespace
 from tillhouse.sources.database import embedded_database_url
 
@@ -27,6 +39,10 @@ def count_messages(request, timeout):
     return 200, json.dumps({"choices": [{"message": {"content": sql}}]})
 
 
+def overloaded(request, timeout):
+    return 429, json.dumps({"error": {"message": "slow down"}})
+
+
 def folder_with_workbook(folder, **sheets):
     folder.mkdir(parents=True)
     (folder / "book.xlsx").write_bytes(workbook(sheets))
@@ -68,7 +84,7 @@ def home(tillhouse, namespace, tmp_path_factory):
     old = folder_with_workbook(root / "old", Customers=[["customer_id", "name"], ["C0", "Found"]])
     tillhouse("stage", "--workbooks", new, "--older-workbooks", old, "--to", root / "inputs")
     options = f"--home={root}/home", f"--namespace={namespace}"
-    tillhouse("run", *options, "--input", root / "inputs", "--as-of", "2019-01-01")
+    tillhouse("run", *options, "--input", root / "inputs", "--as-of=2019-01-01", "--max-depth=5")
     return options
 
 
@@ -98,6 +114,8 @@ def test_explaining_asking_and_answering(spark, tillhouse, home, tmp_path):
     assert tillhouse("explain", *home, SERVICE, "--name", "found").count("saw 1") == 1
     assert "|saw 2" in tillhouse("ask", *home, SERVICE, "How many?")
     assert "|saw 4" in tillhouse("ask", *home, SERVICE, "--follow-up", "And now?")
+    busy = f"--service={__name__}:overloaded"
+    assert "429: slow down" in tillhouse("ask", *home, busy, "--follow-up", "More?", status=1)
 
     chats = str(tmp_path / "chats")
     frame(spark, CONVERSATIONS, ("session", NOON, [("user", "How many?")])).write.parquet(chats)
@@ -111,7 +129,8 @@ def test_exporting_and_migrating(spark, tillhouse, home, tmp_path):
 
 def test_merged_orders_reach_the_final_fact(tillhouse, home, namespace, tmp_path):
     orders = [["order_id", "product_id", "order_date", "quantity"], ["new", "P", 43400, 77]]
-    tillhouse("merge", *home, "--workbooks", folder_with_workbook(tmp_path / "in", Orders=orders))
+    late = folder_with_workbook(tmp_path / "in", Orders=orders)
+    assert tillhouse("merge", *home, "--workbooks", late).count("_final") == 1
     assert "|77" in tillhouse("sql", *home, f"SELECT quantity FROM {namespace}.fact_orders_final")
 
 
@@ -120,18 +139,43 @@ def test_merged_orders_reach_the_final_fact(tillhouse, home, namespace, tmp_path
     [
         ("workbook_sessions", "late visit"),
         ("final_orders", "20190203"),
-        ("category_revenue", "Books"),
-        ("customer_figures", "C7"),
         ("daily_funnel", "2019-01-01"),
         ("ticket_quality", "T12"),
         ("conversations", "late chat"),
-        ("risk_scores", "Risk"),
     ],
 )
 def test_each_streaming_job_follows_its_landing_folder(tillhouse, home, landing, job, expected):
     assert expected in tillhouse("follow", job, *home, "--landing", landing)
 
 
+@pytest.mark.parametrize("job", ["risk_scores", "customer_figures", "category_revenue"])
+def test_following_equals_a_batch_over_history_and_late_files(
+    spark, home, namespace, landing, tmp_path, job
+):
+    root = SharedPath(spark, home[0].removeprefix("--home="))
+    store, inbox = open_warehouse(spark, str(root), namespace), SharedPath(spark, str(tmp_path))
+
+    def assert_equals_batch(orders, tickets, activity):
+        features = customer_features(store.read("dim_customer"), orders, tickets, activity, AS_OF)
+        monthly = orders.withColumn("order_month", month_start(orders.order_date))
+        expected = {
+            "risk_scores": model_scores(ChurnModel.load(str(root / "model")), features),
+            "customer_figures": features,
+            "category_revenue": category_totals(monthly, store.read("dim_product"), "order_month"),
+        }[job]
+        live = follow(job, store, root, inbox)
+        assert bag(live.dropna(subset=live.columns[0])) == bag(expected.select(*live.columns))
+
+    facts = ("fact_orders", "fact_support_tickets", "fact_customer_activity")
+    stored = [store.read(table) for table in facts]
+    assert_equals_batch(*stored)
+    shutil.copytree(landing, tmp_path, dirs_exist_ok=True)
+    late = ("raw_orders", "support_tickets", "website_activity")
+    landed = (spark.read.parquet(str(tmp_path / table)) for table in late)
+    typed = (coerce_flags(new, {*FUNNEL_FLAGS} & {*new.columns}) for new in landed)
+    assert_equals_batch(*map(stack, zip(stored, typed)))
+
+
 def test_queries_can_be_listed_run_and_saved(spark, tillhouse, small_sample, tmp_path):
     assert "revenue_by_city: The 15 cities" in tillhouse("list")
     saved = tmp_path / "cities"

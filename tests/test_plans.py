@@ -54,6 +54,7 @@ def test_a_run_is_resumed_only_with_its_own_settings(spark, empty, tmp_path, mon
     with pytest.raises(FileNotFoundError):
         start(spark, f"{empty}-mistyped", tmp_path)
     assert [load_no(), load_no(as_of=date(2020, 1, 1)), load_no()] == [2, 3, 4]
+    assert load_no(max_depth=12) == 5
 
 
 def test_a_second_refresh_leaves_the_same_rows_and_a_failing_report_raises(spark, store, awkward):

@@ -18,9 +18,10 @@ from tillhouse.assistant.conversations import ConversationStore, with_question
 from tillhouse.assistant.safe_sql import run_sql
 from tillhouse.assistant.screening import OK, read_result
 from tillhouse.assistant.service import TextService
+from tillhouse.churn.model import ForestSettings
 from tillhouse.defaults import SEED, TEXT_MODEL, WAREHOUSE_NAMESPACE
 from tillhouse.plans.dashboard import refresh_reports
-from tillhouse.plans.follow import STREAM_JOBS, follow
+from tillhouse.plans.follow import FILES_PER_BATCH, STREAM_JOBS, follow
 from tillhouse.plans.stages import STAGES, open_warehouse, run_stages
 from tillhouse.queries import ready_made_queries
 from tillhouse.runtime.jobs import error_text, log
@@ -33,7 +34,7 @@ from tillhouse.sources.folders import read_files
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.workbooks import read_sheet
 from tillhouse.warehouse import transfer
-from tillhouse.warehouse.conform import conform_facts
+from tillhouse.warehouse.conform import ORDERS, conform_facts
 from tillhouse.warehouse.repair import merge_orders
 from tillhouse.warehouse.staging import SHEETS, archived_customers, stage_workbooks, staged_inputs
 
@@ -82,6 +83,7 @@ def _run(spark: SparkSession, options: Options) -> DataFrame:
         options.namespace,
         options.stop_after,
         options.afresh,
+        options.max_depth,
     )
 
 
@@ -116,24 +118,25 @@ def _ask(spark: SparkSession, options: Options) -> DataFrame:
     """Ask one question in plain language and get the rows that answer it."""
     earlier = _conversations(spark, options).read()
     save = with_question(earlier, options.question, datetime.now(), options.follow_up)
-    answer = _answered(save, options).orderBy("message_no", ascending=False).first()
+    answer = _answered(save, options, last_only=True).first()
     log.info("%s: %s", answer.session_id, answer.sql_text)
     if answer.status != OK:
-        raise ValueError(f"{answer.status}: {answer.error or 'the text service gave no SQL'}")
+        raise ValueError(f"{answer.status}: {answer.error or answer.service_error}")
     return read_result(spark, answer.result_folder, answer.column_names)
 
 
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
-    """Merge new and corrected orders from late workbooks, and rebuild the final facts."""
+    """Merge new and corrected orders from late workbooks, and rebuild the final orders."""
     store, files = _warehouse(spark, options), read_files(SharedPath(spark, options.workbooks))
     merge_orders(store, read_sheet(files, SHEETS["raw_orders"]))
-    return conform_facts(store)
+    return conform_facts(store, facts=[ORDERS])
 
 
 def _follow(spark: SparkSession, options: Options) -> DataFrame:
     """Keep one table current from the files that land in a folder."""
     home, landing = SharedPath(spark, options.home), SharedPath(spark, options.landing)
-    return follow(options.name, _warehouse(spark, options), home, landing, options.every)
+    store = _warehouse(spark, options)
+    return follow(options.name, store, home, landing, options.every, options.files_per_batch)
 
 
 def _export(spark: SparkSession, options: Options) -> DataFrame:
@@ -171,7 +174,7 @@ def _conversations(spark: SparkSession, options: Options) -> ConversationStore:
     return ConversationStore(SharedPath(spark, options.home) / "conversations")
 
 
-def _answered(saves: DataFrame, options: Options) -> DataFrame:
+def _answered(saves: DataFrame, options: Options, last_only: bool = False) -> DataFrame:
     spark = saves.sparkSession
     store = _warehouse(spark, options)
     schemas = {table: store.read(table).schema for table in store.tables()}
@@ -186,6 +189,7 @@ def _answered(saves: DataFrame, options: Options) -> DataFrame:
         SharedPath(spark, options.home) / "answers",
         store.namespace,
         options.seconds_each,
+        last_only=last_only,
     )
 
 
@@ -229,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="a folder of input tables")
     run.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     run.add_argument("--seed", type=int, default=SEED)
+    run.add_argument("--max-depth", type=int, default=ForestSettings.max_depth, help="of the trees")
     run.add_argument("--stop-after", choices=STAGES)
     run.add_argument("--afresh", action="store_true", help="begin a new run instead of resuming")
 
@@ -253,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="a folder with one subfolder per input")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     export = command(_export, home)
     export.add_argument("--to", required=True)

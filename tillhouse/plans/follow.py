@@ -1,18 +1,22 @@
 """The streaming jobs, wired to a landing folder and to the warehouse and model of a full run.
 
 New Parquet files of an input table land in `<landing>/<table>`, and workbooks in
-`<landing>/workbooks`. A job keeps its tables and its checkpoint in `<home>/live/<job>`.
+`<landing>/workbooks`. A job keeps its tables and its checkpoint in `<home>/live/<job>`. Totals,
+rule results and scores begin with the facts that the warehouse holds when the job first starts, so
+land only what it does not hold yet.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.assistant.conversations import ConversationStore
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.folders import empty_files, stream_files
+from tillhouse.sources.generations import Generations
 from tillhouse.sources.inputs import Inputs
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.activity import DailyFunnel, WorkbookSessions
@@ -26,31 +30,61 @@ from tillhouse.warehouse.conform import ORDERS, stored_key_maps
 # A job, and how to read the table that it keeps.
 Wired = tuple[StreamJob, Callable[[], DataFrame]]
 
+FILES_PER_BATCH = 10_000
+
+_STORED_AS = {
+    "raw_orders": "fact_orders",
+    "website_activity": "fact_customer_activity",
+    "support_tickets": "fact_support_tickets",
+}
+
 
 @dataclass(frozen=True)
 class _Site:
     store: TableStore
     home: SharedPath
     landing: SharedPath
-    output: SharedPath
+    folder: SharedPath
+    files_per_batch: int
+
+    @property
+    def output(self) -> SharedPath:
+        return self.folder / "tables"
+
+    @property
+    def arrivals(self) -> Inputs:
+        """What lands from now on."""
+        return Inputs(lambda table: self._stream(self.inbox(table), table))
 
     @property
     def streams(self) -> Inputs:
-        return Inputs(lambda table: stream_table(self.inbox(table), INPUT_TABLES[table]))
+        """The facts that the warehouse held at the job's first start, and what lands."""
+        return Inputs(lambda table: self._history(table).union(self.arrivals.read(table)))
 
     def inbox(self, name: str) -> SharedPath:
         return (self.landing / name).make_folder()
 
+    def _stream(self, folder: SharedPath, table: str) -> DataFrame:
+        return stream_table(folder, INPUT_TABLES[table], self.files_per_batch)
+
+    def _history(self, table: str) -> DataFrame:
+        # The stream gets a copy, since the warehouse's own files change with every reload.
+        copy = Generations(self.folder / "history" / table, kept=1)
+        if not copy.count():
+            as_sent = (F.col(field.name).cast(field.dataType) for field in INPUT_TABLES[table])
+            copy.write(self.store.read(_STORED_AS[table]).select(*as_sent))
+        return self._stream(copy.folder(0), table)
+
 
 def _workbook_sessions(site: _Site) -> Wired:
     table, inbox = WorkbookSessions(site.output), site.inbox("workbooks")
     table.record_empty(empty_files(inbox))
-    return table.job(stream_files(inbox)), table.read
+    return table.job(stream_files(inbox, site.files_per_batch)), table.read
 
 
 def _final_orders(site: _Site) -> Wired:
     table = ConformedOrders(site.output)
-    return table.job(site.streams.orders, stored_key_maps(site.store, ORDERS)), table.read
+    return table.job(site.arrivals.orders, stored_key_maps(site.store, ORDERS)), table.read
 
 
 def _category_revenue(site: _Site) -> Wired:
@@ -75,7 +109,7 @@ def _ticket_quality(site: _Site) -> Wired:
 
 def _conversations(site: _Site) -> Wired:
     table = ConversationStore(site.output)
-    return conversation_job(site.streams.chat_saves, table), table.read
+    return conversation_job(site.arrivals.chat_saves, table), table.read
 
 
 def _risk_scores(site: _Site) -> Wired:
@@ -97,14 +131,19 @@ STREAM_JOBS: dict[str, Callable[[_Site], Wired]] = {
 
 
 def follow(
-    name: str, store: TableStore, home: SharedPath, landing: SharedPath, every: str | None = None
+    name: str,
+    store: TableStore,
+    home: SharedPath,
+    landing: SharedPath,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Bring one job up to date with what has landed, and return its table.
 
     With an interval such as `every="5 minutes"`, the job goes on until it is stopped.
     """
     folder = home / "live" / name
-    job, read = STREAM_JOBS[name](_Site(store, home, landing, folder / "tables"))
+    job, read = STREAM_JOBS[name](_Site(store, home, landing, folder, files_per_batch))
     if every is None:
         job.catch_up(folder / "checkpoint")
     else:

@@ -29,7 +29,7 @@ class _Run:
     store: CatalogStore
     output: SharedPath
     as_of: date
-    seed: int
+    forest: ForestSettings
 
     def folder(self, name: str) -> str:
         return str(self.output / name)
@@ -57,8 +57,7 @@ def _features(run: _Run) -> int:
 
 
 def _train(run: _Run) -> int:
-    settings = ForestSettings(seed=run.seed)
-    done = train_and_save(run.store.spark, run.folder("features"), run.folder("model"), settings)
+    done = train_and_save(run.store.spark, run.folder("features"), run.folder("model"), run.forest)
     return part(done.predictions, TRAIN).count()
 
 
@@ -94,13 +93,14 @@ def run_stages(
     namespace: str = WAREHOUSE_NAMESPACE,
     stop_after: str | None = None,
     afresh: bool = False,
+    max_depth: int = ForestSettings.max_depth,
 ) -> DataFrame:
     """Run the `STAGES` that have not finished yet, and list all finished ones.
 
     A stage is recorded under `output_dir` once its results are stored. Starting again with the
     same settings skips the recorded stages and redoes one that was half done. Other settings, or
     `afresh`, begin a new run that replaces the last one's results. Customers are backfilled if the
-    input folder has an archive.
+    input folder has an archive. `max_depth` is that of the churn forest's trees, 30 at most.
 
     Each row has the `stage`, the `start_no` of the start that did it, and its `row_count`.
     """
@@ -109,7 +109,7 @@ def run_stages(
     source, output = SharedPath(spark, input_dir), SharedPath(spark, output_dir)
     if not source.exists():
         raise FileNotFoundError(f"there is no input folder {source}")
-    settings = {"input": str(source), "as_of": str(as_of), "seed": seed}
+    settings = {"input": str(source), "as_of": str(as_of), "seed": seed, "max_depth": max_depth}
     progress = _progress_folder(output / "progress", settings, afresh)
     start_no = len(progress.glob("start-*.json")) + 1
     (progress / f"start-{start_no}.json").write_json(settings)
@@ -117,7 +117,8 @@ def run_stages(
     store = open_warehouse(spark, output_dir, namespace)
     inputs = read_inputs(spark, input_dir)
     has_archive = SharedPath(spark, input_path(input_dir, "archived_customers")).exists()
-    run = _Run(inputs, inputs.archive if has_archive else None, store, output, as_of, seed)
+    forest = ForestSettings(max_depth=max_depth, seed=seed)
+    run = _Run(inputs, inputs.archive if has_archive else None, store, output, as_of, forest)
 
     finished = []
     for stage, work in STAGES.items():
