@@ -1,13 +1,12 @@
 """One Spark session, and the folders of inputs that the tests read."""
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.inputs import awkward_tables, write_inputs
+from tests.support.inputs import awkward_tables, sample_folder, write_inputs
 from tests.support.spark import local_session, settings
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.sources.catalog import CatalogStore, scratch_store
@@ -20,17 +19,17 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Folders of input tables that the tests build. Every value in them is made up."""
 
 import json
+import os
 import random
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import INPUT_TABLES
@@ -34,6 +36,12 @@ ODD_TEXTS = (
 )
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 def write_inputs(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write each input table as a few Parquet files; a table that isn't given is empty."""
     for name, schema in INPUT_TABLES.items():
