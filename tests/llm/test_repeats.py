@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import corpus, id_order, odd_rows, prose, with_clashing_columns
 from tests.support.spark import plan_of
 from tillhouse.llm.arrays import flat_bytes
-from tillhouse.llm.prefix_free import Triggers, corpus_order
+from tillhouse.llm.prefix_free import Parse, Triggers, corpus_order
 from tillhouse.llm.substring_dedup import remove_repeated_words
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
 from tillhouse.llm.suffix_dedup import remove_repeated_bytes
@@ -63,15 +63,24 @@ def test_the_parse_gives_the_order_of_a_plain_suffix_sort(text, depth):
     closing = [min(at for at in found if at >= start) for start in starts]
     assert all(at + triggers.width <= start + depth for start, at in zip(starts, closing))
 
-    phrases = [(at, list(own)) for at, own in groupby(starts, closing.__getitem__)]
-    data, offsets = flat_bytes(pa.array([text[own[0] : own[-1] + depth] for _, own in phrases]))
-    lengths = np.array([at + triggers.width - own[0] for at, own in phrases])
-    order, agrees = corpus_order(data, offsets, lengths, triggers)
+    phrases = [list(own) for _, own in groupby(starts, closing.__getitem__)]
+    passages = pa.array([text[own[0] : own[-1] + depth] for own in phrases])
+    order, agrees = corpus_order(*flat_bytes(passages), triggers)
     suffixes = [text[start : start + depth] for start in order]
     assert suffixes == sorted(text[start : start + depth] for start in starts)
     assert agrees.tolist() == [a == b for a, b in zip([None, *suffixes], suffixes)]
 
 
+def test_the_phrases_spell_the_text_and_their_suffixes_are_prefix_free():
+    text, triggers = prose(random.Random(0), 40).encode() * 20, Triggers(20)
+    parse = Parse.of(*flat_bytes(pa.array([text])), triggers)
+    phrases = [text[start:end] for start, end in zip(parse.starts, parse.ends)]
+    assert phrases[0] + b"".join(phrase[triggers.width :] for phrase in phrases[1:]) == text
+    assert len(set(parse.symbols)) == len(set(phrases)) < len(phrases) / 15
+    ends = sorted({own[at:] for own in phrases[:-1] for at in range(1, len(own) - triggers.width)})
+    assert not any(later.startswith(earlier) for earlier, later in pairwise(ends))
+
+
 @settings(deadline=None)
 @given(st.lists(few_words, max_size=5), few_words, st.integers(0, 5))
 def test_matching_statistics_see_only_earlier_passages(passages, words, before):

@@ -48,31 +48,72 @@ class Triggers:
         return np.concatenate(found)
 
 
+@dataclass(frozen=True)
+class Parse:
+    """Passages as sequences of phrases, each from one trigger to the end of the next.
+
+    A passage's first phrase begins with the passage, and its last ends with it. `symbols` are the
+    phrases' ranks in the dictionary, and `borders` say where each passage's phrases begin.
+    """
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    symbols: np.ndarray
+    borders: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, triggers: Triggers) -> "Parse":
+        found = triggers.find(data)
+        found = found[found + triggers.width <= offsets[np.searchsorted(offsets, found, "right")]]
+        earlier = np.searchsorted(found, offsets)
+        starts = np.insert(found, earlier[:-1], offsets[:-1])
+        ends = np.insert(found + triggers.width, earlier[1:], offsets[1:])
+        symbols = rank_strings(data, starts, ends - starts)
+        return cls(data, starts, ends, symbols, earlier + np.arange(len(offsets)))
+
+    def suffix_ranks(self) -> np.ndarray:
+        """The inverse suffix array of the parse, by prefix doubling. Equal suffixes tie."""
+        sizes, ranks = np.diff(self.borders), self.symbols + 1
+        phrases_left = self.borders[1:].repeat(sizes) - np.arange(len(ranks))
+        for doublings in range(int(sizes.max(initial=1) - 1).bit_length()):
+            step = 1 << doublings
+            following = np.where(phrases_left > step, np.roll(ranks, -step), 0)
+            ranks = np.unique(ranks * (len(ranks) + 1) + following, return_inverse=True)[1] + 1
+        return ranks
+
+    def dictionary_ranks(self, phrases: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The inverse suffix array of these phrases' dictionary, and where each one enters it."""
+        _, first, entry = np.unique(self.symbols[phrases], return_index=True, return_inverse=True)
+        starts, ends = self.starts[phrases[first]], self.ends[phrases[first]]
+        counts = ends - starts - shortest + 1
+        suffixes = ranges(starts, counts)
+        ranks = rank_strings(self.data, suffixes, ends.repeat(counts) - suffixes)
+        return ranks, offsets_of(counts)[entry]
+
+
 def corpus_order(
-    data: np.ndarray, offsets: np.ndarray, phrase_lengths: np.ndarray, triggers: Triggers
+    data: np.ndarray, offsets: np.ndarray, triggers: Triggers
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes that start in some occurrences of phrases, to `triggers.depth` bytes.
+    """Sort the suffixes of some passages that are at least `triggers.depth` bytes long.
 
-    Each string of `data` is a phrase followed by as much of the parse as that depth can see. Its
-    suffixes of full depth are numbered through all strings in turn. Returns these numbers in corpus
-    order, and for each whether it agrees with the one before it to the full depth.
+    Each passage is one phrase, in which all of those suffixes start, and as much of the following
+    text as that depth can see. Suffixes are numbered through all passages in turn. Returns these
+    numbers in corpus order, and for each whether it agrees to full depth with the one before it.
     """
-    starts, phrase_ends = offsets[:-1], offsets[:-1] + phrase_lengths
+    parse = Parse.of(data, offsets, triggers)
     counts = np.diff(offsets) - triggers.depth + 1
-    occurrence = np.arange(len(counts)).repeat(counts)
-    skipped = ranges(np.zeros_like(counts), counts)
-
-    first_suffix, suffix_ranks = _dictionary_ranks(data, starts, phrase_lengths, triggers.width)
-    in_dictionary = suffix_ranks[first_suffix[occurrence] + skipped]
-    # Phrases are prefix-free, so sequences of them compare as the bytes that they spell.
-    in_parse = rank_strings(data, phrase_ends, offsets[1:] - phrase_ends)
-    order = np.argsort(in_dictionary * len(counts) + in_parse[occurrence])
+    phrase = parse.borders[:-1].repeat(counts)
+    suffix_ranks, entries = parse.dictionary_ranks(parse.borders[:-1], triggers.width)
+    in_dictionary = suffix_ranks[ranges(entries, counts)]
+    in_parse = parse.suffix_ranks()[phrase + 1]
+    order = np.argsort(in_dictionary * (len(parse.symbols) + 1) + in_parse)
 
     tied = np.flatnonzero(np.diff(in_dictionary[order]) == 0)
-    before, after = occurrence[order[tied]], occurrence[order[tied + 1]]
-    missing = triggers.depth - (phrase_lengths[before] - skipped[order[tied]])
+    before, after = parse.ends[phrase[order[tied]]], parse.ends[phrase[order[tied + 1]]]
+    missing = ranges(offsets[:-1], counts)[order[tied]] + triggers.depth - before
     agrees = np.zeros(len(order), bool)
-    agrees[tied + 1] = _equal(data, phrase_ends[before], phrase_ends[after], missing)
+    agrees[tied + 1] = _equal(data, before, after, missing)
     return order, agrees
 
 
@@ -99,18 +140,6 @@ def rank_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return ranks
 
 
-def _dictionary_ranks(
-    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, trigger_width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse suffix array of the distinct phrases, and where each occurrence enters it."""
-    ranks = rank_strings(data, starts, lengths)
-    _, distinct, phrase = np.unique(ranks, return_index=True, return_inverse=True)
-    counts = lengths[distinct] - trigger_width + 1
-    suffixes = ranges(starts[distinct], counts)
-    ends = (starts + lengths)[distinct].repeat(counts)
-    return offsets_of(counts)[phrase], rank_strings(data, suffixes, ends - suffixes)
-
-
 def _equal(
     data: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:

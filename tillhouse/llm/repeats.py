@@ -60,14 +60,14 @@ def ask_about_pieces(
     repeated: np.ndarray,
     spell: Callable[[Pieces], Iterable[bytes]],
     window_hash: Callable[[np.ndarray], np.ndarray],
-    describe: Callable[[Pieces], dict[str, np.ndarray]],
+    tagged: bool = False,
 ) -> Questions:
     """Ask which windows of the pieces that are not ALONE also occur in an earlier document.
 
-    Each distinct piece leaves the block once, as `text` with the smallest `id` that has it and the
-    columns of `describe`. A piece with a HOT key leaves window by window under `window_hash`, which
-    spreads its varying surroundings over all buckets. `repeated` marks the windows already known
-    to be repeats; those that the block can tell by itself are added to it.
+    Each distinct piece leaves the block once, as `text` with the smallest `id` that has it, and if
+    `tagged` with 16 bits of its key as `tag`. A piece with a HOT key leaves window by window under
+    `window_hash`, which spreads its varying surroundings over all buckets. `repeated` marks the
+    windows already known to be repeats; those that the block can tell by itself are added to it.
     """
 
     def earliest(found: Pieces) -> tuple[Pieces, list[bytes], np.ndarray]:
@@ -84,7 +84,9 @@ def ask_about_pieces(
 
     distinct = waiting.only(np.unique(number, return_index=True)[1])
     order = np.argsort(distinct.keys, kind="stable")
-    rows = pa.table({"text": pa.array(texts, pa.binary()), "id": distinct.ids} | describe(distinct))
+    rows = pa.table({"text": pa.array(texts, pa.binary()), "id": distinct.ids})
+    if tagged:
+        rows = rows.append_column("tag", pa.array(distinct.keys.astype(np.uint16)))
     note = {
         "repeated": np.packbits(repeated),
         "steps": np.diff(waiting.starts, prepend=0).astype(np.int32),

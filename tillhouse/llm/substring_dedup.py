@@ -50,7 +50,8 @@ def remove_repeated_words(
 
     Words are compared unchanged, in whole texts as they came in; the white space between them does
     not matter. What a document repeats of itself stays. Rows with the same id are not earlier than
-    each other, a null id is the largest, and a null text has no words. Other columns are ignored.
+    each other, a null id is the largest, and a null text has no words. Other columns are ignored,
+    and an empty table gives an empty one.
 
     Args:
         shard_bytes: about how much text one automaton holds. It takes 50 times that in memory.
@@ -178,7 +179,7 @@ def _match_broadcast(
         repeated,
         lambda some: words.spell(some, window),
         lambda starts: arrays.hash_at(words.hashes, starts, window),
-        lambda some: {"anchor": some.keys.astype(np.uint16)},
+        tagged=True,
     )
 
 
@@ -191,7 +192,7 @@ def _match_in_shards(
     offsets = arrays.offsets_of(counts)
     flags = np.zeros(offsets[-1], bool)
     shards = pieces["text"].nbytes // shard_bytes + 1
-    shard = pieces["anchor"].to_numpy().astype(np.int64) % shards
+    shard = pieces["tag"].to_numpy().astype(np.int64) % shards
     order = np.lexsort((ids, shard))
     for members in np.split(order, arrays.run_starts(shard[order])[1:]):
         owners, own = ids[members].tolist(), [texts[member] for member in members.tolist()]

@@ -37,7 +37,8 @@ def remove_repeated_bytes(
 
     Texts are compared as UTF-8, whole and as they came in. Matches never cross documents, and what
     a document repeats of itself stays. Rows with the same id are not earlier than each other, a
-    null id is the largest, and a null text is empty. Other columns are ignored.
+    null id is the largest, and a null text is empty. Other columns are ignored, and an empty table
+    gives an empty one.
 
     Args:
         block_bytes: about how much text a task holds at once. A longer text is still taken whole.
@@ -52,7 +53,7 @@ def remove_repeated_bytes(
     triggers = Triggers(min_bytes)
     corpus = BlockedCorpus(documents, id_column, text_column, block_bytes, fan_out)
     counted = corpus.consult(
-        lambda block: repeats.ask_frequencies(_parse(block, triggers)[0]),
+        lambda block: repeats.ask_frequencies(_parse(block, triggers)),
         repeats.answer_frequencies,
     )
     compared = corpus.consult(
@@ -64,19 +65,19 @@ def remove_repeated_bytes(
     return result.withColumnRenamed("id", id_column)
 
 
-def _parse(block: Block, triggers: Triggers) -> tuple[Pieces, np.ndarray]:
-    """For each phrase, the suffixes of full depth that start in it; and all trigger positions."""
+def _parse(block: Block, triggers: Triggers) -> Pieces:
+    """For each phrase, the suffixes of full depth that start in it, under its closing trigger."""
     data, offsets = flat_bytes(block.rows["text"])
     found = triggers.find(data)
     row = np.arange(len(offsets) - 1).repeat(np.diff(np.searchsorted(found, offsets)))
     starts = np.maximum(np.concatenate(([0], found + 1))[:-1], offsets[row])
     counts = np.minimum(found, offsets[row + 1] - triggers.depth) - starts + 1
     pieces = Pieces(starts, counts, hash_at(data, found, triggers.width), block.ids()[row])
-    return pieces.only(counts > 0), found
+    return pieces.only(counts > 0)
 
 
 def _send_phrases(block: Block, triggers: Triggers) -> Questions:
-    pieces, found = _parse(block, triggers)
+    pieces = _parse(block, triggers)
     data, _ = flat_bytes(block.rows["text"])
     text = data.tobytes()
 
@@ -84,24 +85,19 @@ def _send_phrases(block: Block, triggers: Triggers) -> Questions:
         ends = some.starts + some.counts + triggers.depth - 1
         return (text[start:end] for start, end in zip(some.starts.data, ends.data))
 
-    def describe(some: Pieces) -> dict[str, np.ndarray]:
-        closing = found[np.searchsorted(found, some.starts)]
-        return {"phrase_length": (closing + triggers.width - some.starts).astype(np.int32)}
-
     return repeats.ask_about_pieces(
         pieces,
         repeats.frequencies(pieces, block),
         np.zeros(len(data), bool),
         spell,
         lambda starts: hash_at(data, starts, triggers.depth),
-        describe,
     )
 
 
 def _find_repeats(phrases: pa.Table, triggers: Triggers) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(phrases["text"])
     counts = np.diff(offsets) - triggers.depth + 1
-    order, agrees = corpus_order(data, offsets, phrases["phrase_length"].to_numpy(), triggers)
+    order, agrees = corpus_order(data, offsets, triggers)
     ids = phrases["id"].to_numpy().repeat(counts)[order]
     runs = np.flatnonzero(~agrees)
     flags = np.empty(len(order), bool)
