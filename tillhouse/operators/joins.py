@@ -121,7 +121,8 @@ def _salt(
 
     # A retried task must salt each row as before, so the salt is a hash and not a random number.
     # The partition number in it spreads rows that are exact copies of each other.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
     one_salt = F.when(pieces.isNotNull(), spread).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(pieces, F.lit(1)) - 1))
     return (
