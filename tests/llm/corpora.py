@@ -62,7 +62,8 @@ def corpus(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame:
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
-    return df.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    unhashable = F.create_map(F.lit("kind"), F.lit("mine")).alias("tags")
+    return df.select("*", *(F.lit("mine").alias(name) for name in CLASHING), unhashable)
 
 
 def id_order(doc_id: int | None) -> float:

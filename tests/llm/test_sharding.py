@@ -47,7 +47,7 @@ def test_the_sample_is_even_in_bytes_words_and_rows(spark, large_sample):
 def test_odd_rows_keep_their_columns_and_any_layout_gives_the_same_shards(spark):
     def placed(partitions):
         measured = measure_documents(with_clashing_columns(corpus(spark, odd_rows(), partitions)))
-        return assign_shards(measured, 5, lane_groups=10).collect()
+        return assign_shards(measured, 5, lane_groups=10).drop("tags").collect()
 
     rows = placed(1)
     assert Counter(rows) == Counter(placed(7))

@@ -2,7 +2,7 @@
 
 Unless an operator says otherwise, ids are whole numbers, a null text counts as an empty one, a
 word is a run of characters other than ASCII white space, and a result column replaces an input
-column of the same name.
+column of the same name. Texts of any length are taken whole, and an empty table gives an empty one.
 """
 
 from tillhouse.runtime.session import ship_with_tasks

@@ -53,7 +53,10 @@ class Questions:
 
 
 class BlockedCorpus:
-    """Documents dealt by a hash of id and text into blocks of about `block_bytes`."""
+    """Documents dealt by a hash of id and text into blocks of about `block_bytes`.
+
+    Copies of a text and rows that share an id are spread. Only rows equal in both share a block.
+    """
 
     def __init__(
         self, documents: DataFrame, id_column: str, text_column: str, block_bytes: int, fan_out: int

@@ -41,7 +41,8 @@ def encode_documents(
     """Add each whole text's `token_ids` and `n_tokens`. A null text has none.
 
     No special token is added, but one that is spelled out in a text gets its id. Bytes that are not
-    UTF-8 are read as U+FFFD.
+    UTF-8 are read as U+FFFD. No text is truncated, and each repeated row is encoded. The results
+    replace columns of their names, and an empty table gives an empty one.
 
     Args:
         packed: give the ids as little-endian unsigned 32-bit integers in a binary, not as an array.

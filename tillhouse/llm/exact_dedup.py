@@ -132,7 +132,8 @@ def exact_duplicates(
     """For each row: its id, `keep_id`, `group_size`, `kept` and the `digest` of its text.
 
     Of identical texts the largest id is kept, and any id is larger than null. A null text equals an
-    empty one. Repeated rows are counted, and all show the same verdict. Other columns are ignored.
+    empty one. Repeated rows are counted, and all show the same verdict. Texts of any length are
+    compared whole. Other columns are ignored, and an empty table gives an empty one.
     """
     entries = _index_of(documents, id_column, text_column, bucket_bytes, digest).entries()
     groups = materialize(entries.drop("text"))

@@ -70,7 +70,8 @@ def count_copies(
     """Each document with its source's `source_size` and `target`, and its number of `copies`.
 
     The draw depends on `seed` and `identity` alone, so reruns and repeated rows agree. A document
-    whose source has no rate gets no copy.
+    whose source has no rate gets no copy; one without text is drawn like any other. The three
+    results replace columns of their names, and an empty table gives an empty one.
     """
     drawn = _draw(documents, rates, identity, seed, source_column)
     return unpack_row(drawn, ["source_size", "target", "copies"])

@@ -34,7 +34,8 @@ class VectorIndex:
 
     A row takes no part, stored or as a query, if its id is null or its vector is null, zero, or has
     a null or non-finite component. Shorter vectors count as padded with zeros. Repeated rows count
-    once, and queries that share an id share one result. Other columns are ignored.
+    once, and queries that share an id share one result. Other columns are ignored. An empty index
+    finds nothing.
     """
 
     rows: DataFrame

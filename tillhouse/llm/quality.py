@@ -76,7 +76,8 @@ class QualityModel:
 def with_statistics(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add `statistics`, an array in the order of STATISTICS. A null text is an empty one.
 
-    Shares are arcsine-root transformed and counts logged, which evens out their variances.
+    Shares are arcsine-root transformed and counts logged, which evens out their variances. Texts
+    of any length are measured whole, equal texts alike, and no other column plays a part.
     """
 
     @F.arrow_udf("array<double>")
@@ -98,7 +99,7 @@ def fit_quality(
     """Fit on all rows of `with_statistics` that have a label; 1 is good.
 
     A class without examples takes the shape of the other, so only the smoothed priors decide.
-    Without any label every score is 0.5.
+    Without any label, as in an empty table, every score is 0.5. See `labelled` for odd labels.
 
     Args:
         pooling: how far each class's covariance moves towards the pooled one, from 0 to 1.

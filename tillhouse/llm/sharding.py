@@ -55,7 +55,8 @@ def assign_shards(
 
     A group is never divided, so one that is larger than a fair share overfills its shard. Null is a
     group like any other, a null load is 0, and repeated rows each get a slot. With fewer groups
-    than shards, some shards stay empty. Reruns agree whatever the order of the input.
+    than shards, some shards stay empty. Reruns agree whatever the order of the input. Columns named
+    `shard` or `slot` are replaced, all others are kept, and an empty table gives an empty one.
 
     Args:
         loads: the columns whose sums are to be even, with the weight of an imbalance in each.

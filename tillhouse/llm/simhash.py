@@ -56,7 +56,8 @@ def near_duplicates(
 
     Fingerprints are linked if they differ in at most `max_distance` bits. Null and empty texts have
     fingerprint 0, which links like any other. A null id names a component only if it has no other.
-    Rows that share an id are still judged each by its own text. Other columns are ignored.
+    Rows that share an id are still judged each by its own text, whole however long it is. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     rows, classes = _classes(documents, shingle_words, max_distance, id_column, text_column)
     names = materialize(classes.groupBy("leader").agg(F.min("best.key.id").alias("component_id")))

@@ -36,7 +36,7 @@ def fit_toxicity(
     """Fit on labelled sentences, or on labelled documents as bags of sentences; 1 is toxic.
 
     The sample is drawn by a hash of the text, and equal texts count once. A model that saw no toxic
-    text finds none.
+    text, as in an empty table, finds none. See `labelled` for odd labels.
 
     Args:
         sample_rows: the most texts to learn from, half of them for each class.
@@ -78,7 +78,11 @@ def fit_toxicity(
 
 
 def toxicity_score(model: SentenceSvm, text_column: str = "text") -> Column:
-    """The probability that the text is toxic, from all of its sentences; 0 if it has no words."""
+    """The probability that the text is toxic, from all of its sentences however many there are.
+
+    A null or empty text, or one without letters, scores 0. Equal texts score alike, and no other
+    column plays a part.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
