@@ -10,14 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import flat_bytes, offsets_of, run_starts
+from tillhouse.llm.arrays import flat_bytes, offsets_of, ranges, run_starts
 
 # A subsequence is a number of three 20-bit code points; all letters fit. The border marks both ends
 # of a word. Two more bits hold the letters skipped, which is bounded to keep long words linear.
 _LETTER_BITS = 20
 _BORDER = 1
 _MOST_SKIPPED = 2
-_SUBSEQUENCES_AT_ONCE = 1 << 16
+
+# A longer word counts as the sum of its parts of this length, which bounds the memory it takes.
+_LONGEST_WORD = 10_000
 _GATHERED_AT_ONCE = 1 << 10
 
 
@@ -39,14 +41,14 @@ class SubsequenceKernel:
         """A row for each word and a column for each landmark."""
         values = np.zeros((len(words), len(self.landmarks)), np.float32)
         for rows, own in self._rows(words):
-            values[rows] = own
+            values[rows] += own
         return values
 
     def combined(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """`matrix(words) @ coefficients` without holding the matrix."""
         values = np.zeros(len(words))
         for rows, own in self._rows(words):
-            values[rows] = (own * coefficients).sum(axis=1)
+            values[rows] += (own * coefficients).sum(axis=1)
         return values
 
     def _rows(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,24 +66,27 @@ class SubsequenceKernel:
 
     def _subsequences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Some words of one length, with a row each of subsequences and of weights of norm 1."""
-        lengths = pc.utf8_length(words).to_numpy()
-        text = flat_bytes(words)[0].tobytes().decode()
-        letters, offsets = np.frombuffer(text.encode("utf-32-le"), "<u4"), offsets_of(lengths)
-        for length in np.unique(lengths[lengths > 0]).tolist():
+        whole = pc.utf8_length(words).to_numpy()
+        letters = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        parts = -(-whole // _LONGEST_WORD)
+        owner = np.arange(len(words)).repeat(parts)
+        skipped = ranges(np.zeros_like(parts), parts) * _LONGEST_WORD
+        starts = offsets_of(whole)[owner] + skipped
+        lengths = np.minimum(whole[owner] - skipped, _LONGEST_WORD)
+        for length in np.unique(lengths).tolist():
             first, second, third = _positions(length + 2)
-            alike = np.flatnonzero(lengths == length)
-            step = max(1, _SUBSEQUENCES_AT_ONCE // len(first))
-            for rows in np.split(alike, range(step, len(alike), step)):
-                word = np.full((len(rows), length + 2), _BORDER, np.int64)
-                word[:, 1:-1] = letters[offsets[rows, None] + np.arange(length)]
+            alike, step = np.flatnonzero(lengths == length), _LONGEST_WORD // length
+            for some in np.split(alike, range(step, len(alike), step)):
+                word = np.full((len(some), length + 2), _BORDER, np.int64)
+                word[:, 1:-1] = letters[starts[some, None] + np.arange(length)]
                 keys = word[:, first] << _LETTER_BITS | word[:, second]
                 keys = keys << _LETTER_BITS | word[:, third]
                 tagged = np.sort(np.ascontiguousarray(keys << 2 | third - first - 2))
                 keys, weights = tagged >> 2, self._decays[tagged & 3]
-                row = np.arange(len(rows)).repeat(len(first))
+                row = np.arange(len(some)).repeat(len(first))
                 runs = run_starts(keys.ravel(), row)
                 squares = np.bincount(row[runs], np.add.reduceat(weights.ravel(), runs) ** 2)
-                yield rows, keys, weights / np.sqrt(squares, dtype=np.float32)[:, None]
+                yield owner[some], keys, weights / np.sqrt(squares, dtype=np.float32)[:, None]
 
 
 def _positions(length: int) -> np.ndarray:
