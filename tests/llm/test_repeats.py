@@ -119,6 +119,12 @@ def test_repeated_words_are_those_of_brute_force_whatever_is_broadcast(spark, wi
     assert outcome(result) == without_words(rows, width)
 
 
+def test_a_row_that_is_repeated_very_often_gets_as_many_results(spark):
+    rows = odd_rows()
+    rows += [(None, None)] * 500 + [rows[-2]] * 300
+    assert outcome(remove_repeated_bytes(corpus(spark, rows))) == without_bytes(rows, 50)
+
+
 def test_a_passage_in_thousands_of_surroundings_loses_no_match(spark):
     rng = random.Random(1)
     passage = prose(rng, 16)

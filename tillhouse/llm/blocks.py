@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_starts
 from tillhouse.llm.frames import column, deal, group_count, utf8
+from tillhouse.operators.joins import hot_keys
+from tillhouse.runtime.scratch import materialize
 
 LAST_ID = np.iinfo(np.int64).max
 
 _PARCELS = "node int, sender int, parcel binary"
 _NOTE = -1
 _ROW_OVERHEAD_BYTES = 64
+_COPIES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,8 @@ class Questions:
 class BlockedCorpus:
     """Documents dealt by a hash of id and text into blocks of about `block_bytes`.
 
-    Copies of a text and rows that share an id are spread. Only rows equal in both share a block.
+    Copies of a text and rows that share an id are spread. Rows equal in both cannot be, so where
+    an id is very common they travel as one row with its number of `copies`.
     """
 
     def __init__(
@@ -63,9 +67,13 @@ class BlockedCorpus:
     ) -> None:
         if fan_out < 2:
             raise ValueError("fan_out must be at least 2")
-        self.texts = documents.select(
+        texts = documents.select(
             column(id_column).cast("long").alias("id"), utf8(text_column).alias("text")
         )
+        if hot_keys(texts, ["id"]) is None:
+            self.texts = texts
+        else:
+            self.texts = materialize(texts.groupBy("id", "text").agg(F.count("*").alias("copies")))
         size = self.texts.agg(F.sum(F.length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         wanted = group_count(documents, size, block_bytes)
         self._hops = next(hops for hops in range(1, 64) if fan_out**hops >= wanted)
@@ -101,8 +109,17 @@ class BlockedCorpus:
     def finish(
         self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame
     ) -> DataFrame:
-        """The rows that `work` makes of each block and its `answers`."""
-        return self._each_block(lambda _, block: work(block), schema, answers)
+        """The rows that `work` makes of each block and its `answers`, one for each of its own."""
+        if "copies" not in self.texts.columns:
+            return self._each_block(lambda _, block: work(block), schema, answers)
+        rows = self._each_block(
+            lambda _, block: work(block).append_column("copies", block.rows["copies"]),
+            f"{schema}, copies long",
+            answers,
+        )
+        left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+        some = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
+        return rows.withColumn("left", left).withColumn("copy", some).drop("copies", "left", "copy")
 
     def _deal(self, df: DataFrame) -> DataFrame:
         return deal(df, "node", self._count)
