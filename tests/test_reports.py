@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, run_in_duckdb
-from tests.support.spark import frame, plan_of
+from tests.support.spark import executed_plans, frame, plan_of
 from tillhouse.crosscheck import plain_sql
 from tillhouse.reports import marketing, queries, risk
 
@@ -121,3 +121,13 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_sample):
     assert "ReadSchema: struct<customer_id:string,price:decimal(18,2)>" in plan
     assert "ReadSchema: struct<customer_id:string,city:string>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "query", [queries.revenue_by_category, queries.marketing_roas, queries.support_summary]
+)
+def test_free_text_lines_are_not_ranked_in_one_task(spark, small_sample, query):
+    with executed_plans(spark) as plans:
+        ranks = [line.rank_no for line in query(spark, small_sample).collect()]
+    assert ranks == list(range(1, len(ranks) + 1))
+    assert "Window" not in "".join(plans)

@@ -33,12 +33,14 @@ def running_total(df: DataFrame, order: Order, counts: str, name: str) -> DataFr
     return ranged.select(*df.columns, total.alias(name))
 
 
-def rank_summary(summary: DataFrame, order: Order) -> DataFrame:
-    """Sort the lines of a finished report and number them in `rank_no`.
+def rank_rows(df: DataFrame, order: Order) -> DataFrame:
+    """Sort the lines of a report, however many there are, and number them in `rank_no`."""
+    numbered = number_rows(df, order, "rank_no")
+    return numbered.select(*df.columns, F.col("rank_no").cast("int")).orderBy("rank_no")
 
-    This takes one task, so it is for a line per category or the like. Use `number_rows` for rows
-    that grow with the facts.
-    """
+
+def rank_summary(summary: DataFrame, order: Order) -> DataFrame:
+    """Like `rank_rows` in a single task, for a report whose number of lines is fixed."""
     place = F.row_number().over(Window.orderBy(*order))
     return summary.withColumn("rank_no", place).orderBy("rank_no")
 

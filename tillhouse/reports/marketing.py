@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import safe_ratio
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import join_dimension
-from tillhouse.operators.ordering import rank_summary
+from tillhouse.operators.ordering import rank_rows
 from tillhouse.quality.suites import marketing_figure_rules
 from tillhouse.schemas import MONEY_TOTAL
 
@@ -32,7 +32,7 @@ def return_on_spend(performance: DataFrame, campaigns: DataFrame) -> DataFrame:
         .agg(*totals)
         .withColumn("roas", _quotient_in_cents(F.col("total_revenue"), F.col("total_spend")))
     )
-    return rank_summary(sources, [F.desc_nulls_first("roas"), "source"])
+    return rank_rows(sources, [F.desc_nulls_first("roas"), "source"])
 
 
 def funnel_rates(campaigns: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import month_start, month_starts
 from tillhouse.functions.numbers import indicator
 from tillhouse.operators.frames import as_rows, named, stack
 from tillhouse.operators.joins import join_dimension
-from tillhouse.operators.ordering import rank_summary, top_rows
+from tillhouse.operators.ordering import rank_rows, top_rows
 from tillhouse.schemas import CUSTOMER_IDENTITY, MONEY_TOTAL
 
 GRAINS = ("month", "quarter", "year")
@@ -34,7 +34,7 @@ def category_totals(orders: DataFrame, products: DataFrame, *by: str) -> DataFra
 def category_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
     """`category_totals`, highest revenue first."""
     order = [F.desc_nulls_first("total_revenue"), "category"]
-    return rank_summary(category_totals(orders, products), order)
+    return rank_rows(category_totals(orders, products), order)
 
 
 def top_cities(orders: DataFrame, customers: DataFrame, count: int = 15) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import round_half_up, safe_ratio
 from tillhouse.operators.frames import clear_nan, named, stack
-from tillhouse.operators.ordering import rank_summary
+from tillhouse.operators.ordering import rank_rows
 from tillhouse.operators.statistics import exact_median
 
 PERCENTILES = (50, 90, 99)
@@ -19,7 +19,7 @@ def issue_summary(tickets: DataFrame) -> DataFrame:
         avg_satisfaction=round_half_up(F.avg("satisfaction_score"), 2),
     )
     issues = clear_nan(tickets).groupBy("issue_type").agg(*figures)
-    return rank_summary(issues, [F.desc_nulls_first("avg_hours"), "issue_type"])
+    return rank_rows(issues, [F.desc_nulls_first("avg_hours"), "issue_type"])
 
 
 def agent_summary(tickets: DataFrame) -> DataFrame:
