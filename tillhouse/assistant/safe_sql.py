@@ -7,18 +7,19 @@ here. This guards against writes and stray reads; it is no substitute for access
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any, NamedTuple
 
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import JavaObject, JVMView
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import WAREHOUSE_NAMESPACE
 from tillhouse.operators.frames import quoted
 from tillhouse.runtime.jobs import SPARK_ERRORS, error_text
 
-# Parts of a query that can run code of the author's choosing.
+# Parts of a query that can run code of the author's choosing: as written, and in a plan's JSON.
 _JAVA_CALLS = {"reflect", "try_reflect", "java_method"}
-_CODE_RUNNERS = {"CallMethodViaReflection", "ScriptTransformation"}
+_CODE_RUNNER = re.compile(r'"class":"[\w.]*\.(CallMethodViaReflection|ScriptTransformation)"')
 
 _COMPUTED_NAMES = {
     "PlanWithUnresolvedIdentifier": "UnresolvedRelation",
@@ -30,7 +31,7 @@ _CATALOG_ENTRIES = {
     "View": lambda node: node.desc(),
     "DataSourceV2Relation": lambda node: None,
 }
-_LEAVES = {"Literal", "UnresolvedAttribute", "AttributeReference", "ExprId", *_CATALOG_ENTRIES}
+_LEAVES = {"Literal", "UnresolvedAttribute", "UnresolvedRelation", "Nil$", "None$"}
 
 
 class UnsafeSql(ValueError):
@@ -54,7 +55,7 @@ class Name(NamedTuple):
 
 @dataclass(frozen=True)
 class ReadOnlyQuery:
-    """A text that passed `check_query`, with the names of the relations and columns it reads."""
+    """A text that passed `check_query`, with its relations and its fully qualified columns."""
 
     text: str
     relations: frozenset[Name]
@@ -69,7 +70,7 @@ class ReadOnlyQuery:
         text, tables = self.text, self.tables_in(namespace)
         for name in sorted(self.relations | self.columns, reverse=True):
             rest = name.inside(namespace)
-            if rest and rest[0].lower() in tables and (len(rest) > 1 or name in self.relations):
+            if rest and rest[0].lower() in tables:
                 written = ".".join(part if part == "*" else quoted(part) for part in (to, *rest))
                 text = f"{text[: name.start]} {written} {text[name.end :]}"
         return text
@@ -85,15 +86,17 @@ def check_query(spark: SparkSession, text: str) -> ReadOnlyQuery:
     relations, columns = set(), set()
     try:
         for kind, node, defined in _nodes(spark, _parse_query(parser, text)):
-            name, kind = _name(parser, kind, node), _COMPUTED_NAMES.get(kind, kind)
+            parts, kind = _name_parts(parser, kind, node), _COMPUTED_NAMES.get(kind, kind)
             if kind == "UnresolvedFunction":
-                if name.parts[-1].lower() in _JAVA_CALLS:
+                if parts[-1].lower() in _JAVA_CALLS:
                     raise UnsafeSql("the query calls Java code")
             elif kind == "UnresolvedRelation":
-                if len(name.parts) > 1 or name.parts[0].lower() not in defined:
-                    relations.add(name)
-            elif name:
-                columns.add(name)
+                if len(parts) > 1 or parts[0].lower() not in defined:
+                    relations.add(_located(node, parts))
+            elif kind == "ScriptTransformation":
+                raise UnsafeSql("the query runs a script")
+            elif len(parts) > 2:
+                columns.add(_located(node, parts))
     except (*SPARK_ERRORS, RecursionError) as error:
         raise UnsafeSql(error_text(error)) from None
     return ReadOnlyQuery(text, frozenset(relations), frozenset(columns))
@@ -120,16 +123,25 @@ def run_sql(
         spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         spark.conf.set("spark.sql.variable.substitute", "false")
     rows = spark.sql(text, dict(values) if isinstance(values, Mapping) else list(values or ()))
-
-    # What the names turned out to mean is checked as well, before any row is read.
-    for kind, node, _ in _nodes(spark, rows._jdf.queryExecution().analyzed()):
-        if kind in _CATALOG_ENTRIES:
-            entry = _CATALOG_ENTRIES[kind](node)
-            parts = ("a file",) if entry is None else tuple(_items(entry.identifier().nameParts()))
-            _require_table(Name(0, 0, parts), stored_in or namespace)
+    _check_analysed(rows._jdf.queryExecution().analyzed(), stored_in or namespace)
     return rows
 
 
+def _check_analysed(plan: JavaObject, namespace: str) -> None:
+    """Check what the names turned out to mean, before any row is read."""
+    if _CODE_RUNNER.search(plan.toJSON()):
+        raise UnsafeSql("the query runs a script or calls Java code")
+    pending = [plan]
+    while pending:
+        node = pending.pop()
+        if entry_of := _CATALOG_ENTRIES.get(node.nodeName()):
+            entry = entry_of(node)
+            parts = ("a file",) if entry is None else _strings(entry.identifier().nameParts())
+            _require_table(Name(0, 0, parts), namespace)
+        else:
+            pending += _items(node.children().concat(node.subqueries()))
+
+
 def _require_table(name: Name, namespace: str) -> None:
     if len(name.inside(namespace)) != 1:
         raise PermissionError(f"{'.'.join(name.parts)} is not written {namespace}.<table>")
@@ -154,51 +166,58 @@ def _nodes(spark: SparkSession, plan: JavaObject) -> Iterator[tuple[str, JavaObj
 
     All fields are followed, since a node's children leave out subqueries and named windows.
     """
-    gateway, is_collection, is_record = spark.sparkContext._gateway, {}, {}
     pending = [(plan, frozenset())]
     while pending:
         node, defined = pending.pop()
         java_class = node.getClass().getName()
         kind = java_class.rpartition(".")[2]
-        if kind in _CODE_RUNNERS:
-            raise UnsafeSql("the query runs a script or calls Java code")
         yield kind, node, defined
-        if java_class not in is_record:
-            is_collection[java_class] = is_instance_of(gateway, node, "scala.collection.Iterable")
-            is_record[java_class] = is_instance_of(gateway, node, "scala.Product")
-
+        if kind in _LEAVES or "$$Lambda" in kind:
+            continue
         if kind == "UnresolvedWith":
             for definition in _items(node.cteRelations()):
                 including = defined | {definition._1().lower()}
                 pending.append((definition._2(), including if node.allowRecursion() else defined))
                 defined = including
             fields = [node.child()]
-        elif is_collection[java_class]:
+        elif _extends(spark._jvm, java_class, "scala.collection.Iterable"):
             fields = _items(node)
-        elif is_record[java_class] and kind not in _LEAVES:
+        elif _extends(spark._jvm, java_class, "scala.Product"):
             fields = map(node.productElement, range(node.productArity()))
         else:
             fields = []
         pending += [(field, defined) for field in fields if isinstance(field, JavaObject)]
 
 
-def _name(parser: JavaObject, kind: str, node: JavaObject) -> Name | None:
+@cache
+def _extends(jvm: JVMView, java_class: str, parent: str) -> bool:
+    named = jvm.java.lang.Class.forName
+    return named(parent).isAssignableFrom(named(java_class))
+
+
+def _name_parts(parser: JavaObject, kind: str, node: JavaObject) -> tuple[str, ...]:
     if kind in _COMPUTED_NAMES:
         written = node.identifierExpr()
         if written.nodeName() != "Literal":
             raise UnsafeSql("the query computes a name")
-        parts = _items(parser.parseMultipartIdentifier(written.toString()))
-    elif kind == "UnresolvedRelation":
-        parts = _items(node.multipartIdentifier())
-    elif kind in ("UnresolvedFunction", "UnresolvedAttribute"):
-        parts = _items(node.nameParts())
-    elif kind == "UnresolvedStar" and node.target().isDefined():
-        parts = [*_items(node.target().get()), "*"]
-    else:
-        return None
+        return _strings(parser.parseMultipartIdentifier(written.toString()))
+    if kind == "UnresolvedRelation":
+        return _strings(node.multipartIdentifier())
+    if kind in ("UnresolvedFunction", "UnresolvedAttribute"):
+        return _strings(node.nameParts())
+    if kind == "UnresolvedStar" and node.target().isDefined():
+        return (*_strings(node.target().get()), "*")
+    return ()
+
+
+def _located(node: JavaObject, parts: tuple[str, ...]) -> Name:
     origin = node.origin()
     first, last = (next(_items(index), 0) for index in (origin.startIndex(), origin.stopIndex()))
-    return Name(first, last + 1, tuple(parts))
+    return Name(first, last + 1, parts)
+
+
+def _strings(collection: JavaObject) -> tuple[str, ...]:
+    return tuple(map(collection.apply, range(collection.size())))
 
 
 def _items(collection: JavaObject) -> Iterator:

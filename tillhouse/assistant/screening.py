@@ -68,7 +68,8 @@ def run_texts(
                 storable = _storable(rows)
                 storable.write.parquet(folder, mode="overwrite")
         except (*SPARK_ERRORS, PermissionError) as error:
-            return {"status": FAILED, "error": error_text(error)}
+            as_written = error_text(error).replace(stored_in or namespace, namespace)
+            return {"status": FAILED, "error": as_written}
         return {
             "status": OK,
             "row_count": spark.read.schema(storable.schema).parquet(folder).count(),
