@@ -37,7 +37,7 @@ def merged_one_by_one(word, merges):
             if tuple(symbols[at : at + 2]) == pair:
                 symbols[at : at + 2] = [made]
             at += 1
-    return symbols
+    return struct.pack(f"<{len(symbols)}I", *symbols)
 
 
 def test_shared_prefixes_are_in_the_trie_once():

@@ -1,13 +1,13 @@
 """Encodes documents into BPE tokens and back, with the results of the `tokenizers` library.
 
-Nothing is shuffled. A task splits a few megabytes of text at a time into words, and sends those it
+Nothing is shuffled. A task takes a few megabytes of text at a time, and sends the words that it
 has not seen yet through one trie; see `byte_pairs`.
 """
 
 import struct
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import flat_bytes, slices_within
+from tillhouse.llm.arrays import binary_array, flat_bytes, slices_within
 from tillhouse.llm.byte_pairs import TrieEncoder, Vocabulary
-from tillhouse.llm.frames import column, spread, unpack_row, utf8, whole_row
+from tillhouse.llm.frames import column, spread, unpack_row, valid_text, whole_row
 
 # How a byte-level tokenizer splits text into the words that merges never cross.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ONE_WORD = r"^ ?\p{L}+$"
 
-_TEXT_AT_ONCE = 2 << 20
-_REMEMBERED_BYTES = 64 << 20
+_TEXT_AT_ONCE = 4 << 20
+_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_REMEMBERED_WORD = 150
 
 
@@ -56,7 +57,7 @@ def encode_documents(
         encoder, decoder = _TextEncoder(vocabulary, unknown), _decoder(vocabulary)
         for texts in batches:
             for some in slices_within(pc.binary_length(texts).to_numpy(), _TEXT_AT_ONCE):
-                ids = encoder.packed_ids(texts[some].to_pylist())
+                ids = encoder.packed_ids(texts[some])
                 lists = _unpacked(ids)
                 decoded = decoder(lists) if round_trip else pa.nulls(len(ids), pa.string())
                 yield pa.StructArray.from_arrays(
@@ -64,7 +65,8 @@ def encode_documents(
                     ["token_ids", "n_tokens", "decoded"],
                 )
 
-    encoded = spread(documents).select(whole_row(documents), encode(utf8(text_column)).alias("new"))
+    new = encode(valid_text(text_column)).alias("new")
+    encoded = spread(documents).select(whole_row(documents), new)
     results = ["token_ids", "n_tokens", *["decoded"] * round_trip]
     return unpack_row(encoded.select("row", "new.*"), results)
 
@@ -85,26 +87,43 @@ def decode_tokens(ids_column: str, vocabulary: Vocabulary) -> Column:
 
 
 class _TextEncoder:
-    """Splits texts into words and remembers the encodings of a bounded amount of them."""
+    """Encodes each distinct stretch of text once, and remembers a bounded amount of them."""
 
     def __init__(self, vocabulary: Vocabulary, unknown: frozenset[str]) -> None:
         self._trie = TrieEncoder(vocabulary)
-        self._added = {text: struct.pack("<I", own) for text, own in vocabulary.added.items()}
+        self._added = vocabulary.added
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._word_pattern = regex.compile(_WORDS)
         self._unknown = unknown
-        self._known, self._held = dict(self._added), 0
+        self._forget()
 
-    def packed_ids(self, texts: list[bytes]) -> pa.Array:
+    def packed_ids(self, texts: pa.Array) -> pa.Array:
         if self._held > _REMEMBERED_BYTES:
-            self._known, self._held = dict(self._added), 0
-        words = [self._split(text.decode(errors="replace")) for text in texts]
-        new = set(chain.from_iterable(words)).difference(self._known)
-        for word, ids in self._trie.encode(map(str.encode, new)):
-            self._known[word.decode()] = struct.pack(f"<{len(ids)}I", *ids)
-            self._held += _BYTES_PER_REMEMBERED_WORD + len(word) + 4 * len(ids)
-        return pa.array([b"".join(map(self._known.get, own)) for own in words], pa.binary())
+            self._forget()
+        data, offsets = flat_bytes(texts)
+        cuts = _sure_word_borders(data, offsets)
+        stretches = binary_array(data, cuts).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        is_new = ~np.fromiter(map(self._known.__contains__, distinct), bool, len(distinct))
+        as_text = stretches.dictionary.cast(pa.string())
+        is_word = np.asarray(pc.match_substring_regex(as_text, _ONE_WORD))
+        self._learn(distinct[is_new & is_word], distinct[is_new & ~is_word])
+        encodings = pa.array(map(self._known.get, distinct), pa.binary())
+        ids, ends = flat_bytes(encodings.take(stretches.indices))
+        return binary_array(ids, ends[np.searchsorted(cuts, offsets)])
+
+    def _forget(self) -> None:
+        self._known = {text.encode(): struct.pack("<I", own) for text, own in self._added.items()}
+        self._held = 0
+
+    def _learn(self, words: Iterable[bytes], others: Iterable[bytes]) -> None:
+        parts = {own: tuple(map(str.encode, self._split(own.decode()))) for own in others}
+        new = {word for own in parts.values() for word in own if word not in self._known}
+        joined = ((whole, b"".join(map(self._known.get, own))) for whole, own in parts.items())
+        for text, ids in chain(self._trie.encode(new.union(words)), joined):
+            self._known[text] = ids
+            self._held += _BYTES_PER_REMEMBERED_WORD + len(text) + len(ids)
 
     def _split(self, text: str) -> list[str]:
         words = []
@@ -119,6 +138,17 @@ class _TextEncoder:
         return words
 
 
+def _sure_word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and the spaces next to a visible ASCII character.
+
+    A word begins at each whatever else surrounds it, so the stretches between can be split alone.
+    """
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    is_border = np.append((data == 0x20) & (visible[:-2] | visible[2:]), False)
+    is_border[offsets] = True
+    return np.flatnonzero(is_border)
+
+
 def _characters_unknown_to_tokenizers() -> frozenset[str]:
     """Letters and digits too new for that library's Unicode tables. It takes them for symbols."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")

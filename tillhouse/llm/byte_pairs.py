@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pathlib import Path
 
 _BYTES = 256
-_REMEMBERED_PAIRS = 400_000
 
 # The bytes that a tokenizer file writes as themselves. The others follow in order from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -67,20 +66,21 @@ def word_trie(words: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
 
 class TrieEncoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ids = vocabulary.ids
-        self._merges = vocabulary.merges
-        self._merged = {pair: symbol for symbol, pair in enumerate(self._merges, _BYTES)}
+        self._ids = [own.to_bytes(4, "little") for own in vocabulary.ids]
         self._lengths = list(map(len, vocabulary.spellings))
-        self._neighbours: dict[int, bool] = {}
+        self._merges = vocabulary.merges
+        self._merged: list[dict[int, int]] = [{} for _ in self._ids]
+        for symbol, (left, right) in enumerate(self._merges, _BYTES):
+            self._merged[left][right] = symbol
         # A merge that an earlier one always forestalls makes a token that no text is encoded to.
         reachable = set(range(_BYTES))
-        for (left, right), symbol in self._merged.items():
+        for symbol, (left, right) in enumerate(self._merges, _BYTES):
             if {left, right} <= reachable and self._stay_apart(left, right, symbol):
                 reachable.add(symbol)
         self._symbols = {vocabulary.spellings[symbol]: symbol for symbol in reachable}
 
-    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
-        """Each of the distinct `words` with its token ids."""
+    def encode(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each of the distinct `words` with its token ids as little-endian 32-bit integers."""
         states: list[int] = []
         for depth, word in word_trie(words):
             del states[depth:]
@@ -90,23 +90,15 @@ class TrieEncoder:
             while end:
                 ids.append(self._ids[states[end - 1]])
                 end -= self._lengths[states[end - 1]]
-            yield word, ids[::-1]
+            yield word, b"".join(ids[::-1])
 
     def _next_state(self, word: bytes, states: list[int]) -> int:
         """The last token of the prefix of `word` that is one byte longer than the path so far."""
-        end, count = len(states) + 1, len(self._ids)
+        end, no_limit = len(states) + 1, len(self._ids)
         for start in range(end - 1, 0, -1):
             symbol = self._symbols.get(word[start:end])
-            if symbol is not None:
-                pair = states[start - 1] * count + symbol
-                fits = self._neighbours.get(pair)
-                if fits is None:
-                    if len(self._neighbours) > _REMEMBERED_PAIRS:
-                        self._neighbours.clear()
-                    fits = self._stay_apart(states[start - 1], symbol, count)
-                    self._neighbours[pair] = fits
-                if fits:
-                    return symbol
+            if symbol is not None and self._stay_apart(states[start - 1], symbol, no_limit):
+                return symbol
         return self._symbols[word[:end]]
 
     def _stay_apart(self, left: int, right: int, before: int) -> bool:
@@ -114,7 +106,7 @@ class TrieEncoder:
 
         Their merges are undone from the latest back, which shows each pair that ever met there.
         """
-        while self._merged.get((left, right), before) >= before:
+        while self._merged[left].get(right, before) >= before:
             if left < _BYTES and right < _BYTES:
                 return True
             if left > right:
@@ -133,4 +125,5 @@ def _is_plain_byte_level(file: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (file["normalizer"] or splitter["add_prefix_space"] or any(map(model.get, options)))
         and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in file["added_tokens"])
+        and not any(" " in token["content"] for token in file["added_tokens"])
     )

@@ -23,6 +23,11 @@ def utf8(name: str) -> Column:
     return F.coalesce(column(name).cast("binary"), F.lit(b""))
 
 
+def valid_text(name: str) -> Column:
+    """A text column with nothing for null, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column(name), F.lit("")))
+
+
 def word_count(name: str) -> Column:
     return F.coalesce(F.regexp_count(column(name), F.lit(WORD)), F.lit(0)).cast("long")
 

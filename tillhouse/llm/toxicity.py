@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import sentence_svm
 from tillhouse.llm.arrays import slices_within
-from tillhouse.llm.frames import column, spread, utf8
+from tillhouse.llm.frames import column, spread, utf8, valid_text
 from tillhouse.llm.labels import labelled
 from tillhouse.llm.sentence_svm import SentenceSvm
 from tillhouse.runtime.jobs import log, small_frame
@@ -59,7 +59,7 @@ def fit_toxicity(
         totals = accumulate(row.size for row in drawn)
         chosen += [row for row, total in zip(drawn, totals) if total <= sample_bytes // 2]
     sample = (
-        texts.select(key, _valid_text(text_column).alias("text"))
+        texts.select(key, valid_text(text_column).alias("text"))
         .join(F.broadcast(small_frame(texts.sparkSession, chosen, known.schema)), "key")
         .distinct()
         .toArrow()
@@ -91,7 +91,7 @@ def toxicity_score(model: SentenceSvm, text_column: str = "text") -> Column:
             scores[some] = model.probability(texts[some])
         return pa.array(scores)
 
-    return score(_valid_text(text_column))
+    return score(valid_text(text_column))
 
 
 def drop_toxic(
@@ -99,7 +99,3 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
     return spread(documents).where(toxicity_score(model, text_column) < threshold)
-
-
-def _valid_text(text_column: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(column(text_column), F.lit("")))
