@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns
+from tests.support.spark import plan_of
 from tillhouse.llm.cuckoo import Entry, TextBucket
 from tillhouse.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates, sha256
 
@@ -63,12 +64,13 @@ def test_groups_are_those_of_brute_force_even_if_digests_collide(spark, without_
     assert Counter(row[:4] for row in found) == Counter(brute_force(rows))
 
 
-def test_one_whole_row_stays_of_each_text(spark):
+def test_one_whole_row_stays_of_each_text(spark, without_broadcasts):
     rows = odd_rows()
     documents = with_clashing_columns(corpus(spark, rows))
     kept = drop_exact_duplicates(documents)
     expected = {(i, text or "") for (i, text), own in zip(rows, brute_force(rows)) if own[3]}
     assert kept.columns == documents.columns
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2, "once for rows, once for keys"
     assert Counter((row.doc_id, row.text or "") for row in kept.collect()) == Counter(expected)
 
 

@@ -59,11 +59,11 @@ def keep_one_each(
     between them, so the choice does not depend on the order of the input.
     """
     others = [column(name).cast("string") for name in documents.columns if name != text_column]
-    rows = documents.select(
-        row_key(id_column, text_column), whole_row(documents), F.xxhash64(*others).alias("draw")
-    )
+    # As structs the two keys would differ in nullability, and the join would shuffle again.
+    key = row_key(id_column, text_column).cast("string").alias("key")
+    rows = documents.select(key, whole_row(documents), F.xxhash64(*others).alias("draw"))
     single = rows.groupBy("key").agg(F.min_by("row", "draw").alias("row"))
-    return unpack_row(single.join(chosen, "key"))
+    return unpack_row(single.join(chosen.select(F.col("key").cast("string")), "key"))
 
 
 def spread(df: DataFrame) -> DataFrame:
