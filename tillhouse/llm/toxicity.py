@@ -1,5 +1,6 @@
 """Scores documents for toxicity with a string-kernel support vector machine; see `sentence_svm`."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
@@ -83,7 +84,19 @@ def toxicity_score(model: SentenceSvm, text_column: str = "text") -> Column:
     A null or empty text, or one without letters, scores 0. Equal texts score alike, and no other
     column plays a part.
     """
+    return _scorer(model)(valid_text(text_column))
 
+
+def drop_toxic(
+    documents: DataFrame, model: SentenceSvm, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, that score below `threshold`."""
+    # Unless told otherwise, Spark would move the filter back to before the rows are spread.
+    score = _scorer(model).asNondeterministic()(valid_text(text_column))
+    return spread(documents).where(score < threshold)
+
+
+def _scorer(model: SentenceSvm) -> Callable[[Column], Column]:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
@@ -91,11 +104,4 @@ def toxicity_score(model: SentenceSvm, text_column: str = "text") -> Column:
             scores[some] = model.probability(texts[some])
         return pa.array(scores)
 
-    return score(valid_text(text_column))
-
-
-def drop_toxic(
-    documents: DataFrame, model: SentenceSvm, threshold: float = 0.5, text_column: str = "text"
-) -> DataFrame:
-    """The rows, unchanged, that score below `threshold`."""
-    return spread(documents).where(toxicity_score(model, text_column) < threshold)
+    return score
