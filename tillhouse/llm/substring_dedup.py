@@ -187,18 +187,21 @@ def _match_in_shards(
     pieces: pa.Table, window: int, shard_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Cut a bucket's pieces into shards by anchor, and stream each through its own shard."""
-    texts, ids = pieces["text"].to_pylist(), pieces["id"].to_numpy()
+    texts, ids = pieces["text"].to_numpy(), pieces["id"].to_numpy()
     counts = np.array([text.count(b" ") + 2 - window for text in texts])
     offsets = arrays.offsets_of(counts)
     flags = np.zeros(offsets[-1], bool)
-    shards = pieces["text"].nbytes // shard_bytes + 1
-    shard = pieces["tag"].to_numpy().astype(np.int64) % shards
+    tag = pieces["tag"].to_numpy().astype(np.int64)
+    # Among pieces with one anchor, the earliest can match nothing, and nothing matches the latest.
+    asks = ids > arrays.group_minimum(tag, ids, tag.max() + 1)[tag]
+    is_asked = ~ids > arrays.group_minimum(tag, ~ids, tag.max() + 1)[tag]
+    shard = tag % (pieces["text"].nbytes // shard_bytes + 1)
     order = np.lexsort((ids, shard))
     for members in np.split(order, arrays.run_starts(shard[order])[1:]):
-        owners, own = ids[members].tolist(), [texts[member] for member in members.tolist()]
-        automaton = SuffixAutomaton.of(zip(owners, map(bytes.split, own)))
-        found = _repeated_windows(automaton, owners, own, window)
-        flags[arrays.ranges(offsets[members], counts[members])] = found
+        held, streamed = members[is_asked[members]], members[asks[members]]
+        automaton = SuffixAutomaton.of(zip(ids[held].tolist(), map(bytes.split, texts[held])))
+        found = _repeated_windows(automaton, ids[streamed].tolist(), texts[streamed], window)
+        flags[arrays.ranges(offsets[streamed], counts[streamed])] = found
     return counts, flags
 
 
