@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.churn import attribution, baseline, dataset, evaluation, features, labels
 from tillhouse.churn.clusters import behaviour_clusters
 from tillhouse.churn.dataset import TEST, TRAIN, part
+from tillhouse.churn.drift import input_drift
 from tillhouse.churn.model import ChurnModel, ForestSettings
 from tillhouse.churn.scoring import score_and_publish
 from tillhouse.churn.training import train_and_save
@@ -140,6 +141,18 @@ def churn_backtest(
     )
 
 
+def churn_input_drift(
+    spark: SparkSession,
+    data_dir: str,
+    base_on: date = date(2017, 1, 1),
+    current_on: date = date(2018, 1, 1),
+) -> DataFrame:
+    """How far each of the model's ten inputs has shifted between the snapshots of two days."""
+    inputs = read_inputs(spark, data_dir)
+    tables = inputs.customers, inputs.orders, inputs.tickets, inputs.activity
+    return input_drift(dataset.snapshot(*tables, base_on), dataset.snapshot(*tables, current_on))
+
+
 def churn_logistic_baseline(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The odds ratio of each input in a logistic model of churn over all customers."""
     labelled = labels.label_churn(dataset.encode_segment(_features(spark, data_dir, as_of)))
