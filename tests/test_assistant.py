@@ -12,7 +12,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, run_in_duckdb
 from tests.support.spark import frame
 from tillhouse.assistant import analyst, briefings, queries
-from tillhouse.assistant.conversations import ConversationStore, answered_turns
+from tillhouse.assistant.conversations import ConversationStore, answered_turns, record_failed_turns
 from tillhouse.assistant.replies import generate_texts
 from tillhouse.assistant.safe_sql import ReadOnlyQuery, UnsafeSql, check_query, run_sql
 from tillhouse.assistant.screening import read_result, run_texts, screen_texts
@@ -273,6 +273,33 @@ def test_a_reply_with_a_repeated_key_gives_its_turn(spark):
     assert turns.first().new_messages == [("user", "?"), ("assistant", "hi")]
 
 
+def test_each_logged_question_is_either_a_turn_or_recorded_once_as_a_failure(spark, store):
+    noon, refusal = datetime(2018, 1, 1, 12), '{"error": {"message": "slow down"}}'
+    replies = [
+        (200, '{"choices": [{"message": {"content": "SELECT 1"}}]}'),
+        (429, refusal),
+        (200, refusal),
+        (200, '{"choices": [{"mess'),
+        (502, "<html>Bad gateway</html>"),
+        (None, None),
+    ]
+    rows = [(n, noon, None, noon, "How many?", *reply) for n, reply in enumerate(replies)]
+    not_a_question = (9, noon, "C1", None, None, 429, refusal)
+    log = frame(spark, INPUT_TABLES["service_replies"], *rows, *rows, not_a_question)
+
+    assert record_failed_turns(store, log.where("reply_id < 3")).count() == 2
+    recorded = sorted(record_failed_turns(store, log).collect())
+    assert {row[1:4] for row in recorded} == {("session_20180101_120000", "How many?", noon)}
+    assert [(row.reply_id, *row[4:]) for row in recorded] == [
+        (1, 429, "http_error", "slow down"),
+        (2, 200, "no_content", "slow down"),
+        (3, 200, "malformed", '{"choices": [{"mess'),
+        (4, 502, "http_error", "<html>Bad gateway</html>"),
+        (5, None, "no_reply", None),
+    ]
+    assert answered_turns(log).first().turns_added == len(replies) - len(recorded)
+
+
 def test_equal_conversations_share_one_request_and_only_queries_come_back(spark, tmp_path):
     replies = {"count": "Here:\n```\nSELECT 1;\n```", "wipe": "DROP TABLE t", "busy": 429}
     model = service(lambda messages: replies[messages[-1]["content"]], tmp_path)

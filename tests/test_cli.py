@@ -39,6 +39,12 @@ def count_messages(request, timeout):
     return 200, json.dumps({"choices": [{"message": {"content": sql}}]})
 
 
+def look_for_example(request, timeout):
+    briefing = json.loads(request)["messages"][0]["content"]
+    sql = "SELECT 'shown'" if "for example 'C0'" in briefing else "SELECT 'absent'"
+    return 200, json.dumps({"choices": [{"message": {"content": sql}}]})
+
+
 def overloaded(request, timeout):
     return 429, json.dumps({"error": {"message": "slow down"}})
 
@@ -122,6 +128,18 @@ def test_explaining_asking_and_answering(spark, tillhouse, home, tmp_path):
     assert "|ok" in tillhouse("answer", *home, SERVICE, "--chats", chats)
 
 
+def test_questions_carry_the_published_briefing(tillhouse, home):
+    assert "refers to dim_customer.customer_key" in tillhouse("brief", *home, "--rows=200")
+    assert "|shown" in tillhouse("ask", *home, f"--service={__name__}:look_for_example", "Who?")
+
+
+def test_unanswered_questions_are_recorded_once(spark, tillhouse, home, tmp_path):
+    log, refused = str(tmp_path / "log"), (1, NOON, None, NOON, "Why?", *overloaded("", 0))
+    frame(spark, INPUT_TABLES["service_replies"], refused).write.parquet(log)
+    for _ in range(2):
+        assert tillhouse("unanswered", *home, "--replies", log).count("slow down") == 1
+
+
 def test_exporting_and_migrating(spark, tillhouse, home, tmp_path):
     assert "fact_orders_final" in tillhouse("export", *home, "--to", tmp_path)
     assert tillhouse("migrate", *home, "--url", embedded_database_url(spark)).count("|true") == 11

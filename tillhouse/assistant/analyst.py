@@ -1,16 +1,15 @@
 """From analysts' plain-language questions to SQL, and from that SQL to rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.assistant.conversations import ConversationStore, latest_saves, questions
 from tillhouse.assistant.replies import generate_texts
+from tillhouse.assistant.schema_notes import schema_briefing
 from tillhouse.assistant.screening import run_texts, screen_texts
 from tillhouse.assistant.service import TextService
-from tillhouse.churn.scores import RISK_LEVELS, SCORES
 from tillhouse.defaults import TEXT_MODEL, WAREHOUSE_NAMESPACE
 from tillhouse.functions.messages import (
     ASSISTANT,
@@ -23,10 +22,9 @@ from tillhouse.functions.messages import (
 from tillhouse.functions.text import strip_blanks
 from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.quality import suites
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize
-from tillhouse.schemas import SCORES_TABLE, TEXT, WAREHOUSE_TABLES
+from tillhouse.schemas import TEXT
 
 # Takes conversations and gives them back with whatever answers it can add. It may say in a column
 # `service_error` why a conversation's last question got none.
@@ -34,55 +32,9 @@ AnswerSource = Callable[[DataFrame], DataFrame]
 
 UNANSWERED = "unanswered"
 
-_BRIEFED_TABLES = WAREHOUSE_TABLES | {SCORES_TABLE: SCORES}
-_COLUMN_VALUES = {
-    "segment": suites.SEGMENTS,
-    "category": suites.CATEGORIES,
-    "source": suites.SOURCES,
-    "goal": suites.GOALS,
-    "device_type": suites.DEVICES,
-    "issue_type": suites.ISSUE_TYPES,
-    "channel": suites.CHANNELS,
-    "resolution_status": suites.STATUSES,
-    "risk_level": RISK_LEVELS,
-}
-
-_INSTRUCTIONS = """\
-You turn a retailer's business questions into Spark SQL. These tables exist:
-
-{tables}
-
-Text is compared exactly, so spell the values of these columns as they stand here:
-
-{values}
-
-Facts join to dimensions on their like-named id columns, and to dim_date on full_date. An order's \
-price is its whole revenue, so do not multiply it by the quantity. A question may build on the \
-ones before it. Add a row limit only when the question names a number of rows.
-Reply with one bare, read-only SQL query, writing each table as {namespace}.<table>, without \
-explanation or markup."""
-
 _CODE_FENCE = r"(?s)```(?:[A-Za-z]*[ \t]*\r?\n)?(.*?)```"
 
 
-def schema_briefing(
-    tables: Mapping[str, StructType] = _BRIEFED_TABLES, namespace: str = WAREHOUSE_NAMESPACE
-) -> str:
-    """The system message. It is made from the declared schemas, so it cannot drift from them."""
-
-    def describe(name: str, schema: StructType) -> str:
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-        return f"{namespace}.{name}({columns})"
-
-    listing = "\n".join(describe(name, schema) for name, schema in tables.items())
-    values = "\n".join(
-        f"{column}: {', '.join(map(repr, known))}"
-        for column, known in _COLUMN_VALUES.items()
-        if any(column in schema.names for schema in tables.values())
-    )
-    return _INSTRUCTIONS.format(tables=listing, values=values, namespace=namespace)
-
-
 def sql_request(history: Column, model: str = TEXT_MODEL, briefing: str | None = None) -> Column:
     """The request for the SQL that answers the last question of `history`."""
     opening = message(SYSTEM, F.lit(briefing or schema_briefing()))

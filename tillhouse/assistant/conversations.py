@@ -23,6 +23,9 @@ from tillhouse.runtime.jobs import small_frame
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.schemas import CONVERSATIONS, LONG, MESSAGES, TIME, layout
 from tillhouse.sources.incremental import KeyedTable
+from tillhouse.sources.store import TableStore
+
+UNANSWERED_TABLE = "unanswered_questions"
 
 
 class ConversationStore:
@@ -73,7 +76,7 @@ def answered_turns(reply_log: DataFrame) -> DataFrame:
     Gives the `new_messages`, the number of `turns_added` and when the last was `answered_at`.
     """
     turns = (
-        read_replies(reply_log.dropna(subset=["chat_opened_at", "question"]))
+        read_replies(_chat_requests(reply_log))
         .where(F.col("outcome") == OK)
         .select("chat_opened_at", "received_at", "reply_id", "question", "content")
         .distinct()
@@ -89,6 +92,41 @@ def answered_turns(reply_log: DataFrame) -> DataFrame:
     )
 
 
+def failed_turns(reply_log: DataFrame) -> DataFrame:
+    """The logged questions that `answered_turns` leaves out, each once, with what went wrong.
+
+    `reason` is the reply's outcome. `service_error` is the service's own message or else the whole
+    body, so that a refusal, a broken reply and a timeout can be told apart.
+    """
+    requests = _chat_requests(reply_log).withColumn("whole_body", F.col("reply_body"))
+    return (
+        read_replies(requests)
+        .where(F.col("outcome") != OK)
+        .select(
+            "reply_id",
+            session_id(F.col("chat_opened_at")).alias("session_id"),
+            "question",
+            "received_at",
+            "status_code",
+            F.col("outcome").alias("reason"),
+            F.coalesce("error_message", "whole_body").alias("service_error"),
+        )
+        .distinct()
+    )
+
+
+def record_failed_turns(store: TableStore, reply_log: DataFrame) -> DataFrame:
+    """Add the log's `failed_turns` to `UNANSWERED_TABLE`, and give all that the table holds.
+
+    A reply that is there already is left out, so logs may overlap or be offered again.
+    """
+    failed = failed_turns(reply_log)
+    if store.exists(UNANSWERED_TABLE):
+        failed = failed.join(store.read(UNANSWERED_TABLE), "reply_id", "left_anti")
+    store.append(UNANSWERED_TABLE, failed)
+    return store.read(UNANSWERED_TABLE)
+
+
 def with_question(
     conversations: DataFrame, question: str, asked_at: datetime, resume: bool = False
 ) -> DataFrame:
@@ -150,3 +188,7 @@ def questions(conversations: DataFrame, *carried: str) -> DataFrame:
             ),
         )
     )
+
+
+def _chat_requests(reply_log: DataFrame) -> DataFrame:
+    return reply_log.dropna(subset=["chat_opened_at", "question"])

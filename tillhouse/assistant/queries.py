@@ -9,12 +9,14 @@ from tillhouse.assistant import analyst, briefings, conversations
 from tillhouse.assistant.conversations import ConversationStore
 from tillhouse.assistant.replies import latest_explanations, read_replies
 from tillhouse.assistant.safe_sql import run_sql
-from tillhouse.churn.scores import scored_by_recency
+from tillhouse.assistant.schema_notes import publish_briefing
+from tillhouse.churn.scores import SCORE_COLUMNS, scored_by_recency
 from tillhouse.defaults import AS_OF
 from tillhouse.operators.frames import quoted
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.scratch import materialize, scratch_folder
+from tillhouse.schemas import SCORES_TABLE
 from tillhouse.sources.catalog import scratch_store, scratch_views
 from tillhouse.sources.inputs import input_path, read_inputs
 from tillhouse.streaming.replay import in_batches
@@ -97,6 +99,19 @@ def append_chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.fillna({"turns_added": 0})
 
 
+def unanswered_questions(
+    spark: SparkSession, data_dir: str, replies: DataFrame | None = None
+) -> DataFrame:
+    """Record every question that the text service gave no SQL for, with its status and error.
+
+    `replies` is a log of the service's replies, by default the one among the inputs.
+    """
+    if replies is None:
+        replies = read_inputs(spark, data_dir).replies
+    with scratch_store(spark) as store:
+        return conversations.record_failed_turns(store, replies)
+
+
 def latest_chat_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently saved conversation."""
     return conversations.most_recent(read_inputs(spark, data_dir).chat_saves)
@@ -107,6 +122,22 @@ def chat_session_recaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.recaps(_conversations(spark, data_dir))
 
 
+def build_schema_briefing(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, folder: SharedPath | None = None
+) -> DataFrame:
+    """Describe every column of a freshly loaded and scored warehouse for the SQL assistant.
+
+    The whole briefing is published in `folder`. Nothing in it depends on the scores themselves,
+    so customers are scored by recency, which needs no model.
+    """
+    inputs = read_inputs(spark, data_dir)
+    scores = scored_by_recency(inputs.customers, inputs.orders, as_of, inputs.tickets)
+    with scratch_store(spark) as warehouse:
+        load_tables(warehouse, inputs)
+        warehouse.replace(SCORES_TABLE, scores.select(*SCORE_COLUMNS))
+        return publish_briefing(warehouse, folder or scratch_folder(spark, "briefings"))
+
+
 def question_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question, the conversation so far and the request that asks for its SQL."""
     request = analyst.sql_request(F.col("history")).alias("request")

@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.assistant import analyst, briefings
-from tillhouse.assistant.conversations import ConversationStore, with_question
+from tillhouse.assistant.conversations import ConversationStore, record_failed_turns, with_question
 from tillhouse.assistant.safe_sql import run_sql
+from tillhouse.assistant.schema_notes import current_briefing, publish_briefing
 from tillhouse.assistant.screening import OK, read_result
 from tillhouse.assistant.service import TextService
 from tillhouse.churn.model import ForestSettings
@@ -27,7 +28,7 @@ from tillhouse.queries import ready_made_queries
 from tillhouse.runtime.jobs import error_text, log
 from tillhouse.runtime.paths import SharedPath
 from tillhouse.runtime.session import build_session
-from tillhouse.schemas import CONVERSATIONS, SCORES_TABLE
+from tillhouse.schemas import CONVERSATIONS, SCORES_TABLE, SERVICE_REPLIES
 from tillhouse.sources.catalog import CatalogStore, scratch_store
 from tillhouse.sources.database import DatabaseStore
 from tillhouse.sources.folders import read_files
@@ -109,6 +110,12 @@ def _explain(spark: SparkSession, options: Options) -> DataFrame:
     return briefings.explain_risk(store, texts, TextService(options.service, options.model))
 
 
+def _brief(spark: SparkSession, options: Options) -> DataFrame:
+    """Profile the warehouse, so that `ask` and `answer` can show the service what ids look like."""
+    store = _warehouse(spark, options)
+    return publish_briefing(store, _briefing_folder(spark, options), store.namespace)
+
+
 def _answer(spark: SparkSession, options: Options) -> DataFrame:
     """Have a text service write SQL for the open questions of saved chats, and run it."""
     return _answered(spark.read.schema(CONVERSATIONS).parquet(options.chats), options)
@@ -125,6 +132,13 @@ def _ask(spark: SparkSession, options: Options) -> DataFrame:
     return read_result(spark, answer.result_folder, answer.column_names)
 
 
+def _unanswered(spark: SparkSession, options: Options) -> DataFrame:
+    """Record the questions that got no SQL, from a log of the text service's replies."""
+    namespace = f"{_warehouse(spark, options).namespace}_assistant"
+    store = CatalogStore(spark, namespace, f"{options.home}/assistant")
+    return record_failed_turns(store, spark.read.schema(SERVICE_REPLIES).parquet(options.replies))
+
+
 def _merge(spark: SparkSession, options: Options) -> DataFrame:
     """Merge new and corrected orders from late workbooks, and rebuild the final orders."""
     store, files = _warehouse(spark, options), read_files(SharedPath(spark, options.workbooks))
@@ -174,13 +188,16 @@ def _conversations(spark: SparkSession, options: Options) -> ConversationStore:
     return ConversationStore(SharedPath(spark, options.home) / "conversations")
 
 
+def _briefing_folder(spark: SparkSession, options: Options) -> SharedPath:
+    return SharedPath(spark, options.home) / "briefings"
+
+
 def _answered(saves: DataFrame, options: Options, last_only: bool = False) -> DataFrame:
     spark = saves.sparkSession
     store = _warehouse(spark, options)
-    schemas = {table: store.read(table).schema for table in store.tables()}
     answers = analyst.service_answers(
         TextService(options.service, options.model),
-        analyst.schema_briefing(schemas, store.namespace),
+        current_briefing(store, _briefing_folder(spark, options), store.namespace),
     )
     return analyst.answer_conversations(
         saves,
@@ -245,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_explain, home, service).add_argument("--name", help="only the customers of this name")
 
+    command(_brief, home)
+
     ask, answer = command(_ask, home, service), command(_answer, home, service)
     ask.add_argument("question")
     ask.add_argument("--follow-up", action="store_true", help="continue the most recent chat")
@@ -252,6 +271,9 @@ def _parser() -> argparse.ArgumentParser:
     for either in (ask, answer):
         either.add_argument("--seconds-each", type=float, help="cancel a query that runs longer")
 
+    unanswered = command(_unanswered, home)
+    unanswered.add_argument("--replies", required=True, help="Parquet files of logged replies")
+
     command(_merge, home).add_argument("--workbooks", required=True, help="a folder of .xlsx files")
 
     stream = command(_follow, home)
