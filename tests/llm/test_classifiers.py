@@ -78,6 +78,20 @@ def test_insults_at_the_very_end_of_a_long_text_count(spark, insult_model):
     assert scores[0] < 0.5 <= scores[1] and scores[2] < 0.5 and scores[3:] == [0, 0, 0]
 
 
+def test_very_long_labelled_texts_do_not_crowd_out_the_sample(spark):
+    rng = random.Random(7)
+
+    def sentence(word):
+        return f"{prose(rng, 4)} {word} {prose(rng, 4)}".replace(".", "")
+
+    texts = [sentence(rng.choice(INSULTS) * (n % 2)) for n in range(400)]
+    texts += [str(n) * 10_000 for n in range(400, 800)]
+    labels = labels_of(spark, *((n, n % 2) for n in range(800)))
+    model = fit_toxicity(corpus(spark, list(enumerate(texts))), labels, "mark", sample_bytes=64_000)
+    scores = toxicity_of(spark, model, [f"bade {word} gola" for word in (*INSULTS, "kume")])
+    assert [score >= 0.5 for score in scores] == [True, True, True, False]
+
+
 def test_only_toxic_rows_are_dropped(spark, insult_model):
     documents = with_clashing_columns(corpus(spark, [*odd_rows(), (7, "gola scoundrel fiku")]))
     kept = drop_toxic(documents, insult_model)

@@ -19,6 +19,9 @@ from tillhouse.runtime.scratch import materialize
 
 _TEXT_AT_ONCE = 6 << 20
 
+# A text is long if it would take more than this part of its class's sample.
+_LONG_SHARE = 1 / 16
+
 
 def fit_toxicity(
     texts: DataFrame,
@@ -36,8 +39,9 @@ def fit_toxicity(
 ) -> SentenceSvm:
     """Fit on labelled sentences, or on labelled documents as bags of sentences; 1 is toxic.
 
-    The sample is drawn by a hash of the text, and equal texts count once. A model that saw no toxic
-    text, as in an empty table, finds none. See `labelled` for odd labels.
+    The sample is drawn by a hash of the text, and equal texts count once. Very long texts are drawn
+    last, so that they cannot crowd out the others. A model that saw no toxic text, as in an empty
+    table, finds none. See `labelled` for odd labels.
 
     Args:
         sample_rows: the most texts to learn from, half of them for each class.
@@ -53,10 +57,10 @@ def fit_toxicity(
     known = labelled(rows, labels, id_column, label_column)
     known = materialize(known.groupBy("key", "size").agg(F.max("label").alias("label")))
 
-    chosen = []
+    chosen, is_long = [], F.col("size") > _LONG_SHARE * sample_bytes / 2
     for label in (0, 1):
         own = known.where((F.col("label") == label) & (F.col("size") <= sample_bytes // 2))
-        drawn = own.orderBy("key").limit(sample_rows // 2).collect()
+        drawn = own.orderBy(is_long, "key").limit(sample_rows // 2).collect()
         totals = accumulate(row.size for row in drawn)
         chosen += [row for row, total in zip(drawn, totals) if total <= sample_bytes // 2]
     sample = (
