@@ -75,6 +75,26 @@ def test_recall_with_uneven_lengths_and_a_hot_vector_cut_into_tiles(spark, witho
     assert found == searched(rows.repartition(3), 10, bucket_rows=16)
 
 
+def test_only_the_first_copies_of_a_vector_are_scored(spark):
+    values = np.random.default_rng(3).normal(size=(600, 4))
+    values[::3] = values[0] * 5
+    vectors = dict(enumerate(values.tolist()))
+    rows = frame(spark, SCHEMA, *vectors.items(), *[(0, vectors[0])] * 9)
+    index = VectorIndex.build(rows, tables=1)
+    left = sorted(row.id for row in index.for_best(5).rows.collect())
+    assert left == [vec_id for vec_id in vectors if vec_id % 3 or vec_id < 18]
+    found = index.search(rows.where("vec_id % 20 = 0"), 5, probes=1 << index.hash.bits)
+    assert lists_of(found) == brute_force(vectors, 5)
+
+
+def test_shortlists_merged_two_at_a_time_give_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.neighbours._SENDERS_AT_ONCE", 2)
+    monkeypatch.setattr("tillhouse.llm.neighbours._VALUES_PER_TASK", 400)
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(400, 4)).tolist()))
+    found = searched(frame(spark, SCHEMA, *vectors.items()), 7, probes=2, tile_rows=32, tables=1)
+    assert found == brute_force(vectors, 7)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.0], 1: [-1.0, 0.0], 2: [0.0, 2.0], 3: [0.0, 2.0], 20: [-3.0, 1.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]]

@@ -2,11 +2,12 @@
 
 Stored vectors and queries are shuffled to the buckets that they hash to and probe, and are scored
 exactly there. A bucket with too many of either is cut into tiles, every slice of its vectors with
-every slice of its queries, so no candidate is dropped and no task is overloaded.
+every slice of its queries, so no candidate is dropped and no task is overloaded. Copies of a vector
+are first reduced to the few that can win a tie, so they are never scored pair by pair.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import ranges, run_starts
 from tillhouse.llm.cross_polytope import CrossPolytopeHash
 from tillhouse.llm.frames import column, group_count, in_tasks, spread
-from tillhouse.operators.frames import named
+from tillhouse.operators.frames import named, stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import first_per_group
 from tillhouse.runtime.jobs import log
 from tillhouse.runtime.scratch import materialize
 
@@ -26,6 +28,7 @@ _SHORTLISTS = "query_id long, best array<struct<negated_score: double, id: long>
 
 _VALUES_PER_TASK = 1 << 22
 _SCORES_AT_ONCE = 1 << 19
+_SENDERS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,9 @@ class VectorIndex:
                 stored = _Vectors.of(batch, dimension)
                 yield from _shortlists(own, stored, everything, k).to_batches()
 
-        exact = _merged(self.rows.drop("buckets").mapInArrow(brute_force, _SHORTLISTS), k)
+        scored = self.rows.drop("buckets").mapInArrow(brute_force, _SHORTLISTS)
+        scored = scored.withColumn("sender", F.spark_partition_id())
+        exact = _merged(scored, k, self.rows.rdd.getNumPartitions())
         pairs = F.broadcast(exact.select("query_id", F.explode("best.id").alias("id")))
         wanted = self.rows.join(pairs, "id").select("query_id", "buckets").collect()
         probes = 1
@@ -105,7 +110,8 @@ class VectorIndex:
             raise ValueError("k, probes and tile_rows must be positive")
         asked = _usable(queries, self.id_column, self.vector_column)
         return (
-            self._until_full(asked, k, probes, tile_rows)
+            self.for_best(k)
+            ._until_full(asked, k, probes, tile_rows)
             .select("query_id", F.posexplode("best"))
             .select(
                 "query_id",
@@ -115,6 +121,23 @@ class VectorIndex:
             )
         )
 
+    def for_best(self, k: int) -> "VectorIndex":
+        """The index without the rows that no search for `k` neighbours can return.
+
+        Copies of a vector tie, and ties go to the smaller id. So only their first `k` matter, and
+        one more in case the query is among those.
+        """
+        keyed = self.rows.withColumn("digest", F.xxhash64("vector"))
+        counted = keyed.groupBy("digest").count()
+        crowded = materialize(counted.where(F.col("count") > k + 1).select("digest"))
+        if crowded.isEmpty():
+            return self
+        copies = lookup(keyed, crowded, "digest", how="left_semi").distinct()
+        first = first_per_group(copies, ["vector"], ["id"], k + 1, "place")
+        others = lookup(keyed, crowded, "digest", how="left_anti")
+        rows = materialize(stack([others, first]).select(*self.rows.columns))
+        return replace(self, rows=rows, count=rows.count())
+
     def _until_full(self, asked: DataFrame, k: int, probes: int, tile_rows: int) -> DataFrame:
         found = materialize(self._probe(asked, k, probes, tile_rows))
         full = found.where(F.size("best") >= min(k, self.count))
@@ -136,7 +159,8 @@ class VectorIndex:
 
         asks = F.col("asks")
         cuts = entries.groupBy("bucket").agg(*named(across=slices(asks), down=slices(~asks)))
-        cut = lookup(entries, materialize(cuts.where("across * down > 1")), "bucket")
+        cuts = materialize(cuts.where("across * down > 1"))
+        cut = lookup(entries, cuts, "bucket")
         across, down = F.coalesce("across", F.lit(1)), F.coalesce("down", F.lit(1))
         own = F.pmod(F.xxhash64("id"), F.when(asks, across).otherwise(down))
         other = F.explode(F.sequence(F.lit(0), F.when(asks, down).otherwise(across) - 1))
@@ -147,9 +171,10 @@ class VectorIndex:
 
         tasks = group_count(asked, tiles.count() * hashed.dimension, _VALUES_PER_TASK)
         scored = in_tasks(tiles, "tile", tasks).applyInArrow(
-            lambda rows: _score_tiles(rows, hashed.dimension, k), _SHORTLISTS
+            lambda rows: _score_tiles(rows, hashed.dimension, k), f"{_SHORTLISTS}, sender int"
         )
-        return _merged(scored, k)
+        deepest = cuts.agg(F.max("down")).first()[0] or 1
+        return _merged(scored, k, min(tasks, hashed.tables * probes * deepest))
 
 
 @dataclass(frozen=True)
@@ -186,12 +211,20 @@ def _hashed(codes: Callable[[np.ndarray], np.ndarray], dimension: int) -> Column
     return buckets("vector")
 
 
-def _merged(shortlists: DataFrame, k: int) -> DataFrame:
-    """A query has one shortlist from each task that it was sent to, which bounds their union."""
+def _merged(shortlists: DataFrame, k: int, senders: int) -> DataFrame:
+    """Each query's `k` best, from the shortlists that at most `senders` tasks made for it.
+
+    Those tasks grow in number with the index, so their lists are merged in a tree of fixed width.
+    """
+    lanes = max(1, -(-senders // _SENDERS_AT_ONCE))
     everything = F.sort_array(F.flatten(F.collect_list("best")))
     distinct = F.filter("best", lambda entry, at: ~entry.eqNullSafe(F.get("best", at - 1)))
-    gathered = shortlists.groupBy("query_id").agg(everything.alias("best"))
-    return gathered.select("query_id", F.slice(distinct, 1, k).alias("best"))
+    merged = (
+        shortlists.groupBy("query_id", (F.col("sender") % lanes).alias("sender"))
+        .agg(everything.alias("best"))
+        .withColumn("best", F.slice(distinct, 1, k))
+    )
+    return merged.drop("sender") if lanes == 1 else _merged(merged, k, lanes)
 
 
 def _score_tiles(rows: pa.Table, dimension: int, k: int) -> pa.Table:
@@ -199,7 +232,8 @@ def _score_tiles(rows: pa.Table, dimension: int, k: int) -> pa.Table:
     tile, asks = rows["tile"].to_numpy(), rows["asks"].to_numpy()
     order = np.argsort(tile)
     tiles = np.split(order, run_starts(tile[order])[1:])
-    return _shortlists(vectors, vectors, ((own[asks[own]], own[~asks[own]]) for own in tiles), k)
+    found = _shortlists(vectors, vectors, ((own[asks[own]], own[~asks[own]]) for own in tiles), k)
+    return found.append_column("sender", pa.repeat(rows["task"][0], len(found)))
 
 
 def _shortlists(
