@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpora import CLASHING, corpus, odd_rows, prose, with_clashing_columns
 from tests.support.spark import frame
@@ -73,6 +74,18 @@ def test_a_group_with_a_third_of_the_rows_stays_whole_and_bytes_stay_even(spark,
         assert written == [row.text for row in own]
 
 
+@pytest.mark.parametrize("middling", [[1000] * 300, [1500, 300, 300, *[90] * 10] * 100])
+def test_hundreds_of_lanes_do_not_crowd_the_roomiest_shard(spark, middling):
+    sizes = [90_000] * 23 + middling + [10] * 1000 + [1] * 20_000
+    rows = frame(spark, "doc_id long, size long", *enumerate(sizes))
+    options = {"loads": {"size": 1.0}, "group_column": "doc_id", "lane_groups": 50}
+    sharded = assign_shards(rows, 24, **options).collect()
+    assert sorted(row[:2] for row in sharded) == list(enumerate(sizes))
+    shards = by_shard(sharded)
+    assert sorted(shards) == list(range(24))
+    assert imbalance(shards, lambda row: row.size) < 0.01
+
+
 def test_null_groups_and_loads_and_an_empty_table(spark):
     schema = "doc_id long, site string, load long"
     options = {"loads": {"load": 1.0}, "group_column": "site"}

@@ -2,15 +2,17 @@
 
 This is the dot-product rule of Panigrahy et al., "Heuristics for Vector Bin Packing" (2011): from
 the largest group down, each goes to the shard whose residual capacity has the highest dot product
-with it. The few groups large enough to tip a shard are packed first. The capacity that they leave
-is divided among lanes, which pack the other groups side by side.
+with it. The groups are packed in tiers from large to small. The capacity that the earlier tiers
+really left is divided among lanes, which pack a tier side by side. Lanes cannot see each other and
+may all choose the same shard, so the larger a tier's groups are, the fewer lanes it gets.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import column, in_tasks, unpack_row, utf8, whole_row, word_count
@@ -23,9 +25,12 @@ DOCUMENT_LOADS = {"size": 16.0, "n_tokens": 1.0, "n_rows": 1.0}
 
 _ID_BYTES = 8
 
-# A group is large from this part of a shard on, so a shard has at most 64 of them per measure.
+# Where a tier has several lanes, one group from each adds up to less than this part of a shard.
 _LARGE_SHARE = 1 / 64
 
+# From one tier to the next, groups are this many times smaller and lanes this many times more.
+_TIER_RATIO = 4
+
 
 def measure_documents(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Add `size` (UTF-8 bytes and 8 for the id), `n_tokens` (words), `n_rows` and a `digest`.
@@ -60,7 +65,8 @@ def assign_shards(
 
     Args:
         loads: the columns whose sums are to be even, with the weight of an imbalance in each.
-        lane_groups: about how many groups one task packs.
+        lane_groups: about how many groups one task packs. Groups too large for that many lanes
+            share fewer, at up to about 256 for each shard and load in a lane.
     """
     if shards < 1 or not loads or min(loads.values()) <= 0:
         raise ValueError("there must be a shard and a load, and weights must be positive")
@@ -84,15 +90,21 @@ def assign_shards(
         return materialize(in_tasks(drawn, "group", lanes).applyInArrow(pack_lane, schema))
 
     parts = [F.col(name) / float(own) for name, own in zip(names, share)]
-    is_large = F.greatest(F.lit(0.0), *parts) >= _LARGE_SHARE
+    tier = _tier(F.greatest(F.lit(0.0), *parts), count // lane_groups + 1)
+    tiered = groups.withColumn("tier", tier)
     capacity = np.ones((shards, len(names)))
-    large = placed(groups.where(is_large), 1, capacity.copy())
-    for shard, *held in large.groupBy("shard").agg(*sums).collect():
-        capacity[shard] -= np.array(held, float) / share
-    placement = large.union(placed(groups.where(~is_large), count // lane_groups + 1, capacity))
-
-    members = dict(placement.groupBy("shard").agg(F.sum("members")).collect())
-    before = np.cumsum([0, *(members.get(shard, 0) for shard in range(shards - 1))])
+    members = np.zeros(shards, np.int64)
+    tiers = []
+    for number, size in sorted(tiered.groupBy("tier").count().collect()) or [(0, 0)]:
+        lanes = min(_TIER_RATIO**number, size // lane_groups + 1)
+        packed = placed(groups.where(tier == number), lanes, capacity.copy())
+        for shard, added, *held in packed.groupBy("shard").agg(F.sum("members"), *sums).collect():
+            members[shard] += added
+            capacity[shard] -= np.array(held, float) / share
+        tiers.append(packed)
+    placement = reduce(DataFrame.union, tiers)
+
+    before = np.cumsum(members) - members
     keyed = rows.select(
         whole_row(rows), column(group_column).alias("group"), column(id_column).alias("id")
     )
@@ -122,3 +134,12 @@ def pack(
         bins[item] = best = (np.maximum(residual, 0) @ weighted[item]).argmax()
         residual[best] -= sizes[item]
     return (bins + first) % len(capacity)
+
+
+def _tier(part: Column, lanes: int) -> Column:
+    """The tier of a group that fills this `part` of a shard. The last one allows all `lanes`."""
+    tier, allowed = F.lit(0), 1
+    while allowed < lanes:
+        allowed *= _TIER_RATIO
+        tier += (part < _LARGE_SHARE / allowed).cast("int")
+    return tier
