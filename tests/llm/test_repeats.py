@@ -95,7 +95,7 @@ def test_matching_statistics_see_only_earlier_passages(passages, words, before):
 
 @pytest.mark.parametrize(
     ("width", "options"),
-    [(50, {}), (50, {"block_bytes": 30_000, "fan_out": 4}), (7, {"block_bytes": 60_000}), (1, {})],
+    [(50, {}), (50, {"block_bytes": 30_000}), (7, {"block_bytes": 60_000}), (1, {})],
 )
 def test_repeated_bytes_are_those_of_brute_force(spark, width, options):
     rows = odd_rows()
@@ -107,7 +107,7 @@ def test_repeated_bytes_are_those_of_brute_force(spark, width, options):
     ("width", "options"),
     [
         (13, {}),
-        (13, {"broadcast_shards": 0, "block_bytes": 30_000, "fan_out": 4}),
+        (13, {"broadcast_shards": 0, "block_bytes": 30_000}),
         (13, {"shard_bytes": 4000, "block_bytes": 60_000}),
         (2, {"shard_bytes": 4000}),
         (1, {"shard_bytes": 4000}),
@@ -147,6 +147,19 @@ def test_the_sample_matches_brute_force_and_is_read_once(spark, sample, remove,
     assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("remove", "expected", "width"),
+    [(remove_repeated_bytes, without_bytes, 50), (remove_repeated_words, without_words, 13)],
+)
+def test_hundreds_of_blocks_take_no_more_shuffles_than_a_few(spark, remove, expected, width):
+    rng = random.Random(3)
+    passages = [prose(rng, 20) for _ in range(100)]
+    rows = [(n, f"{prose(rng, 5)} {rng.choice(passages)}") for n in range(300)]
+    few, many = (remove(corpus(spark, rows), block_bytes=size) for size in (5000, 150))
+    assert plan_of(many).count("Exchange") == plan_of(few).count("Exchange")
+    assert outcome(many) == expected(rows, width)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_a_corpus_without_text_loses_nothing(spark, remove):
     assert remove(corpus(spark, [])).collect() == []

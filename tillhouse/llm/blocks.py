@@ -1,60 +1,42 @@
-"""A corpus in blocks that consult each other without moving their texts again.
+"""A corpus in blocks that can be worked on several times without moving their texts again.
 
-Finding repeats takes a record for every few bytes of text, which as Spark rows would be many times
-the corpus. So the texts are shuffled once, into blocks. A block's keyed questions travel in
-compressed Arrow parcels, one row per destination, to the bucket that holds their range of keys,
-and the answers return in the order of the questions. With more than `fan_out` buckets, parcels are
-regrouped in further shuffles, a digit of the bucket number at a time, so they stay large however
-large the corpus is.
+The texts are shuffled once, into blocks. What a step finds out about a block comes back to it as
+rows that are cogrouped with its texts on the number of the `block`.
 
 Every step depends only on the contents of its group, so Spark can redo any lost task.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from math import ceil
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, run_starts
 from tillhouse.llm.frames import column, deal, group_count, utf8
 from tillhouse.operators.joins import hot_keys
 from tillhouse.runtime.scratch import materialize
 
 LAST_ID = np.iinfo(np.int64).max
 
-_PARCELS = "node int, sender int, parcel binary"
-_NOTE = -1
 _ROW_OVERHEAD_BYTES = 64
 _COPIES_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
 class Block:
-    """A block's rows (`id`, `text`) in a fixed order, with the answers to its last questions."""
+    """A block's rows (`id`, `text`) in a fixed order, with what the last step `found` about it."""
 
+    number: int
     rows: pa.Table
-    answers: pa.Array | None = None
-    note: dict[str, np.ndarray] = field(default_factory=dict)
+    found: pa.Table | None = None
 
     def ids(self) -> np.ndarray:
         """The ids for comparing, in which null is the largest."""
         return self.rows["id"].fill_null(LAST_ID).to_numpy()
 
 
-@dataclass(frozen=True)
-class Questions:
-    """Rows in ascending order of their 64-bit `keys`, and a `note` to go with the answers."""
-
-    keys: np.ndarray
-    rows: pa.Table
-    note: dict[str, np.ndarray] = field(default_factory=dict)
-
-
 class BlockedCorpus:
     """Documents dealt by a hash of id and text into blocks of about `block_bytes`.
 
@@ -63,10 +45,8 @@ class BlockedCorpus:
     """
 
     def __init__(
-        self, documents: DataFrame, id_column: str, text_column: str, block_bytes: int, fan_out: int
+        self, documents: DataFrame, id_column: str, text_column: str, block_bytes: int
     ) -> None:
-        if fan_out < 2:
-            raise ValueError("fan_out must be at least 2")
         texts = documents.select(
             column(id_column).cast("long").alias("id"), utf8(text_column).alias("text")
         )
@@ -75,150 +55,35 @@ class BlockedCorpus:
         else:
             self.texts = materialize(texts.groupBy("id", "text").agg(F.count("*").alias("copies")))
         size = self.texts.agg(F.sum(F.length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        wanted = group_count(documents, size, block_bytes)
-        self._hops = next(hops for hops in range(1, 64) if fan_out**hops >= wanted)
-        self._radix = ceil(wanted ** (1 / self._hops))
-        self._count = self._radix**self._hops
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(self._count)).cast("int")
-        self._blocks = self._deal(self.texts.withColumn("node", block))
-
-    def consult(
-        self,
-        ask: Callable[[Block], Questions],
-        answer: Callable[[pa.Table], pa.Array],
-        earlier: DataFrame | None = None,
-    ) -> DataFrame:
-        """Let every block `ask`, knowing the `earlier` answers, and every bucket `answer`.
-
-        Questions with equal keys meet in one call of `answer`, which gives a value for each row.
-        """
-        count, radix = self._count, self._radix
-
-        def send(node: int, block: Block) -> pa.Table:
-            questions = ask(block)
-            buckets = ((questions.keys >> 32) * count >> 32).astype(np.int32)
-            rows = questions.rows.append_column("bucket", pa.array(buckets))
-            parcels = _split(node, rows, _next_nodes(node, rows, radix, count // radix))
-            if questions.note:
-                note = pa.table({name: [values] for name, values in questions.note.items()})
-                parcels.append((node, _NOTE, note))
-            return _packed(parcels)
-
-        return self._deliver(self._each_block(send, _PARCELS, earlier), answer, self._hops - 1)
-
-    def finish(
-        self, work: Callable[[Block], pa.Table], schema: str, answers: DataFrame
+        self.count = group_count(documents, size, block_bytes)
+        block = F.pmod(F.xxhash64("id", "text"), F.lit(self.count)).cast("int")
+        self._blocks = deal(self.texts.withColumn("block", block), "block", self.count)
+
+    def each_block(
+        self, work: Callable[[Block], pa.Table], schema: str, found: DataFrame | None = None
     ) -> DataFrame:
-        """The rows that `work` makes of each block and its `answers`, one for each of its own."""
+        """The rows that `work` makes of each block and its rows of `found`."""
+
+        def run(rows: pa.Table, own: pa.Table | None) -> pa.Table:
+            ordered = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+            return work(Block(rows["block"][0].as_py(), ordered, own))
+
+        if found is None:
+            return self._blocks.groupBy("block").applyInArrow(lambda rows: run(rows, None), schema)
+        # Renaming gives the columns an identity of their own, as `found` derives from the blocks.
+        blocks = self._blocks.toDF(*self._blocks.columns).groupBy("block")
+        findings = deal(found, "block", self.count).groupBy("block")
+        return blocks.cogroup(findings).applyInArrow(run, schema)
+
+    def finish(self, work: Callable[[Block], pa.Table], schema: str, found: DataFrame) -> DataFrame:
+        """`each_block` for `work` that makes one row of each row, which its copies get too."""
         if "copies" not in self.texts.columns:
-            return self._each_block(lambda _, block: work(block), schema, answers)
-        rows = self._each_block(
-            lambda _, block: work(block).append_column("copies", block.rows["copies"]),
+            return self.each_block(work, schema, found)
+        rows = self.each_block(
+            lambda block: work(block).append_column("copies", block.rows["copies"]),
             f"{schema}, copies long",
-            answers,
+            found,
         )
         left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE)))
         some = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE))))
         return rows.withColumn("left", left).withColumn("copy", some).drop("copies", "left", "copy")
-
-    def _deal(self, df: DataFrame) -> DataFrame:
-        return deal(df, "node", self._count)
-
-    def _each_block(self, work: Callable, schema: str, answers: DataFrame | None) -> DataFrame:
-        def run(rows: pa.Table, replies: pa.Table | None) -> pa.Table:
-            ordered = rows.sort_by([("id", "ascending"), ("text", "ascending")])
-            block = Block(ordered) if replies is None else Block(ordered, *_read_replies(replies))
-            return work(rows["node"][0].as_py(), block)
-
-        if answers is None:
-            return self._blocks.groupBy("node").applyInArrow(lambda rows: run(rows, None), schema)
-        return self._with_replies(self._blocks, answers).applyInArrow(run, schema)
-
-    def _with_replies(self, dealt: DataFrame, replies: DataFrame):
-        # Renaming gives the columns an identity of their own, as `replies` derives from `dealt`.
-        own = dealt.toDF(*dealt.columns)
-        return own.groupBy("node").cogroup(self._deal(replies).groupBy("node"))
-
-    def _deliver(self, parcels: DataFrame, answer: Callable, hops_left: int) -> DataFrame:
-        radix, place = self._radix, self._radix ** max(hops_left - 1, 0)
-
-        def settle(key: tuple, inbox: pa.Table) -> pa.Table:
-            return _reply(key[0].as_py(), inbox, answer)
-
-        def forward(key: tuple, inbox: pa.Table) -> pa.Table:
-            node, (_, tables, _) = key[0].as_py(), _opened(inbox)
-            if not tables:
-                return _packed([])
-            rows = pa.concat_tables(tables)
-            onward = _next_nodes(node, rows, radix, place)
-            order = np.argsort(onward, kind="stable")
-            return _packed(_split(node, rows.take(order), onward[order]))
-
-        def pass_back(key: tuple, inbox: pa.Table, replies: pa.Table) -> pa.Table:
-            def in_asked_order(rows: pa.Table) -> pa.Array:
-                order = np.argsort(_next_nodes(key[0].as_py(), rows, radix, place), kind="stable")
-                return _read_replies(replies)[0].take(np.argsort(order))
-
-            return _reply(key[0].as_py(), inbox, in_asked_order)
-
-        arrived = self._deal(parcels)
-        if not hops_left:
-            return arrived.groupBy("node").applyInArrow(settle, _PARCELS)
-        onward = arrived.groupBy("node").applyInArrow(forward, _PARCELS)
-        replies = self._deliver(onward, answer, hops_left - 1)
-        return self._with_replies(arrived, replies).applyInArrow(pass_back, _PARCELS)
-
-
-def _next_nodes(node: int, rows: pa.Table, radix: int, place: int) -> np.ndarray:
-    """The node's number with the digit worth `place` taken from each row's bucket."""
-    return node + (rows["bucket"].to_numpy() // place % radix - node // place % radix) * place
-
-
-def _split(sender: int, rows: pa.Table, nodes: np.ndarray) -> list[tuple[int, int, pa.Table]]:
-    starts = run_starts(nodes).tolist()
-    return [(int(nodes[a]), sender, rows[a:b]) for a, b in zip(starts, [*starts[1:], len(nodes)])]
-
-
-def _reply(node: int, inbox: pa.Table, answer: Callable[[pa.Table], pa.Array]) -> pa.Table:
-    senders, tables, notes = _opened(inbox)
-    parcels = [(node, _NOTE, note) for note in notes]
-    if tables:
-        answers = pa.table({"answer": answer(pa.concat_tables(tables))})
-        ends = offsets_of([len(table) for table in tables]).tolist()
-        parcels += [(to, node, answers[a:b]) for to, a, b in zip(senders, ends, ends[1:])]
-    return _packed(parcels)
-
-
-def _read_replies(replies: pa.Table) -> tuple[pa.Array | None, dict[str, np.ndarray]]:
-    _, tables, notes = _opened(replies)
-    answers = pa.concat_tables(tables)["answer"].combine_chunks() if tables else None
-    note = {name: note[name][0].values.to_numpy() for note in notes for name in note.column_names}
-    return answers, note
-
-
-def _packed(parcels: list[tuple[int, int, pa.Table]]) -> pa.Table:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    contents = []
-    for _, _, table in parcels:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-            writer.write_table(table)
-        contents.append(sink.getvalue().to_pybytes())
-    return pa.table(
-        {
-            "node": pa.array([parcel[0] for parcel in parcels], pa.int32()),
-            "sender": pa.array([parcel[1] for parcel in parcels], pa.int32()),
-            "parcel": pa.array(contents, pa.binary()),
-        }
-    )
-
-
-def _opened(inbox: pa.Table) -> tuple[list[int], list[pa.Table], list[pa.Table]]:
-    """The senders in ascending order, what each of them sent, and the node's own note if any."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    order = pc.sort_indices(inbox["sender"])
-    senders = inbox["sender"].take(order).to_pylist()
-    parcels = inbox["parcel"].take(order).to_pylist()
-    tables = [pa.ipc.open_stream(parcel, options=options).read_all() for parcel in parcels]
-    notes = senders.count(_NOTE)
-    return senders[notes:], tables[notes:], tables[:notes]

@@ -4,16 +4,32 @@ A block's texts are one sequence of units, bytes or words. A window is a fixed n
 one document. Each window has a key that depends on its content alone, so equal windows have equal
 keys, and a *piece* is a run of windows that share theirs. Keys only say which pieces to bring
 together: a collision costs work, but never changes a result.
+
+There is a piece for every few bytes of text, and a Spark row for each would be many times the
+corpus. So a row holds arrays, with all that one block has for one bucket of keys.
 """
 
 from collections.abc import Callable, Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import group_minimum, number_distinct, offsets_of, ranges, sliding
-from tillhouse.llm.blocks import Block, Questions
+from tillhouse.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    group_minimum,
+    number_distinct,
+    offsets_of,
+    ranges,
+    run_starts,
+    sliding,
+)
+from tillhouse.llm.blocks import Block, BlockedCorpus
+from tillhouse.llm.frames import deal
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -21,6 +37,19 @@ SPANS = "array<struct<start: long, end: long>>"
 ALONE, SHARED, HOT = range(3)
 _HOT_OCCURRENCES = 2000
 
+# The upper half of a key picks its bucket, and `key` is the lower half.
+_KEYS = "block int, bucket int, key array<int>, seen array<short>"
+_SHARED_KEYS = "block int, bucket int, key array<int>, frequency array<byte>"
+
+# Pieces overlap and add up to several times the text that they cover, so a row's `text` holds them
+# end to end and compressed. A piece has as many entries in `start` as it has `places` in its block.
+# The runs of windows that the block already knows to be repeats are in one of its rows.
+_PIECES = (
+    "block int, bucket int, text binary, length array<int>, id array<long>, tag array<short>, "
+    "places array<int>, start array<int>, known_start array<int>, known_count array<int>"
+)
+_RUNS = "block int, start array<int>, count array<int>"
+
 
 class Pieces(NamedTuple):
     """For each piece: its first window, its number of windows, its key and its document's id."""
@@ -34,35 +63,48 @@ class Pieces(NamedTuple):
         return Pieces(*(values[chosen] for values in self))
 
 
-def ask_frequencies(pieces: Pieces) -> Questions:
-    """One question per distinct key. Its upper half picks the bucket; only the lower is sent."""
-    keys, counts = np.unique(pieces.keys, return_counts=True)
-    seen = np.minimum(counts, _HOT_OCCURRENCES).astype(np.uint16)
-    return Questions(keys, pa.table({"key": keys.astype(np.uint32), "seen": seen}))
+def shared_keys(corpus: BlockedCorpus, parse: Callable[[Block], Pieces]) -> DataFrame:
+    """Each block's keys that are not ALONE in the corpus, with their `frequency`."""
+    buckets = corpus.count
 
+    def list_keys(block: Block) -> pa.Table:
+        keys, counts = np.unique(_short_keys(parse(block).keys, buckets), return_counts=True)
+        bucket, lengths = np.unique(keys >> 32, return_counts=True)
+        return pa.table(
+            {
+                "block": np.full(len(bucket), block.number, np.int32),
+                "bucket": bucket.astype(np.int32),
+                "key": _lists(keys.astype(np.int32), lengths),
+                "seen": _lists(np.minimum(counts, _HOT_OCCURRENCES).astype(np.int16), lengths),
+            }
+        )
 
-def answer_frequencies(questions: pa.Table) -> pa.Array:
-    _, key = np.unique(questions["key"].to_numpy(), return_inverse=True)
-    seen = np.bincount(key, questions["seen"].to_numpy())
-    return pa.array(np.digitize(seen, (2, _HOT_OCCURRENCES)).astype(np.uint8)[key])
+    keys = deal(corpus.each_block(list_keys, _KEYS), "bucket", buckets)
+    return keys.groupBy("bucket").applyInArrow(_count_keys, _SHARED_KEYS)
 
 
-def frequencies(pieces: Pieces, block: Block) -> np.ndarray:
-    """ALONE, SHARED or HOT for each piece, from the answers to `ask_frequencies`."""
-    if block.answers is None:
-        return np.zeros(0, np.uint8)
-    return block.answers.to_numpy()[np.unique(pieces.keys, return_inverse=True)[1]]
+def frequencies(pieces: Pieces, block: Block, buckets: int) -> np.ndarray:
+    """ALONE, SHARED or HOT for each piece, from the block's rows of `shared_keys`."""
+    keys, number = np.unique(_short_keys(pieces.keys, buckets), return_inverse=True)
+    frequency = np.full(len(keys), ALONE, np.uint8)
+    if len(block.found):
+        bucket = block.found["bucket"].to_numpy().astype(np.uint64)[_rows_of(block.found["key"])]
+        shared = bucket << 32 | _flat(block.found["key"]).view(np.uint32)
+        frequency[np.searchsorted(keys, shared)] = _flat(block.found["frequency"])
+    return frequency[number]
 
 
-def ask_about_pieces(
+def pieces_to_compare(
+    block: Block,
+    buckets: int,
     pieces: Pieces,
     frequency: np.ndarray,
     repeated: np.ndarray,
     spell: Callable[[Pieces], Iterable[bytes]],
     window_hash: Callable[[np.ndarray], np.ndarray],
     tagged: bool = False,
-) -> Questions:
-    """Ask which windows of the pieces that are not ALONE also occur in an earlier document.
+) -> pa.Table:
+    """The pieces that are not ALONE, by bucket, for `repeated_windows`.
 
     Each distinct piece leaves the block once, as `text` with the smallest `id` that has it, and if
     `tagged` with 16 bits of its key as `tag`. A piece with a HOT key leaves window by window under
@@ -84,42 +126,53 @@ def ask_about_pieces(
 
     distinct = waiting.only(np.unique(number, return_index=True)[1])
     order = np.argsort(distinct.keys, kind="stable")
-    rows = pa.table({"text": pa.array(texts, pa.binary()), "id": distinct.ids})
-    if tagged:
-        rows = rows.append_column("tag", pa.array(distinct.keys.astype(np.uint16)))
-    note = {
-        "repeated": np.packbits(repeated),
-        "steps": np.diff(waiting.starts, prepend=0).astype(np.int32),
-        "question": np.argsort(order).astype(np.int32)[number],
-    }
-    return Questions(distinct.keys[order], rows.take(order), note)
-
-
-def answer_about_pieces(
-    questions: pa.Table, find_repeats: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-) -> pa.Array:
-    """A flag for each window of each piece: whether an earlier document has it.
-
-    `find_repeats` gets each distinct piece once, under its smallest id, and returns the number of
-    windows of each and all their flags. A later copy of a piece is a repeat throughout.
+    bucket_of = (_short_keys(distinct.keys, buckets) >> 32).astype(np.int32)
+    bucket = np.union1d(bucket_of, np.int32(block.number))
+    row = np.searchsorted(bucket, bucket_of)
+    lengths = np.bincount(row, minlength=len(bucket))
+    starts = waiting.starts[np.argsort(np.argsort(order)[number], kind="stable")].astype(np.int32)
+    known = np.flatnonzero(repeated).astype(np.int32)
+    first, counts = _runs(known)
+    known_lengths = np.where(bucket == block.number, len(first), 0)
+    data, offsets = flat_bytes(pa.array(texts, pa.binary()).take(order))
+    joined = (data[start:end] for start, end in pairwise(offsets[offsets_of(lengths)]))
+    return pa.table(
+        {
+            "block": np.full(len(bucket), block.number, np.int32),
+            "bucket": bucket,
+            "text": [pa.compress(text, "zstd", asbytes=True) for text in joined],
+            "length": _lists(np.diff(offsets).astype(np.int32), lengths),
+            "id": _lists(distinct.ids[order], lengths),
+            "tag": _lists(distinct.keys[order].astype(np.int16), lengths * tagged),
+            "places": _lists(np.bincount(number)[order].astype(np.int32), lengths),
+            "start": _lists(starts, np.bincount(row[number], minlength=len(bucket))),
+            "known_start": _lists(known[first], known_lengths),
+            "known_count": _lists(counts, known_lengths),
+        }
+    )
+
+
+def repeated_windows(
+    corpus: BlockedCorpus,
+    shared: DataFrame,
+    choose: Callable[[Block], pa.Table],
+    find_repeats: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """Each block's runs of windows that an earlier document has too, by `start` and `count`.
+
+    `choose` gets a block with its `shared` keys, and returns its `pieces_to_compare`.
+    `find_repeats` gets each distinct piece of a bucket once, under its smallest id, and returns the
+    number of windows of each and a flag for each window that is a repeat.
     """
-    number = questions["text"].combine_chunks().dictionary_encode().indices.to_numpy()
-    ids = questions["id"].to_numpy()
-    by_id = np.argsort(ids, kind="stable")
-    first = by_id[np.unique(number[by_id], return_index=True)[1]]
-    counts, flags = find_repeats(questions.take(first))
-    flags = flags[ranges(offsets_of(counts)[number], counts[number])]
-    flags |= (ids > ids[first][number]).repeat(counts[number])
-    return pa.ListArray.from_arrays(offsets_of(counts[number]).astype(np.int32), flags)
+    pieces = deal(corpus.each_block(choose, _PIECES, shared), "bucket", corpus.count)
+    return pieces.groupBy("bucket").applyInArrow(lambda rows: _compare(rows, find_repeats), _RUNS)
 
 
 def covered_units(block: Block, units: int, window: int) -> np.ndarray:
-    """Whether a repeated window covers each unit, from the answers to `ask_about_pieces`."""
-    repeated = np.unpackbits(block.note["repeated"], count=units).view(bool)
-    if block.answers is not None:
-        flags = block.answers.take(block.note["question"])
-        windows = ranges(np.cumsum(block.note["steps"]), flags.value_lengths().to_numpy())
-        repeated[windows[flags.flatten().to_numpy(zero_copy_only=False)]] = True
+    """Whether a repeated window covers each unit, from the block's rows of `repeated_windows`."""
+    repeated = np.zeros(units, bool)
+    if len(block.found):
+        repeated[ranges(_flat(block.found["start"]), _flat(block.found["count"]))] = True
     return sliding(np.maximum, np.pad(repeated, (window - 1, 0)), window)
 
 
@@ -133,3 +186,81 @@ def maximal_spans(covered: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, n
     spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
     lengths = np.diff(offsets_of(ends - starts)[first_spans])
     return pa.ListArray.from_arrays(first_spans.astype(np.int32), spans), lengths
+
+
+def _short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The keys with the number of their bucket in place of their upper half."""
+    return ((keys >> 32) * buckets >> 32) << 32 | keys.astype(np.uint32)
+
+
+def _count_keys(rows: pa.Table) -> pa.Table:
+    keys = _flat(rows["key"])
+    _, number = np.unique(keys, return_inverse=True)
+    seen = np.bincount(number, _flat(rows["seen"]))
+    frequency = np.digitize(seen, (2, _HOT_OCCURRENCES)).astype(np.int8)[number]
+    shared = frequency != ALONE
+    row, lengths = np.unique(_rows_of(rows["key"])[shared], return_counts=True)
+    return pa.table(
+        {
+            "block": rows["block"].take(row),
+            "bucket": rows["bucket"].take(row),
+            "key": _lists(keys[shared], lengths),
+            "frequency": _lists(frequency[shared], lengths),
+        }
+    )
+
+
+def _compare(rows: pa.Table, find_repeats: Callable) -> pa.Table:
+    """The repeated runs in a bucket's pieces. A later copy of a piece is a repeat throughout."""
+    names = ["block", "start", "count"]
+    known = rows.select(["block", "known_start", "known_count"]).rename_columns(names)
+    known = known.take(np.unique(_rows_of(known["start"])))
+    ids, tags = _flat(rows["id"]), _flat(rows["tag"])
+    if not len(ids):
+        return known
+    texts = _piece_texts(rows)
+    pieces = pa.table({"text": texts, "id": ids})
+    if len(tags):
+        pieces = pieces.append_column("tag", pa.array(tags.view(np.uint16)))
+    number = texts.dictionary_encode().indices.to_numpy()
+    by_id = np.argsort(ids, kind="stable")
+    earliest = by_id[np.unique(number[by_id], return_index=True)[1]]
+    counts, flags = find_repeats(pieces.take(earliest))
+
+    places = _flat(rows["places"])
+    number, ids = number.repeat(places), ids.repeat(places)
+    flags = flags[ranges(offsets_of(counts)[number], counts[number])]
+    flags |= (ids > pieces["id"].to_numpy()[earliest][number]).repeat(counts[number])
+    windows = ranges(_flat(rows["start"]), counts[number])[flags].astype(np.int32)
+    row_of = _rows_of(rows["start"]).repeat(counts[number])[flags]
+    first, run_counts = _runs(windows, row_of)
+    row, lengths = np.unique(row_of[first], return_counts=True)
+    runs = [rows["block"].take(row), _lists(windows[first], lengths), _lists(run_counts, lengths)]
+    return pa.concat_tables([known, pa.table(runs, schema=known.schema)])
+
+
+def _piece_texts(rows: pa.Table) -> pa.Array:
+    offsets = offsets_of(_flat(rows["length"]))
+    sizes = np.diff(offsets[offsets_of(pc.list_value_length(rows["length"]).to_numpy())])
+    parts = zip(rows["text"].to_pylist(), sizes.tolist())
+    data = b"".join(pa.decompress(text, size, "zstd", asbytes=True) for text, size in parts if size)
+    return binary_array(np.frombuffer(data, np.uint8), offsets)
+
+
+def _runs(windows: np.ndarray, *owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of consecutive windows with the same owners begins, and how long it is."""
+    first = run_starts(windows - np.arange(len(windows)), *owners)
+    return first, np.diff(first, append=len(windows)).astype(np.int32)
+
+
+def _lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _rows_of(lists: pa.ChunkedArray) -> np.ndarray:
+    """The row of each value of `_flat`."""
+    return np.arange(len(lists), dtype=np.int32).repeat(pc.list_value_length(lists).to_numpy())

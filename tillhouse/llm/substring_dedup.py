@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import arrays, repeats
-from tillhouse.llm.blocks import LAST_ID, Block, BlockedCorpus, Questions
+from tillhouse.llm.blocks import LAST_ID, Block, BlockedCorpus
 from tillhouse.llm.frames import in_tasks
 from tillhouse.llm.repeats import Pieces
 from tillhouse.llm.suffix_automaton import SuffixAutomaton
@@ -44,7 +44,6 @@ def remove_repeated_words(
     shard_bytes: int = 512 << 10,
     broadcast_shards: int = 2,
     block_bytes: int = 6 << 20,
-    fan_out: int = 256,
 ) -> DataFrame:
     """Cut out every word inside a run of `min_words` that a document with a smaller id has too.
 
@@ -57,7 +56,6 @@ def remove_repeated_words(
         shard_bytes: about how much text one automaton holds. It takes 50 times that in memory.
         broadcast_shards: the broadcast holds at most this many times `shard_bytes` of text.
         block_bytes: about how much text a task holds at once. A longer text is still taken whole.
-        fan_out: the most buckets that one task writes to; see `BlockedCorpus`.
 
     Returns:
         A row for each input row: the id, `n_words`, `n_removed`, the maximal removed `spans` (word
@@ -65,21 +63,17 @@ def remove_repeated_words(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    corpus = BlockedCorpus(documents, id_column, text_column, block_bytes, fan_out)
+    corpus = BlockedCorpus(documents, id_column, text_column, block_bytes)
     border = _first_id_beyond(corpus.texts, broadcast_shards * shard_bytes)
     earliest = corpus.texts.where((F.col("id") < border) & (F.length("text") > 0))
     shared = documents.sparkSession.sparkContext.broadcast(_automata(earliest, broadcast_shards))
 
-    counted = corpus.consult(
-        lambda block: repeats.ask_frequencies(_Words(block).pieces(min_words)),
-        repeats.answer_frequencies,
-    )
-    matched = corpus.consult(
-        lambda block: _match_broadcast(block, shared.value, border, min_words),
-        lambda rows: repeats.answer_about_pieces(
-            rows, lambda own: _match_in_shards(own, min_words, shard_bytes)
-        ),
-        counted,
+    buckets = corpus.count
+    matched = repeats.repeated_windows(
+        corpus,
+        repeats.shared_keys(corpus, lambda block: _Words(block).pieces(min_words)),
+        lambda block: _match_broadcast(block, buckets, shared.value, border, min_words),
+        lambda pieces: _match_in_shards(pieces, min_words, shard_bytes),
     )
     result = corpus.finish(lambda block: _cut(block, min_words), _RESULT, matched)
     result = result.withColumn("kept", F.col("kept").cast("string"))
@@ -147,12 +141,12 @@ def _automata(texts: DataFrame, shards: int) -> list[bytes]:
 
 
 def _match_broadcast(
-    block: Block, automata: Sequence[bytes], border: int, window: int
-) -> Questions:
+    block: Block, buckets: int, automata: Sequence[bytes], border: int, window: int
+) -> pa.Table:
     """Stream a block through the automata of the ids below `border`, and ask about what is left."""
     words = _Words(block)
     pieces = words.pieces(window)
-    frequency = repeats.frequencies(pieces, block)
+    frequency = repeats.frequencies(pieces, block, buckets)
     shared = frequency != repeats.ALONE
     pieces, frequency = pieces.only(shared), frequency[shared]
 
@@ -173,7 +167,9 @@ def _match_broadcast(
     windows, piece = windows[undecided], piece[undecided]
     first = arrays.run_starts(piece, windows - np.arange(len(windows)))
     lengths = np.diff(first, append=len(windows))
-    return repeats.ask_about_pieces(
+    return repeats.pieces_to_compare(
+        block,
+        buckets,
         pieces.only(piece[first])._replace(starts=windows[first], counts=lengths),
         frequency[piece[first]],
         repeated,

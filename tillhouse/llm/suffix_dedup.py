@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm import repeats
 from tillhouse.llm.arrays import binary_array, flat_bytes, hash_at, offsets_of
-from tillhouse.llm.blocks import Block, BlockedCorpus, Questions
+from tillhouse.llm.blocks import Block, BlockedCorpus
 from tillhouse.llm.prefix_free import Triggers, corpus_order
 from tillhouse.llm.repeats import Pieces
 
@@ -31,7 +31,6 @@ def remove_repeated_bytes(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = 6 << 20,
-    fan_out: int = 256,
 ) -> DataFrame:
     """Cut out every byte inside a string of `min_bytes` that a document with a smaller id has too.
 
@@ -42,7 +41,6 @@ def remove_repeated_bytes(
 
     Args:
         block_bytes: about how much text a task holds at once. A longer text is still taken whole.
-        fan_out: the most buckets that one task writes to; see `BlockedCorpus`.
 
     Returns:
         A row for each input row: the id, `n_bytes`, `n_removed`, the maximal removed `spans` (byte
@@ -51,15 +49,13 @@ def remove_repeated_bytes(
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     triggers = Triggers(min_bytes)
-    corpus = BlockedCorpus(documents, id_column, text_column, block_bytes, fan_out)
-    counted = corpus.consult(
-        lambda block: repeats.ask_frequencies(_parse(block, triggers)),
-        repeats.answer_frequencies,
-    )
-    compared = corpus.consult(
-        lambda block: _send_phrases(block, triggers),
-        lambda rows: repeats.answer_about_pieces(rows, lambda own: _find_repeats(own, triggers)),
-        counted,
+    corpus = BlockedCorpus(documents, id_column, text_column, block_bytes)
+    buckets = corpus.count
+    compared = repeats.repeated_windows(
+        corpus,
+        repeats.shared_keys(corpus, lambda block: _parse(block, triggers)),
+        lambda block: _send_phrases(block, buckets, triggers),
+        lambda phrases: _find_repeats(phrases, triggers),
     )
     result = corpus.finish(lambda block: _cut(block, min_bytes), _RESULT, compared)
     return result.withColumnRenamed("id", id_column)
@@ -76,7 +72,7 @@ def _parse(block: Block, triggers: Triggers) -> Pieces:
     return pieces.only(counts > 0)
 
 
-def _send_phrases(block: Block, triggers: Triggers) -> Questions:
+def _send_phrases(block: Block, buckets: int, triggers: Triggers) -> pa.Table:
     pieces = _parse(block, triggers)
     data, _ = flat_bytes(block.rows["text"])
     text = data.tobytes()
@@ -85,9 +81,11 @@ def _send_phrases(block: Block, triggers: Triggers) -> Questions:
         ends = some.starts + some.counts + triggers.depth - 1
         return (text[start:end] for start, end in zip(some.starts.data, ends.data))
 
-    return repeats.ask_about_pieces(
+    return repeats.pieces_to_compare(
+        block,
+        buckets,
         pieces,
-        repeats.frequencies(pieces, block),
+        repeats.frequencies(pieces, block, buckets),
         np.zeros(len(data), bool),
         spell,
         lambda starts: hash_at(data, starts, triggers.depth),
