@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.spark import frame
+from tests.support.spark import executed_plans, frame
 from tillhouse.churn.queries import build_customer_features, score_customers
 from tillhouse.crosscheck import plain_sql
 from tillhouse.operators.frames import coerce_flags
@@ -98,6 +98,22 @@ def test_a_ticket_starts_failing_when_its_twin_arrives(spark, folder):
     assert [repeated_after("a", None), repeated_after("a"), repeated_after("a", None)] == [0, 2, 5]
 
 
+def test_a_batch_of_tickets_is_counted_once_and_broadcasts_no_customers(spark, folder):
+    landing, quality = folder / "landing", TicketQuality(folder / "output")
+    tickets = frame(spark, TICKETS, *({"ticket_id": key, "customer_id": key} for key in "ab"))
+    tickets.write.parquet(str(landing))
+    job = quality.job(stream_table(landing, TICKETS), frame(spark, CUSTOMERS, {"customer_id": "a"}))
+    with executed_plans(spark) as plans:
+        running = job.start(folder / "checkpoint", availableNow=True)
+        running.awaitTermination()
+
+    # One count of all rows, two ticket ids, two customer ids and seven broken row rules.
+    assert running.recentProgress[0].stateOperators[0].numRowsUpdated == 12
+    (joined,) = (plan for plan in plans if "LeftAnti" in plan)
+    assert "Broadcast" not in joined and "Coalesce" not in joined
+    assert quality.read().where("rule_id = 'T4'").first().failed_count == 1
+
+
 def test_a_running_job_follows_files_one_at_a_time(spark, folder):
     landing, funnel = (folder / "landing").make_folder(), DailyFunnel(folder / "output")
     visit = {"session_id": "S", "activity_timestamp": datetime(2018, 1, 1), "purchase": 1}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import as_rows, clear_nan, named, stack
+from tillhouse.operators.frames import as_rows, clear_nan, named
 from tillhouse.quality.evaluate import add_tallies, tally
 from tillhouse.quality.rules import KeyRule, RowRule, Rule
 from tillhouse.quality.suites import ticket_rules
@@ -41,11 +41,17 @@ class TicketQuality:
         )
 
     def job(self, tickets: DataFrame, customers: DataFrame) -> StreamJob:
-        rules = [rule for rule in ticket_rules(customers, agents=None) if rule.applies()]
+        # Ids compress so well that Spark would broadcast millions of them, anew for every batch.
+        known = customers.hint("merge")
+        rules = [rule for rule in ticket_rules(known, agents=None) if rule.applies()]
         rules.append(RowRule(_KNOWN_AGENT, "agent_id is known", F.lit(True)))
 
         def apply(changed: DataFrame, batch: int) -> None:
-            self._offences.merge(_offending(changed, rules))
+            # Under the batch's `coalesce`, a few tasks would have to do the whole join.
+            spread = changed.repartition(changed.sparkSession.sparkContext.defaultParallelism)
+            # In a union of the parts, all but one would miss the cache and redo the state update.
+            for offences in _offending(spread, rules):
+                self._offences.merge(offences)
             self._results.merge(_results(self._offences.read(), rules))
 
         return StreamJob(_counts(clear_nan(tickets), rules), apply, stateful=True)
@@ -67,14 +73,14 @@ def _counts(tickets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counted.groupBy("rule_id", "value").agg(F.count("*").alias("_rows"))
 
 
-def _offending(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _offending(counts: DataFrame, rules: Sequence[Rule]) -> list[DataFrame]:
     key_rules = {rule.rule_id: rule for rule in rules if isinstance(rule, KeyRule)}
     parts = [counts.where(~F.col("rule_id").isin(*key_rules))]
     for rule_id, rule in key_rules.items():
         (column,) = rule.columns
         values = counts.where(F.col("rule_id") == rule_id).withColumnRenamed("value", column)
         parts.append(rule.offenders(values).withColumnRenamed(column, "value"))
-    return stack(parts)
+    return parts
 
 
 def _results(offences: DataFrame, rules: Sequence[Rule]) -> DataFrame:
