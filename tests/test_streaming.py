@@ -9,6 +9,7 @@ from tests.support.spark import executed_plans, frame
 from tillhouse.churn.queries import build_customer_features, score_customers
 from tillhouse.crosscheck import plain_sql
 from tillhouse.operators.frames import coerce_flags
+from tillhouse.runtime.session import shuffle_partitions
 from tillhouse.schemas import ACTIVITY, CUSTOMERS, FUNNEL_FLAGS, TICKETS
 from tillhouse.sources.folders import empty_files, stream_files
 from tillhouse.sources.inputs import read_inputs
@@ -85,6 +86,31 @@ def test_unreadable_and_empty_workbooks_are_recorded(spark, folder, tmp_path):
     assert sessions.read().isEmpty()
 
 
+def test_small_workbooks_share_their_tasks(spark, folder, tmp_path):
+    context, groups = spark.sparkContext, []
+    count = 128 * context.defaultParallelism
+    # The files are made up for the test, and damaged on purpose.
+    (tmp_path / "inbox").mkdir()
+    for number in range(count):
+        (tmp_path / "inbox" / f"{number}.xlsx").write_bytes(b"PK")
+
+    sessions = WorkbookSessions(folder / "output")
+    job = sessions.job(stream_files(folder / "inbox"))
+
+    def apply(rows, batch):
+        groups.append(spark.streams.active[0].runId)
+        job.apply(rows, batch)
+
+    replace(job, apply=apply).catch_up(folder / "checkpoint")
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(groups[0]))
+    stages = (tracker.getStageInfo(stage) for found in jobs for stage in found.stageIds)
+    widest = max(stage.numTasks for stage in stages if stage)
+    assert widest <= max(2 * context.defaultParallelism, shuffle_partitions(spark))
+    assert sessions.unreadable.read().count() == count
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_ticket_starts_failing_when_its_twin_arrives(spark, folder):
     landing, quality = (folder / "landing").make_folder(), TicketQuality(folder / "output")
     job = quality.job(stream_table(landing, TICKETS), frame(spark, CUSTOMERS))

@@ -147,5 +147,5 @@ def follow(
     if every is None:
         job.catch_up(folder / "checkpoint")
     else:
-        job.start(folder / "checkpoint", processingTime=every).awaitTermination()
+        job.run(folder / "checkpoint", processingTime=every)
     return read()

@@ -20,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LISTING_TASKS_PER_CORE = 2
+
 
 def stream_table(
     folder: SharedPath, schema: StructType, files_per_batch: int | None = None
@@ -53,9 +55,25 @@ class StreamJob:
         with default_settings(self.changes.sparkSession, _STATE_ON_DISK):
             return writer.start(checkpointLocation=str(checkpoint))
 
+    def run(self, checkpoint: SharedPath, **trigger: str | bool) -> None:
+        """`start` the job and wait for its end, with many small files to a task.
+
+        Left to itself, Spark looks up each file of a batch in a task of its own and counts it as
+        4 MB when reading. A file source takes these settings from the caller's session at every
+        batch, so they have to last as long as the job.
+        """
+        spark = self.changes.sparkSession
+        listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        for_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
+        with default_settings(spark, for_small_files):
+            self.start(checkpoint, **trigger).awaitTermination()
+
     def catch_up(self, checkpoint: SharedPath) -> None:
         """Work through everything that has arrived, then stop."""
-        self.start(checkpoint, availableNow=True).awaitTermination()
+        self.run(checkpoint, availableNow=True)
 
     def _commit_state_and_apply(self, rows: DataFrame, batch: int) -> None:
         # State is committed only when a batch is read to its end, even one that `apply` skips.
