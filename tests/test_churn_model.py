@@ -1,5 +1,6 @@
 import math
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
@@ -59,6 +60,21 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_rows(planted, model):
     assert bag(again.predict(planted)) == bag(model.predict(planted))
 
 
+def test_the_forest_is_the_same_without_cached_nodes(spark, planted, model):
+    walked = ChurnModel.fit(planted.where("id < 500"), replace(SMALL_FOREST, node_cache_rows=499))
+    assert model.fitted.stages[1].getCacheNodeIds()
+    assert not walked.fitted.stages[1].getCacheNodeIds()
+    assert bag(walked.nodes(spark)) == bag(model.nodes(spark))
+
+
+def test_a_large_training_set_is_fitted_without_cached_nodes(spark):
+    identity = dict.fromkeys(CUSTOMER_IDENTITY, F.col("id"))
+    figures = dict.fromkeys([*MODEL_INPUTS, "churned"], F.col("id") % 2)
+    rows = spark.range(1_000_001).withColumns(identity | figures)
+    forest = ChurnModel.fit(rows, ForestSettings(trees=1, max_depth=1)).fitted.stages[1]
+    assert not forest.getCacheNodeIds()
+
+
 def test_the_area_under_the_curve_is_exact_for_many_scores(spark):
     random = np.random.default_rng(0)
     scores = random.random(20_000)

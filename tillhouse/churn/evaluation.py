@@ -80,12 +80,12 @@ def compare_depths(
     train: DataFrame,
     depths: Sequence[int] = (4, 8, 12),
     folds: int = 3,
-    settings: ForestSettings = ForestSettings(),
+    settings: ForestSettings = ForestSettings(node_cache_rows=None),
 ) -> DataFrame:
     """Cross-validate one forest per depth on the same folds, and mark the best as `chosen`.
 
     The folds are dealt in turn along the training set's random order. A tie goes to the smaller
-    depth.
+    depth. With so many fits time is scarcer than memory, so by default all cache their nodes.
     """
     dealt_to = F.pmod("draw_no", F.lit(folds))
 

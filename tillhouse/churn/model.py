@@ -24,6 +24,7 @@ from tillhouse.schemas import CUSTOMER_IDENTITY, DOUBLE, INT, TEXT, layout
 
 _TRAINING_ROWS_PER_TASK = 250_000
 _FEWEST_TRAINING_TASKS = 8
+_DEEPEST_WALKED_TREE = 8
 _MEANS = ("avg_satisfaction", "avg_resolution_hours")
 
 
@@ -32,12 +33,21 @@ class ForestSettings:
     """Gini trees on bootstrap samples, each split chosen among three of the inputs.
 
     With `sample_rows`, the forest learns from about that many customers, drawn by a hash.
+
+    Caching each row's node in every tree saves CPU, but nearly triples what a task reads for each
+    level. With more than `node_cache_rows` rows, trees up to depth 8 are walked from the root
+    instead; None always caches. The forest is the same either way.
     """
 
     trees: int = 100
     max_depth: int = 8
     seed: int = SEED
     sample_rows: int | None = None
+    node_cache_rows: int | None = 1_000_000
+
+    def caches_nodes(self, rows: int) -> bool:
+        few_rows = self.node_cache_rows is None or rows <= self.node_cache_rows
+        return few_rows or self.max_depth > _DEEPEST_WALKED_TREE
 
 
 @dataclass(frozen=True)
@@ -60,7 +70,7 @@ class ChurnModel:
             maxDepth=settings.max_depth,
             featureSubsetStrategy="3",
             seed=settings.seed,
-            cacheNodeIds=True,
+            cacheNodeIds=settings.caches_nodes(count),
         )
         # Bootstrap samples follow the position of each row. Placing the rows by their values gives
         # the same forest for any input layout, and the same rows to a task that is run again.
