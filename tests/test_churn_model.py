@@ -2,6 +2,7 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,14 @@ def planted(spark):
     return rows.withColumn("churned", (F.col("escalated_tickets") >= 2).cast("int"))
 
 
+@pytest.fixture(scope="module")
+def noisy(planted):
+    """The planted customers with a quarter of the labels flipped, so that trees grow deep."""
+    flipped = (F.pmod(F.xxhash64("id"), F.lit(4)) == 0).cast("int")
+    churned = F.col("churned").bitwiseXOR(flipped)
+    return planted.withColumns({"churned": churned, "draw_no": F.col("id")})
+
+
 @pytest.fixture(scope="module")
 def model(planted):
     return ChurnModel.fit(planted.where("id < 500"), SMALL_FOREST)
@@ -199,6 +208,34 @@ def test_cross_validation_chooses_the_depth_with_the_best_mean(spark, sample, pr
     assert chosen.mean_auc == max(line.mean_auc for line in lines) >= 0.68
 
 
+def test_cross_validation_grows_one_forest_per_fold_for_the_areas_of_separate_fits(noisy):
+    with patch.object(ChurnModel, "fit", wraps=ChurnModel.fit) as fit:
+        lines = evaluation.compare_depths(noisy, (6, 2), 2, SMALL_FOREST).collect()
+    assert fit.call_count == 2
+    assert [line.max_depth for line in lines] == [2, 6]
+
+    halves = noisy.where("draw_no % 2 = 0"), noisy.where("draw_no % 2 = 1")
+    for line in lines:
+        settings = replace(SMALL_FOREST, max_depth=line.max_depth)
+        areas = [
+            evaluation.area_under_roc(ChurnModel.fit(learnt, settings).predict(held_out))
+            for learnt, held_out in (halves, halves[::-1])
+        ]
+        assert [line.min_auc, line.max_auc] == pytest.approx(sorted(areas), abs=1e-12)
+
+
+def test_a_cut_forest_scores_exactly_like_one_fitted_to_that_depth(noisy):
+    depths = {f"at_{depth}": depth for depth in (0, 4, 8, 12)}
+    fitted = {
+        name: ChurnModel.fit(noisy.where("id < 500"), ForestSettings(max_depth=depth))
+        for name, depth in depths.items()
+    }
+    cut = fitted["at_12"].predict_at_depths(noisy, depths)
+    for name, forest in fitted.items():
+        expected = forest.predict(noisy, name).select("id", name)
+        assert dict(cut.select("id", name).collect()) == dict(expected.collect())
+
+
 def test_the_backtest_foresees_next_years_churn(spark, sample):
     result = queries.churn_backtest(spark, sample)
     assert_matches_sql(result.drop("churn_probability"), plain_sql("churn_during_2018"), sample)

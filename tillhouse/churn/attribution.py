@@ -5,60 +5,20 @@ to the input that the split tested, and averaging over the trees, gives contribu
 exactly to the customer's probability less that of the average customer.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.churn.model import ChurnModel
 from tillhouse.churn.scores import model_scores
+from tillhouse.churn.trees import Trees
 from tillhouse.operators.frames import named
-from tillhouse.runtime.session import ship_with_tasks
 from tillhouse.schemas import CUSTOMER_IDENTITY
 
-ship_with_tasks(__name__)
-
-
-@dataclass(frozen=True)
-class _Trees:
-    """All nodes of a forest as arrays. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    probability: np.ndarray
-    tested: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: DataFrame) -> _Trees:
-        # The nodes are bounded by the number and depth of the trees, whatever they learnt from.
-        table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        column = {name: table[name].to_numpy() for name in table.column_names}
-        roots = np.flatnonzero(column["node"] == 0)
-        children = (roots[column["tree"]] + column[side] for side in ("left", "right"))
-        return cls(roots, column["probability"], column["tested"], column["threshold"], *children)
-
-    def contributions(self, inputs: np.ndarray) -> np.ndarray:
-        credit, rows = np.zeros(inputs.shape), np.arange(len(inputs))
-        for root in self.roots:
-            node = np.full(len(inputs), root)
-            while (self.left[node] != node).any():
-                tested = self.tested[node]
-                goes_left = inputs[rows, tested] <= self.threshold[node]
-                child = np.where(goes_left, self.left[node], self.right[node])
-                credit[rows, tested] += self.probability[child] - self.probability[node]
-                node = child
-        return credit / len(self.roots)
-
 
 def with_contributions(model: ChurnModel, rows: DataFrame) -> DataFrame:
     """Add `contributions`: what each of the model's inputs, in order, adds to the probability."""
-    trees, width = _Trees.of(model.nodes(rows.sparkSession)), len(model.inputs)
+    trees, width = Trees.of(model.nodes(rows.sparkSession)), len(model.inputs)
 
     @F.arrow_udf("array<double>")
     def walk(inputs: pa.Array) -> pa.Array:

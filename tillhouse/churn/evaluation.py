@@ -13,6 +13,7 @@ from tillhouse.churn.model import ChurnModel, ForestSettings
 from tillhouse.functions.numbers import indicator, safe_ratio
 from tillhouse.operators.frames import as_rows, named
 from tillhouse.runtime.jobs import side_by_side, small_frame
+from tillhouse.runtime.scratch import cached
 from tillhouse.schemas import DOUBLE, FLAG, INT, LONG, layout
 
 CLASS_NAMES = ("Active", "Churned")
@@ -85,18 +86,23 @@ def compare_depths(
     """Cross-validate one forest per depth on the same folds, and mark the best as `chosen`.
 
     The folds are dealt in turn along the training set's random order. A tie goes to the smaller
-    depth. With so many fits time is scarcer than memory, so by default all cache their nodes.
+    depth. With several fits time is scarcer than memory, so by default all cache their nodes.
+
+    A forest grows level by level, so the deepest one of a fold holds the shallower ones as its top
+    levels. They are cut from it instead of being grown again.
     """
     dealt_to = F.pmod("draw_no", F.lit(folds))
+    scores = {f"at_depth_{depth}": depth for depth in sorted(depths)}
+    deepest = replace(settings, max_depth=max(depths))
 
-    def measure(trial: tuple[int, int]) -> float:
-        depth, fold = trial
-        model = ChurnModel.fit(train.where(dealt_to != fold), replace(settings, max_depth=depth))
-        return area_under_roc(model.predict(train.where(dealt_to == fold)))
+    def measure(fold: int) -> dict[int, float]:
+        model = ChurnModel.fit(train.where(dealt_to != fold), deepest)
+        held_out = model.predict_at_depths(train.where(dealt_to == fold), scores)
+        with cached(held_out.select("churned", *scores)) as scored:
+            return {depth: area_under_roc(scored, score) for score, depth in scores.items()}
 
-    trials = list(product(depths, range(folds)))
-    measured = dict(zip(trials, side_by_side(train.sparkSession, measure, trials, at_once=folds)))
-    areas = {depth: [measured[depth, fold] for fold in range(folds)] for depth in sorted(depths)}
+    measured = side_by_side(train.sparkSession, measure, range(folds), at_once=folds)
+    areas = {depth: [fold[depth] for fold in measured] for depth in scores.values()}
     best = max(areas, key=lambda depth: mean(areas[depth]))
     rows_used = train.count()
     return small_frame(

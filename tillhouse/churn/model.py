@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.churn.dataset import MODEL_INPUTS
 from tillhouse.churn.labels import churn_counts
+from tillhouse.churn.trees import Trees
 from tillhouse.defaults import SEED
 from tillhouse.functions.numbers import safe_ratio
 from tillhouse.operators.frames import named
@@ -108,6 +110,21 @@ class ChurnModel:
         probability = vector_to_array(F.col("probability"))[1]
         return self.fitted.transform(prepared).select("_row.*", probability.alias(name))
 
+    def predict_at_depths(self, rows: DataFrame, depths: Mapping[str, int]) -> DataFrame:
+        """Add, under each name, the probability of churn with the trees cut to that depth."""
+        whole, width = Trees.of(self.nodes(rows.sparkSession)), len(self.inputs)
+
+        def probability(trees: Trees) -> Column:
+            @F.arrow_udf("double")
+            def walk(inputs: pa.Array) -> pa.Array:
+                return pa.array(trees.probabilities(inputs.flatten().to_numpy().reshape(-1, width)))
+
+            return walk(F.array(*self.input_columns()))
+
+        return rows.withColumns(
+            {name: probability(whole.cut_to(depth)) for name, depth in depths.items()}
+        )
+
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the forest's decrease in impurity, largest first."""
         shares = self.fitted.stages[1].featureImportances.toArray().tolist()
@@ -120,7 +137,7 @@ class ChurnModel:
         )
 
     def nodes(self, spark: SparkSession) -> DataFrame:
-        """Each `tree` and `node` with its `probability` of churn and its split.
+        """Each `tree` and `node` with its `probability` of churn, its `active_share` and its split.
 
         A row goes to node `left` if the input at place `tested` is at most `threshold`, and else
         to `right`. A leaf leads to itself. MLlib shows its trees only in their saved form.
@@ -134,6 +151,7 @@ class ChurnModel:
                 tree=F.col("treeID"),
                 node=F.col("id"),
                 probability=F.zeroifnull(safe_ratio(churned, active + churned)),
+                active_share=F.zeroifnull(safe_ratio(active, active + churned)),
                 tested=F.greatest("split.featureIndex", F.lit(0)),
                 threshold=F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)),
                 left=F.greatest("leftChild", "id"),
