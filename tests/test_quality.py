@@ -87,6 +87,34 @@ def test_sound_tables_pass_all_58_rules(spark, store, tmp_path):
     assert store.read(scorecard.SAMPLES_TABLE).isEmpty()
 
 
+def test_validating_reads_a_fact_once_per_key_and_once_whole(spark, store, awkward):
+    with executed_plans(spark) as plans:
+        scorecard.validate_tables(unstored_tables(read_inputs(spark, awkward)), store)
+    scans = re.findall("FileScan.*", "".join(plans))
+    for table, measure, keys in (("raw_orders", "price", 3), ("website_activity", "checkout", 2)):
+        own = [scan for scan in scans if f"{table}.parquet" in scan]
+        assert (len(own), sum(measure in scan for scan in own)) == (keys + 1, 1)
+
+
+@pytest.mark.parametrize("inputs", ["awkward", "empty"])
+@pytest.mark.parametrize("table", ["fact_orders", "fact_support_tickets"])
+def test_sifting_changes_no_verdict_or_sample(spark, request, without_broadcasts, inputs, table):
+    read = unstored_tables(read_inputs(spark, request.getfixturevalue(inputs)))
+    plain = scorecard.inspect_table(read, table)
+    sifted = Inspection.sifted(read(table), SUITES[table].rules(read), plain.natural_key)
+    assert bag(sifted.verdicts()) == bag(plain.verdicts())
+    assert bag(sifted.samples()) == bag(plain.samples())
+
+
+@pytest.mark.parametrize("ids", [[], ["a"], [None, "a"], [None, None, "z", *"abcdefg" * 2]])
+def test_sifting_counts_null_single_and_repeated_ids(spark, ids):
+    rows, rules = frame(spark, "id string", *zip(ids)), [unique("U", "id")]
+    plain, sifted = Inspection.of(rows, rules), Inspection.sifted(rows, rules, "id")
+    assert bag(sifted.verdicts()) == bag(plain.verdicts())
+    for count in (1, 20):
+        assert bag(sifted.samples(count)) == bag(plain.samples(count))
+
+
 def test_scorecard_grades(spark):
     results = [(str(failed), rule >= failed) for failed in range(4) for rule in range(4)]
     lines = scorecard.scorecard(frame(spark, "table_name string, passed boolean", *results))

@@ -23,6 +23,15 @@ SAMPLES_PER_RULE = 5
 _FEW = 10_000
 
 
+@dataclass(frozen=True)
+class _Sifted:
+    """What verdicts and samples need to know of a table, so that neither has to read it."""
+
+    bad_rows: DataFrame
+    sample_candidates: DataFrame
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Inspection:
     """A table's rows, the rules that apply to them, and the values that break each key rule.
@@ -36,6 +45,7 @@ class Inspection:
     offenders: Mapping[KeyRule, DataFrame]
     by: Sequence[str]
     natural_key: str
+    _sifted: _Sifted | None = None
 
     @classmethod
     def of(
@@ -53,10 +63,7 @@ class Inspection:
         natural_key = natural_key or df.columns[0]
 
         def offending(rule: KeyRule, among: DataFrame) -> DataFrame:
-            figures = named(_rows=F.count("*"))
-            if natural_key not in rule.columns:
-                figures += named(_first=F.min(F.struct(natural_key)))
-            return rule.offenders(among.groupBy(*_keys(rule, by)).agg(*figures))
+            return rule.offenders(_counted(among, rule, by, natural_key))
 
         offenders = {rule: offending(rule, rows) for rule in rules if isinstance(rule, KeyRule)}
         for wide, narrow in _narrower_rules(rules).items():
@@ -65,6 +72,34 @@ class Inspection:
             offenders[wide] = offending(wide, suspects)
         return cls(rows, rules, offenders, by, natural_key)
 
+    @classmethod
+    def sifted(cls, df: DataFrame, rules: Sequence[Rule], natural_key: str) -> Inspection:
+        """A `stored` inspection whose verdicts and samples share one pass over the whole rows.
+
+        That pass writes the bad rows down, which pays for a large table of mostly sound rows. The
+        counts of the last key rule are written down too, as they give the size of the table. So
+        there must be a key rule, and the one with the fewest values is best put last.
+        """
+        wide = _narrower_rules(rules)
+        whole = cls.of(df, [rule for rule in rules if rule not in wide], natural_key=natural_key)
+        *_, last = whole.offenders
+        counts = materialize(_counted(whole.rows, last, (), natural_key))
+        whole = replace(whole, offenders={**whole.offenders, last: last.offenders(counts)}).stored()
+
+        # Whatever breaks a wide rule breaks its narrower one, so it is among the bad rows.
+        failures = materialize(whole._failures(SAMPLES_PER_RULE, in_full=wide.values()))
+        bad = cls.of(failures.drop("failed_rules"), wide, natural_key=natural_key).stored()
+        return replace(
+            whole,
+            rules=[rule for rule in rules if rule in whole.rules or rule in wide],
+            offenders={**whole.offenders, **bad.offenders},
+            _sifted=_Sifted(
+                bad_rows=bad.rows,
+                sample_candidates=stack([failures, bad._failures(SAMPLES_PER_RULE)]),
+                row_count=counts.agg(F.sum("_rows")).first()[0] or 0,
+            ),
+        )
+
     def stored(self) -> Inspection:
         """Find the offending values once, for several uses. Few of them make for cheap joins."""
         found = side_by_side(self.rows.sparkSession, materialize, self.offenders.values())
@@ -75,11 +110,15 @@ class Inspection:
         if not self.rules:
             return replace(self, rules=[Rule("", "")]).verdicts().limit(0)
 
+        rows, total = self.rows, F.count("*")
+        if self._sifted:
+            rows, total = self._sifted.bad_rows, F.lit(self._sifted.row_count)
+
         def row_tally(rule: Rule) -> list[Column]:
             failed = F.count_if(rule.is_broken()) if isinstance(rule, RowRule) else F.lit(0)
-            return tally(rule, failed, F.count("*"))
+            return tally(rule, failed, total)
 
-        tallies = [self.rows.groupBy(*self.by).agg(as_rows(map(row_tally, self.rules)))]
+        tallies = [rows.groupBy(*self.by).agg(as_rows(map(row_tally, self.rules)))]
         for rule, values in self.offenders.items():
             tallies.append(values.select(*self.by, *tally(rule, F.col("_rows"), F.lit(0))))
         return add_tallies(stack(tallies), self.by)
@@ -91,8 +130,8 @@ class Inspection:
     def samples(self, count: int = SAMPLES_PER_RULE) -> DataFrame:
         """Per rule, the first `count` rows that break it by natural key, each whole as JSON."""
         natural_key = self.natural_key
-        leading = {rule: self._first_offenders(rule, count) for rule in self.offenders}
-        failures = replace(self, offenders=leading)._marked(leading).where("failed_rules != ''")
+        is_sifted = self._sifted and count <= SAMPLES_PER_RULE
+        failures = self._sifted.sample_candidates if is_sifted else self._failures(count)
         failures = failures.withColumn("_rule", F.explode(F.split("failed_rules", ",")))
         columns = self.rows.columns
         return first_per_group(failures, ["_rule"], [natural_key, *columns], count, "_no").select(
@@ -104,6 +143,13 @@ class Inspection:
             )
         )
 
+    def _failures(self, count: int, in_full: Container[KeyRule] = ()) -> DataFrame:
+        """The bad rows, marked. A key rule not `in_full` marks only its first `count` values."""
+        limited = (rule for rule in self.offenders if rule not in in_full)
+        leading = {rule: self._first_offenders(rule, count) for rule in limited}
+        marked = replace(self, offenders={**self.offenders, **leading})._marked(leading)
+        return marked.where("failed_rules != ''")
+
     def _marked(self, with_few_offenders: Container[KeyRule]) -> DataFrame:
         marked, broken = self.rows, []
         for place, rule in enumerate(self.rules):
@@ -180,5 +226,12 @@ def _narrower_rules(rules: Sequence[Rule]) -> dict[Unique, Unique]:
     return {wide: own for wide in unique for own in unique if set(own.columns) < set(wide.columns)}
 
 
+def _counted(rows: DataFrame, rule: KeyRule, by: Sequence[str], natural_key: str) -> DataFrame:
+    figures = named(_rows=F.count("*"))
+    if natural_key not in rule.columns:
+        figures += named(_first=F.min(F.struct(natural_key)))
+    return rows.groupBy(*_keys(rule, by)).agg(*figures)
+
+
 def _keys(rule: KeyRule, by: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*by, *rule.columns]))
