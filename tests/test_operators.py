@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag
-from tests.support.spark import frame, plan_of, settings
+from tests.support.spark import executed_plans, frame, plan_of, settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import hot_keys, lookup
 from tillhouse.operators.ordering import first_per_group, number_rows, running_total
 from tillhouse.operators.sampling import number_randomly, sample_rows
 from tillhouse.operators.statistics import exact_median, frequent_values, standard_scores
+from tillhouse.runtime.scratch import materialize
 
 ROWS = 6_000
 
@@ -68,6 +69,16 @@ def test_evenly_spread_keys_are_not_hot(spark):
     assert hot_keys(spark.range(ROWS), ["id"]) is None
 
 
+def test_counted_keys_that_fit_one_piece_are_dropped_at_the_scan(spark):
+    # 640 rows in 64 pieces of 10.
+    rows = [(None, 319), ("hot", 300), ("warm", 11), ("fits", 10), ("unused", 0)]
+    counts = materialize(frame(spark, "key string, rows long", *rows))
+    with executed_plans(spark) as plans:
+        hot = hot_keys(counts, ["key"], counted_in="rows")
+    assert sorted(row["_pieces"] for row in hot.collect()) == [2, 30, 32]
+    assert "GreaterThan(rows,10)" in plans[-1]
+
+
 def test_rows_are_numbered_in_order_across_partitions(skewed, all_partitions):
     numbered = number_rows(skewed, ["key"], "number", after=10)
     rows = sorted(numbered.collect())

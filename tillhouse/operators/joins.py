@@ -78,6 +78,8 @@ def hot_keys(
     total = rows.agg(F.sum(counted_in or F.lit(1))).first()[0] or 0
     if total <= pieces:
         return None
+    if counted_in:
+        rows = rows.where(F.col(counted_in) > total // pieces)
     hashed = rows.select(F.xxhash64(*keys), counted_in or F.lit(1)).toDF("_key_hash", "_rows")
     sampled = total if counted_in else min(total, pieces * _SAMPLED_ROWS_PER_PIECE)
     hot = (
