@@ -1,6 +1,7 @@
 """All chat turns, service replies and hostile SQL in this file are made up for the tests."""
 
 import json
+import threading
 import time
 from datetime import datetime
 from pathlib import Path
@@ -349,6 +350,38 @@ def test_a_call_that_fails_or_hangs_affects_no_other(spark):
     }
 
 
+def test_requests_share_a_few_threads_and_each_gets_its_own_reply(spark):
+    def post(request, timeout):
+        return threading.get_native_id(), request
+
+    texts = [None, "", "twice", "twice", *map(str, range(200))]
+    requests = frame(spark, "sent string, request string", *zip(texts, texts))
+    echo = TextService(post, tasks=1, calls_per_task=3)
+    replies = echo.send(requests).collect()
+    assert len(replies) == len(texts)
+    assert all((row.reply_body, row.failure) == (row.sent, None) for row in replies)
+    assert len({row.status_code for row in replies}) <= 3
+    assert echo.send(requests.limit(0)).isEmpty()
+
+
+def test_calls_go_on_after_one_that_is_overdue_or_ends_its_thread(spark):
+    def post(request, timeout):
+        if request == "exit":
+            raise SystemExit
+        # Together the slow calls take longer than one call may.
+        time.sleep({"late": 1.5, "slow": 0.2}[request])
+        return 200, request
+
+    kinds = ["late", "exit"] * 2 + ["slow"] * 8
+    requests = frame(spark, "kind string, request string", *zip(kinds, kinds))
+    replies = TextService(post, timeout_seconds=1, tasks=1, calls_per_task=1).send(requests)
+    assert set(replies.collect()) == {
+        ("slow", 200, "slow", None),
+        ("late", None, None, "no reply in 1 s"),
+        ("exit", None, None, "no reply in 1 s"),
+    }
+
+
 def test_reading_explanations_again_sends_no_request(spark, store, awkward, tmp_path):
     texts = queries.customer_briefings(spark, awkward)
     echo = service(lambda messages: messages[0]["content"], tmp_path)

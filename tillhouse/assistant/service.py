explain_customer_risk: reuse threads for calls to the text service

Symptom: Sending requests cost more CPU than building the briefings and reading the replies together.
Evidence: For 233,363 customers, Python took 1,594 of 2,509 CPU seconds a GB. Every request got a future and a new thread, only to enforce its time limit.
Fix: Each open call is one thread that sends requests in turn. Every request still has its own time limit, and a thread is replaced only when its call is overdue.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1251 -> 714 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6216 -> 2235 s, shuffle 9.34 -> 9.34 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1397 -> 675 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,10 +1,12 @@
 """Sending requests to the caller's text service from inside Spark tasks."""
 
+from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from threading import Thread
+from threading import Lock, Thread
+from time import monotonic
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,34 +47,67 @@ class TextService:
         A call that raises or runs out of time has a `failure` instead, and affects no other row.
         Every action on the result sends the requests again, so write it down before using it.
         """
-        call = partial(_call, self.post, self.timeout_seconds)
-        open_calls = self.calls_per_task
+        replies_to = partial(_replies, self.post, self.timeout_seconds, self.calls_per_task)
 
         @F.arrow_udf(_REPLY)
         def call_all(batch: pa.Array) -> pa.Array:
-            with ThreadPoolExecutor(open_calls) as pool:
-                return pa.array(pool.map(call, batch.to_pylist()), to_arrow_type(_REPLY))
+            return pa.array(replies_to(batch.to_pylist()), to_arrow_type(_REPLY))
 
         spread = requests.repartition(self.tasks or shuffle_partitions(requests.sparkSession))
         replied = spread.withColumn("_reply", call_all.asNondeterministic()("request"))
         return replied.select("*", "_reply.*").drop("request", "_reply")
 
 
-def _call(post: Post, seconds: float, request: str) -> dict:
-    outcomes = []
+def _replies(post: Post, seconds: float, open_calls: int, requests: list[str]) -> list[dict]:
+    """The reply to each request, in order, with up to `open_calls` of them awaited at once."""
+    waiting = deque(enumerate(requests))
+    replies = [{"failure": f"no reply in {seconds:g} s"}] * len(requests)
+
+    def keep_calling() -> None:
+        while waiting:
+            _call_in_turn(post, seconds, waiting, replies)
+
+    with ThreadPoolExecutor(open_calls) as pool:
+        for line in [pool.submit(keep_calling) for _ in range(open_calls)]:
+            line.result()
+    return replies
+
 
-    def attempt() -> None:
-        try:
-            status, body = post(request, seconds)
-            outcomes.append({"status_code": int(status), "reply_body": _storable(body)})
-        except Exception as error:
-            outcomes.append({"failure": _storable(f"{type(error).__name__}: {error}")})
+def _call_in_turn(post: Post, seconds: float, waiting: deque, replies: list[dict]) -> None:
+    """Send waiting requests from one thread, until none is left or one runs out of time.
 
-    # The wait is cut short here too, in case `post` ignores the time it was allowed.
-    caller = Thread(target=attempt, daemon=True)
+    The wait is cut short here too, in case `post` ignores the time it was allowed. The thread is
+    then left behind: its late reply is dropped, and it takes no further request.
+    """
+    lock, deadline, overdue = Lock(), monotonic() + seconds, False
+
+    def send() -> None:
+        nonlocal deadline
+        while True:
+            try:
+                place, request = waiting.popleft()
+            except IndexError:
+                return
+            reply = _call(post, seconds, request)
+            with lock:
+                if overdue:
+                    return
+                replies[place], deadline = reply, monotonic() + seconds
+
+    caller = Thread(target=send, daemon=True)
     caller.start()
-    caller.join(seconds)
-    return outcomes[0] if outcomes else {"failure": f"no reply in {seconds:g} s"}
+    while caller.is_alive() and not overdue:
+        caller.join(deadline - monotonic())
+        with lock:
+            overdue = monotonic() >= deadline
+
+
+def _call(post: Post, seconds: float, request: str) -> dict:
+    try:
+        status, body = post(request, seconds)
+        return {"status_code": int(status), "reply_body": _storable(body)}
+    except Exception as error:
+        return {"failure": _storable(f"{type(error).__name__}: {error}")}
 
 
 def _storable(text: str | None) -> str | None:
