@@ -9,7 +9,7 @@ from tests.support.spark import executed_plans, frame
 from tillhouse.churn.queries import build_customer_features, score_customers
 from tillhouse.crosscheck import plain_sql
 from tillhouse.operators.frames import coerce_flags
-from tillhouse.runtime.session import shuffle_partitions
+from tillhouse.runtime.session import default_settings, shuffle_partitions
 from tillhouse.schemas import ACTIVITY, CUSTOMERS, FUNNEL_FLAGS, TICKETS
 from tillhouse.sources.folders import empty_files, stream_files
 from tillhouse.sources.inputs import read_inputs
@@ -151,3 +151,24 @@ def test_a_running_job_follows_files_one_at_a_time(spark, folder):
     finally:
         running.stop()
     assert funnel.read().select("sessions", "purchases").collect() == [(2, 2)]
+
+
+def test_the_funnel_resumes_from_snapshots_and_from_an_earlier_change_log(spark, folder, tmp_path):
+    landing, funnel = (folder / "landing").make_folder(), DailyFunnel(folder / "output")
+    job = funnel.job(stream_table(landing, ACTIVITY))
+    nameless = {"activity_timestamp": datetime(2018, 1, 1)}
+    visit, undated = nameless | {"session_id": "S"}, {"session_id": "S"}
+
+    def sessions_after(*rows):
+        frame(spark, ACTIVITY, *rows).write.parquet(str(landing), mode="append")
+        job.catch_up(folder / "checkpoint")
+        return funnel.read().first().sessions
+
+    logged = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    with default_settings(spark, logged):
+        assert sessions_after(nameless, visit, visit, undated) == 2
+    assert sessions_after(nameless, visit | {"purchase": 1}) == 3
+    assert [sessions_after(), sessions_after(visit, visit | {"purchase": 1})] == [3, 3]
+    state = tmp_path / "checkpoint" / "state" / "0" / "0"
+    assert [path.stem for path in state.glob("*.changelog")] == ["1"]
+    assert {path.stem for path in state.glob("*.zip")} >= {"2", "3", "4"}

stream_daily_funnel: resume from state snapshots, not a change log

Symptom: Each restart inserted all earlier sessions into the state store again, so batches of equal size cost more and more.
Evidence: On 3.03 million sessions in three equal batches, the state stage took 28, 42 and 58 JVM CPU seconds.
Fix: The funnel checkpoints its state as compressed RocksDB snapshots that reserve no spare disk, and a restart opens them as they are. Existing checkpoints still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 1077 s, shuffle 1.38 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 14438 -> 4450 s, shuffle 14.43 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 25.33 -> 18.11 GB, longest task 492 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1484 -> 1064 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and running a job on it."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -36,12 +36,14 @@ class StreamJob:
 
     After a stop the last batch may come again under its old number, so `apply` must be safe to
     repeat. The tables of `tillhouse.sources.incremental` are. A job is `stateful` when its
-    `changes` come from a streaming aggregation.
+    `changes` come from a streaming aggregation. Its `state_settings` adjust how that state is kept,
+    where the session has not chosen for itself.
     """
 
     changes: DataFrame
     apply: Callable[[DataFrame, int], None]
     stateful: bool = False
+    state_settings: dict[str, str] = field(default_factory=dict, hash=False)
 
     def start(self, checkpoint: SharedPath, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed on to Spark, as in `processingTime=...`.
@@ -52,7 +54,7 @@ class StreamJob:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(run_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with default_settings(self.changes.sparkSession, _STATE_ON_DISK):
+        with default_settings(self.changes.sparkSession, _STATE_ON_DISK | self.state_settings):
             return writer.start(checkpointLocation=str(checkpoint))
 
     def run(self, checkpoint: SharedPath, **trigger: str | bool) -> None:
