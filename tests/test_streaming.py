@@ -164,7 +164,10 @@ def test_the_funnel_resumes_from_snapshots_and_from_an_earlier_change_log(spark,
         job.catch_up(folder / "checkpoint")
         return funnel.read().first().sessions
 
-    logged = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    logged = {
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
+    }
     with default_settings(spark, logged):
         assert sessions_after(nameless, visit, visit, undated) == 2
     assert sessions_after(nameless, visit | {"purchase": 1}) == 3
@@ -172,3 +175,14 @@ def test_the_funnel_resumes_from_snapshots_and_from_an_earlier_change_log(spark,
     state = tmp_path / "checkpoint" / "state" / "0" / "0"
     assert [path.stem for path in state.glob("*.changelog")] == ["1"]
     assert {path.stem for path in state.glob("*.zip")} >= {"2", "3", "4"}
+
+
+def test_the_funnel_looks_each_session_up_once(spark, folder):
+    landing, funnel = folder / "landing", DailyFunnel(folder / "output")
+    dated = {"activity_timestamp": datetime(2018, 1, 1)}
+    sessions = (dated | {"session_id": key} for key in ("a", "a", "b", None))
+    frame(spark, ACTIVITY, *sessions).write.parquet(str(landing))
+    running = funnel.job(stream_table(landing, ACTIVITY)).start(folder / "state", availableNow=True)
+    running.awaitTermination()
+    assert running.recentProgress[0].stateOperators[0].customMetrics["rocksdbGetCount"] == 3
+    assert funnel.read().first().sessions == 3

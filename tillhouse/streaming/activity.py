stream_daily_funnel: look each session up in the state once

Symptom: Every session was looked up in the state store twice, the second time only to keep a row total for progress reports.
Evidence: A batch of 1,005,402 distinct sessions made 2,010,804 lookups, and the three state stages took 85 JVM CPU seconds.
Fix: The funnel no longer tracks that total, so its progress reports lose numRowsTotal. A session setting can turn it back on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 1077 s, shuffle 1.38 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.97 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 14438 -> 4450 s, shuffle 14.43 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 25.33 -> 18.11 GB, longest task 492 -> 20 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1484 -> 1064 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -14,12 +14,14 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.warehouse.staging import SHEETS
 
 # The funnel's state gains a row for every session.
-_SESSION_STATE = {
+_FUNNEL_STATE = {
     # From a log of changes, each restart would insert every row since the last snapshot again.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     # Snapshots lie on the executors' disks as well, so they are packed and reserve no spare room.
     "spark.sql.streaming.stateStore.rocksdb.compression": "zstd",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # The progress figure `numRowsTotal` would cost a second lookup for every session.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,7 +75,7 @@ class DailyFunnel:
             self._counts.merge(counts, "activity", batch)
 
         timed = activity.dropna(subset="activity_timestamp")
-        return StreamJob(first_sightings(timed), apply, stateful=True, state_settings=_SESSION_STATE)
+        return StreamJob(first_sightings(timed), apply, stateful=True, state_settings=_FUNNEL_STATE)
 
     def read(self) -> DataFrame:
         return self._counts.read()
